@@ -1,19 +1,23 @@
 """Building small tables, and comparing results."""
 
+import io
 import math
 from collections.abc import Iterable
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import date, datetime, timezone
 from decimal import Decimal
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from ladderbook.operators.staging import stage
 from ladderbook.sources.schemas import TABLES
+from ladderbook.sources.store import Store
 
 # Columns that are rounded from a product of doubles, which may move them by a cent.
 ESTIMATES = {
@@ -114,6 +118,31 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return _sorted(tuple(row) for row in (frame.selectExpr(*columns) if columns else frame).collect())
 
 
+def plan_of(frame: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stopped_at_commit(where: str, after: int = 0):
+    """Kill the job when it commits to a store whose path ends in ``where``, ``after`` such commits."""
+    commit, allowed = Store.commit, iter(range(after))
+
+    def failing(store, tables, **notes):
+        if store.root.endswith(where) and next(allowed, None) is None:
+            raise Stopped("killed by the test")
+        commit(store, tables, **notes)
+
+    with mock.patch.object(Store, "commit", failing):
+        with pytest.raises(Exception, match="killed by the test"):
+            yield
+
+
 @contextmanager
 def settings(spark: SparkSession, changed: dict[str, str]):
     before = {name: spark.conf.get(name) for name in changed}
