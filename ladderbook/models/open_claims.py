@@ -5,7 +5,7 @@ from pyspark.ml.feature import RFormula
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 
-from ladderbook.functions import dollars, exprs, month_index, total
+from ladderbook.functions import dollars, exprs, literal, month_index, total
 from ladderbook.models.rating import CATEGORIES
 from ladderbook.operators.versions import latest_rows
 from ladderbook.session import pin
@@ -18,21 +18,60 @@ _FORMULA = """log_error ~ reserved + line:reserved + line:uncertain + region:unc
 
 # Log ratios are held within this bound, so that a faulty ledger row cannot dominate the fit.
 _MAX_LOG_RATIO = 2.0
+_GRID_STEP = 0.02
 
 
 def open_claim_ultimates(claims: DataFrame, ledger: DataFrame) -> DataFrame:
     """Paid, incurred and the predicted final loss of every open or reopened claim.
 
     Each month end at which a now closed claim still held a reserve is a training example, labelled
-    with the log of what it finally paid over what was incurred then. The regression is solved by
-    normal equations, so its cost is a fixed number of passes over the examples.
+    with the log of what it finally paid over what was incurred then. A claim with nothing incurred
+    is given the usual size of the examples; without examples the case estimates stand.
     """
+    positions = pin(_examples_and_open_claims(claims, ledger))
+    open_claims = _with_derived_features(positions.where("NOT is_example"))
+
+    # Like examples are averaged on a grid, so that the fit reads a table of bounded size.
+    grid = [f"rint({name} / {_GRID_STEP}) * {_GRID_STEP} AS {name}" for name in ("reserved", "drift")]
+    cells = pin(
+        positions.where("is_example")
+        .groupBy(*exprs("line", "region", *grid))
+        .agg(*exprs("count(*) AS examples", "avg(log_error) AS log_error", "sum(log_size) AS sizes"))
+    )
+    (usual_size,) = cells.selectExpr("exp(sum(sizes) / sum(examples))").first()
+
+    estimate = "incurred"
+    if usual_size is not None:
+        regression = LinearRegression(
+            weightCol="examples", solver="normal", regParam=1e-6, standardization=False
+        )
+        pipeline = Pipeline(stages=[RFormula(formula=_FORMULA, handleInvalid="keep"), regression])
+        open_claims = pipeline.fit(_with_derived_features(cells)).transform(open_claims)
+        corrected = f"incurred * exp({_bounded('prediction')})"
+        estimate = f"IF(incurred > 0, {corrected}, {literal(usual_size)})"
+    return open_claims.selectExpr(
+        "claim_id",
+        f"{dollars('paid')} AS paid_to_date",
+        f"{dollars('incurred')} AS incurred_to_date",
+        f"greatest({estimate}, paid, 1) / 100 AS predicted_ultimate",
+    )
+
+
+def with_true_ultimate(predictions: DataFrame, truth: DataFrame) -> DataFrame:
+    """Set each claim's true final loss beside its prediction, for grading."""
+    losses = latest_rows(truth, "claim_id").selectExpr(
+        "claim_id", "ultimate_loss AS true_ultimate_loss"
+    )
+    return predictions.join(losses, "claim_id", "left")
+
+
+def _examples_and_open_claims(claims: DataFrame, ledger: DataFrame) -> DataFrame:
+    """The earlier positions of closed claims, and the present one of open claims."""
     headers = latest_rows(claims, "claim_id").selectExpr("claim_id", "claim_status", *CATEGORIES)
     is_example = """claim_status = 'Closed' AND NOT is_latest
         AND paid >= 0 AND incurred > paid AND final_paid > 0"""
     is_open = "claim_status IN ('Open', 'Reopened') AND coalesce(is_latest, true)"
-    reserved = "least(greatest(1 - try_divide(paid, incurred), 0D), 1D)"
-    positions = pin(
+    return (
         headers.join(_month_end_positions(ledger), "claim_id", "left")
         .where(f"({is_example}) OR ({is_open})")
         .selectExpr(
@@ -42,41 +81,18 @@ def open_claim_ultimates(claims: DataFrame, ledger: DataFrame) -> DataFrame:
             "region",
             "coalesce(paid, 0) AS paid",
             "coalesce(incurred, 0) AS incurred",
-            f"{reserved} AS reserved",
+            "least(greatest(1 - try_divide(paid, incurred), 0D), 1D) AS reserved",
             f"{_log_ratio('incurred', 'opening')} AS drift",
             f"{_log_ratio('final_paid', 'incurred')} AS log_error",
             "ln(final_paid) AS log_size",
         )
-    ).selectExpr(
-        "*",
-        "power(reserved, 2) AS uncertain",
-        f"{_bounded('drift * power(reserved, 2) / (1.05 - power(reserved, 2))')} AS drift_ahead",
-    )
-    examples, open_claims = positions.where("is_example"), positions.where("NOT is_example")
-
-    (usual_size,) = examples.selectExpr("exp(avg(log_size))").first()
-    if usual_size is None:
-        scored = open_claims.selectExpr("*", "double(incurred) AS estimate")
-    else:
-        regression = LinearRegression(solver="normal", regParam=1e-6, standardization=False)
-        model = Pipeline(stages=[RFormula(formula=_FORMULA, handleInvalid="keep"), regression])
-        scored = model.fit(examples).transform(open_claims).selectExpr(
-            "*", f"IF(incurred > 0, incurred * exp({_bounded('prediction')}), {usual_size!r}D) AS estimate"
-        )
-    return scored.selectExpr(
-        "claim_id",
-        f"{dollars('paid')} AS paid_to_date",
-        f"{dollars('incurred')} AS incurred_to_date",
-        "greatest(estimate, paid, 1) / 100 AS predicted_ultimate",
     )
 
 
-def with_true_ultimate(predictions: DataFrame, truth: DataFrame) -> DataFrame:
-    """Set each claim's true final loss beside its prediction, for grading."""
-    losses = latest_rows(truth, "claim_id").selectExpr(
-        "claim_id", "ultimate_loss AS true_ultimate_loss"
-    )
-    return predictions.join(losses, "claim_id", "left")
+def _with_derived_features(rows: DataFrame) -> DataFrame:
+    uncertain = "power(reserved, 2)"
+    ahead = _bounded(f"drift * {uncertain} / (1.05 - {uncertain})")
+    return rows.selectExpr("*", f"{uncertain} AS uncertain", f"{ahead} AS drift_ahead")
 
 
 def _month_end_positions(ledger: DataFrame) -> DataFrame:

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 
 from ladderbook.domain import LINE, LINES_OF_BUSINESS, TRANSACTION_TYPES
-from ladderbook.functions import one_of, to_utc
+from ladderbook.functions import MONEY, listed, one_of, to_utc
+from ladderbook.operators.versions import already_stored, first_arrivals
 
 EVENT_COLUMNS = (
     "transaction_id",
@@ -20,35 +21,11 @@ EVENT_COLUMNS = (
 )
 """The columns of a stored ledger event."""
 
-_FIRST_YEAR = 1900
-_DATE_FORMAT = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
+# How values must be written. Years start at 1900.
+_YEAR_FORMAT = "(19|[2-9][0-9])[0-9]{2}"
+_DATE_FORMAT = _YEAR_FORMAT + "-[0-9]{2}-[0-9]{2}"
 _AMOUNT_FORMAT = "-?[0-9]{1,12}([.][0-9]{1,2})?"
-_YEAR_FORMAT = "[0-9]{4}"
-
-
-def _written_as(column: str, pattern: str) -> str:
-    r"""The trimmed text if all of it matches; ``\z``, as ``$`` would let a line break follow."""
-    return rf"IF(trim({column}) RLIKE r'\A({pattern})\z', trim({column}), NULL)"
-
-
-def _conversions() -> dict[str, str]:
-    """For each ledger column its typed value, null where the text breaks the column's rule."""
-    day = f"try_cast({_written_as('transaction_date', _DATE_FORMAT)} AS DATE)"
-    year = f"try_cast({_written_as('accident_year', _YEAR_FORMAT)} AS INT)"
-    # Matched before upper-casing, which would turn some non-ASCII letters into ASCII ones.
-    kind = _written_as("transaction_type", "(?i)" + "|".join(TRANSACTION_TYPES))
-    return {
-        "transaction_id": "transaction_id",
-        "claim_id": "claim_id",
-        "transaction_date": f"IF(year({day}) >= {_FIRST_YEAR}, {day}, NULL)",
-        "transaction_type": f"upper({kind})",
-        **{
-            amount: f"try_cast({_written_as(amount, _AMOUNT_FORMAT)} AS DECIMAL(18,2))"
-            for amount in ("paid_amount", "case_reserve_change")
-        },
-        "accident_year": f"IF({year} BETWEEN {_FIRST_YEAR} AND year(batch_date), {year}, NULL)",
-        LINE: f"IF({one_of(f'trim({LINE})', LINES_OF_BUSINESS)}, trim({LINE}), NULL)",
-    }
+_TYPE_FORMAT = "(?i)" + "|".join(TRANSACTION_TYPES)
 
 
 def convert_feed(feed: DataFrame) -> DataFrame:
@@ -57,11 +34,11 @@ def convert_feed(feed: DataFrame) -> DataFrame:
     The reason names the first column that is missing or breaks its rule; null means accepted.
     """
     conversions = _conversions()
+    typed = listed(f"{value} AS {name}" for name, value in conversions.items())
     first_null = " ".join(f"WHEN {name} IS NULL THEN '{name}'" for name in conversions)
+    # Spark pushes no filter through a generator, so one on the reason does not convert again.
     return feed.selectExpr(
-        "feed_id",
-        *(f"{value} AS {name}" for name, value in conversions.items()),
-        "struct(*) AS original",
+        "feed_id", f"inline_outer(array(struct({typed})))", "struct(*) AS original"
     ).selectExpr("*", f"CASE {first_null} END AS reject_reason")
 
 
@@ -81,10 +58,39 @@ def accepted_events(feed: DataFrame) -> DataFrame:
     )
 
 
+def new_events(feed: DataFrame, ledger: DataFrame) -> DataFrame:
+    """The :func:`accepted_events` that ``ledger`` lacks, each as it was first delivered."""
+    key = "transaction_id"
+    first = first_arrivals(accepted_events(feed), key, by="struct(batch_date, feed_id)")
+    return first.join(already_stored(feed, ledger, key), key, "left_anti")
+
+
 def rejected_rows(feed: DataFrame) -> DataFrame:
-    """The other rows of a raw feed, as they were delivered, with the reason."""
+    """The rejected rows of a raw feed, as they were delivered, with the reason."""
     return (
         convert_feed(feed)
         .where("reject_reason IS NOT NULL")
         .selectExpr("original.*", "reject_reason")
     )
+
+
+def _conversions() -> dict[str, str]:
+    """For each ledger column its typed value, null where the text breaks the column's rule."""
+    year = _parsed("accident_year", _YEAR_FORMAT, "INT")
+    return {
+        "transaction_id": "transaction_id",
+        "claim_id": "claim_id",
+        "transaction_date": _parsed("transaction_date", _DATE_FORMAT, "DATE"),
+        # Matched before upper-casing, which would turn some non-ASCII letters into ASCII ones.
+        "transaction_type": f"upper({_parsed('transaction_type', _TYPE_FORMAT, 'STRING')})",
+        "paid_amount": _parsed("paid_amount", _AMOUNT_FORMAT, MONEY),
+        "case_reserve_change": _parsed("case_reserve_change", _AMOUNT_FORMAT, MONEY),
+        "accident_year": f"IF({year} <= year(batch_date), {year}, NULL)",
+        LINE: f"IF({one_of(f'trim({LINE})', LINES_OF_BUSINESS)}, trim({LINE}), NULL)",
+    }
+
+
+def _parsed(column: str, pattern: str, kind: str) -> str:
+    r"""The trimmed text as ``kind`` if all of it matches; unlike ``$``, ``\z`` allows no line break."""
+    text = f"trim({column})"
+    return rf"IF({text} RLIKE r'\A({pattern})\z', try_cast({text} AS {kind}), NULL)"

@@ -68,7 +68,8 @@ def payment_schedule(claim_facts: DataFrame, keep: Sequence[str] = ()) -> DataFr
     in_order = f"""sort_array(transform(
         filter(payment_plan, {_IS_VALID_ENTRY}),
         (entry, position) -> struct(entry.fraction, position, entry.weight)))"""
-    share = "CAST(base_loss_cents AS DECIMAL(20,0)) * entry.weight DIV all_weights"
+    share = """coalesce(try_multiply(base_loss_cents, entry.weight) DIV all_weights,
+                        CAST(base_loss_cents AS DECIMAL(20,0)) * entry.weight DIV all_weights)"""
     shares = f"""aggregate(entries, 0L, (so_far, entry) -> so_far + entry.weight,
         all_weights -> transform(entries, entry -> struct(entry.fraction, {share} AS cents)))"""
     days_in = "CAST(floor(share.fraction * datediff(settle_date, report_date)) AS INT)"
@@ -81,7 +82,8 @@ def payment_schedule(claim_facts: DataFrame, keep: Sequence[str] = ()) -> DataFr
             "size(shares) - 1 AS last_position",
             "aggregate(shares, base_loss_cents, (rest, share) -> rest - share.cents) AS odd_cents",
         )
-        .selectExpr("*", "posexplode(shares) AS (position, share)")
+        # No list is empty, but for a plain explode Spark would build each twice more to find out.
+        .selectExpr("*", "posexplode_outer(shares) AS (position, share)")
         .selectExpr("*", "position = last_position AS is_last")
         .selectExpr(
             "claim_id",

@@ -150,6 +150,36 @@ def settlement_lag(claims: DataFrame, ledger: DataFrame, by: Sequence[str] = (LI
     )
 
 
+def case_reserve_adequacy(claims: DataFrame, ledger: DataFrame) -> DataFrame:
+    """How closed claims were handled, by line and year of report.
+
+    ``adequacy`` is their opening reserves over what they finally paid. The incurred chain ladder
+    relies on this, and on the ``reopen_rate``, staying level from year to year.
+    """
+    handling = ledger.groupBy("claim_id").agg(
+        *exprs(
+            "sum(IF(transaction_type = 'OPEN', reserve_cents, 0)) AS opening",
+            "sum(paid_cents) AS paid",
+            "bool_or(transaction_type = 'REOPEN') AS was_reopened",
+        )
+    )
+    return (
+        latest_rows(claims, "claim_id")
+        .where("claim_status = 'Closed'")
+        .join(handling, "claim_id")
+        .groupBy(*exprs(LINE, "year(report_date) AS report_year"))
+        .agg(
+            *exprs(
+                "count(*) AS closed_claims",
+                f"{dollars(total('opening'))} AS opening_reserves",
+                f"{dollars(total('paid'))} AS final_paid",
+                f"{ratio(total('opening'), total('paid'))} AS adequacy",
+                "count_if(was_reopened) / count(*) AS reopen_rate",
+            )
+        )
+    )
+
+
 def policy_year_experience(policies: DataFrame, claims: DataFrame, ledger: DataFrame) -> DataFrame:
     """Premium, claims and losses of every policy year: the base table for pricing and renewals.
 

@@ -19,22 +19,22 @@ def latest_rows(rows: DataFrame, *keys: str, by: str = "created_at") -> DataFram
     return _pick_rows(rows, keys, "max_by", by)
 
 
-def first_arrivals(
-    rows: DataFrame, stored: DataFrame | None, key: str, by: str = "created_at"
-) -> DataFrame:
-    """The earliest row of each id that ``stored`` does not have yet: exactly-once intake.
+def already_stored(delivery: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """Distinct ids of ``stored``, among them all that also occur in ``delivery``.
 
     The stored table is usually far larger than the delivery. Only the delivery's id range is read
     from it, and it is not shuffled unless the delivery is too large to broadcast.
     """
-    earliest = _pick_rows(rows, [key], "min_by", by)
-    if stored is None:
-        return earliest
-    size, low, high = rows.selectExpr(f"count({key})", f"min({key})", f"max({key})").first()
+    size, low, high = delivery.selectExpr(f"count({key})", f"min({key})", f"max({key})").first()
     known = stored.select(key).where(f"{key} BETWEEN {low} AND {high}" if size else "false")
     if size <= MAX_BROADCAST_IDS:
-        known = known.join(F.broadcast(rows.select(key)), key, "left_semi")
-    return earliest.join(known.distinct(), key, "left_anti")
+        known = known.join(F.broadcast(delivery.select(key).dropna()), key, "left_semi")
+    return known.distinct()
+
+
+def first_arrivals(rows: DataFrame, key: str, by: str = "created_at") -> DataFrame:
+    """One row per key: the one that came first."""
+    return _pick_rows(rows, [key], "min_by", by)
 
 
 def snapshot_diff(

@@ -4,18 +4,23 @@ from pyspark.sql import DataFrame
 
 from ladderbook.domain import LINE
 from ladderbook.functions import dollars, exprs, one_of, total
-from ladderbook.operators.feed import EVENT_COLUMNS, accepted_events, convert_feed, rejected_rows
+from ladderbook.operators.feed import (
+    EVENT_COLUMNS,
+    accepted_events,
+    convert_feed,
+    new_events,
+    rejected_rows,
+)
 from ladderbook.operators.staging import stage
 from ladderbook.operators.triangles import development_cells, triangle_from_cells
-from ladderbook.operators.versions import first_arrivals, latest_rows
-from ladderbook.session import for_each
-from ladderbook.sources.store import Files, Store
+from ladderbook.operators.versions import latest_rows
+from ladderbook.sources.store import Store
 
 OPENING = "opening"
 
 # Each delivery has its own year folders, so loading one never rewrites another.
 _LEDGER_FOLDERS = ("delivery", "transaction_year")
-_DELIVERY = "CAST(batch_date AS STRING) AS delivery"
+_DELIVERY = "string(batch_date) AS delivery"
 
 
 def ingest_feed(feed: DataFrame, root: str) -> Store:
@@ -24,11 +29,8 @@ def ingest_feed(feed: DataFrame, root: str) -> Store:
     Every feed row is in exactly one of the two, redeliveries included.
     """
     store = Store(feed.sparkSession, root)
-    tables = {
-        "events": (accepted_events(feed), ["transaction_year"]),
-        "quarantine": (rejected_rows(feed), []),
-    }
-    store.commit(for_each(store.spark, lambda name: store.write(name, *tables[name]), tables))
+    events = (accepted_events(feed), ["transaction_year"])
+    store.commit(store.write_all(events=events, quarantine=(rejected_rows(feed), [])))
     return store
 
 
@@ -62,18 +64,12 @@ def load_deliveries(feed: DataFrame, root: str) -> Store:
     one by one in date order, so a stopped load resumes at the first that is missing.
     """
     store = Store(feed.sparkSession, root)
-    stored = store.read("ledger")
-    pending = feed.where(f"NOT {one_of('CAST(batch_date AS STRING)', store.notes['deliveries'])}")
-
-    def write(name: str) -> Files:
-        if name == "quarantine":
-            return store.write(name, rejected_rows(pending).selectExpr("*", _DELIVERY), ["delivery"])
-        events = first_arrivals(
-            accepted_events(pending), stored, "transaction_id", by="struct(batch_date, feed_id)"
-        )
-        return store.write(name, events.selectExpr(*EVENT_COLUMNS, _DELIVERY), _LEDGER_FOLDERS)
-
-    written = for_each(store.spark, write, ["ledger", "quarantine"])
+    pending = feed.where(f"NOT {one_of('string(batch_date)', store.notes['deliveries'])}")
+    events = new_events(pending, store.read("ledger"))
+    written = store.write_all(
+        ledger=(events.selectExpr(*EVENT_COLUMNS, _DELIVERY), _LEDGER_FOLDERS),
+        quarantine=(rejected_rows(pending).selectExpr("*", _DELIVERY), ["delivery"]),
+    )
     counts = _batch_counts(
         pending,
         store.scan(written["quarantine"]),
@@ -84,11 +80,9 @@ def load_deliveries(feed: DataFrame, root: str) -> Store:
 
     finished = store.scan(written["batches"]).select("delivery", "ledger_rows").collect()
     for delivery, ledger_rows in sorted(finished):
-        store.commit(
-            {n: store.extended(n, files.only("delivery", [delivery])) for n, files in written.items()},
-            deliveries=[*store.notes["deliveries"], delivery],
-            ledger_rows=ledger_rows,
-        )
+        own = {name: files.only("delivery", [delivery]) for name, files in written.items()}
+        loaded = [*store.notes["deliveries"], delivery]
+        store.commit(store.extended(own), deliveries=loaded, ledger_rows=ledger_rows)
     if "batches" not in store.tables:
         store.commit({name: written[name] for name in ("quarantine", "batches")})
     return store

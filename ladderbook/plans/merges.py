@@ -81,7 +81,7 @@ def merge_policy_images(changes: DataFrame, root: str) -> Store:
     images, dimension = store.read("images"), store.read("dimension")
     unseen = daily_images(changes).join(images.select("change_id"), "change_id", "left_anti")
     new_files = store.write("images", unseen.selectExpr(*images.columns))
-    all_images = store.extended("images", new_files)
+    all_images = store.tables["images"] + new_files
 
     touched = store.scan(new_files).select("policy_id").distinct()
     parts = {

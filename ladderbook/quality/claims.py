@@ -57,15 +57,24 @@ def check_closed_no_reserve(claims: DataFrame, ledger: DataFrame) -> DataFrame:
 def misordered_events(claims: DataFrame, ledger: DataFrame) -> DataFrame:
     """:func:`check_event_order` in short form: equal headers are one row and a count ``headers``.
 
-    So repeats of a header do not multiply the work of the join.
+    Events are first screened against one row per claim, the worst of its headers. Only those that
+    fail meet the headers themselves, so a claim's versions do not multiply its sound events.
     """
     dates = claims.groupBy("claim_id", "accident_date", "report_date").agg(
         *exprs("count(*) AS headers")
     )
+    worst = claims.groupBy("claim_id").agg(
+        *exprs("max(report_date) AS last_report", "bool_or(report_date < accident_date) AS is_early")
+    )
     events = ledger.selectExpr("claim_id", "transaction_id", "transaction_date")
     hot = hot_keys(events, "claim_id")
+    failing = (
+        salted_join(events, worst, hot, spread_by="transaction_id", how="inner")
+        .where("transaction_date < last_report OR is_early")
+        .selectExpr(*events.columns)
+    )
     return (
-        salted_join(events, dates, hot, spread_by="transaction_id", how="inner")
+        salted_join(failing, dates, hot, spread_by="transaction_id", how="inner")
         .where("transaction_date < report_date OR report_date < accident_date")
         .selectExpr("transaction_id", "accident_date", "report_date", "transaction_date", "headers")
     )

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ladderbook.operators import ledger, monitoring, versions
+from ladderbook.operators import ledger, monitoring, skew, versions
 from ladderbook.operators.staging import read_staged
 from ladderbook.queries import VALUATION
 from ladderbook.sources.scans import scan_table
@@ -41,6 +41,13 @@ def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return versions.snapshot_diff(earlier, _ledger(spark, data_dir), table.key, compared)
 
 
+def assign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A gapless key for every ledger row, in order of claim and event, as for a migration."""
+    order = ["claim_id", *ledger.EVENT_ORDER]
+    events = _ledger(spark, data_dir).selectExpr(*order)
+    return skew.assign_keys(events, order, "event_key")
+
+
 def claim_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Paid, case reserve and incurred to date for every claim."""
     return ledger.claim_balances(_ledger(spark, data_dir))

@@ -7,10 +7,12 @@ from ladderbook.operators.staging import read_each, read_staged
 from ladderbook.plans.marts import build_portfolio_mart
 from ladderbook.session import scratch_folder
 
+_LEDGER = "claim_transactions"
+
 
 def loss_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incurred losses over earned premium, by line and year."""
-    return portfolio.loss_ratio(*read_each(spark, data_dir, "claim_transactions", "premiums"))
+    return portfolio.loss_ratio(*read_each(spark, data_dir, _LEDGER, "premiums"))
 
 
 def claim_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,7 +22,7 @@ def claim_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def claim_severity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The average loss per reported claim and per closed claim, by line and accident year."""
-    return portfolio.claim_severity(*read_each(spark, data_dir, "claims", "claim_transactions"))
+    return portfolio.claim_severity(*read_each(spark, data_dir, "claims", _LEDGER))
 
 
 def lapse_rate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,13 +37,18 @@ def policy_persistency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def settlement_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact median of the days from report to first close, by line."""
-    return portfolio.settlement_lag(*read_each(spark, data_dir, "claims", "claim_transactions"))
+    return portfolio.settlement_lag(*read_each(spark, data_dir, "claims", _LEDGER))
+
+
+def case_reserve_adequacy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Closed claims' opening reserves over their final cost, and their reopen rate."""
+    return portfolio.case_reserve_adequacy(*read_each(spark, data_dir, "claims", _LEDGER))
 
 
 def policy_year_experience(spark: SparkSession, data_dir: str) -> DataFrame:
     """Premium, claims and losses for every policy year."""
     return portfolio.policy_year_experience(
-        *read_each(spark, data_dir, "policies", "claims", "claim_transactions")
+        *read_each(spark, data_dir, "policies", "claims", _LEDGER)
     )
 
 

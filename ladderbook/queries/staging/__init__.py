@@ -70,17 +70,21 @@ def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which file supplies which ids of each table, for tracing a bad row back to its delivery."""
     now = datetime.now(timezone.utc)
-    traced = union_all(
-        labelled(scans.with_lineage(rows, now), table_name=name).selectExpr(
-            "table_name",
-            f"regexp_extract(_source_file, '.*/({name}([.]parquet)?(/.*)?)$') AS source_file",
-            f"{TABLES[name].key} AS id",
+
+    def files(name: str, rows: DataFrame) -> DataFrame:
+        key = TABLES[name].key
+        return (
+            scans.with_lineage(rows, now)
+            .groupBy("_source_file")
+            .agg(*exprs("count(*) AS row_count", f"min({key}) AS min_id", f"max({key}) AS max_id"))
+            .selectExpr(
+                f"'{name}' AS table_name",
+                f"regexp_extract(_source_file, '.*/({name}([.]parquet)?(/.*)?)$') AS source_file",
+                "* EXCEPT (_source_file)",
+            )
         )
-        for name, rows in scans.scan_book(spark, data_dir).items()
-    )
-    return traced.groupBy("table_name", "source_file").agg(
-        *exprs("count(*) AS row_count", "min(id) AS min_id", "max(id) AS max_id")
-    )
+
+    return union_all(files(name, rows) for name, rows in scans.scan_book(spark, data_dir).items())
 
 
 def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,6 +18,7 @@ _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Unlike the INT96 default, these timestamps carry statistics that filters can skip by.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Streams keep a state row for every claim, which is too much for the executors' heaps.

@@ -60,7 +60,7 @@ def scan_landed(spark: SparkSession, root: str, name: str) -> DataFrame:
             is_data = "=" in entry or entry.endswith(".parquet")
             if is_data and not re.fullmatch(rf"{year}=-?[0-9]+", entry):
                 raise SchemaError(f"{name}: {entry} is not filed under a year")
-    rows = _parquet_only(spark).parquet(path)
+    rows = _parquet_only(spark).parquet(path, mergeSchema=True)
     if year and year not in rows.columns:
         raise SchemaError(f"{name}: {year} is missing")
     return rows

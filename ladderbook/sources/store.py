@@ -16,7 +16,7 @@ from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ladderbook.session import unique_name
+from ladderbook.session import for_each, unique_name
 from ladderbook.sources.filesystem import FileSystem
 from ladderbook.sources.schemas import to_ddl
 
@@ -43,11 +43,6 @@ class Files:
         unwanted = set(self.only(column, values).folders)
         return replace(self, folders=[f for f in self.folders if f not in unwanted])
 
-    def last_write(self) -> "Files":
-        """The folders that the most recently appended write made."""
-        load = self.folders[-1].removeprefix(f"{self.base}/").partition("/")[0]
-        return replace(self, folders=[f for f in self.folders if f.startswith(f"{self.base}/{load}")])
-
     def hiding(self, column: str) -> "Files":
         """The same rows, read without ``column``."""
         return replace(self, columns={c: kind for c, kind in self.columns.items() if c != column})
@@ -66,8 +61,8 @@ class Store:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.root = root.rstrip("/")
         self._files = FileSystem(spark, root)
+        self.root = self._files.absolute(root)
         self.version = 0
         self.tables: dict[str, Files] = {}
         self.notes: dict = {}
@@ -100,9 +95,16 @@ class Store:
             folders = [folder]
         return Files(base, folders, dict(rows.dtypes))
 
-    def extended(self, name: str, files: Files) -> Files:
-        """Table ``name`` with ``files`` appended, ready to be committed."""
-        return self.tables[name] + files if name in self.tables else files
+    def write_all(self, **tables: tuple[DataFrame, Sequence[str]]) -> dict[str, Files]:
+        """:meth:`write` several tables side by side, each given as rows and partition columns."""
+        return for_each(self.spark, lambda name: self.write(name, *tables[name]), tables)
+
+    def extended(self, written: Mapping[str, Files]) -> dict[str, Files]:
+        """The named tables with the ``written`` files appended, ready to be committed."""
+        return {
+            name: self.tables[name] + files if name in self.tables else files
+            for name, files in written.items()
+        }
 
     def commit(self, tables: Mapping[str, Files], **notes) -> None:
         """Publish new versions of ``tables`` together; other tables and notes stay as they are.

@@ -1,5 +1,6 @@
 """One alert per claim, raised when its incurred loss first reaches a threshold."""
 
+import math
 from decimal import Decimal
 
 from pyspark.sql import DataFrame
@@ -8,9 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 from ladderbook.functions import dollars, exprs
 from ladderbook.operators.skew import hot_keys, running_total
 from ladderbook.operators.staging import stage
-from ladderbook.operators.versions import first_arrivals
+from ladderbook.operators.versions import already_stored, first_arrivals
 from ladderbook.sources.store import Files, Store
-from ladderbook.streaming.sink import current_rows, upsert, write_to_store
+from ladderbook.streaming.sink import current_rows, upserted, write_changes, write_to_store
 
 _ARRIVAL_ORDER = ("created_at", "transaction_id")
 
@@ -29,26 +30,20 @@ def stream_large_loss_alerts(
     """
 
     def apply_batch(batch: DataFrame, store: Store) -> dict[str, Files]:
-        started = "arrivals" in store.tables
         events = stage(batch).selectExpr(
             "claim_id", *_ARRIVAL_ORDER, "transaction_date", "incurred_cents"
         )
-        seen = store.read("arrivals") if started else None
-        arrivals = store.write("arrivals", first_arrivals(events, seen, "transaction_id"))
+        unseen, before = first_arrivals(events, "transaction_id"), None
+        if store.tables:
+            seen = already_stored(events, store.read("arrivals"), "transaction_id")
+            unseen, before = unseen.join(seen, "transaction_id", "left_anti"), store.read("claims")
+        arrivals = store.write("arrivals", unseen)
 
-        before = store.read("claims") if started else None
-        advanced = _advance(store.scan(arrivals), before, int(threshold * 100))
-        claims = upsert(store, "claims", advanced, "claim_id")
-        raised = (
-            store.scan(claims.last_write())
-            .where("new_alert IS NOT NULL")
-            .selectExpr("claim_id", "new_alert.*")
-        )
-        return {
-            "arrivals": store.extended("arrivals", arrivals),
-            "claims": claims,
-            "alerts": store.extended("alerts", store.write("alerts", raised)),
-        }
+        advanced = _advance(store.scan(arrivals), before, math.ceil(threshold * 100))
+        changed = write_changes(store, "claims", advanced)
+        raised = store.scan(changed).where("new_alert IS NOT NULL").select("claim_id", "new_alert.*")
+        appended = store.extended({"arrivals": arrivals, "alerts": store.write("alerts", raised)})
+        return appended | {"claims": upserted(store, "claims", changed, "claim_id")}
 
     return write_to_store(ledger, root, apply_batch, every=every)
 

@@ -11,7 +11,7 @@ from ladderbook.domain import LINE
 from ladderbook.functions import dollars, exprs, total
 from ladderbook.operators.staging import stage
 from ladderbook.sources.store import Files, Store
-from ladderbook.streaming.sink import current_rows, upsert, write_to_store
+from ladderbook.streaming.sink import current_rows, upserted, write_changes, write_to_store
 
 _STATUS_SET_BY_EVENT = """CASE transaction_type WHEN 'OPEN' THEN 'Open'
                                                 WHEN 'CLOSE' THEN 'Closed'
@@ -68,7 +68,8 @@ def stream_claim_positions(
     )
 
     def apply_batch(batch: DataFrame, store: Store) -> dict[str, Files]:
-        return {"positions": upsert(store, "positions", batch, "claim_id")}
+        files = write_changes(store, "positions", batch)
+        return {"positions": upserted(store, "positions", files, "claim_id")}
 
     return write_to_store(changed, root, apply_batch, "update", every)
 

@@ -3,9 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from ladderbook.operators.feed import EVENT_COLUMNS, accepted_events, rejected_rows
-from ladderbook.operators.versions import first_arrivals
-from ladderbook.session import for_each
+from ladderbook.operators.feed import EVENT_COLUMNS, new_events, rejected_rows
 from ladderbook.sources.store import Files, Store
 from ladderbook.streaming.sink import write_to_store
 
@@ -24,16 +22,10 @@ def stream_feed_to_ledger(
         known = ledger.select("transaction_id")
         if "events" in store.tables:
             known = known.union(store.read("events").select("transaction_id"))
-
-        def write(name: str) -> Files:
-            if name == "quarantine":
-                return store.write(name, rejected_rows(batch))
-            events = first_arrivals(
-                accepted_events(batch), known, "transaction_id", by="struct(batch_date, feed_id)"
-            )
-            return store.write(name, events.selectExpr(*EVENT_COLUMNS), ["transaction_year"])
-
-        written = for_each(store.spark, write, ["events", "quarantine"])
-        return {name: store.extended(name, files) for name, files in written.items()}
+        events = new_events(batch, known).selectExpr(*EVENT_COLUMNS)
+        written = store.write_all(
+            events=(events, ["transaction_year"]), quarantine=(rejected_rows(batch), [])
+        )
+        return store.extended(written)
 
     return write_to_store(feed, root, apply_batch, every=every)

@@ -57,21 +57,25 @@ def write_to_store(
     )
 
 
-def upsert(store: Store, name: str, changed: DataFrame, key: str) -> Files:
-    """Table ``name`` with the ``changed`` rows in place of those with the same ``key``.
+def write_changes(store: Store, name: str, changed: DataFrame) -> Files:
+    """Write the rows of table ``name`` that a batch changed, marked as newer than all stored."""
+    return store.write(name, changed.selectExpr("*", f"{store.version}L AS _version"))
 
-    A batch writes only its own rows, as the table's last folder, and :func:`current_rows` picks
-    the newest row of each key. Every so many batches the earlier folders are folded into one.
+
+def upserted(store: Store, name: str, changes: Files, key: str) -> Files:
+    """Table ``name`` with the rows of :func:`write_changes` in place of those with their ``key``.
+
+    A batch only appends its own rows, and :func:`current_rows` picks the newest of each key.
+    Every so many batches the earlier folders are folded into one.
     """
-    files = store.write(name, changed.selectExpr("*", f"{store.version}L AS _version"))
     earlier = store.tables.get(name)
     if earlier is None:
-        return files
+        return changes
     if len(earlier.folders) >= MAX_UPSERT_FOLDERS:
         earlier = store.write(name, latest_rows(store.scan(earlier), key, by="_version"))
-    return earlier + files
+    return earlier + changes
 
 
-def current_rows(upserted: DataFrame, key: str) -> DataFrame:
-    """The present state of a table that is kept by :func:`upsert`."""
-    return latest_rows(upserted, key, by="_version").drop("_version")
+def current_rows(versions: DataFrame, key: str) -> DataFrame:
+    """The present state of a table that is kept by :func:`upserted`."""
+    return latest_rows(versions, key, by="_version").drop("_version")

@@ -81,7 +81,7 @@ def test_a_row_with_many_copies_is_repeated_by_several_tasks(spark):
 @pytest.mark.parametrize("broadcast_limit, broadcasts", [(100, True), (2, False)])
 def test_only_a_small_delivery_is_broadcast(spark, monkeypatch, broadcast_limit, broadcasts):
     monkeypatch.setattr(versions, "MAX_BROADCAST_IDS", broadcast_limit)
-    delivery = spark.createDataFrame([(9, 1), (10, 2), (10, 1), (11, 5)], "id long, created_at int")
-    new = versions.first_arrivals(delivery, spark.range(10), "id")
-    assert rows_of(new) == [(10, 1), (11, 5)]
-    assert ("Broadcast" in plan_of(new)) == broadcasts
+    delivery = spark.range(8, 12)
+    known = versions.already_stored(delivery, spark.range(10).union(spark.range(10)), "id")
+    assert rows_of(known) == [(8,), (9,)]
+    assert ("Broadcast" in plan_of(known)) == broadcasts
