@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from ladderbook.domain import CLAIM_STATUSES, LINE, LINES_OF_BUSINESS, TRANSACTION_TYPES
 from ladderbook.functions import cents, one_of
-from ladderbook.operators.skew import hot_keys, running_total, salted_join
+from ladderbook.operators.skew import hot_keys, running_total, split_join
 
 KEPT = "kept"
 
@@ -27,13 +27,12 @@ def grade_rows(raw: DataFrame, key: str, parents: DataFrame | None = None) -> Da
 
     Kept rows have their money rounded to cents. The others stay as they came, as evidence.
     """
-    rows = running_total(raw, hot_keys(raw, key), ["-unix_micros(created_at)"], "1", "_recency")
-    is_orphan = "false"
+    rows, is_orphan = raw, "false"
     if parents is not None:
         (parent_key,) = parents.columns
         known = parents.selectExpr(parent_key, "true AS _has_parent")
-        rows = salted_join(rows, known, hot_keys(raw, parent_key), spread_by=key)
-        is_orphan = "_has_parent IS NULL"
+        rows, is_orphan = split_join(raw, known, hot_keys(raw, parent_key)), "_has_parent IS NULL"
+    rows = running_total(rows, hot_keys(raw, key), ["-unix_micros(created_at)"], "1", "_recency")
 
     missing = [f"{name} IS NULL" for name in raw.columns if name not in _OPTIONAL_COLUMNS]
     accepted = [one_of(c, values) for c, values in _ACCEPTED_VALUES.items() if c in raw.columns]

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from ladderbook.domain import LINE
 from ladderbook.functions import dollars, listed, literal
-from ladderbook.operators.skew import assign_keys, hot_keys, salted_join
+from ladderbook.operators.skew import assign_keys, hot_keys, split_join
 
 _IS_VALID_ENTRY = "entry -> entry.weight > 0 AND entry.fraction >= 0 AND entry.fraction < 1"
 
@@ -23,12 +23,10 @@ _HEADER = ("claim_id", "policy_id", "accident_date", "report_date", "accident_ye
 
 def enrich_claims(claim_facts: DataFrame, policy_facts: DataFrame) -> DataFrame:
     """Add the accident year, and the policy's line and state; null if the policy is unknown."""
-    return salted_join(
-        claim_facts,
-        policy_facts.select("policy_id", LINE, "state"),
-        hot_keys(claim_facts, "policy_id"),
-        spread_by="claim_id",
-    ).selectExpr(*claim_facts.columns, "year(accident_date) AS accident_year", LINE, "state")
+    segments = policy_facts.select("policy_id", LINE, "state")
+    return split_join(claim_facts, segments, hot_keys(claim_facts, "policy_id")).selectExpr(
+        *claim_facts.columns, "year(accident_date) AS accident_year", LINE, "state"
+    )
 
 
 def claim_outcomes(claims: DataFrame, valuation: date) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from ladderbook.domain import LINE
 from ladderbook.functions import listed
-from ladderbook.operators.skew import hot_keys, salted_join
+from ladderbook.operators.skew import hot_keys, split_join
 from ladderbook.operators.versions import latest_rows
 
 TERMS = ("policy_holder_id", LINE, "state", "annual_premium", "is_lapsed")
@@ -80,9 +80,7 @@ def claims_with_policy_version(claims: DataFrame, dimension: DataFrame) -> DataF
         )
         .where("is_accident")
     )
-    return salted_join(
-        latest_rows(accidents, "claim_id"),
-        version_of_day,
-        hot_keys(accidents, *day),
-        spread_by="claim_id",
-    ).selectExpr("claim_id", *day, "version.*")
+    latest = latest_rows(accidents, "claim_id")
+    return split_join(latest, version_of_day, hot_keys(accidents, *day)).selectExpr(
+        "claim_id", *day, "version.*"
+    )

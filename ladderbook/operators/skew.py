@@ -25,57 +25,53 @@ _MAX_HOT_KEYS = 1_000
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The most frequent values of ``columns``, held as hashes so that null can be one of them."""
+    """Key ``columns``, and a ``condition`` that holds for their hot values; None if none is hot.
 
-    columns: tuple[str, ...]
-    hashes: tuple[int, ...]
+    The condition is never null, and means the same on any table that has these columns.
+    """
 
-    @property
-    def condition(self) -> str:
-        """Whether a row has a hot key; never null."""
-        return one_of(f"xxhash64({listed(self.columns)})", self.hashes)
+    columns: tuple[str, ...]
+    condition: str | None
 
 
 def hot_keys(rows: DataFrame, *columns: str) -> HotKeys:
     """Find the keys that are too frequent for one task, from a small sample of ``rows``.
 
-    At most 1,000 are kept, so any other key has about a thousandth of the rows at most.
+    The 1,000 most frequent are enough: any other has about a thousandth of the rows at most.
+    They are held as hashes, so that null and keys of several columns need no case of their own.
     """
     limit = int(rows.sparkSession.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / limit)
+    types = dict(rows.dtypes)
+    key_hash = f"xxhash64({listed(f'try_cast({name} AS {types[name]})' for name in columns)})"
     frequent = (
         rows.sample(fraction, seed=0)
-        .groupBy(F.expr(f"xxhash64({listed(columns)}) AS key_hash"))
+        .groupBy(F.expr(key_hash))
         .count()
         .where(f"count >= {round(limit * fraction)}")
         .orderBy("count", ascending=False)
         .limit(_MAX_HOT_KEYS)
     )
-    return HotKeys(columns, tuple(row.key_hash for row in frequent.collect()))
+    hashes = [value for value, _ in frequent.collect()]
+    return HotKeys(columns, one_of(key_hash, hashes) if hashes else None)
 
 
-def salted_join(
-    rows: DataFrame, table: DataFrame, hot: HotKeys, *, spread_by: str, how: str = "left"
+def split_join(
+    rows: DataFrame, table: DataFrame, hot: HotKeys, how: str = "left", unique: bool = True
 ) -> DataFrame:
-    """Join ``rows`` to a ``table`` that has few rows per key, on the columns of ``hot``.
+    """Join ``rows`` to ``table`` on the columns of ``hot``, without gathering a hot key's rows.
 
-    The rows of a hot key are dealt over all shuffle partitions, by their id ``spread_by`` and by
-    their input split (which parts exact copies), and only that key's table rows are replicated.
-    A retried task deals its rows the same way again.
+    Those rows stay in the tasks that read them, and their part of the table is broadcast: one row
+    for each hot key. If the table's keys are not ``unique`` that part has no known bound; Spark
+    then measures it, and broadcasts it or divides the skewed partitions.
     """
-    if how not in ("inner", "left", "left_semi", "left_anti"):
-        raise ValueError(f"a {how} join would return the replicated rows")
     keys = list(hot.columns)
-    if not hot.hashes:
+    if hot.condition is None:
         return rows.join(table, keys, how)
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salt = f"pmod(hash({spread_by}, spark_partition_id()), {salts})"
-    types = dict(rows.dtypes)
-    dealt = rows.selectExpr("*", f"IF({hot.condition}, {salt}, 0) AS _salt")
-    replicated = table.withColumns(
-        {key: F.expr(f"try_cast({key} AS {types[key]})") for key in keys}
-    ).selectExpr("*", f"explode(sequence(0, IF({hot.condition}, {salts - 1}, 0))) AS _salt")
-    return dealt.join(replicated, [*keys, "_salt"], how).drop("_salt")
+    hot_part = table.where(hot.condition)
+    frequent = rows.where(hot.condition).join(F.broadcast(hot_part) if unique else hot_part, keys, how)
+    ordinary = rows.where(f"NOT {hot.condition}").join(table.where(f"NOT {hot.condition}"), keys, how)
+    return ordinary.union(frequent)
 
 
 def running_total(
@@ -87,22 +83,27 @@ def running_total(
     """
     keys = list(hot.columns)
     in_one_task = f"{_sum_so_far(amount, keys, order)} AS {name}"
-    if not hot.hashes:
+    if hot.condition is None:
         return rows.selectExpr("*", in_one_task)
     ordinary = rows.where(f"NOT {hot.condition}").selectExpr("*", in_one_task)
-    return ordinary.unionByName(_sliced_total(rows.where(hot.condition), keys, order, amount, name))
+    # No value tells exact copies apart, so they are dealt out in turn and ordered by their hand.
+    dealt = (
+        rows.where(hot.condition)
+        .repartition(_shuffle_partitions(rows))
+        .selectExpr("*", "spark_partition_id() AS _hand")
+    )
+    return ordinary.union(_sliced_total(dealt, keys, [*order, "_hand"], amount, name).drop("_hand"))
 
 
 def assign_keys(
     rows: DataFrame, order: Sequence[str], name: str, id_offset: int = 0, width: str = "1"
 ) -> DataFrame:
-    """Number all rows from ``id_offset + 1`` without gaps, in ``order``, however they are split.
+    """Number all rows from ``id_offset + 1`` without gaps, in an ``order`` that has no ties.
 
     A row that will be expanded later reserves ``width`` numbers and is given the first of them,
     so the expanded rows never have to be sorted.
     """
-    whole_table = rows.selectExpr("*", "0 AS _table")
-    numbered = _sliced_total(whole_table, ["_table"], order, width, "_last")
+    numbered = _sliced_total(rows.selectExpr("*", "0 AS _table"), ["_table"], order, width, "_last")
     return numbered.selectExpr(*rows.columns, f"_last - ({width}) + {id_offset + 1}L AS {name}")
 
 
@@ -111,24 +112,33 @@ def _sliced_total(
 ) -> DataFrame:
     """Cut the ordered rows into even slices; each sums its own rows on top of the slices before.
 
-    The slices are pinned because Spark samples their bounds anew in every evaluation.
+    The slices are pinned because Spark samples their bounds anew in every evaluation. Their number
+    is fixed, or Spark would merge slices of copies again, which compress to almost nothing.
     """
+    slices = _shuffle_partitions(rows)
     sliced = pin(
-        rows.selectExpr("*", f"struct({listed(keys)}) AS _key", "spark_partition_id() AS _split")
-        .repartitionByRange(*exprs(*keys, *order, "_split"))
-        .selectExpr(*rows.columns, "_key", "spark_partition_id() AS _slice")
+        rows.repartitionByRange(slices, *exprs(*keys, *order)).selectExpr(
+            "*", f"struct({listed(keys)}) AS _key", "spark_partition_id() AS _slice"
+        )
     )
+    piece = ["_key", "_slice"]
     # Slices are ranges, so this has at most one row per shuffle partition plus one per hot key.
     carried = (
-        sliced.groupBy("_key", "_slice")
+        sliced.groupBy(*piece)
         .agg(F.expr(f"sum({amount}) AS _own"))
-        .selectExpr("_key", "_slice", f"{_sum_so_far('_own', ['_key'], ['_slice'])} - _own AS _carried")
+        .selectExpr(*piece, f"{_sum_so_far('_own', ['_key'], ['_slice'])} - _own AS _carried")
     )
-    return sliced.join(F.broadcast(carried), ["_key", "_slice"]).selectExpr(
-        *rows.columns, f"_carried + {_sum_so_far(amount, ['_key', '_slice'], order)} AS {name}"
+    return (
+        sliced.repartitionById(slices, "_slice")
+        .join(F.broadcast(carried), piece)
+        .selectExpr(*rows.columns, f"_carried + {_sum_so_far(amount, piece, order)} AS {name}")
     )
 
 
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _sum_so_far(amount: str, keys: Sequence[str], order: Sequence[str]) -> str:
     window = f"PARTITION BY {listed(keys)} ORDER BY {listed(order)} ROWS UNBOUNDED PRECEDING"
     return f"sum({amount}) OVER ({window})"

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from ladderbook.functions import dollars, exprs, literal
 from ladderbook.operators.ledger import claim_totals, latest_transaction, running_case_reserve
 from ladderbook.operators.rows import repeat_rows
-from ladderbook.operators.skew import hot_keys, salted_join
+from ladderbook.operators.skew import hot_keys, split_join
 from ladderbook.operators.versions import latest_rows
 
 
@@ -69,12 +69,12 @@ def misordered_events(claims: DataFrame, ledger: DataFrame) -> DataFrame:
     events = ledger.selectExpr("claim_id", "transaction_id", "transaction_date")
     hot = hot_keys(events, "claim_id")
     failing = (
-        salted_join(events, worst, hot, spread_by="transaction_id", how="inner")
+        split_join(events, worst, hot, "inner")
         .where("transaction_date < last_report OR is_early")
         .selectExpr(*events.columns)
     )
     return (
-        salted_join(failing, dates, hot, spread_by="transaction_id", how="inner")
+        split_join(failing, dates, hot, "inner", unique=False)
         .where("transaction_date < report_date OR report_date < accident_date")
         .selectExpr("transaction_id", "accident_date", "report_date", "transaction_date", "headers")
     )

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from ladderbook.domain import CLAIM_STATUSES, LINE, LINES_OF_BUSINESS, TRANSACTION_TYPES
 from ladderbook.functions import exprs, listed, literal, one_of, total
 from ladderbook.operators.rows import labelled, union_all
-from ladderbook.operators.skew import hot_keys, salted_join
+from ladderbook.operators.skew import hot_keys, split_join
 from ladderbook.sources.schemas import BOOK_TABLES, TABLES, Book
 
 # The rules name the columns of the raw tables. Each table's id must also be unique.
@@ -64,9 +64,8 @@ def check_relationships(child: DataFrame, key: str, column: str, parent: DataFra
         f"{key} AS record_id", f"{column} AS missing_id"
     )
     known = parent.selectExpr(f"{column} AS missing_id").distinct()
-    return salted_join(
-        links, known, hot_keys(links, "missing_id"), spread_by="record_id", how="left_anti"
-    ).selectExpr("record_id", "missing_id")
+    unresolved = split_join(links, known, hot_keys(links, "missing_id"), "left_anti")
+    return unresolved.selectExpr(*links.columns)
 
 
 def missing_values(raw: Book) -> DataFrame:

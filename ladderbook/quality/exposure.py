@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from ladderbook.domain import DAYS_PER_YEAR
 from ladderbook.functions import dollars, exprs, listed, literal, pro_rata
-from ladderbook.operators.skew import hot_keys, salted_join
+from ladderbook.operators.skew import hot_keys, split_join
 from ladderbook.operators.versions import latest_rows
 
 
@@ -34,7 +34,7 @@ def check_claims_in_exposure(truth: DataFrame, policies: DataFrame) -> DataFrame
         "report_before_accident": "report_date < accident_date",
         "loss_not_positive": "ultimate_cents <= 0",
     }
-    return _violations(_with_window(truth, "claim_id", policies), "claim_id", rules)
+    return _violations(_with_window(truth, policies), "claim_id", rules)
 
 
 def check_premiums_in_exposure(premiums: DataFrame, policies: DataFrame) -> DataFrame:
@@ -45,7 +45,7 @@ def check_premiums_in_exposure(premiums: DataFrame, policies: DataFrame) -> Data
         "premium_not_positive": "earned_cents <= 0",
         "no_earned_days": "earned_days < 1",
     }
-    return _violations(_with_window(premiums, "premium_id", policies), "premium_id", rules)
+    return _violations(_with_window(premiums, policies), "premium_id", rules)
 
 
 def check_premium_pro_rata(premiums: DataFrame, policies: DataFrame) -> DataFrame:
@@ -75,11 +75,11 @@ def check_premium_pro_rata(premiums: DataFrame, policies: DataFrame) -> DataFram
     )
 
 
-def _with_window(rows: DataFrame, key: str, policies: DataFrame) -> DataFrame:
+def _with_window(rows: DataFrame, policies: DataFrame) -> DataFrame:
     windows = latest_rows(policies, "policy_id").selectExpr(
         "policy_id", "effective_date", "exposure_end_date"
     )
-    return salted_join(rows, windows, hot_keys(rows, "policy_id"), spread_by=key)
+    return split_join(rows, windows, hot_keys(rows, "policy_id"))
 
 
 def _violations(rows: DataFrame, key: str, rules: dict[str, str]) -> DataFrame:

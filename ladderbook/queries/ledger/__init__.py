@@ -42,10 +42,10 @@ def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def assign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A gapless key for every ledger row, in order of claim and event, as for a migration."""
-    order = ["claim_id", *ledger.EVENT_ORDER]
-    events = _ledger(spark, data_dir).selectExpr(*order)
-    return skew.assign_keys(events, order, "event_key")
+    """A gapless key for every ledger event, in order of claim and date, as for a migration."""
+    order = ["claim_id", "transaction_date", "transaction_id"]
+    events = versions.latest_rows(_ledger(spark, data_dir), "transaction_id")
+    return skew.assign_keys(events.selectExpr(*order), order, "event_key")
 
 
 def claim_balances(spark: SparkSession, data_dir: str) -> DataFrame:

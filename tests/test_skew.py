@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ladderbook.operators import versions
 from ladderbook.operators.rows import repeat_rows
-from ladderbook.operators.skew import assign_keys, hot_keys, running_total, salted_join
+from ladderbook.operators.skew import assign_keys, hot_keys, running_total, split_join
 from tests.support import plan_of, rows_of, settings
 
 ROWS = 400_000
@@ -18,9 +18,9 @@ def shuffles_as_on_large_data(spark):
         yield
 
 
-def skewed(spark, hot_key="-1L", hot_id="id"):
+def skewed(spark, hot_key="-1L", hot_id="id", splits=32):
     """Half of the rows have one key; with a constant ``hot_id`` they are copies of one row."""
-    return spark.range(ROWS, numPartitions=32).selectExpr(
+    return spark.range(ROWS, numPartitions=splits).selectExpr(
         f"IF(id % 2 = 0, {hot_key}, id DIV 10) AS key", f"IF(id % 2 = 0, {hot_id}, id) AS id"
     )
 
@@ -41,27 +41,30 @@ def test_only_the_frequent_key_is_hot(spark):
 
 
 @pytest.mark.parametrize("hot_key, hot_id", [("-1L", "id"), ("-1L", "0"), ("NULL", "id")])
-def test_salted_join_spreads_a_hot_key_its_copies_and_nulls(spark, hot_key, hot_id):
+def test_split_join_does_not_gather_a_hot_key_its_copies_or_nulls(spark, hot_key, hot_id):
     rows = skewed(spark, hot_key, hot_id)
     table = spark.range(-1, 20_000).selectExpr("int(id) AS key", "2 * id AS value")
-    joined = salted_join(rows, table, hot_keys(rows, "key"), spread_by="id")
-    assert_same(joined, rows.join(table, "key", "left"))
-    assert largest_task_share(joined) < 0.35 < largest_task_share(rows.join(table, "key", "left"))
+    split, plain = split_join(rows, table, hot_keys(rows, "key")), rows.join(table, "key", "left")
+    assert_same(split, plain)
+    assert largest_task_share(split) < 0.1 and largest_task_share(plain) > 0.5
 
 
-def test_salted_join_refuses_to_return_unmatched_table_rows(spark):
+@pytest.mark.parametrize("how", ["inner", "left_anti", "full"])
+def test_split_join_to_a_table_with_repeated_keys(spark, how):
     rows = skewed(spark)
-    with pytest.raises(ValueError, match="full join"):
-        salted_join(rows, rows, hot_keys(rows, "key"), spread_by="id", how="full")
+    table = spark.range(-3, 30_000).selectExpr("floor(id / 2) AS key", "id AS value")
+    split = split_join(rows, table, hot_keys(rows, "key"), how, unique=False)
+    assert_same(split, rows.join(table, "key", how))
 
 
 @pytest.mark.parametrize("hot_id", ["id", "0"])
-def test_running_total_of_a_hot_key_is_split_and_equals_one_window(spark, hot_id):
-    rows = skewed(spark, hot_id=hot_id)
+def test_running_total_of_a_hot_key_is_split_and_equals_one_window(spark, tmp_path, hot_id):
+    skewed(spark, hot_id=hot_id, splits=1).write.parquet(str(tmp_path / "one_file"))
+    rows = spark.read.parquet(str(tmp_path / "one_file"))
     split = running_total(rows, hot_keys(rows, "key"), ["id"], "id % 7 - 3", "total")
     window = "sum(id % 7 - 3) OVER (PARTITION BY key ORDER BY id ROWS UNBOUNDED PRECEDING)"
     assert_same(split, rows.selectExpr("*", f"{window} AS total"))
-    assert largest_task_share(split.where("total IS NOT NULL")) < 0.3
+    assert largest_task_share(split.where("total IS NOT NULL")) < 0.2
 
 
 def test_keys_are_dense_and_independent_of_the_partitioning(spark):
@@ -69,6 +72,7 @@ def test_keys_are_dense_and_independent_of_the_partitioning(spark):
     for split in (rows.coalesce(1), rows.repartition(13)):
         numbered = assign_keys(split, ["sparse_id"], "key", id_offset=2**40, width="3")
         assert rows_of(numbered, "count(*)", f"count_if(key = {2**40} + 3 * id + 1)") == [(50_000,) * 2]
+        assert largest_task_share(numbered.where("key > 0")) < 0.2
 
 
 def test_a_row_with_many_copies_is_repeated_by_several_tasks(spark):
