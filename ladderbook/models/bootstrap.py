@@ -38,7 +38,8 @@ def bootstrap_reserve_range(
             "weight * incurred_cents AS incurred_cents",
         )
     )
-    cells = stack_measures(development_cells(weighted, ["replicate"]), ["replicate", "accident_year"])
+    by_replicate = development_cells(weighted, ["replicate"])
+    cells = stack_measures(by_replicate, ["replicate", "accident_year"])
     projected = project_without_tail(
         cells.withColumnRenamed("amount_cents", "amount"), ["measure", "replicate"], valuation_year
     )

@@ -72,4 +72,5 @@ def settlement_time_fit(claims: DataFrame, valuation: date) -> DataFrame:
         return pd.DataFrame([(line, counts["closed"].sum(), counts["censored"].sum(), mu, sigma)])
 
     fitted = f"{LINE} string, closed_count bigint, censored_count bigint, mu double, sigma double"
-    return durations.groupBy(LINE).applyInPandas(fit, fitted).selectExpr("*", "exp(mu) AS median_days")
+    fits = durations.groupBy(LINE).applyInPandas(fit, fitted)
+    return fits.selectExpr("*", "exp(mu) AS median_days")

@@ -32,11 +32,12 @@ def open_claim_ultimates(claims: DataFrame, ledger: DataFrame) -> DataFrame:
     open_claims = _with_derived_features(positions.where("NOT is_example"))
 
     # Like examples are averaged on a grid, so that the fit reads a table of bounded size.
-    grid = [f"rint({name} / {_GRID_STEP}) * {_GRID_STEP} AS {name}" for name in ("reserved", "drift")]
+    grid = [f"rint({c} / {_GRID_STEP}) * {_GRID_STEP} AS {c}" for c in ("reserved", "drift")]
+    summaries = ("count(*) AS examples", "avg(log_error) AS log_error", "sum(log_size) AS sizes")
     cells = pin(
         positions.where("is_example")
         .groupBy(*exprs("line", "region", *grid))
-        .agg(*exprs("count(*) AS examples", "avg(log_error) AS log_error", "sum(log_size) AS sizes"))
+        .agg(*exprs(*summaries))
     )
     (usual_size,) = cells.selectExpr("exp(sum(sizes) / sum(examples))").first()
 

@@ -45,9 +45,13 @@ def lapse_model(policies: DataFrame, year: int) -> DataFrame:
     history = decisions.where(f"decision_year < {year}").selectExpr(
         "*", "int(lapsed) AS events", "1 AS exposure"
     )
-    scored = _with_rate(decisions.where(f"decision_year = {year}"), history, "binomial", "log_tenure")
+    due = decisions.where(f"decision_year = {year}")
+    scored = _with_rate(due, history, "binomial", "log_tenure")
     return scored.selectExpr(
-        "policy_id", "anniversary", "lapsed", f"least(rate, 1 - {_SMALLEST_RATE}) AS lapse_probability"
+        "policy_id",
+        "anniversary",
+        "lapsed",
+        f"least(rate, 1 - {_SMALLEST_RATE}) AS lapse_probability",
     )
 
 
@@ -67,7 +71,8 @@ def claim_frequency_model(
     rated = _with_rate(experience, experience.where(history), "poisson")
 
     # How much policies of one class differ: the variance of their counts beyond that of chance.
-    excess = ratio("sum(power(events - rate * exposure, 2) - events)", "sum(power(rate * exposure, 2))")
+    expected = "rate * exposure"
+    excess = ratio(f"sum(power(events - {expected}, 2) - events)", f"sum(power({expected}, 2))")
     (spread,) = rated.where(history).selectExpr(f"greatest({excess}, 0D)").first()
     own_record = f"(1 + {literal(spread)} * events) / (1 + {literal(spread)} * rate * exposure)"
     yearly_claims = f"IF({is_fleet}, events / exposure, rate * {own_record})"
@@ -80,10 +85,11 @@ def claim_frequency_model(
 
 
 def _claim_experience(policies: DataFrame, claims: DataFrame, year: int) -> DataFrame:
-    """Per policy: its covered claims (``events``) and years before ``year``, and those within it."""
+    """Per policy: its covered claims (``events``) and years before ``year``, and those in it."""
     first_day, last_day = literal(date(year, 1, 1)), literal(date(year, 12, 31))
     days_before = f"datediff(least(date_add(exposure_end_date, 1), {first_day}), effective_date)"
-    days_within = f"datediff(least(exposure_end_date, {last_day}), greatest(effective_date, {first_day})) + 1"
+    cover_starts = f"greatest(effective_date, {first_day})"
+    days_within = f"datediff(least(exposure_end_date, {last_day}), {cover_starts}) + 1"
     covers = (
         latest_rows(policies, "policy_id")
         .where("effective_date <= exposure_end_date")
@@ -121,7 +127,7 @@ def _with_rate(rows: DataFrame, history: DataFrame, family: str, *covariates: st
         total("events"), total("exposure"), "coalesce(avg(log_premium), 0D)"
     ).first()
     if events == 0 or (family == "binomial" and events == exposure):
-        # A history with a single outcome says nothing about the factors: use the rule of succession.
+        # A single outcome says nothing about the factors, so the rule of succession sets the rate.
         return rows.selectExpr("*", f"{literal((events + 1) / (exposure + 2))} AS rate")
 
     size = f"coalesce(log_premium - {literal(usual_premium)}, 0D) AS size"

@@ -20,7 +20,8 @@ def loss_ratio_relativities(cells: DataFrame) -> DataFrame:
     solved together in one task. It sees one row per line, state and year, a few hundred however
     many premiums and claims are behind them.
     """
-    usable = cells.where(f"{LINE} IS NOT NULL AND state IS NOT NULL AND earned_cents > 0").selectExpr(
+    is_usable = f"{LINE} IS NOT NULL AND state IS NOT NULL AND earned_cents > 0"
+    usable = cells.where(is_usable).selectExpr(
         *_DIMENSIONS, "earned_cents", "greatest(incurred_cents, 0) AS loss_cents"
     )
 

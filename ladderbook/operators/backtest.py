@@ -77,7 +77,8 @@ def development_maturity(ledger: DataFrame, truth: DataFrame) -> DataFrame:
     return (
         ledger.select(*group, "paid_cents", "incurred_cents")
         .unionByName(
-            truth.selectExpr(*group, "ultimate_cents", "true AS has_truth"), allowMissingColumns=True
+            truth.selectExpr(*group, "ultimate_cents", "true AS has_truth"),
+            allowMissingColumns=True,
         )
         .groupBy(*group)
         .agg(

@@ -42,7 +42,9 @@ def grade_rows(raw: DataFrame, key: str, parents: DataFrame | None = None) -> Da
                        WHEN {is_orphan} THEN 'orphan'
                        ELSE '{KEPT}' END"""
     columns = [
-        f"IF(outcome = '{KEPT}', {cents(name)} / 100, {name}) AS {name}" if kind == "double" else name
+        f"IF(outcome = '{KEPT}', {cents(name)} / 100, {name}) AS {name}"
+        if kind == "double"
+        else name
         for name, kind in raw.dtypes
     ]
     return rows.selectExpr("*", f"{outcome} AS outcome").selectExpr(*columns, "outcome")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ladderbook.domain import BY_LINE
-from ladderbook.functions import exprs, listed, literal, ratio, total
+from ladderbook.functions import exprs, literal, ratio, total
 
 
 def development_pairs(triangle: DataFrame, segments: Sequence[str] = BY_LINE) -> DataFrame:

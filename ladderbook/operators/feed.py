@@ -91,6 +91,6 @@ def _conversions() -> dict[str, str]:
 
 
 def _parsed(column: str, pattern: str, kind: str) -> str:
-    r"""The trimmed text as ``kind`` if all of it matches; unlike ``$``, ``\z`` allows no line break."""
+    """The trimmed text as ``kind`` if all of it matches, without even a line break after it."""
     text = f"trim({column})"
     return rf"IF({text} RLIKE r'\A({pattern})\z', try_cast({text} AS {kind}), NULL)"

@@ -30,7 +30,7 @@ def enrich_claims(claim_facts: DataFrame, policy_facts: DataFrame) -> DataFrame:
 
 
 def claim_outcomes(claims: DataFrame, valuation: date) -> DataFrame:
-    """The final loss of every enriched claim, reported or not: what estimates are graded against."""
+    """The final loss of every enriched claim, reported or not, to grade estimates against."""
     return claims.selectExpr(
         *_HEADER,
         f"report_date <= {literal(valuation)} AS is_reported",
@@ -39,13 +39,14 @@ def claim_outcomes(claims: DataFrame, valuation: date) -> DataFrame:
 
 
 def claim_status_as_of(claims: DataFrame, valuation: date) -> DataFrame:
-    """The headers of the enriched claims that were reported by ``valuation``, as they stood then."""
+    """The headers of the enriched claims reported by ``valuation``, as they stood then."""
 
     def reached(day: str) -> str:
         return f"coalesce({day} <= {literal(valuation)}, false)"
 
     status = f"""CASE WHEN NOT {reached('settle_date')} THEN 'Open'
-                      WHEN {reached('reopen_date')} AND NOT {reached('reclose_date')} THEN 'Reopened'
+                      WHEN {reached('reopen_date')} AND NOT {reached('reclose_date')}
+                          THEN 'Reopened'
                       ELSE 'Closed' END"""
     last_close = f"IF({reached('reclose_date')}, reclose_date, settle_date)"
     return claims.where(f"report_date <= {literal(valuation)}").selectExpr(

@@ -77,7 +77,8 @@ def approx_active_claims(ledger: DataFrame, sketch_bits: int = 14) -> DataFrame:
         .groupBy(*exprs(LINE, f"{month_index('transaction_date')} AS month"))
         .agg(
             *exprs(
-                "count(*) AS transaction_count", f"theta_sketch_agg(claim_id, {sketch_bits}) AS claims"
+                "count(*) AS transaction_count",
+                f"theta_sketch_agg(claim_id, {sketch_bits}) AS claims",
             )
         )
         .selectExpr(

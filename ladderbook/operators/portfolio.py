@@ -77,7 +77,7 @@ def claim_severity(
                 f"{dollars('sum(incurred_cents)')} AS incurred_loss",
                 f"{ratio('sum(incurred_cents) / 100', 'count(*)')} AS average_incurred",
                 f"{closed} AS closed_count",
-                f"{ratio(total('paid_cents', is_closed) + ' / 100', closed)} AS average_closed_paid",
+                f"{ratio(total('paid_cents', is_closed), closed)} / 100 AS average_closed_paid",
             )
         )
     )
@@ -113,7 +113,7 @@ def renewal_decisions(policies: DataFrame) -> DataFrame:
 
 
 def policy_persistency(policies: DataFrame) -> DataFrame:
-    """Renewal curves: the Kaplan-Meier share of each line's yearly cohort that is still in force."""
+    """Renewal curves: the Kaplan-Meier share of each line's yearly cohort still in force."""
     so_far = Window.partitionBy(LINE, "cohort_year").orderBy("anniversary")
     return (
         renewal_decisions(policies)
@@ -146,7 +146,11 @@ def settlement_lag(claims: DataFrame, ledger: DataFrame, by: Sequence[str] = (LI
         .groupBy(*exprs(*by, "datediff(first_close, report_date) AS lag_days"))
         .count()
         .groupBy(*by)
-        .agg(*exprs("sum(count) AS claim_count", "percentile(lag_days, 0.5, count) AS median_lag_days"))
+        .agg(
+            *exprs(
+                "sum(count) AS claim_count", "percentile(lag_days, 0.5, count) AS median_lag_days"
+            )
+        )
     )
 
 

@@ -136,7 +136,9 @@ def unreported_claim_counts(claims: DataFrame, valuation_year: int) -> DataFrame
         latest_rows(claims, "claim_id")
         .where(f"{LINE} IS NOT NULL")
         .groupBy(
-            *exprs(LINE, "accident_year", "year(report_date) - accident_year + 1 AS development_age")
+            *exprs(
+                LINE, "accident_year", "year(report_date) - accident_year + 1 AS development_age"
+            )
         )
         .agg(*exprs("count(*) AS amount"))
     )
@@ -160,7 +162,9 @@ def reserve_history(ledger: DataFrame, incurred_tail: float = 1.0) -> DataFrame:
     year_ends = cells.selectExpr("transaction_year AS year_end").distinct()
     visible = (
         with_bounds(cells)
-        .selectExpr(*cells.columns, "explode(sequence(transaction_year, valuation_year)) AS year_end")
+        .selectExpr(
+            *cells.columns, "explode(sequence(transaction_year, valuation_year)) AS year_end"
+        )
         .join(year_ends, "year_end")
     )
     bounded = pin(visible.join(valuation_bounds(visible, per=["year_end"]), "year_end"))

@@ -30,8 +30,8 @@ def repeat_rows(rows: DataFrame, count: str) -> DataFrame:
         rows.where(f"{count} > 0")
         .selectExpr("*", f"explode(sequence(0L, {count} - 1, {_REPEAT_CHUNK}L)) AS _done")
         .repartition(columns[0], "_done")
-        .selectExpr(*columns, f"explode(sequence(1L, least({count} - _done, {_REPEAT_CHUNK}))) AS _n")
-        .drop("_n")
+        .selectExpr("*", f"explode(sequence(1L, least({count} - _done, {_REPEAT_CHUNK}))) AS _copy")
+        .selectExpr(*columns)
     )
 
 
@@ -45,6 +45,8 @@ def fill_periods(
     following = f"lead({period}) OVER (PARTITION BY {listed(keys)} ORDER BY {period})"
     return (
         totals.selectExpr("*", f"coalesce({following} - 1, {last}) AS _through")
-        .selectExpr(*keys, *amounts, f"posexplode(sequence({period}, _through)) AS (_gap, {period})")
+        .selectExpr(
+            *keys, *amounts, f"posexplode(sequence({period}, _through)) AS (_gap, {period})"
+        )
         .selectExpr(*keys, period, *(f"IF(_gap = 0, {name}, 0) AS {name}" for name in amounts))
     )

@@ -69,8 +69,11 @@ def split_join(
     if hot.condition is None:
         return rows.join(table, keys, how)
     hot_part = table.where(hot.condition)
-    frequent = rows.where(hot.condition).join(F.broadcast(hot_part) if unique else hot_part, keys, how)
-    ordinary = rows.where(f"NOT {hot.condition}").join(table.where(f"NOT {hot.condition}"), keys, how)
+    if unique:
+        hot_part = F.broadcast(hot_part)
+    frequent = rows.where(hot.condition).join(hot_part, keys, how)
+    is_ordinary = f"NOT {hot.condition}"
+    ordinary = rows.where(is_ordinary).join(table.where(is_ordinary), keys, how)
     return ordinary.union(frequent)
 
 

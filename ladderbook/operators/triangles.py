@@ -40,7 +40,9 @@ def cells_by_state(ledger: DataFrame, claims: DataFrame) -> DataFrame:
 def valuation_bounds(cells: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """The first accident year and the last transaction year, which span the triangle."""
     return cells.groupBy(*per).agg(
-        *exprs("min(accident_year) AS first_accident_year", "max(transaction_year) AS valuation_year")
+        *exprs(
+            "min(accident_year) AS first_accident_year", "max(transaction_year) AS valuation_year"
+        )
     )
 
 
@@ -147,7 +149,7 @@ def triangle_wide(
     columns["latest_amount"] = "is_latest_diagonal"
     return triangle.groupBy(*segments, "measure", "accident_year").agg(
         *exprs(
-            *(f"max(IF({cell}, cumulative_amount, NULL)) AS {name}" for name, cell in columns.items())
+            *(f"max(IF({cell}, cumulative_amount, NULL)) AS {c}" for c, cell in columns.items())
         )
     )
 
@@ -161,7 +163,7 @@ def quarterly_triangle(ledger: DataFrame, claims: DataFrame, valuation: date) ->
     def quarter(day: str) -> str:
         return f"CAST({month_index(day)} DIV 3 AS INT)"
 
-    headers = latest_rows(claims.select("claim_id", LINE, "accident_date", "created_at"), "claim_id")
+    headers = latest_rows(claims, "claim_id").select("claim_id", LINE, "accident_date")
     cells = (
         ledger.where(f"transaction_date <= {literal(valuation)}")
         .groupBy(*exprs("claim_id", f"{quarter('transaction_date')} AS booked"))

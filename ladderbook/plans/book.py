@@ -62,7 +62,7 @@ def build_book_from_facts(
     valuation: date,
     overwrite: bool = False,
 ) -> None:
-    """Write :func:`book_from_facts` under ``root``, and the facts left out under its ``quarantine``.
+    """Write :func:`book_from_facts` under ``root``, and the facts left out in its ``quarantine``.
 
     Refuses before any work if ``root`` holds a book, unless told to overwrite.
     """

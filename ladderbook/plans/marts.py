@@ -15,9 +15,7 @@ from ladderbook.sources.store import Files, Store
 MARTS = ("loss_triangle", "development_factors", "chain_ladder_reserve", "reserve_backtest")
 
 
-def build_marts(
-    spark: SparkSession, source: str, target: str, incurred_tail: float = 1.0
-) -> Store:
+def build_marts(spark: SparkSession, source: str, target: str, incurred_tail: float = 1.0) -> Store:
     """:func:`publish_marts` for the book under ``source``."""
     ledger = read_staged(spark, source, "claim_transactions")
     return publish_marts(ledger, read_staged(spark, source, "claims_truth"), target, incurred_tail)
@@ -50,7 +48,9 @@ def publish_marts(
     }
     passed = for_each(store.spark, lambda name: gates[name].isEmpty(), gates)
     failed = [name for name in gates if not passed[name]]
-    store.commit(written, incurred_tail=incurred_tail, fit_for_release=not failed, failed_gates=failed)
+    store.commit(
+        written, incurred_tail=incurred_tail, fit_for_release=not failed, failed_gates=failed
+    )
     return store
 
 
@@ -60,7 +60,7 @@ def read_marts(store: Store) -> dict[str, DataFrame]:
 
 
 def build_portfolio_mart(spark: SparkSession, source: str, target: str) -> Store:
-    """Replace ``portfolio_summary`` in the store at ``target`` with that of the book at ``source``."""
+    """Publish at ``target`` the ``portfolio_summary`` of the book under ``source``."""
     names = ("premiums", "claims", "claim_transactions")
     summary = portfolio_summary(experience_cells(*(read_staged(spark, source, n) for n in names)))
     store = Store(spark, target)

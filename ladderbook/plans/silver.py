@@ -12,13 +12,9 @@ from ladderbook.sources.scans import scan_table
 from ladderbook.sources.schemas import BOOK_TABLES, TABLES
 from ladderbook.sources.store import Files, Store
 
-# A row is kept only if its parent was, so parents are cleaned in an earlier step than children.
-_PARENTS = {"premiums": "policies", "claims": "policies", "claim_transactions": "claims"}
-_STEPS = (
-    ("policies", "claims_truth", "policy_changes"),
-    ("claims",),
-    ("premiums", "claim_transactions"),
-)
+# A row is kept only if its parent was, so a table is cleaned as soon as its parent table is.
+_WITHOUT_PARENT = ("policies", "claims_truth", "policy_changes")
+_CHILDREN = {"policies": ("premiums", "claims"), "claims": ("claim_transactions",)}
 
 
 def bronze_to_silver(spark: SparkSession, source: str, target: str) -> Store:
@@ -27,27 +23,26 @@ def bronze_to_silver(spark: SparkSession, source: str, target: str) -> Store:
     Every source row goes to exactly one of its table and its quarantine, which are written in the
     same pass. A rerun replaces everything in one commit.
     """
-    names = [name for step in _STEPS for name in step]
-    raw = for_each(spark, lambda name: scan_table(spark, source, name, verify=True), names)
+    inputs = (*BOOK_TABLES, "policy_changes")
+    raw = for_each(spark, lambda name: scan_table(spark, source, name, verify=True), inputs)
     silver = Store(spark, target)
     written: dict[str, Files] = {}
 
-    def clean(name: str) -> dict[str, Files]:
+    def clean(name: str, parent_ids: DataFrame | None = None) -> None:
         if name == "policy_changes":
             history = policy_dimension(stage(raw[name]))
-            return {"policy_history": silver.write("policy_history", history)}
-        table, parent = TABLES[name], _PARENTS.get(name)
-        parent_ids = silver.scan(written[parent]).select(TABLES[parent].key) if parent else None
+            written["policy_history"] = silver.write("policy_history", history)
+            return
+        table = TABLES[name]
         graded = grade_rows(raw[name], table.key, parent_ids)
         files = silver.write(name, graded, partition_by=["outcome", *table.folders])
-        return {
-            name: files.only("outcome", [KEPT]).hiding("outcome"),
-            f"{name}_quarantine": files.without("outcome", [KEPT]),
-        }
+        written[name] = files.only("outcome", [KEPT]).hiding("outcome")
+        written[f"{name}_quarantine"] = files.without("outcome", [KEPT])
+        if name in _CHILDREN:
+            kept_ids = silver.scan(written[name]).select(table.key)
+            for_each(spark, lambda child: clean(child, kept_ids), _CHILDREN[name])
 
-    for step in _STEPS:
-        for tables in for_each(spark, clean, step).values():
-            written |= tables
+    for_each(spark, clean, _WITHOUT_PARENT)
     silver.commit(written)
     return silver
 
@@ -56,9 +51,9 @@ def outcome_counts(silver: Store) -> DataFrame:
     """How many source rows of each table were kept, and how many were quarantined for what."""
 
     def outcomes(name: str) -> DataFrame:
-        stored = silver.tables[f"{name}_quarantine"]
-        both = Files(stored.base, stored.folders + silver.tables[name].folders, stored.columns)
-        return labelled(silver.scan(both).select("outcome"), table_name=name)
+        kept = silver.read(name).selectExpr(f"'{KEPT}' AS outcome")
+        rejected = silver.read(f"{name}_quarantine").select("outcome")
+        return labelled(kept.union(rejected), table_name=name)
 
     return (
         union_all(outcomes(name) for name in BOOK_TABLES)

@@ -14,7 +14,7 @@ from ladderbook.operators.versions import latest_rows
 def check_valuation_cut(
     claims: DataFrame, truth: DataFrame, ledger: DataFrame, valuation: date
 ) -> DataFrame:
-    """Records dated after ``valuation``, and claims that only headers or only truth call reported."""
+    """Records dated after ``valuation``, and claims that only one table calls reported."""
     late_events = (
         ledger.where(f"transaction_date > {literal(valuation)}")
         .selectExpr("'transaction_after_valuation' AS violation", "transaction_id AS record_id")
@@ -64,7 +64,9 @@ def misordered_events(claims: DataFrame, ledger: DataFrame) -> DataFrame:
         *exprs("count(*) AS headers")
     )
     worst = claims.groupBy("claim_id").agg(
-        *exprs("max(report_date) AS last_report", "bool_or(report_date < accident_date) AS is_early")
+        *exprs(
+            "max(report_date) AS last_report", "bool_or(report_date < accident_date) AS is_early"
+        )
     )
     events = ledger.selectExpr("claim_id", "transaction_id", "transaction_date")
     hot = hot_keys(events, "claim_id")
@@ -120,7 +122,7 @@ def check_single_open(claims: DataFrame, ledger: DataFrame) -> DataFrame:
 
 
 def check_settled_reconciles(claims: DataFrame, truth: DataFrame, ledger: DataFrame) -> DataFrame:
-    """The run-off test: claims that are not closed, hold a reserve, or did not pay their true loss."""
+    """The run-off test: claims that are open, hold a reserve, or did not pay their true loss."""
     paid, reserve = "coalesce(paid_cents, 0)", "coalesce(reserve_cents, 0)"
     # Headers and truth are stacked, since a second full join would reshuffle the first's result.
     sides = (

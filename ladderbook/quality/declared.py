@@ -86,7 +86,9 @@ def repeated_ids(raw: Book) -> DataFrame:
 def unknown_values(raw: Book) -> DataFrame:
     """:func:`check_accepted_values` for all declared categories of a raw book."""
     return union_all(
-        labelled(check_accepted_values(raw[name], column, values), table_name=name, column_name=column)
+        labelled(
+            check_accepted_values(raw[name], column, values), table_name=name, column_name=column
+        )
         for (name, column), values in ACCEPTED.items()
     )
 

@@ -53,7 +53,9 @@ def check_premium_pro_rata(premiums: DataFrame, policies: DataFrame) -> DataFram
 
     Every premium row may be a cent off from rounding. The comparison is made in whole numbers.
     """
-    earned = premiums.groupBy("policy_id").agg(*exprs("count(*) AS booked", "sum(earned_cents) AS cents"))
+    earned = premiums.groupBy("policy_id").agg(
+        *exprs("count(*) AS booked", "sum(earned_cents) AS cents")
+    )
     gap = f"abs(CAST(earned_cents AS DECIMAL(30,0)) * {DAYS_PER_YEAR} - premium_cents * days)"
     return (
         latest_rows(policies, "policy_id")

@@ -75,7 +75,8 @@ def check_lines_sum_to_total(triangle: DataFrame) -> DataFrame:
         triangle.groupBy("measure", "accident_year", "development_age")
         .agg(
             *exprs(
-                f"{side(_IS_TOTAL)} AS cumulative_amount", f"{side(f'NOT {_IS_TOTAL}')} AS sum_of_lines"
+                f"{side(_IS_TOTAL)} AS cumulative_amount",
+                f"{side(f'NOT {_IS_TOTAL}')} AS sum_of_lines",
             )
         )
         .where("NOT cumulative_amount <=> sum_of_lines")

@@ -50,7 +50,7 @@ def mart_statistical_checks(marts: dict[str, DataFrame], limits: Limits = Limits
     )
     reserve = marts["chain_ladder_reserve"].withColumnRenamed("method", "measure")
     methods = reserve.groupBy(LINE, "accident_year").agg(
-        *exprs(*(f"max(IF(measure = '{m}', ultimate_loss, NULL)) AS {m}" for m in ("paid", "incurred")))
+        *exprs(*(f"max(IF(measure = '{m}', ultimate_loss, NULL)) AS {m}" for m in MEASURES))
     )
     previous = f"lag(ultimate_loss) OVER (PARTITION BY {LINE}, measure ORDER BY accident_year)"
     lines = backtest_summary(marts["reserve_backtest"]).withColumnRenamed("method", "measure")
@@ -106,7 +106,8 @@ def _calendar_year_effect(ratios: DataFrame) -> DataFrame:
         .groupBy(LINE, "measure")
         .agg(
             *exprs(
-                f"{ratio('sum(least(high, n - high) - expected)', f'sqrt(sum({variance}))')} AS z_score"
+                f"""try_divide(sum(least(high, n - high) - expected), sqrt(sum({variance})))
+                    AS z_score"""
             )
         )
     )

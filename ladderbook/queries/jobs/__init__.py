@@ -68,7 +68,7 @@ def build_book_from_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def append_named_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the ledger as one batch per year of arrival and retry the newest; returns the totals."""
+    """Store the ledger as a batch per year of arrival and retry the newest; returns the totals."""
     dataset = scratch_folder(spark, "batches")
     batches = scan_table(spark, data_dir, "claim_transactions").selectExpr(
         "*", f"concat('batch-', year({to_utc('created_at')})) AS batch_name"
@@ -117,14 +117,16 @@ def incremental_ledger_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the ledger and add each delivery's new events once; returns the counts per delivery."""
     root = scratch_folder(spark, "ledger")
     incremental.open_ledger(read_staged(spark, data_dir, "claim_transactions"), root)
-    return incremental.load_deliveries(_feed(spark, data_dir), root).read("batches").drop("delivery")
+    loaded = incremental.load_deliveries(_feed(spark, data_dir), root)
+    return loaded.read("batches").drop("delivery")
 
 
 def incremental_triangle_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roll the stored triangle forward with the feed; returns it with the restated cells marked."""
     root = scratch_folder(spark, "triangle")
     ledger_root, triangle_root = f"{root}/ledger", f"{root}/triangle"
-    opened = incremental.open_ledger(read_staged(spark, data_dir, "claim_transactions"), ledger_root)
+    ledger = read_staged(spark, data_dir, "claim_transactions")
+    opened = incremental.open_ledger(ledger, ledger_root)
     incremental.refresh_triangle(opened, triangle_root)
     loaded = incremental.load_deliveries(_feed(spark, data_dir), ledger_root)
     triangle = incremental.refresh_triangle(loaded, triangle_root).read("triangle")
@@ -143,11 +145,12 @@ def claims_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def policy_dimension_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the type 2 history of every policy."""
     changes = read_staged(spark, data_dir, "policy_changes")
-    return merges.store_policy_dimension(changes, scratch_folder(spark, "policies")).read("dimension")
+    store = merges.store_policy_dimension(changes, scratch_folder(spark, "policies"))
+    return store.read("dimension")
 
 
 def policy_dimension_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the images recorded since 2025 into the stored history; returns the versions touched."""
+    """Merge the images recorded since 2025 into the stored history; returns what that changed."""
     root = scratch_folder(spark, "policies")
     changes = read_staged(spark, data_dir, "policy_changes")
     merges.store_policy_dimension(changes.where(f"created_at < {DIMENSION_LAST_MERGED}"), root)

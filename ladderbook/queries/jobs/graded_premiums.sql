@@ -1,6 +1,7 @@
 SELECT *,
     CASE
-        WHEN row_number() OVER (PARTITION BY premium_id ORDER BY created_at DESC) > 1 THEN 'duplicate'
+        WHEN row_number() OVER (PARTITION BY premium_id ORDER BY created_at DESC) > 1
+            THEN 'duplicate'
         WHEN policy_id IS NULL OR earned_days IS NULL OR earned_premium IS NULL
             OR line_of_business IS NULL THEN 'missing_value'
         WHEN line_of_business NOT IN $accepted_lines THEN 'unknown_value'

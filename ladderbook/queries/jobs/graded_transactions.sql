@@ -7,7 +7,8 @@ SELECT *,
             THEN 'missing_value'
         WHEN line_of_business NOT IN $accepted_lines
             OR transaction_type NOT IN ('OPEN', 'PAYMENT', 'CLOSE', 'REOPEN') THEN 'unknown_value'
-        WHEN claim_id NOT IN (SELECT claim_id FROM $graded_claims WHERE outcome = 'kept') THEN 'orphan'
+        WHEN claim_id NOT IN (SELECT claim_id FROM $graded_claims WHERE outcome = 'kept')
+            THEN 'orphan'
         ELSE 'kept'
     END AS outcome
 FROM claim_transactions

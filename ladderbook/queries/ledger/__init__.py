@@ -30,7 +30,9 @@ def valuation_cut(spark: SparkSession, data_dir: str) -> DataFrame:
         "claim_id",
         "CAST(NULL AS BIGINT) AS transaction_id",
         "report_date AS event_date",
-    ).union(events.selectExpr("'claim_transactions'", "claim_id", "transaction_id", "transaction_date"))
+    ).union(
+        events.selectExpr("'claim_transactions'", "claim_id", "transaction_id", "transaction_date")
+    )
 
 
 def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:

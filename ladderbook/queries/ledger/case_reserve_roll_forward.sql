@@ -7,7 +7,8 @@ WITH events AS (
 ),
 months AS (
     SELECT line_of_business,
-        unnest(generate_series(min(month), DATE '2025-12-01', INTERVAL 1 MONTH))::DATE AS month_start
+        unnest(generate_series(min(month), DATE '2025-12-01', INTERVAL 1 MONTH))::DATE
+            AS month_start
     FROM events
     GROUP BY line_of_business
 ),
@@ -19,7 +20,8 @@ movements AS (
             ELSE 'other'
         END AS cause
     FROM months m
-    JOIN events e ON e.line_of_business IS NOT DISTINCT FROM m.line_of_business AND month <= month_start
+    JOIN events e ON e.line_of_business IS NOT DISTINCT FROM m.line_of_business
+        AND month <= month_start
 )
 SELECT line_of_business, month_start,
     coalesce(sum(change) FILTER (cause = 'before'), 0)::DECIMAL(18, 2) AS opening_reserve,

@@ -1,7 +1,8 @@
 -- Looks at every claim at every month end.
 WITH events AS (
     SELECT claim_id, transaction_date, transaction_type,
-        first(line_of_business) OVER history AS line, first(transaction_date) OVER history AS started,
+        first(line_of_business) OVER history AS line,
+        first(transaction_date) OVER history AS started,
         sum(coalesce(case_reserve_change, 0)) OVER (PARTITION BY claim_id ORDER BY transaction_date)
             AS reserve
     FROM $stage_transactions

@@ -26,7 +26,7 @@ def policy_years(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enrich_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     """The segments of every claim: its accident year, and its policy's line and state."""
-    return _claims(spark, data_dir).selectExpr("claim_id", "policy_id", "accident_year", LINE, "state")
+    return _claims(spark, data_dir).select("claim_id", "policy_id", "accident_year", LINE, "state")
 
 
 def claim_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:

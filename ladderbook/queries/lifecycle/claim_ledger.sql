@@ -1,4 +1,6 @@
-WITH path AS (FROM $case_reserve_path JOIN $payment_schedule USING (claim_id, payment_no, amount_cents)),
+WITH path AS (
+    FROM $case_reserve_path JOIN $payment_schedule USING (claim_id, payment_no, amount_cents)
+),
 payable AS (
     SELECT f.*, opening_reserve_cents,
         round_even(reopen_loss_cents * adequacy, 0)::BIGINT AS second_reserve

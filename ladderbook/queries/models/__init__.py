@@ -33,7 +33,7 @@ def loss_ratio_relativities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def claim_frequency_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each policy's claims in the valuation year, as predicted from earlier years and as they came."""
+    """Each policy's claims in the valuation year: as predicted from earlier years, and actual."""
     tables = read_each(spark, data_dir, "policies", "claims")
     return rating.claim_frequency_model(*tables, VALUATION.year)
 

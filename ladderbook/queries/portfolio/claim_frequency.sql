@@ -1,7 +1,10 @@
-WITH reported AS (SELECT line_of_business, state, count(*) AS claims FROM $latest_claims GROUP BY ALL),
+WITH reported AS (
+    SELECT line_of_business, state, count(*) AS claims FROM $latest_claims GROUP BY ALL
+),
 covered AS (
     SELECT line_of_business, state,
-        sum(exposure_end_date - effective_date + 1) FILTER (exposure_end_date >= effective_date) AS days
+        sum(exposure_end_date - effective_date + 1) FILTER (exposure_end_date >= effective_date)
+            AS days
     FROM $latest_policies
     GROUP BY ALL
 )
@@ -10,4 +13,5 @@ SELECT coalesce(r.line_of_business, c.line_of_business) AS line_of_business,
     coalesce(days, 0) / 365 AS exposure_years, claim_count / nullif(exposure_years, 0) AS frequency
 FROM reported r
 FULL JOIN covered c
-    ON r.line_of_business IS NOT DISTINCT FROM c.line_of_business AND r.state IS NOT DISTINCT FROM c.state
+    ON r.line_of_business IS NOT DISTINCT FROM c.line_of_business
+    AND r.state IS NOT DISTINCT FROM c.state

@@ -7,6 +7,7 @@ FROM (
         coalesce(sum(incurred_to_date), 0)::DECIMAL(18, 2) AS incurred_loss
     FROM $policy_years y
     JOIN $latest_policies p ON p.policy_id = y.policy_id
-    LEFT JOIN losses l ON l.policy_id = y.policy_id AND accident_date BETWEEN start_date AND end_date
+    LEFT JOIN losses l ON l.policy_id = y.policy_id
+        AND accident_date BETWEEN start_date AND end_date
     GROUP BY ALL
 )

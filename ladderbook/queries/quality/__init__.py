@@ -75,7 +75,8 @@ def check_exposure_valid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_claims_in_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """The claims outside their policy's cover, or with an impossible year, date or loss."""
-    return exposure.check_claims_in_exposure(*read_each(spark, data_dir, "claims_truth", "policies"))
+    tables = read_each(spark, data_dir, "claims_truth", "policies")
+    return exposure.check_claims_in_exposure(*tables)
 
 
 def check_premiums_in_exposure(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 SELECT *, count(*) AS row_count
 FROM (
-    SELECT 'policies' AS table_name, 'line_of_business' AS column_name, line_of_business AS bad_value
+    SELECT 'policies' AS table_name, 'line_of_business' AS column_name,
+        line_of_business AS bad_value
     FROM policies
     WHERE line_of_business NOT IN ('Auto', 'Homeowners', 'Commercial Property', 'General Liability')
     UNION ALL

@@ -3,7 +3,8 @@ FROM (
         claim_id AS missing_id
     FROM claims ANTI JOIN claims_truth USING (claim_id)
     UNION ALL
-    SELECT 'claims', 'policy_id', claim_id, policy_id FROM claims ANTI JOIN policies USING (policy_id)
+    SELECT 'claims', 'policy_id', claim_id, policy_id
+    FROM claims ANTI JOIN policies USING (policy_id)
     UNION ALL
     SELECT 'claim_transactions', 'claim_id', transaction_id, claim_id
     FROM claim_transactions ANTI JOIN claims USING (claim_id)

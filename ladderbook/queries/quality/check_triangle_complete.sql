@@ -1,4 +1,5 @@
-SELECT line_of_business, measure, accident_year, valuation_year - accident_year + 1 AS expected_cells,
+SELECT line_of_business, measure, accident_year,
+    valuation_year - accident_year + 1 AS expected_cells,
     count(*) AS cells,
     count(DISTINCT development_age) FILTER (calendar_year BETWEEN accident_year AND valuation_year)
         AS ages_present

@@ -5,7 +5,8 @@ counts (check_name, failures) AS (
     SELECT 'not_null_line_of_business', count(*) - count(line_of_business) FROM triangle
     UNION ALL SELECT 'not_null_accident_year', count(*) - count(accident_year) FROM triangle
     UNION ALL SELECT 'not_null_development_age', count(*) - count(development_age) FROM triangle
-    UNION ALL SELECT 'not_null_incremental_amount', count(*) - count(incremental_amount) FROM triangle
+    UNION ALL SELECT 'not_null_incremental_amount', count(*) - count(incremental_amount)
+        FROM triangle
     UNION ALL SELECT 'not_null_cumulative_amount', count(*) - count(cumulative_amount) FROM triangle
     UNION ALL SELECT 'not_null_ata_factor', count(*) - count(ata_factor) FROM factors
     UNION ALL SELECT 'not_null_cdf_to_ultimate', count(*) - count(cdf_to_ultimate) FROM factors

@@ -15,7 +15,8 @@ FROM claims
 UNION ALL
 SELECT 'claim_transactions', transaction_id,
     unnest(['transaction_id', 'claim_id', 'paid_amount', 'case_reserve_change']),
-    unnest([transaction_id IS NULL, claim_id IS NULL, paid_amount IS NULL, case_reserve_change IS NULL])
+    unnest([transaction_id IS NULL, claim_id IS NULL, paid_amount IS NULL,
+        case_reserve_change IS NULL])
 FROM claim_transactions
 UNION ALL
 SELECT 'claims_truth', claim_id, unnest(['claim_id', 'ultimate_loss']),

@@ -3,7 +3,8 @@ WITH tables (table_name, id, required, category, parent_keys) AS (
         ('policies', 'policy_id', ['line_of_business', 'effective_date', 'exposure_end_date'],
             ['line_of_business'], []),
         ('premiums', 'premium_id', ['policy_id', 'earned_premium'], [], ['policy_id']),
-        ('claims', 'claim_id', ['policy_id', 'accident_year'], ['status'], ['claim_id', 'policy_id']),
+        ('claims', 'claim_id', ['policy_id', 'accident_year'], ['status'],
+            ['claim_id', 'policy_id']),
         ('claim_transactions', 'transaction_id', ['claim_id', 'paid_amount', 'case_reserve_change'],
             ['transaction_type'], ['claim_id']),
         ('claims_truth', 'claim_id', ['ultimate_loss'], [], [])

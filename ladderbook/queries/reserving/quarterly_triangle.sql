@@ -9,7 +9,8 @@ WITH counted AS (
 ),
 grid AS (
     SELECT *,
-        unnest(generate_series(1, 4 * (2025 - year(accident_quarter)) + 5 - quarter(accident_quarter)))
+        unnest(generate_series(1, 4 * (2025 - year(accident_quarter))
+            + 5 - quarter(accident_quarter)))
             ::INT AS development_quarter
     FROM (SELECT DISTINCT line_of_business, accident_quarter FROM counted)
 ),

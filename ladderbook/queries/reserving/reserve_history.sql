@@ -12,4 +12,5 @@ SELECT a.valuation_year, a.line_of_business, a.method, a.accident_year, a.paid_t
     (a.ultimate_loss - b.ultimate_loss)::DECIMAL(18, 2) AS ultimate_change
 FROM estimates a
 LEFT JOIN estimates b ON b.valuation_year = a.valuation_year - 1
-    AND (b.line_of_business, b.method, b.accident_year) = (a.line_of_business, a.method, a.accident_year)
+    AND b.line_of_business = a.line_of_business AND b.method = a.method
+    AND b.accident_year = a.accident_year

@@ -15,7 +15,10 @@ from ladderbook.streaming.sink import read_inbox
 
 LARGE_LOSS = Decimal("25000.00")
 
-_ARRIVAL = {"claim_transactions": "unix_seconds(created_at)", "ledger_feed": "unix_date(batch_date)"}
+_ARRIVAL = {
+    "claim_transactions": "unix_seconds(created_at)",
+    "ledger_feed": "unix_date(batch_date)",
+}
 
 
 def stream_feed_to_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,7 +30,8 @@ def stream_feed_to_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_development_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The paid and incurred development cells, kept current as ledger rows arrive."""
-    return _run(spark, data_dir, "claim_transactions", balances.stream_development_cells).read("cells")
+    store = _run(spark, data_dir, "claim_transactions", balances.stream_development_cells)
+    return store.read("cells")
 
 
 def stream_claim_positions(spark: SparkSession, data_dir: str) -> DataFrame:

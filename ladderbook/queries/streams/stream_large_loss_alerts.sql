@@ -4,7 +4,8 @@ WITH first_arrivals AS (
 ),
 running AS (
     SELECT *,
-        sum(incurred_change) OVER (PARTITION BY claim_id ORDER BY created_at, transaction_id) AS so_far
+        sum(incurred_change) OVER (PARTITION BY claim_id ORDER BY created_at, transaction_id)
+            AS so_far
     FROM first_arrivals
     WHERE claim_id IS NOT NULL AND incurred_change IS NOT NULL
 )

@@ -15,9 +15,7 @@ from ladderbook.sources.filesystem import FileSystem
 from ladderbook.sources.schemas import BOOK_TABLES, TABLES, Book, conform_types
 
 
-def write_table(
-    rows: DataFrame, root: str, name: str, partition_by: Sequence[str] = ()
-) -> None:
+def write_table(rows: DataFrame, root: str, name: str, partition_by: Sequence[str] = ()) -> None:
     """Write ``rows`` as the folder ``root/name``, in place of any table that is there."""
     _write_tables({name: rows}, root, {name: partition_by})
 

@@ -85,7 +85,7 @@ class Store:
         return reader.parquet(*files.folders).selectExpr(*(f"`{c}`" for c in files.columns))
 
     def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> Files:
-        """Write rows for table ``name`` into a new folder, which is unseen until it is committed."""
+        """Write rows for table ``name`` into a new folder, unseen until it is committed."""
         base = f"{self.root}/{name}"
         folder = f"{base}/load={unique_name()}"
         rows.write.partitionBy(*partition_by).parquet(folder)

@@ -41,7 +41,7 @@ def stream_large_loss_alerts(
 
         advanced = _advance(store.scan(arrivals), before, math.ceil(threshold * 100))
         changed = write_changes(store, "claims", advanced)
-        raised = store.scan(changed).where("new_alert IS NOT NULL").select("claim_id", "new_alert.*")
+        raised = store.scan(changed).dropna(subset="new_alert").select("claim_id", "new_alert.*")
         appended = store.extended({"arrivals": arrivals, "alerts": store.write("alerts", raised)})
         return appended | {"claims": upserted(store, "claims", changed, "claim_id")}
 
@@ -58,15 +58,16 @@ def _advance(events: DataFrame, claims: DataFrame | None, threshold_cents: int)
     steps = events.selectExpr("*", "false AS is_alerted")
     if claims is not None:
         active = claims.join(events.select("claim_id").distinct(), "claim_id", "left_semi")
-        opening = current_rows(active, "claim_id").select("claim_id", "incurred_cents", "is_alerted")
+        opening = current_rows(active, "claim_id").drop("new_alert")
         steps = steps.unionByName(opening, allowMissingColumns=True)
 
+    hot = hot_keys(events, "claim_id")
     reached = f"so_far >= {threshold_cents}"
     first_to_reach = f"""min_by(
         struct(transaction_id, transaction_date, {dollars('so_far')} AS incurred_at_alert),
         IF({reached}, struct(created_at, transaction_id), NULL))"""
     return (
-        running_total(steps, hot_keys(events, "claim_id"), _ARRIVAL_ORDER, "incurred_cents", "so_far")
+        running_total(steps, hot, _ARRIVAL_ORDER, "incurred_cents", "so_far")
         .groupBy("claim_id")
         .agg(
             *exprs(

@@ -1,14 +1,14 @@
 """Keeping development cells and claim positions current from a raw ledger stream.
 
-Both are streaming aggregations: order does not matter to them, and Spark sums a mass claim's rows
-in each task before they reach its state.
+Both are sums and maxima: the order of arrival does not matter to them, and Spark combines a mass
+claim's rows in each task before the shuffle.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from ladderbook.domain import LINE
-from ladderbook.functions import dollars, exprs, total
+from ladderbook.functions import cents, dollars, exprs, total
 from ladderbook.operators.staging import stage
 from ladderbook.sources.store import Files, Store
 from ladderbook.streaming.sink import current_rows, upserted, write_changes, write_to_store
@@ -21,26 +21,33 @@ _STATUS_SET_BY_EVENT = """CASE transaction_type WHEN 'OPEN' THEN 'Open'
 def stream_development_cells(
     ledger: DataFrame, root: str, every: str | None = None
 ) -> StreamingQuery:
-    """Keep the table ``cells`` at ``root`` current. It is small, so each batch replaces it."""
-    cells = (
-        stage(ledger)
-        .where("accident_year <= transaction_year")
-        .groupBy(
-            *exprs(LINE, "accident_year", "transaction_year - accident_year + 1 AS development_age")
+    """Keep the table ``cells`` at ``root`` current.
+
+    It has a few hundred rows, too few to be worth a state store on every shuffle partition, so
+    each batch adds its own sums to the stored table and replaces it.
+    """
+    cell = [LINE, "accident_year", "development_age"]
+
+    def apply_batch(batch: DataFrame, store: Store) -> dict[str, Files]:
+        amounts = (
+            stage(batch)
+            .where("accident_year <= transaction_year")
+            .selectExpr("*", "transaction_year - accident_year + 1 AS development_age")
+            .selectExpr(*cell, "1L AS transaction_count", "paid_cents", "incurred_cents")
         )
-        .agg(
+        if store.tables:
+            so_far = ("transaction_count", cents("incremental_paid"), cents("incremental_incurred"))
+            amounts = amounts.union(store.read("cells").selectExpr(*cell, *so_far))
+        cells = amounts.groupBy(*cell).agg(
             *exprs(
-                "count(*) AS transaction_count",
+                "sum(transaction_count) AS transaction_count",
                 f"{dollars(total('paid_cents'))} AS incremental_paid",
                 f"{dollars(total('incurred_cents'))} AS incremental_incurred",
             )
         )
-    )
-
-    def apply_batch(all_cells: DataFrame, store: Store) -> dict[str, Files]:
-        return {"cells": store.write("cells", all_cells)}
+        return {"cells": store.write("cells", cells)}
 
-    return write_to_store(cells, root, apply_batch, "complete", every)
+    return write_to_store(ledger, root, apply_batch, every=every)
 
 
 def stream_claim_positions(

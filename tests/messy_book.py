@@ -18,9 +18,10 @@ _YEARS = [2019, 2020, 2020, 2022, 2023, 2024, 2025, 2025]
 _EDGE_DAYS = [date(2020, 2, 29), date(2021, 2, 28), date(2023, 12, 31), date(2025, 12, 31)]
 
 # Deliberately corrupted feed text, made up for the tests.
-_BAD_DATES = ["2026-02-30", "2026-7-4", "1899-12-31", "01/02/2026", "2026-01-05\n", "２０２６-01-05"]
+_BAD_DATES = ["2026-02-30", "2026-7-4", "1899-12-31", "01/02/2026", "2026-01-05\n", "２026-01-05"]
 _BAD_TYPES = ["CLOſE", "PAID", "\tOPEN", "OPEN CLOSE"]
-_BAD_AMOUNTS = ["$5", "1,50", "NaN", "1e3", "1.", ".5", "+4", "1.234", "1" * 13, "５", "7\n", " 7"]
+_BAD_AMOUNTS = ["$5", "1,50", "NaN", "1e3", "1.", ".5", "+4", "1.234", "1" * 13]
+_BAD_AMOUNTS += ["５", "7\n", "\N{NO-BREAK SPACE}7"]
 _BAD_YEARS = ["24", "2027", "1899", "2025.0", "+202"]
 
 
@@ -41,7 +42,7 @@ class _Draws(random.Random):
         return day + timedelta(self.choice([-3, 0, 0, 1, 365, 366, *self.sample(range(900), 8)]))
 
     def instant(self):
-        """Often just past midnight UTC at a year's turn, when other zones are still in the old one."""
+        """Often just past New Year in UTC, when other zones are still in the old year."""
         start = utc(f"{self.choice([*_YEARS, 2026])}-01-01 00:00:00")
         return start + timedelta(minutes=self.choice([0, 30, self.randrange(60_000)]))
 
@@ -173,13 +174,15 @@ class _Draws(random.Random):
 
     def policy_fact(self, key: int) -> dict:
         lapse = self.choice([None, 0, 1, 1, 2, 4, 9])
-        return self.terms() | {"policy_id": key, "effective_date": self.day(), "years_to_lapse": lapse}
+        facts = {"policy_id": key, "effective_date": self.day(), "years_to_lapse": lapse}
+        return self.terms() | facts
 
     def claim_fact(self, key: int) -> dict:
         def entry() -> dict | None:
             fraction = self.choice([0.0, 0.25, 0.25, 0.7, 1.0, -0.1, self.random(), self.random()])
             weight = self.choice([1, 1, 2, 7, 0, -3, 2**31 - 1])
-            return self.or_null({"fraction": self.or_null(fraction), "weight": self.or_null(weight)})
+            values = {"fraction": self.or_null(fraction), "weight": self.or_null(weight)}
+            return self.or_null(values)
 
         accident = self.day()
         report = self.after(accident)

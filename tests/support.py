@@ -115,7 +115,8 @@ def feed_row(feed_id, transaction_id, batch_date="2026-01-31", **others) -> dict
 
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     """The rows as sorted tuples, of ``columns`` if any are named."""
-    return _sorted(tuple(row) for row in (frame.selectExpr(*columns) if columns else frame).collect())
+    chosen = frame.selectExpr(*columns) if columns else frame
+    return _sorted(tuple(row) for row in chosen.collect())
 
 
 def plan_of(frame: DataFrame) -> str:
@@ -130,7 +131,7 @@ class Stopped(Exception):
 
 @contextmanager
 def stopped_at_commit(where: str, after: int = 0):
-    """Kill the job when it commits to a store whose path ends in ``where``, ``after`` such commits."""
+    """Kill the job at a commit to the store whose path ends in ``where``, ``after`` so many."""
     commit, allowed = Store.commit, iter(range(after))
 
     def failing(store, tables, **notes):

@@ -11,13 +11,15 @@ def evaluate(spark, *expressions):
 
 
 def test_cents_absorb_float_noise_and_round_halves_away_from_zero(spark):
-    amounts = ["0.1D + 0.2D", "0.125D", "-0.125D", "-20599.670000000002D", "9999999999999999.99", "NULL"]
+    doubles = ["0.1D + 0.2D", "0.125D", "-0.125D", "-20599.670000000002D"]
+    amounts = [*doubles, "9999999999999999.99", "NULL"]
     expected = [30, 13, -13, -2059967, 999999999999999999, None]
     assert evaluate(spark, *map(rules.cents, amounts)) == expected
 
 
 def test_dollars_are_exact_for_the_largest_amount(spark):
-    assert evaluate(spark, rules.dollars("-999999999999999999")) == [Decimal("-9999999999999999.99")]
+    (found,) = evaluate(spark, rules.dollars("-999999999999999999"))
+    assert found == Decimal("-9999999999999999.99")
 
 
 def test_pro_rata_rounds_to_the_nearest_cent_on_both_sides_of_zero(spark):

@@ -91,7 +91,7 @@ def test_a_stopped_run_goes_no_further_and_resumes_where_it_stopped(spark, tmp_p
     assert Store(spark, f"{target}/live").read("claim_transactions").count() == 2
 
 
-def test_silver_and_quarantine_together_are_the_source_also_after_a_rerun(spark, messy_dir, tmp_path):
+def test_silver_and_quarantine_add_up_to_the_source_after_a_rerun(spark, messy_dir, tmp_path):
     silver.bronze_to_silver(spark, messy_dir, str(tmp_path))
     store = silver.bronze_to_silver(spark, messy_dir, str(tmp_path))
     for name, source in scan_book(spark, messy_dir).items():
@@ -175,7 +175,8 @@ def test_a_derived_book_accounts_for_every_fact_and_guards_its_folder(spark, mes
         book.build_book_from_facts(*facts, str(tmp_path), VALUATION, VALUATION)
     book.build_book_from_facts(*facts, str(tmp_path), VALUATION, VALUATION, overwrite=True)
     stored = {name: scan_table(spark, str(tmp_path), name, verify=True) for name in BOOK_TABLES}
-    for source, name, table in zip(facts, ["policy_facts", "claim_facts"], ["policies", "claims_truth"]):
+    derived_from = {"policy_facts": "policies", "claim_facts": "claims_truth"}
+    for source, (name, table) in zip(facts, derived_from.items()):
         left_out = scan_table(spark, f"{tmp_path}/quarantine", name).count()
         assert 0 < left_out == source.count() - stored[table].count()
 
@@ -209,8 +210,10 @@ def test_a_stopped_load_resumes_and_a_repeated_delivery_changes_nothing(spark, t
             (2, 1, 0, 0, 1, 2),
             (3, 2, 0, 1, 1, 3),
         ]
-        assert rows_of(store.read("ledger"), "transaction_id", "paid_amount") == [(1, 5), (2, 10), (3, 10)]
-        assert rows_of(store.read("quarantine"), "paid_amount", "reject_reason") == [("ten", "paid_amount")]
+        events = rows_of(store.read("ledger"), "transaction_id", "paid_amount")
+        assert events == [(1, 5), (2, 10), (3, 10)]
+        rejected = rows_of(store.read("quarantine"), "paid_amount", "reject_reason")
+        assert rejected == [("ten", "paid_amount")]
         rebuilt = triangle_from_ledger(stage(store.read("ledger")))
         rolled = incremental.refresh_triangle(store, triangle_root).read("triangle")
         assert rows_of(rolled, *rebuilt.columns) == rows_of(rebuilt)
@@ -234,7 +237,8 @@ def test_an_upsert_moves_a_claim_between_years_and_rewrites_no_other(spark, tmp_
         store = merges.upsert_claims(raw(spark, "claims", updates), root)
         merged = rows_of(store.read("claims"), "claim_id", "accident_year", "status")
         assert merged == [(1, 2022, "Open"), (2, 2024, None), (3, 2024, "new")]
-    assert store.tables["claims"].without("accident_year", [2024]) == before.only("accident_year", [2022])
+    untouched = store.tables["claims"].without("accident_year", [2024])
+    assert untouched == before.only("accident_year", [2022])
 
 
 def test_merged_dimension_equals_a_rebuild_however_the_images_are_split(spark, messy_dir, tmp_path):

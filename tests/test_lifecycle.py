@@ -47,7 +47,8 @@ def test_a_leap_day_policy_earns_exactly_its_premium(spark):
 
 def test_payments_follow_their_fractions_and_the_last_takes_the_odd_cents(spark):
     path = lifecycle.case_reserve_path(claim_with_plan(spark, [(0.9, 3), (0.15, 1), (0.15, 2)]))
-    assert rows_of(path, "payment_no", "day(payment_date)", "amount_cents", "reserve_change_cents") == [
+    shown = ("payment_no", "day(payment_date)", "amount_cents", "reserve_change_cents")
+    assert rows_of(path, *shown) == [
         (1, 2, 16666, -10807),
         (2, 2, 33333, -24471),
         (3, 11, 50001, -44722),
@@ -75,7 +76,8 @@ def test_a_run_off_book_reconciles_except_where_a_reopening_was_never_closed(
     book = derive(valuation)
     claims, ledger, truth = book["claims"], book["claim_transactions"], book["claims_truth"]
     incomplete = scan_table(spark, sample_dir, "claim_facts").where(
-        "size(array_compact(array(year(reopen_date), year(reclose_date), reopen_loss_cents))) IN (1, 2)"
+        """int(reopen_date IS NULL) + int(reclose_date IS NULL) + int(reopen_loss_cents IS NULL)
+           IN (1, 2)"""
     )
     unsettled = claim_checks.check_settled_reconciles(claims, truth, ledger)
     assert unsettled.join(incomplete, "claim_id", "left_anti").isEmpty()

@@ -87,11 +87,13 @@ def test_censored_fit_reaches_the_maximum_when_nearly_all_is_censored_far_out():
 def test_relativities_balance_and_are_multiplicative(spark, request, book):
     data_dir = request.getfixturevalue(book)
     cells = models.loss_ratio_relativities(spark, data_dir).toPandas()
-    summary = sql_frame(data_dir, "portfolio_summary").dropna(subset=[LINE, "state", "experience_year"])
+    summary = sql_frame(data_dir, "portfolio_summary")
+    summary = summary.dropna(subset=[LINE, "state", "experience_year"])
     assert len(cells) == (summary.earned_premium > 0).sum()
 
     dimensions = [LINE, "state", "experience_year"]
-    gap = cells.earned_premium.astype(float) * cells.fitted_loss_ratio - cells.incurred_loss.astype(float)
+    fitted = cells.earned_premium.astype(float) * cells.fitted_loss_ratio
+    gap = fitted - cells.incurred_loss.astype(float)
     for dimension in dimensions:
         assert gap.groupby(cells[dimension]).sum().abs().max() < 0.05
     positive = cells[cells.fitted_loss_ratio > 0]
@@ -112,13 +114,15 @@ def test_balanced_products_without_any_loss_are_zero():
 
 
 def test_bootstrap_agrees_with_many_replicates_in_numpy(spark, sample_dir):
-    ledger = sql_frame(sample_dir, "stage_transactions").dropna(subset=["claim_id", "accident_year"])
+    ledger = sql_frame(sample_dir, "stage_transactions")
+    ledger = ledger.dropna(subset=["claim_id", "accident_year"])
     ledger = ledger[ledger.accident_year <= ledger.transaction_year]
     claim, claims = pd.factorize(ledger.claim_id)
-    cell = (10 * (ledger.accident_year - 2016) + ledger.transaction_year - ledger.accident_year)
+    cell = 10 * (ledger.accident_year - 2016) + ledger.transaction_year - ledger.accident_year
     weights = np.random.default_rng(0).poisson(1, (3000, len(claims)))
 
-    ranges = {row.measure: row for row in models.bootstrap_reserve_range(spark, sample_dir).collect()}
+    result = models.bootstrap_reserve_range(spark, sample_dir)
+    ranges = {row.measure: row for row in result.collect()}
     for measure, amount in (("paid", "paid_amount"), ("incurred", "incurred_change")):
         per_claim = np.zeros((len(claims), 100))
         np.add.at(per_claim, (claim, cell.to_numpy(int)), ledger[amount].fillna(0))
@@ -128,7 +132,8 @@ def test_bootstrap_agrees_with_many_replicates_in_numpy(spark, sample_dir):
         assert found.point_estimate == pytest.approx(point, rel=1e-9)
         assert found.mean_estimate == pytest.approx(np.mean(totals), abs=0.3 * spread)
         assert found.standard_error == pytest.approx(spread, rel=0.2)
-        assert (found.p05, found.p95) == pytest.approx(np.percentile(totals, [5, 95]), abs=0.6 * spread)
+        percentiles = np.percentile(totals, [5, 95])
+        assert (found.p05, found.p95) == pytest.approx(percentiles, abs=0.6 * spread)
 
 
 def test_bootstrap_depends_on_the_seed_and_not_on_the_partitioning(spark, sample_dir):
@@ -146,8 +151,10 @@ def test_frequency_model_beats_a_flat_rate_on_the_held_out_year(spark, large_dir
     experience = duck(large_dir).sql(f"""
         SELECT policy_id, count(accident_date) FILTER (year(accident_date) < 2025) AS earlier,
             count(accident_date) FILTER (year(accident_date) = 2025) AS claims,
-            greatest(least(exposure_end_date, DATE '2024-12-31') - effective_date + 1, 0) AS days_before,
-            least(exposure_end_date, DATE '2025-12-31') - greatest(effective_date, DATE '2025-01-01') + 1
+            greatest(least(exposure_end_date, DATE '2024-12-31') - effective_date + 1, 0)
+                AS days_before,
+            least(exposure_end_date, DATE '2025-12-31')
+                - greatest(effective_date, DATE '2025-01-01') + 1
                 AS days
         FROM ({equivalent_sql('latest_policies')})
         LEFT JOIN (SELECT policy_id AS id, accident_date FROM ({equivalent_sql('latest_claims')}))
@@ -156,7 +163,8 @@ def test_frequency_model_beats_a_flat_rate_on_the_held_out_year(spark, large_dir
         GROUP BY ALL""").df()
     scored = models.claim_frequency_model(spark, large_dir).toPandas().merge(experience)
     assert len(scored) == (experience.days > 0).sum()
-    assert (scored.exposure_days == scored.days).all() and (scored.actual_claims == scored.claims).all()
+    assert (scored.exposure_days == scored.days).all()
+    assert (scored.actual_claims == scored.claims).all()
 
     ordinary, graded = experience[experience.earlier <= 200], scored[scored.earlier <= 200]
 

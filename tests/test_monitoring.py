@@ -27,7 +27,8 @@ def test_payment_quantiles_are_payments_of_about_the_right_rank(spark, data_dir)
         assert (row.payment_count, row.max_paid) == (len(amounts), amounts[-1])
         slack = 0.001 * len(amounts) + 1
         for share, value in ((0.5, row.p50), (0.9, row.p90), (0.99, row.p99)):
-            first, last = bisect.bisect_left(amounts, value) + 1, bisect.bisect_right(amounts, value)
+            first = bisect.bisect_left(amounts, value) + 1
+            last = bisect.bisect_right(amounts, value)
             assert first <= last and first - slack <= share * len(amounts) <= last + slack
 
 
@@ -68,7 +69,8 @@ def test_manifest_and_lineage_account_for_every_row(spark, messy_dir):
         stored.project("table_name, folder_year, row_count, 1").fetchall(),
     )
     by_table = "table_name, table_name || '.parquet', sum(row_count), min(min_id), max(max_id)"
-    assert_same_rows(staging.source_lineage(spark, messy_dir), stored.aggregate(by_table).fetchall())
+    expected = stored.aggregate(by_table).fetchall()
+    assert_same_rows(staging.source_lineage(spark, messy_dir), expected)
 
 
 def test_staged_tables_can_be_read_by_name(spark, messy_dir):

@@ -3,7 +3,7 @@
 import pytest
 
 from ladderbook.queries import catalog, equivalent_sql
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, rows_of
 
 QUERIES = catalog()
 WITH_SQL = sorted(name for name in QUERIES if equivalent_sql(name))
@@ -22,3 +22,21 @@ def test_on_a_messy_book_with_hot_keys(spark, messy_dir, tiny_hot_keys, name):
 @pytest.mark.parametrize("name", WITH_SQL)
 def test_on_an_empty_book(spark, empty_dir, name):
     assert_matches_sql(QUERIES[name](spark, empty_dir), equivalent_sql(name), empty_dir)
+
+
+def test_compacted_premiums_match_but_for_their_file_counts(spark, messy_dir):
+    result = QUERIES["compact_premium_files"](spark, messy_dir)
+    sql = f"""
+        SELECT earned_year, count(*) AS row_count, count(DISTINCT policy_id) AS policy_count,
+            coalesce(sum(earned_premium), 0)::DECIMAL(18, 2) AS earned_premium
+        FROM ({equivalent_sql('stage_premiums')}) GROUP BY earned_year"""
+    assert_matches_sql(result.drop("files_before", "files_after"), sql, messy_dir)
+    assert set(rows_of(result, "files_before > 1", "files_after")) == {(True, 1)}
+
+
+def test_the_comparison_notices_a_single_cent(spark, messy_dir):
+    balances = QUERIES["claim_balances"](spark, messy_dir)
+    cent = "CAST(incurred_to_date + IF(claim_id = 7, 0.01, 0) AS DECIMAL(18,2)) AS incurred_to_date"
+    altered = balances.selectExpr("* EXCEPT (incurred_to_date)", cent)
+    with pytest.raises(AssertionError, match="incurred_to_date"):
+        assert_matches_sql(altered, equivalent_sql("claim_balances"), messy_dir)

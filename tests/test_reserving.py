@@ -10,6 +10,7 @@ from ladderbook.operators.reserves import bornhuetter_ferguson_reserve, chain_la
 from ladderbook.operators.triangles import triangle_from_ledger, triangle_wide
 from ladderbook.quality import marts as checks
 from ladderbook.quality.plausibility import mart_statistical_checks
+from ladderbook.queries import reserving
 from ladderbook.session import pin
 from tests.support import event, rows_of, staged
 
@@ -17,7 +18,12 @@ LIABILITY = "General Liability"
 
 # Line, accident year, true ultimate, and the events up to the end of 2023.
 CLAIMS = [
-    ("Auto", 2021, 1000, [(2021, "OPEN", 0, 800), (2021, "PAYMENT", 500, -400), (2022, "CLOSE", 500, -400)]),
+    (
+        "Auto",
+        2021,
+        1000,
+        [(2021, "OPEN", 0, 800), (2021, "PAYMENT", 500, -400), (2022, "CLOSE", 500, -400)],
+    ),
     (
         "Auto",
         2022,
@@ -25,7 +31,12 @@ CLAIMS = [
         [(2022, "OPEN", 0, 1000), (2022, "CLOSE", 1200, -1000)]
         + [(2023, "REOPEN", 0, 250), (2023, "CLOSE", 300, -250)],
     ),
-    ("Auto", 2023, 1050, [(2023, "OPEN", 0, 700), (2023, "CLOSE", 600, -700), (2023, "REOPEN", 0, 400)]),
+    (
+        "Auto",
+        2023,
+        1050,
+        [(2023, "OPEN", 0, 700), (2023, "CLOSE", 600, -700), (2023, "REOPEN", 0, 400)],
+    ),
     (
         LIABILITY,
         2021,
@@ -50,7 +61,8 @@ def book_of(spark, claims):
         segment = {"line_of_business": line, "accident_year": accident_year}
         truth.append(segment | {"ultimate_loss": ultimate, "is_reported": bool(history)})
         for year, kind, paid, reserved in history:
-            events.append(event(len(events), claim_id, f"{year}-12-31", kind, paid, reserved, **segment))
+            day = f"{year}-12-31"
+            events.append(event(len(events), claim_id, day, kind, paid, reserved, **segment))
     return staged(spark, "claim_transactions", events), staged(spark, "claims_truth", truth)
 
 
@@ -95,7 +107,8 @@ def test_triangle_repeats_a_quiet_year_and_leaves_the_future_null(marts):
     ],
 )
 def test_factors(marts, line, measure, ratios, cdfs):
-    own = marts["development_factors"].where(f"line_of_business = '{line}' AND measure = '{measure}'")
+    factors = marts["development_factors"]
+    own = factors.where(f"line_of_business = '{line}' AND measure = '{measure}'")
     _, found_ratios, found_cdfs = zip(*rows_of(own, "from_age", "ata_factor", "cdf_to_ultimate"))
     assert [*found_ratios, *found_cdfs] == pytest.approx(ratios + cdfs, abs=1e-6)
 
@@ -139,6 +152,14 @@ def test_bornhuetter_ferguson_gives_a_reserve_where_nothing_is_paid_yet(spark, m
     assert ultimates["Auto", "paid", 2022] == 1500
 
 
+def test_the_marts_agree_to_the_cent_with_the_independent_projection(spark, sample_dir):
+    ultimates = ("accident_year", "CAST(ultimate_loss AS DECIMAL(18,2))")
+    reserve = reserving.chain_ladder_reserve(spark, sample_dir)
+    from_marts = reserve.where("line_of_business = 'All lines' AND method = 'incurred'")
+    independent = reserving.chain_ladder_no_tail(spark, sample_dir).where("measure = 'incurred'")
+    assert rows_of(from_marts, *ultimates) == rows_of(independent, *ultimates)
+
+
 def failures(spark, marts, ledger):
     report = checks.mart_quality_report(marts, staged(spark, "claims", []), ledger)
     return dict(rows_of(report.where("NOT passed"), "check_name", "failures"))
@@ -172,7 +193,7 @@ def test_damaged_marts_are_caught(spark, book, marts):
 
 
 def steady_claims(growth):
-    """Twelve accident years that each grow by ``growth(accident_year, year)`` in every later year."""
+    """Twelve accident years that grow by ``growth(accident_year, year)`` in every later year."""
     claims = []
     for origin in range(2014, 2026):
         history, paid = [(origin, "PAYMENT", 100_000, 0)], 100_000
@@ -191,7 +212,8 @@ def implausible(spark, growth):
 
 def test_statistical_checks_single_out_one_wild_link_ratio(spark):
     def growth(origin, year):
-        return 0.4 if (origin, year) == (2018, 2020) else 0.1 + (origin**2 + 3 * year**2) % 11 / 1000
+        usual = 0.1 + (origin**2 + 3 * year**2) % 11 / 1000
+        return 0.4 if (origin, year) == (2018, 2020) else usual
 
     assert implausible(spark, growth) == [("link_ratio_outlier", 2018, 2)]
 

@@ -13,7 +13,10 @@ ROWS = 400_000
 
 @pytest.fixture(autouse=True)
 def shuffles_as_on_large_data(spark):
-    no_shortcuts = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    no_shortcuts = {
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
     with settings(spark, no_shortcuts):
         yield
 
@@ -71,7 +74,8 @@ def test_keys_are_dense_and_independent_of_the_partitioning(spark):
     rows = spark.range(50_000).selectExpr("id * id * 1000003 AS sparse_id", "id")
     for split in (rows.coalesce(1), rows.repartition(13)):
         numbered = assign_keys(split, ["sparse_id"], "key", id_offset=2**40, width="3")
-        assert rows_of(numbered, "count(*)", f"count_if(key = {2**40} + 3 * id + 1)") == [(50_000,) * 2]
+        correct = f"count_if(key = {2**40} + 3 * id + 1)"
+        assert rows_of(numbered, "count(*)", correct) == [(50_000, 50_000)]
         assert largest_task_share(numbered.where("key > 0")) < 0.2
 
 

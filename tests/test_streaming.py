@@ -33,7 +33,7 @@ class Job:
             commit(store, tables, **notes)
             raise Stopped("after the commit")
 
-        with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="after the commit"):
+        with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="after the"):
             patch.setattr(Store, "commit", commit_and_die)
             self.deliver()
         return self.deliver()
@@ -51,7 +51,8 @@ def test_positions_survive_stops_and_folding_and_a_late_open(spark, tmp_path, mo
     monkeypatch.setattr(sink, "MAX_UPSERT_FOLDERS", 2)
     job = Job(spark, tmp_path, "claim_transactions", balances.stream_claim_positions)
     shown = ("claim_id", "paid_to_date", "case_reserve", "status")
-    job.deliver(event(2, 1, "2018-06-01", "CLOSE", 90.0, -80.0), event(9, 2, "2018-06-01", paid=1.0))
+    closing = event(2, 1, "2018-06-01", "CLOSE", 90.0, -80.0)
+    job.deliver(closing, event(9, 2, "2018-06-01", paid=1.0))
     store = job.deliver_with_stops(event(1, 1, "2018-01-01", "OPEN", 0.0, 80.0))
     assert rows_of(balances.positions(store), *shown) == [(1, 90, 0, "Closed"), (2, 1, 0, None)]
     store = job.deliver(event(3, 1, "2025-01-01", "REOPEN", 0.0, 7.0))
@@ -76,7 +77,8 @@ def test_the_first_accepted_delivery_of_an_event_is_appended_once(spark, tmp_pat
     ledger = raw(spark, "claim_transactions", [event(1, 1, "2025-01-01")])
     job = Job(spark, tmp_path, "ledger_feed", intake.stream_feed_to_ledger, ledger=ledger)
     job.deliver_with_stops(feed_row(1, 1), feed_row(2, 2, accident_year="25"), feed_row(3, 3))
-    store = job.deliver(feed_row(4, 2, "2026-09-30"), feed_row(5, 3, "2026-09-30", paid_amount="99"))
+    redelivery = feed_row(5, 3, "2026-09-30", paid_amount="99")
+    store = job.deliver(feed_row(4, 2, "2026-09-30"), redelivery)
     assert rows_of(store.read("events"), "transaction_id", "feed_id") == [(2, 4), (3, 3)]
     assert rows_of(store.read("quarantine"), "feed_id", "reject_reason") == [(2, "accident_year")]
-    assert all(folder.endswith("transaction_year=2026") for folder in store.tables["events"].folders)
+    assert store.tables["events"].without("transaction_year", [2026]).folders == []
