@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from ladderbook.domain import LINE
+from ladderbook.domain import LINE, MEASURES
 from ladderbook.functions import exprs, literal, ratio
 from ladderbook.operators.backtest import backtest_summary
 from ladderbook.operators.factors import development_pairs

@@ -107,7 +107,7 @@ def test_rows_of_another_shape_cannot_be_appended(spark, tmp_path):
     store = Store(spark, str(tmp_path))
     store.publish("table", years(spark, 2020))
     with pytest.raises(ValueError, match="do not fit"):
-        store.extended("table", store.write("table", spark.range(1)))
+        store.extended({"table": store.write("table", spark.range(1))})
 
 
 def test_superseded_folders_are_reported_unless_a_release_needs_them(spark, tmp_path):
