@@ -17,14 +17,16 @@ def listed(expressions: Iterable[str]) -> str:
     return ", ".join(expressions)
 
 
-def literal(value: str | int | float | date) -> str:
+def literal(value: str | int | float | date | None) -> str:
     """The SQL literal for a parameter; a float stays a double and does not become a decimal."""
+    if value is None:
+        return "NULL"
     if isinstance(value, str):
         return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
     if isinstance(value, date):
-        return f"DATE'{value.isoformat()}'"
+        return f"DATE'{value:%Y-%m-%d}'"
     if isinstance(value, float):
-        return f"{value!r}D"
+        return f"{float(value)!r}D"
     return str(int(value))
 
 

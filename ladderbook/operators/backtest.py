@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from ladderbook.domain import ALL_LINES, LINE
 from ladderbook.functions import dollars, exprs, literal, ratio, round_money, total
-from ladderbook.operators.factors import development_pairs, link_ratios
+from ladderbook.operators.factors import development_pairs, link_ratios, tail_factors
 from ladderbook.operators.triangles import development_cells, triangle_from_cells, with_bounds
 from ladderbook.session import pin
 
@@ -138,7 +138,7 @@ def tail_backtest(reserve: DataFrame, factors: DataFrame, truth: DataFrame) -> D
     Sets the tail beside the growth that the oldest accident year truly had left, and the error of
     the total ultimate and unpaid amounts beside the error that they would have without a tail.
     """
-    tails = factors.where("is_tail").selectExpr(
+    tails = tail_factors(factors).selectExpr(
         LINE, "measure AS method", "from_age AS tail_age", "ata_factor AS tail_factor"
     )
     to_date = "IF(method = 'paid', paid_to_date, incurred_to_date)"

@@ -6,90 +6,70 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ladderbook.domain import BY_LINE
-from ladderbook.functions import exprs, literal, ratio, total
+from ladderbook.functions import exprs, listed, literal, ratio, total
+
+_PAIRED_FROM = "sum(from_amount) FILTER (WHERE to_amount IS NOT NULL)"
+_LINK_RATIOS = (
+    f"{ratio('sum(to_amount)', _PAIRED_FROM)} AS ata_factor",
+    f"avg({ratio('to_amount', 'from_amount')}) AS simple_average_factor",
+    "count(to_amount) AS n_accident_years",
+)
 
 
 def development_pairs(triangle: DataFrame, segments: Sequence[str] = BY_LINE) -> DataFrame:
     """Each accident year's cumulative amount at one age beside that at the next.
 
-    A cell less its own increment is the cell before, so no join is needed. A null segment has
-    no development to measure.
+    A null segment has no development to measure.
     """
-    return (
-        triangle.dropna(subset=list(segments))
-        .where("development_age > 1")
-        .selectExpr(
-            *segments,
-            "measure",
-            "accident_year",
-            "development_age - 1 AS from_age",
-            "CAST(cumulative_amount - incremental_amount AS DECIMAL(18,2)) AS from_amount",
-            "cumulative_amount AS to_amount",
-        )
-    )
+    return _with_next_amount(triangle, segments).dropna(subset=[*segments, "to_amount"])
 
 
 def link_ratios(pairs: DataFrame, segments: Sequence[str] = BY_LINE) -> DataFrame:
     """Volume-weighted age-to-age factors, with the plain mean of the years' ratios beside them."""
-    return pairs.groupBy(*exprs(*segments, "measure", "from_age", "from_age + 1 AS to_age")).agg(
-        *exprs(
-            f"{ratio('sum(to_amount)', 'sum(from_amount)')} AS ata_factor",
-            f"avg({ratio('to_amount', 'from_amount')}) AS simple_average_factor",
-            "count(*) AS n_accident_years",
-        )
-    )
+    step = exprs(*segments, "measure", "from_age", "from_age + 1 AS to_age")
+    return pairs.groupBy(*step).agg(*exprs(*_LINK_RATIOS))
 
 
-def tail_factors(
+def development_factors(
     triangle: DataFrame, incurred_tail: float = 1.0, segments: Sequence[str] = BY_LINE
 ) -> DataFrame:
-    """The growth beyond the last observed age.
-
-    Incurred losses are taken to grow by ``incurred_tail``. Paid losses still have to catch up
-    with them, so their tail is incurred over paid at the last age.
-    """
+    """The link ratios, a tail, and their product from each age on: the factor to ultimate.
 
-    def at_last_age(measure: str) -> str:
-        return f"max_by(cumulative_amount, development_age) FILTER (WHERE measure = '{measure}')"
+    The tail stands at the last age, from which no year has developed yet. Incurred losses are
+    taken to grow by ``incurred_tail`` from there. Paid losses still have to catch up with them, so
+    their tail is incurred over paid at that age.
 
+    The product skips null factors. Zero and negative ones count, for the checks to find.
+    """
+    by_age = (
+        _with_next_amount(triangle, segments)
+        .groupBy(*segments, "measure", "from_age")
+        .agg(*exprs(*_LINK_RATIOS, "count(to_amount) = 0 AS is_tail", "sum(from_amount) AS amount"))
+    )
+    both_measures = f"OVER (PARTITION BY {listed(segments)}, from_age)"
+    paid_tail = ratio(f"max(IF(measure = 'incurred', amount, NULL)) {both_measures}", "amount")
+    tail = f"IF(measure = 'paid', {paid_tail}, {literal(float(incurred_tail))})"
+    has_segment = " AND ".join(f"{name} IS NOT NULL" for name in segments)
+    from_the_tail = Window.partitionBy(*segments, "measure").orderBy(F.desc("from_age"))
     return (
-        triangle.groupBy(*segments)
-        .agg(
-            *exprs(
-                "max(development_age) AS from_age",
-                f"{ratio(at_last_age('incurred'), at_last_age('paid'))} AS paid_tail",
-            )
-        )
+        by_age.where(f"is_tail OR ({has_segment})")
         .selectExpr(
             *segments,
+            "measure",
             "from_age",
-            f"""stack(2, 'paid', paid_tail, 'incurred', {literal(float(incurred_tail))})
-                AS (measure, ata_factor)""",
+            "IF(is_tail, NULL, from_age + 1) AS to_age",
+            "is_tail",
+            f"IF(is_tail, {tail}, ata_factor) AS ata_factor",
+            "simple_average_factor",
+            "n_accident_years",
         )
+        .withColumn("cdf_to_ultimate", F.product("ata_factor").over(from_the_tail))
     )
 
 
-def development_factors(
-    triangle: DataFrame, incurred_tail: float = 1.0, segments: Sequence[str] = BY_LINE
-) -> DataFrame:
-    """Link ratios and tail, with their product from each age on: the factor to ultimate.
-
-    A null factor is skipped. Zero and negative ones are multiplied in, for the checks to find.
-    """
-    factors = link_ratios(development_pairs(triangle, segments), segments).unionByName(
-        tail_factors(triangle, incurred_tail, segments), allowMissingColumns=True
-    )
-    from_the_tail = Window.partitionBy(*segments, "measure").orderBy(F.desc("from_age"))
-    return factors.selectExpr(
-        *segments,
-        "measure",
-        "from_age",
-        "to_age",
-        "to_age IS NULL AS is_tail",
-        "ata_factor",
-        "simple_average_factor",
-        "coalesce(n_accident_years, 0) AS n_accident_years",
-    ).withColumn("cdf_to_ultimate", F.product("ata_factor").over(from_the_tail))
+def tail_factors(factors: DataFrame, segments: Sequence[str] = BY_LINE) -> DataFrame:
+    """Of the :func:`development_factors`, the growth assumed beyond the last observed age."""
+    return factors.where("is_tail").selectExpr(*segments, "from_age", "measure", "ata_factor")
 
 
 def project_without_tail(cells: DataFrame, keys: Sequence[str], valuation_year: int) -> DataFrame:
@@ -129,3 +109,15 @@ def project_without_tail(cells: DataFrame, keys: Sequence[str], valuation_year:
             "coalesce(growth_ahead, 1D) AS cdf_to_ultimate",
         )
     )
+
+
+def _with_next_amount(triangle: DataFrame, segments: Sequence[str]) -> DataFrame:
+    ages = f"PARTITION BY {listed(segments)}, measure, accident_year ORDER BY development_age"
+    return triangle.selectExpr(
+        *segments,
+        "measure",
+        "accident_year",
+        "development_age AS from_age",
+        "cumulative_amount AS from_amount",
+        f"lead(cumulative_amount) OVER ({ages}) AS to_amount",
+    )

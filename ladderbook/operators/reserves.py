@@ -11,13 +11,12 @@ from ladderbook.domain import ALL_LINES, BY_LINE, LINE
 from ladderbook.functions import dollars, exprs, literal, round_money
 from ladderbook.operators.factors import development_factors, project_without_tail
 from ladderbook.operators.triangles import (
+    at_each_year_end,
     claim_development,
     development_cells,
     loss_triangle,
     stack_measures,
-    valuation_bounds,
     with_all_lines,
-    with_bounds,
 )
 from ladderbook.operators.versions import latest_rows
 from ladderbook.session import pin
@@ -158,16 +157,7 @@ def reserve_history(ledger: DataFrame, incurred_tail: float = 1.0) -> DataFrame:
     The ledger is scanned once. Each cell then counts for every year end from its own on, and the
     year ends are developed side by side like segments.
     """
-    cells = pin(development_cells(ledger))
-    year_ends = cells.selectExpr("transaction_year AS year_end").distinct()
-    visible = (
-        with_bounds(cells)
-        .selectExpr(
-            *cells.columns, "explode(sequence(transaction_year, valuation_year)) AS year_end"
-        )
-        .join(year_ends, "year_end")
-    )
-    bounded = pin(visible.join(valuation_bounds(visible, per=["year_end"]), "year_end"))
+    bounded = at_each_year_end(pin(development_cells(ledger)))
     before = f"OVER (PARTITION BY {LINE}, method, accident_year ORDER BY year_end)"
     change = f"CAST(ultimate_loss - lag(ultimate_loss) {before} AS DECIMAL(18,2))"
     return segment_reserves(with_all_lines(bounded), ["year_end", LINE], incurred_tail).selectExpr(

@@ -47,9 +47,29 @@ def valuation_bounds(cells: DataFrame, per: Sequence[str] = ()) -> DataFrame:
 
 
 def with_bounds(cells: DataFrame) -> DataFrame:
-    """Give every cell the bounds of the whole book, so that all segments get the same shape."""
-    bounds = valuation_bounds(cells).selectExpr("struct(*)").scalar()
-    return cells.withColumn("_bounds", bounds).selectExpr(*cells.columns, "_bounds.*")
+    """Give every cell the bounds of the whole book, so that all segments get the same shape.
+
+    The bounds are computed right away, so ``cells`` should be pinned or stored.
+    """
+    bounds = valuation_bounds(cells).first().asDict()
+    return cells.selectExpr("*", *(f"int({literal(year)}) AS {c}" for c, year in bounds.items()))
+
+
+def at_each_year_end(cells: DataFrame) -> DataFrame:
+    """Every pinned cell once for each ``year_end`` at which it was booked, with the bounds then.
+
+    The year ends are those of the years that have any cell.
+    """
+    first_years, views = [], []
+    for year, first_year, _ in sorted(valuation_bounds(cells, ["transaction_year"]).collect()):
+        if first_year is not None:
+            first_years.append(first_year)
+        if first_years:
+            views.append(f"({year}, {min(first_years)}, {year})")
+    kind = "ARRAY<STRUCT<year_end INT, first_accident_year INT, valuation_year INT>>"
+    return cells.selectExpr("*", f"inline(CAST(array({listed(views)}) AS {kind}))").where(
+        "transaction_year <= year_end"
+    )
 
 
 def with_all_lines(cells: DataFrame) -> DataFrame:

@@ -75,7 +75,7 @@ def link_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tail_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The growth assumed beyond the last observed age, per line and measure."""
-    return factors.tail_factors(loss_triangle(spark, data_dir))
+    return factors.tail_factors(development_factors(spark, data_dir))
 
 
 def development_factors(spark: SparkSession, data_dir: str) -> DataFrame:
