@@ -32,7 +32,7 @@ _ARGUMENTS = {
     "source": {"help": "folder of the input tables"},
     "target": {"help": "folder of the job's output"},
     "inbox": {"help": "folder in which Parquet files arrive"},
-    "table": {"choices": BOOK_TABLES[1:]},
+    "table": {"help": "name of a table in the store"},
     "name": {"choices": sorted(catalog()), "metavar": "name", "help": "one of: %(choices)s"},
     "valuation": {"type": date.fromisoformat, "help": "valuation date, as YYYY-MM-DD"},
     "threshold": {"type": Decimal, "help": "incurred dollars that raise an alert"},

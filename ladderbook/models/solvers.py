@@ -77,7 +77,7 @@ def balanced_products(levels: np.ndarray, weight: np.ndarray, amount: np.ndarray
         # With no cell growing by more than a factor of e, a step always raises the likelihood.
         change = products * np.expm1(step / max(step.max(), 1.0))
         products += change
-        if np.all(np.abs(change) <= 1e-12 * (1 + products)):
+        if np.all(np.abs(change) <= 1e-10 * products + 1e-16):
             break
     return products
 
@@ -87,5 +87,5 @@ def _log_survival(z: np.ndarray) -> np.ndarray:
     far = np.maximum(z, 30.0)
     series = -(far**2) / 2 - np.log(far * math.sqrt(2 * math.pi))
     series += np.log1p(-1 / far**2 + 3 / far**4 - 15 / far**6)
-    exact = np.log([math.erfc(value / math.sqrt(2)) / 2 for value in np.minimum(z, 30.0)])
-    return np.where(z > 30.0, series, exact)
+    smaller_tail = np.array([math.erfc(min(abs(value), 30.0) / math.sqrt(2)) / 2 for value in z])
+    return np.select([z > 30.0, z > 0], [series, np.log(smaller_tail)], np.log1p(-smaller_tail))

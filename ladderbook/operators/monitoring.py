@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from ladderbook.domain import LINE
 from ladderbook.functions import dollars, exprs, month_index, month_start
 from ladderbook.operators.rows import labelled, union_all
+from ladderbook.session import shuffle_partitions
 
 # The day on which a row of each monitored table could first have been delivered.
 BUSINESS_DATES = {
@@ -37,13 +38,13 @@ def source_freshness(tables: dict[str, DataFrame], late_after_days: int = 30) ->
     )
 
 
-def approx_payment_quantiles(ledger: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def approx_payment_quantiles(ledger: DataFrame, accuracy: int = 4_000) -> DataFrame:
     """Median and upper quantiles of payment size by line and year, from mergeable summaries.
 
     Each is an actual payment whose rank is off by at most the count over ``accuracy``.
     """
     return (
-        ledger.where("paid_cents > 0")
+        _in_few_tasks(ledger.where("paid_cents > 0"))
         .groupBy(LINE, "transaction_year")
         .agg(
             *exprs(
@@ -73,7 +74,7 @@ def approx_active_claims(ledger: DataFrame, sketch_bits: int = 14) -> DataFrame:
     """
     trailing_year = f"OVER (PARTITION BY {LINE} ORDER BY month RANGE 11 PRECEDING)"
     return (
-        ledger.where("claim_id IS NOT NULL")
+        _in_few_tasks(ledger.where("claim_id IS NOT NULL"))
         .groupBy(*exprs(LINE, f"{month_index('transaction_date')} AS month"))
         .agg(
             *exprs(
@@ -90,3 +91,8 @@ def approx_active_claims(ledger: DataFrame, sketch_bits: int = 14) -> DataFrame:
                 AS active_claims_12m""",
         )
     )
+
+
+def _in_few_tasks(rows: DataFrame) -> DataFrame:
+    """Let a task read many splits, as one task later merges a group's sketches from all others."""
+    return rows.coalesce(shuffle_partitions(rows))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ladderbook.functions import exprs, listed, one_of
-from ladderbook.session import pin
+from ladderbook.session import pin, shuffle_partitions
 
 HOT_KEY_ROWS = "spark.ladderbook.hotKeyRows"
 """Session setting: the number of rows from which a key is split over several tasks."""
@@ -92,7 +92,7 @@ def running_total(
     # No value tells exact copies apart, so they are dealt out in turn and ordered by their hand.
     dealt = (
         rows.where(hot.condition)
-        .repartition(_shuffle_partitions(rows))
+        .repartition(shuffle_partitions(rows))
         .selectExpr("*", "spark_partition_id() AS _hand")
     )
     return ordinary.union(_sliced_total(dealt, keys, [*order, "_hand"], amount, name).drop("_hand"))
@@ -118,7 +118,7 @@ def _sliced_total(
     The slices are pinned because Spark samples their bounds anew in every evaluation. Their number
     is fixed, or Spark would merge slices of copies again, which compress to almost nothing.
     """
-    slices = _shuffle_partitions(rows)
+    slices = shuffle_partitions(rows)
     sliced = pin(
         rows.repartitionByRange(slices, *exprs(*keys, *order)).selectExpr(
             "*", f"struct({listed(keys)}) AS _key", "spark_partition_id() AS _slice"
@@ -138,10 +138,6 @@ def _sliced_total(
     )
 
 
-def _shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def _sum_so_far(amount: str, keys: Sequence[str], order: Sequence[str]) -> str:
     window = f"PARTITION BY {listed(keys)} ORDER BY {listed(order)} ROWS UNBOUNDED PRECEDING"
     return f"sum({amount}) OVER ({window})"

@@ -3,13 +3,13 @@
 import math
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from ladderbook.functions import listed, month_index, to_utc
 from ladderbook.sources.scans import dataset_manifest
 from ladderbook.sources.schemas import TABLES
-from ladderbook.sources.store import RowCountMismatch, Store
+from ladderbook.sources.store import Files, RowCountMismatch, Store
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
@@ -30,30 +30,37 @@ def land_monthly_deliveries(raw: DataFrame, root: str, name: str) -> Store:
 def compact(store: Store, name: str, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     """Rewrite the year folders of table ``name`` that have more files than their size calls for.
 
-    The new files are published in one commit, and only if every year has kept its row count.
-    Returns each year's ``files_before`` and ``files_after``.
+    A flat table counts as the single year 0. The new files are published in one commit, and only
+    if every year has kept its row count. Returns ``files_before`` and ``files_after`` for each
+    ``folder_year``.
     """
-    year, key = TABLES[name].year_column, TABLES[name].key
     old = store.tables[name]
-    before = {row.folder_year: row for row in dataset_manifest(store.scan(old), year).collect()}
+    if [old.columns.get(column) for column in old.partition_by] not in ([], ["smallint"], ["int"]):
+        raise ValueError(f"{name} is neither flat nor filed by year alone")
+    year = old.partition_by[0] if old.partition_by else "0"
+
+    def manifest(files: Files) -> dict[int, Row]:
+        return {row.folder_year: row for row in dataset_manifest(store.scan(files), year).collect()}
+
+    before = after = manifest(old)
     needed = {folder: math.ceil(row.bytes / target_bytes) for folder, row in before.items()}
     tasks = {folder: files for folder, files in needed.items() if files < before[folder].files}
-
     if tasks:
-        rows = _deal_to_tasks(store.scan(old.only(year, tasks)), year, tasks, key)
-        new = store.write(name, rows.sortWithinPartitions(year, key), [year])
-        counts = dict(store.scan(new).groupBy(year).count().collect())
+        key = next(iter(old.columns))
+        scattered = old.only(year, tasks) if old.partition_by else old
+        rows = _deal_to_tasks(store.scan(scattered), year, tasks, key)
+        new = store.write(name, rows.sortWithinPartitions(*old.partition_by, key), old.partition_by)
+        rewritten = manifest(new)
+        counts = {folder: row.row_count for folder, row in rewritten.items()}
         expected = {folder: before[folder].row_count for folder in tasks}
         if counts != expected:
             raise RowCountMismatch(f"{name}: compacted {counts} rows by year, not {expected}")
-        store.commit({name: old.without(year, tasks) + new})
+        store.commit({name: old - scattered + new})
+        after = before | rewritten
 
-    files_before = _lookup({folder: row.files for folder, row in before.items()}, "folder_year")
-    return dataset_manifest(store.read(name), year).selectExpr(
-        f"folder_year AS {year}",
-        f"CAST({files_before} AS BIGINT) AS files_before",
-        "files AS files_after",
-    )
+    report = listed(f"({y}, {before[y].files}, {after[y].files})" for y in sorted(before))
+    kind = "ARRAY<STRUCT<folder_year INT, files_before BIGINT, files_after BIGINT>>"
+    return store.spark.sql(f"SELECT inline(CAST(array({report}) AS {kind}))")
 
 
 def _deal_to_tasks(rows: DataFrame, group: str, tasks: dict[int, int], key: str) -> DataFrame:

@@ -103,7 +103,7 @@ def compact_premium_files(spark: SparkSession, data_dir: str) -> DataFrame:
                 f"{dollars(total('earned_cents'))} AS earned_premium",
             )
         )
-        .join(file_counts, "earned_year")
+        .join(file_counts.withColumnRenamed("folder_year", "earned_year"), "earned_year")
     )
 
 

@@ -11,7 +11,7 @@ class FileSystem:
 
     def __init__(self, spark: SparkSession, root: str):
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._fs = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._fs = self._path(str(root)).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def absolute(self, path: str) -> str:
         """``path`` as a full URI, which means the same from any working directory."""
@@ -28,6 +28,11 @@ class FileSystem:
         names = (entry.getPath().getName() for entry in self._fs.listStatus(self._path(folder)))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def last_name(self, pattern: str) -> str | None:
+        """The name that sorts last among the paths that match the glob ``pattern``."""
+        matches = self._fs.globStatus(self._path(pattern))
+        return matches[len(matches) - 1].getPath().getName() if matches else None
+
     def move(self, source: str, target: str) -> None:
         """Rename a file or folder, but never onto something that exists."""
         destination = self._path(target)

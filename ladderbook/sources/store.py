@@ -32,6 +32,7 @@ class Files:
     base: str
     folders: list[str]
     columns: dict[str, str]
+    partition_by: list[str]
 
     def only(self, column: str, values: Iterable) -> "Files":
         """The partitions in which ``column`` has one of ``values``."""
@@ -40,18 +41,21 @@ class Files:
 
     def without(self, column: str, values: Iterable) -> "Files":
         """All but the partitions in which ``column`` has one of ``values``."""
-        unwanted = set(self.only(column, values).folders)
-        return replace(self, folders=[f for f in self.folders if f not in unwanted])
+        return self - self.only(column, values)
 
     def hiding(self, column: str) -> "Files":
         """The same rows, read without ``column``."""
         return replace(self, columns={c: kind for c, kind in self.columns.items() if c != column})
 
     def __add__(self, other: "Files") -> "Files":
-        if (self.base, self.columns) != (other.base, other.columns):
+        if replace(other, folders=self.folders) != self:
             raise ValueError(f"the rows written to {other.base} do not fit the stored table")
         return replace(self, folders=self.folders + other.folders)
 
+    def __sub__(self, other: "Files") -> "Files":
+        unwanted = set(other.folders)
+        return replace(self, folders=[f for f in self.folders if f not in unwanted])
+
 
 class Store:
     """The tables under ``root`` as of the last commit at the time the store was opened.
@@ -66,9 +70,9 @@ class Store:
         self.version = 0
         self.tables: dict[str, Files] = {}
         self.notes: dict = {}
-        commits = self._files.names(f"{self.root}/_commits")
-        if commits:
-            self.version = int(commits[-1].removesuffix(".json"))
+        last_commit = self._files.last_name(f"{self.root}/_commits/*.json")
+        if last_commit:
+            self.version = int(last_commit.removesuffix(".json"))
             record = json.loads(self._files.read_text(self._commit_path(self.version)))
             self.tables = {name: Files(**files) for name, files in record["tables"].items()}
             self.notes = record["notes"]
@@ -79,6 +83,11 @@ class Store:
             raise FileNotFoundError(f"no table {name} is published in {self.root}")
         return self.scan(self.tables[name])
 
+    def create_views(self, prefix: str = "") -> None:
+        """Let SQL in this session read all published tables, as of this commit."""
+        for name in self.tables:
+            self.read(name).createOrReplaceTempView(prefix + name)
+
     def scan(self, files: Files) -> DataFrame:
         """The rows in ``files``, published or not."""
         reader = self.spark.read.schema(to_ddl(files.columns)).option("basePath", files.base)
@@ -93,7 +102,7 @@ class Store:
             folders = [f"{folder}/{partition}" for partition in self._files.names(folder)]
         else:
             folders = [folder]
-        return Files(base, folders, dict(rows.dtypes))
+        return Files(base, folders, dict(rows.dtypes), list(partition_by))
 
     def write_all(self, **tables: tuple[DataFrame, Sequence[str]]) -> dict[str, Files]:
         """:meth:`write` several tables side by side, each given as rows and partition columns."""

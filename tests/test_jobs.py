@@ -270,3 +270,13 @@ def test_a_compaction_that_loses_rows_is_not_published(spark, messy_dir, tmp_pat
     with pytest.raises(RowCountMismatch):
         compaction.compact(store, "premiums")
     assert Store(spark, str(tmp_path)).read("premiums").count() == premiums.count()
+
+
+def test_a_flat_table_that_grew_by_appends_is_compacted_too(spark, tmp_path):
+    store = Store(spark, str(tmp_path))
+    for first in (0, 5):
+        written = store.write("log", spark.range(first, first + 5, numPartitions=2))
+        store.commit(store.extended({"log": written}))
+    assert rows_of(compaction.compact(store, "log")) == [(0, 4, 1)]
+    store.create_views("stored_")
+    assert rows_of(spark.sql("SELECT count(*), sum(id) FROM stored_log")) == [(10, 45)]
