@@ -6,7 +6,7 @@ Each rule takes SQL expressions and returns one, so it reads the same in ``selec
 
 from ladderbook.functions.dates import anniversary, month_index, month_start, to_utc
 from ladderbook.functions.money import MONEY, cents, dollars, pro_rata, ratio, round_money, total
-from ladderbook.functions.text import exprs, listed, literal, one_of
+from ladderbook.functions.text import exprs, listed, literal, literal_rows, one_of
 
 __all__ = [
     "MONEY",
@@ -16,6 +16,7 @@ __all__ = [
     "exprs",
     "listed",
     "literal",
+    "literal_rows",
     "month_index",
     "month_start",
     "one_of",

@@ -30,6 +30,12 @@ def literal(value: str | int | float | date | None) -> str:
     return str(int(value))
 
 
+def literal_rows(rows: Iterable[tuple], columns: str) -> str:
+    """A generator of a few constant ``rows``, whose ``columns`` are given as a schema string."""
+    structs = listed(f"struct({listed(map(literal, row))})" for row in rows)
+    return f"inline(CAST(array({structs}) AS ARRAY<STRUCT<{columns}>>))"
+
+
 def one_of(expression: str, values: Iterable[str | int | date]) -> str:
     """Whether ``expression`` is among ``values``; false if there are none."""
     members = listed(literal(value) for value in values)

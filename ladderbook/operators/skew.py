@@ -89,13 +89,14 @@ def running_total(
     if hot.condition is None:
         return rows.selectExpr("*", in_one_task)
     ordinary = rows.where(f"NOT {hot.condition}").selectExpr("*", in_one_task)
-    # No value tells exact copies apart, so they are dealt out in turn and ordered by their hand.
+    # No value tells exact copies apart. Dealing them out in turn, which Spark does the same way
+    # on a retry, gives them a tie-breaker by which they can be sliced.
     dealt = (
         rows.where(hot.condition)
         .repartition(shuffle_partitions(rows))
-        .selectExpr("*", "spark_partition_id() AS _hand")
+        .selectExpr("*", "spark_partition_id() AS _tie")
     )
-    return ordinary.union(_sliced_total(dealt, keys, [*order, "_hand"], amount, name).drop("_hand"))
+    return ordinary.union(_sliced_total(dealt, keys, [*order, "_tie"], amount, name).drop("_tie"))
 
 
 def assign_keys(

@@ -10,7 +10,16 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from ladderbook.domain import ALL_LINES, BY_LINE, LINE
-from ladderbook.functions import dollars, exprs, listed, literal, month_index, month_start, total
+from ladderbook.functions import (
+    dollars,
+    exprs,
+    listed,
+    literal,
+    literal_rows,
+    month_index,
+    month_start,
+    total,
+)
 from ladderbook.operators.versions import latest_rows
 from ladderbook.session import pin
 
@@ -65,11 +74,9 @@ def at_each_year_end(cells: DataFrame) -> DataFrame:
         if first_year is not None:
             first_years.append(first_year)
         if first_years:
-            views.append(f"({year}, {min(first_years)}, {year})")
-    kind = "ARRAY<STRUCT<year_end INT, first_accident_year INT, valuation_year INT>>"
-    return cells.selectExpr("*", f"inline(CAST(array({listed(views)}) AS {kind}))").where(
-        "transaction_year <= year_end"
-    )
+            views.append((year, min(first_years), year))
+    year_ends = literal_rows(views, "year_end INT, first_accident_year INT, valuation_year INT")
+    return cells.selectExpr("*", year_ends).where("transaction_year <= year_end")
 
 
 def with_all_lines(cells: DataFrame) -> DataFrame:

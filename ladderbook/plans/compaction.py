@@ -1,79 +1,67 @@
 """Landing a table delivery by delivery, and compacting the small files that this leaves."""
 
 import math
-from itertools import accumulate
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, Row
-from pyspark.sql import functions as F
 
-from ladderbook.functions import listed, month_index, to_utc
+from ladderbook.functions import literal_rows, to_utc
+from ladderbook.session import for_each
 from ladderbook.sources.scans import dataset_manifest
 from ladderbook.sources.schemas import TABLES
 from ladderbook.sources.store import Files, RowCountMismatch, Store
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
-_ROWS_PER_DELIVERY_FILE = 5_000_000
-
 
 def land_monthly_deliveries(raw: DataFrame, root: str, name: str) -> Store:
     """Publish raw table ``name`` in year folders, with separate files per UTC month of arrival."""
     store = Store(raw.sparkSession, root)
-    month = month_index(f"date({to_utc('created_at')})")
-    sizes = raw.groupBy(F.expr(month)).count().collect()
-    tasks = {month_no: math.ceil(rows / _ROWS_PER_DELIVERY_FILE) for month_no, rows in sizes}
-    deliveries = _deal_to_tasks(raw, month, tasks, TABLES[name].key)
-    store.publish(name, deliveries, TABLES[name].folders)
+    deliveries = raw.selectExpr("*", f"trunc(date({to_utc('created_at')}), 'month') AS delivery")
+    folders = [*TABLES[name].folders, "delivery"]
+    files = store.write(name, deliveries.hint("rebalance", *folders), folders)
+    store.commit({name: files.hiding("delivery")})
     return store
 
 
 def compact(store: Store, name: str, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
-    """Rewrite the year folders of table ``name`` that have more files than their size calls for.
+    """Rewrite each year of table ``name`` into as few files as its size calls for.
+
+    Files are only concatenated, without a shuffle. Years that are compact already are left alone,
+    and a flat table counts as the single year 0. The new files are published in one commit, and
+    only if every year has kept its row count.
 
-    A flat table counts as the single year 0. The new files are published in one commit, and only
-    if every year has kept its row count. Returns ``files_before`` and ``files_after`` for each
-    ``folder_year``.
+    Returns ``files_before`` and ``files_after`` for each ``folder_year``.
     """
     old = store.tables[name]
-    if [old.columns.get(column) for column in old.partition_by] not in ([], ["smallint"], ["int"]):
-        raise ValueError(f"{name} is neither flat nor filed by year alone")
-    year = old.partition_by[0] if old.partition_by else "0"
+    by_year = old.partition_by[:1]
+    if any(old.columns.get(column) not in ("smallint", "int") for column in by_year):
+        raise ValueError(f"{name} is neither flat nor filed by year first")
+    year_column = by_year[0] if by_year else "0"
 
     def manifest(files: Files) -> dict[int, Row]:
-        return {row.folder_year: row for row in dataset_manifest(store.scan(files), year).collect()}
-
-    before = after = manifest(old)
-    needed = {folder: math.ceil(row.bytes / target_bytes) for folder, row in before.items()}
-    tasks = {folder: files for folder, files in needed.items() if files < before[folder].files}
-    if tasks:
-        key = next(iter(old.columns))
-        scattered = old.only(year, tasks) if old.partition_by else old
-        rows = _deal_to_tasks(store.scan(scattered), year, tasks, key)
-        new = store.write(name, rows.sortWithinPartitions(*old.partition_by, key), old.partition_by)
-        rewritten = manifest(new)
-        counts = {folder: row.row_count for folder, row in rewritten.items()}
-        expected = {folder: before[folder].row_count for folder in tasks}
-        if counts != expected:
-            raise RowCountMismatch(f"{name}: compacted {counts} rows by year, not {expected}")
-        store.commit({name: old - scattered + new})
-        after = before | rewritten
-
-    report = listed(f"({y}, {before[y].files}, {after[y].files})" for y in sorted(before))
-    kind = "ARRAY<STRUCT<folder_year INT, files_before BIGINT, files_after BIGINT>>"
-    return store.spark.sql(f"SELECT inline(CAST(array({report}) AS {kind}))")
-
-
-def _deal_to_tasks(rows: DataFrame, group: str, tasks: dict[int, int], key: str) -> DataFrame:
-    """Give each value of ``group`` its own number of ``tasks`` and share its rows among them."""
-    first_task = dict(zip(tasks, accumulate(tasks.values(), initial=0)))
-    share = f"pmod(hash({key}, spark_partition_id()), {_lookup(tasks, group)})"
-    return (
-        rows.selectExpr("*", f"{_lookup(first_task, group)} + {share} AS _task")
-        .repartitionById(max(sum(tasks.values()), 1), "_task")
-        .drop("_task")
+        years = dataset_manifest(store.scan(files), year_column).collect()
+        return {row.folder_year: row for row in years}
+
+    def compacted(year: int) -> Files:
+        files = old.only(year_column, [year]) if by_year else old
+        needed = math.ceil(before[year].bytes / target_bytes)
+        if before[year].files <= needed and old.partition_by == by_year:
+            return files
+        return store.write(name, store.scan(files).coalesce(needed), by_year)
+
+    before = manifest(old)
+    no_files = replace(old, folders=[], partition_by=by_year)
+    new = sum(for_each(store.spark, compacted, sorted(before)).values(), no_files)
+    after = manifest(new)
+
+    counts = [{year: row.row_count for year, row in state.items()} for state in (before, after)]
+    if counts[0] != counts[1]:
+        raise RowCountMismatch(f"{name}: rows by year were {counts[0]} and would be {counts[1]}")
+    if set(new.folders) != set(old.folders):
+        store.commit({name: new})
+    report = literal_rows(
+        [(year, before[year].files, after[year].files) for year in sorted(before)],
+        "folder_year INT, files_before BIGINT, files_after BIGINT",
     )
-
-
-def _lookup(table: dict[int, int], key: str) -> str:
-    entries = listed(f"{entry}, {value}" for entry, value in table.items())
-    return f"CAST(map({entries}) AS MAP<INT, INT>)[{key}]"
+    return store.spark.sql(f"SELECT {report}")

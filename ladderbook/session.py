@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+_MAX_CONCURRENT_ITEMS = 16
+
 _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -80,8 +82,7 @@ def for_each(
 
     Waits for all of them, then raises the first failure if there was one.
     """
-    items = list(items)
-    with ThreadPoolExecutor(max_workers=max(len(items), 1)) as pool:
+    with ThreadPoolExecutor(max_workers=_MAX_CONCURRENT_ITEMS) as pool:
         futures = {
             item: pool.submit(inheritable_thread_target(spark)(work), item) for item in items
         }

@@ -98,10 +98,7 @@ class Store:
         base = f"{self.root}/{name}"
         folder = f"{base}/load={unique_name()}"
         rows.write.partitionBy(*partition_by).parquet(folder)
-        if partition_by:
-            folders = [f"{folder}/{partition}" for partition in self._files.names(folder)]
-        else:
-            folders = [folder]
+        folders = self._children(folder) if partition_by else [folder]
         return Files(base, folders, dict(rows.dtypes), list(partition_by))
 
     def write_all(self, **tables: tuple[DataFrame, Sequence[str]]) -> dict[str, Files]:
@@ -136,20 +133,18 @@ class Store:
 
         Folders that any of the ``readers`` still lists, such as a release, are not reported.
         """
-        in_use = [
-            folder
-            for store in (self, *readers)
-            for files in store.tables.values()
-            for folder in files.folders
-        ]
-        needed = set(in_use) | {folder.rpartition("/")[0] for folder in in_use}
-        written = (
-            f"{self.root}/{name}/{load}"
-            for name in self._files.names(self.root)
-            for load in self._files.names(f"{self.root}/{name}")
-            if load.startswith("load=")
-        )
-        return [folder for folder in written if folder not in needed]
+        tables = [files for store in (self, *readers) for files in store.tables.values()]
+        in_use = {folder for files in tables for folder in files.folders}
+        unused = []
+        for table in self._children(self.root):
+            for load in self._children(table):
+                if load.startswith(f"{table}/load=") and load not in in_use:
+                    partitions = set(self._children(load))
+                    unused += sorted(partitions - in_use) if partitions & in_use else [load]
+        return unused
+
+    def _children(self, folder: str) -> list[str]:
+        return [f"{folder}/{name}" for name in self._files.names(folder)]
 
     def _commit_path(self, version: int) -> str:
         return f"{self.root}/_commits/{version:010d}.json"

@@ -5,7 +5,6 @@ from pathlib import Path
 
 import pytest
 
-from ladderbook.operators.skew import HOT_KEY_ROWS
 from ladderbook.session import build_session
 from tests import messy_book
 
@@ -19,6 +18,7 @@ def spark():
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=1g",
             "spark.sql.codegen.cache.maxEntries": "4000",
             "spark.ui.showConsoleProgress": "false",
         },
@@ -46,11 +46,3 @@ def messy_dir(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     return messy_book.write(tmp_path_factory.mktemp("empty"), seed=1, size=0)
-
-
-@pytest.fixture
-def tiny_hot_keys(spark):
-    """Makes any key with a few rows hot, so that small tables take the paths for skewed ones."""
-    spark.conf.set(HOT_KEY_ROWS, "3")
-    yield
-    spark.conf.unset(HOT_KEY_ROWS)

@@ -146,14 +146,17 @@ def stopped_at_commit(where: str, after: int = 0):
 
 @contextmanager
 def settings(spark: SparkSession, changed: dict[str, str]):
-    before = {name: spark.conf.get(name) for name in changed}
+    before = {name: spark.conf.get(name, None) for name in changed}
     for name, value in changed.items():
         spark.conf.set(name, value)
     try:
         yield
     finally:
         for name, value in before.items():
-            spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

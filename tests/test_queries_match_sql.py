@@ -1,27 +1,37 @@
 """Every query that SQL can state returns what that SQL returns in DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
+from ladderbook.operators.skew import HOT_KEY_ROWS
 from ladderbook.queries import catalog, equivalent_sql
-from tests.support import assert_matches_sql, rows_of
+from tests.support import assert_matches_sql, rows_of, settings
 
 QUERIES = catalog()
-WITH_SQL = sorted(name for name in QUERIES if equivalent_sql(name))
+WITH_SQL = [name for name in QUERIES if equivalent_sql(name)]
 
+# On the messy book a key with three rows is hot, so it takes the paths for skewed tables.
+BOOKS = {"sample_dir": {}, "messy_dir": {HOT_KEY_ROWS: "3"}, "empty_dir": {}}
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_on_the_sample_book(spark, sample_dir, name):
-    assert_matches_sql(QUERIES[name](spark, sample_dir), equivalent_sql(name), sample_dir)
 
+@pytest.fixture(scope="module", params=BOOKS)
+def comparisons(request, spark):
+    """Runs the selected comparisons several at a time, as each alone leaves most cores idle."""
+    data_dir = request.getfixturevalue(request.param)
+    tests = [item for item in request.session.items if "comparisons" in item.fixturenames]
+    selected = {item.callspec.params["name"] for item in tests}
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_on_a_messy_book_with_hot_keys(spark, messy_dir, tiny_hot_keys, name):
-    assert_matches_sql(QUERIES[name](spark, messy_dir), equivalent_sql(name), messy_dir)
+    def compare(name):
+        assert_matches_sql(QUERIES[name](spark, data_dir), equivalent_sql(name), data_dir)
+
+    with settings(spark, BOOKS[request.param]), ThreadPoolExecutor(max_workers=4) as pool:
+        return {name: pool.submit(compare, name) for name in WITH_SQL if name in selected}
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_on_an_empty_book(spark, empty_dir, name):
-    assert_matches_sql(QUERIES[name](spark, empty_dir), equivalent_sql(name), empty_dir)
+def test_query_matches_its_sql(comparisons, name):
+    comparisons[name].result()
 
 
 def test_compacted_premiums_match_but_for_their_file_counts(spark, messy_dir):

@@ -117,3 +117,10 @@ def test_superseded_folders_are_reported_unless_a_release_needs_them(spark, tmp_
     store.publish("table", years(spark, 2021), ["year"])
     assert store.unused_folders() == release.tables["table"].folders
     assert store.unused_folders(release) == []
+
+
+def test_a_superseded_year_is_reported_while_the_rest_of_its_write_is_live(spark, tmp_path):
+    store = Store(spark, str(tmp_path))
+    written = store.write("table", years(spark, 2020, 2021), ["year"])
+    store.commit({"table": written.without("year", [2020])})
+    assert store.unused_folders() == written.only("year", [2020]).folders
