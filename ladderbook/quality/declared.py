@@ -8,6 +8,7 @@ from ladderbook.domain import CLAIM_STATUSES, LINE, LINES_OF_BUSINESS, TRANSACTI
 from ladderbook.functions import exprs, listed, literal, one_of, total
 from ladderbook.operators.rows import labelled, union_all
 from ladderbook.operators.skew import hot_keys, split_join
+from ladderbook.session import for_each
 from ladderbook.sources.schemas import BOOK_TABLES, TABLES, Book
 
 # The rules name the columns of the raw tables. Each table's id must also be unique.
@@ -95,14 +96,13 @@ def unknown_values(raw: Book) -> DataFrame:
 
 def orphans(raw: Book) -> DataFrame:
     """:func:`check_relationships` for all declared parents in a raw book."""
-    return union_all(
-        labelled(
-            check_relationships(raw[name], TABLES[name].key, column, raw[parent]),
-            table_name=name,
-            column_name=column,
-        )
-        for (name, column), parent in PARENTS.items()
-    )
+
+    def unresolved(link: tuple[str, str]) -> DataFrame:
+        name, column = link
+        rows = check_relationships(raw[name], TABLES[name].key, column, raw[PARENTS[link]])
+        return labelled(rows, table_name=name, column_name=column)
+
+    return union_all(for_each(raw["policies"].sparkSession, unresolved, PARENTS).values())
 
 
 def staging_quality_report(raw: Book) -> DataFrame:

@@ -8,6 +8,7 @@ from ladderbook.functions import exprs
 from ladderbook.operators import monitoring, staging
 from ladderbook.operators.rows import labelled, union_all
 from ladderbook.operators.staging import read_staged, without_cents
+from ladderbook.session import for_each
 from ladderbook.sources import scans
 from ladderbook.sources.schemas import BOOK_TABLES, TABLES
 
@@ -64,7 +65,7 @@ def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
         by_year = scans.dataset_manifest(rows, TABLES[name].year_column)
         return labelled(by_year, table_name=name, column_names=",".join(rows.columns))
 
-    return union_all(manifest(name) for name in BOOK_TABLES)
+    return union_all(for_each(spark, manifest, BOOK_TABLES).values())
 
 
 def source_lineage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from ladderbook.models import bootstrap, open_claims, rating
 from ladderbook.models.solvers import balanced_products, censored_normal
 from ladderbook.operators.staging import read_each, read_staged
 from ladderbook.queries import equivalent_sql, models
-from tests.support import assert_same_rows, duck, event, rows_of, staged
+from tests.support import assert_matches_sql, assert_same_rows, duck, event, rows_of, staged
 
 LINE = "line_of_business"
 
@@ -148,19 +148,7 @@ def test_bootstrap_depends_on_the_seed_and_not_on_the_partitioning(spark, sample
 
 
 def test_frequency_model_beats_a_flat_rate_on_the_held_out_year(spark, large_dir):
-    experience = duck(large_dir).sql(f"""
-        SELECT policy_id, count(accident_date) FILTER (year(accident_date) < 2025) AS earlier,
-            count(accident_date) FILTER (year(accident_date) = 2025) AS claims,
-            greatest(least(exposure_end_date, DATE '2024-12-31') - effective_date + 1, 0)
-                AS days_before,
-            least(exposure_end_date, DATE '2025-12-31')
-                - greatest(effective_date, DATE '2025-01-01') + 1
-                AS days
-        FROM ({equivalent_sql('latest_policies')})
-        LEFT JOIN (SELECT policy_id AS id, accident_date FROM ({equivalent_sql('latest_claims')}))
-            ON id = policy_id AND accident_date BETWEEN effective_date AND exposure_end_date
-        WHERE effective_date <= exposure_end_date
-        GROUP BY ALL""").df()
+    experience = sql_frame(large_dir, "claim_experience")
     scored = models.claim_frequency_model(spark, large_dir).toPandas().merge(experience)
     assert len(scored) == (experience.days > 0).sum()
     assert (scored.exposure_days == scored.days).all()
@@ -239,13 +227,8 @@ def test_predictions_are_complete_and_valid_on_a_messy_book(spark, messy_dir):
     assert len(lapses) and lapses.lapse_probability.between(0, 1, "neither").all()
 
     ultimates = models.open_claim_ultimate_model(spark, messy_dir)
-    expected = duck(messy_dir).sql(f"""
-        SELECT claim_id, coalesce(paid_to_date, 0), coalesce(incurred_to_date, 0), ultimate_loss
-        FROM ({equivalent_sql('latest_claims')})
-        LEFT JOIN ({equivalent_sql('claim_balances')}) USING (claim_id)
-        LEFT JOIN ({equivalent_sql('latest_truth')}) USING (claim_id)
-        WHERE claim_status IN ('Open', 'Reopened')""")
-    assert_same_rows(ultimates.drop("predicted_ultimate"), expected.fetchall())
+    positions = equivalent_sql("open_claim_positions")
+    assert_matches_sql(ultimates.drop("predicted_ultimate"), positions, messy_dir)
     for row in ultimates.collect():
         assert max(float(row.paid_to_date), 0.01) <= row.predicted_ultimate < math.inf
 

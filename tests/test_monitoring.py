@@ -7,7 +7,7 @@ import pytest
 from ladderbook.operators.monitoring import approx_active_claims
 from ladderbook.operators.staging import read_staged
 from ladderbook.queries import equivalent_sql, ledger, staging
-from tests.support import assert_same_rows, duck, rows_of
+from tests.support import assert_matches_sql, assert_same_rows, duck, rows_of
 
 
 @pytest.fixture(params=["sf0.1", "messy"])
@@ -16,9 +16,7 @@ def data_dir(request, data_root, messy_dir) -> str:
 
 
 def test_payment_quantiles_are_payments_of_about_the_right_rank(spark, data_dir):
-    groups = duck(data_dir).sql(f"""
-        SELECT line_of_business, transaction_year, list(paid_amount ORDER BY paid_amount)
-        FROM ({equivalent_sql('stage_transactions')}) WHERE paid_amount > 0 GROUP BY ALL""")
+    groups = duck(data_dir).sql(equivalent_sql("sorted_payments"))
     payments = {(line, year): amounts for line, year, amounts in groups.fetchall()}
     found = ledger.approx_payment_quantiles(spark, data_dir).collect()
     assert len(found) == len(payments)
@@ -33,18 +31,8 @@ def test_payment_quantiles_are_payments_of_about_the_right_rank(spark, data_dir)
 
 
 def test_active_claims_are_exact_while_the_sketches_are_not_full(spark, data_dir):
-    expected = duck(data_dir).sql("""
-        WITH handled AS (
-            SELECT line_of_business AS line, date_trunc('month', transaction_date)::DATE AS month,
-                claim_id, count(*) AS events
-            FROM claim_transactions WHERE claim_id IS NOT NULL GROUP BY ALL
-        )
-        SELECT m.*, count(DISTINCT h.claim_id)
-        FROM (SELECT line, month, sum(events), count(*) FROM handled GROUP BY ALL) m
-        JOIN handled h ON h.line IS NOT DISTINCT FROM m.line
-            AND h.month BETWEEN m.month - INTERVAL 11 MONTH AND m.month
-        GROUP BY ALL""")
-    assert_same_rows(ledger.approx_active_claims(spark, data_dir), expected.fetchall())
+    estimates = ledger.approx_active_claims(spark, data_dir)
+    assert_matches_sql(estimates, equivalent_sql("exact_active_claims"), data_dir)
 
 
 def test_full_sketches_are_close_and_unmoved_by_repeats_or_order(spark):

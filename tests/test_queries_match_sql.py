@@ -36,10 +36,7 @@ def test_query_matches_its_sql(comparisons, name):
 
 def test_compacted_premiums_match_but_for_their_file_counts(spark, messy_dir):
     result = QUERIES["compact_premium_files"](spark, messy_dir)
-    sql = f"""
-        SELECT earned_year, count(*) AS row_count, count(DISTINCT policy_id) AS policy_count,
-            coalesce(sum(earned_premium), 0)::DECIMAL(18, 2) AS earned_premium
-        FROM ({equivalent_sql('stage_premiums')}) GROUP BY earned_year"""
+    sql = equivalent_sql("premium_totals_by_year")
     assert_matches_sql(result.drop("files_before", "files_after"), sql, messy_dir)
     assert set(rows_of(result, "files_before > 1", "files_after")) == {(True, 1)}
 
