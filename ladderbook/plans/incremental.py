@@ -1,9 +1,9 @@
 """Incremental loads: add deliveries to the stored ledger, and roll the stored triangle forward."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from ladderbook.domain import LINE
-from ladderbook.functions import dollars, exprs, one_of, total
+from ladderbook.functions import dollars, exprs, literal_rows, one_of, total
 from ladderbook.operators.feed import (
     EVENT_COLUMNS,
     accepted_events,
@@ -70,16 +70,14 @@ def load_deliveries(feed: DataFrame, root: str) -> Store:
         ledger=(events.selectExpr(*EVENT_COLUMNS, _DELIVERY), _LEDGER_FOLDERS),
         quarantine=(rejected_rows(pending).selectExpr("*", _DELIVERY), ["delivery"]),
     )
-    counts = _batch_counts(
-        pending,
-        store.scan(written["quarantine"]),
-        store.scan(written["ledger"]),
-        rows_before=store.notes["ledger_rows"],
-    )
-    written["batches"] = store.write("batches", counts, ["delivery"])
-
-    finished = store.scan(written["batches"]).select("delivery", "ledger_rows").collect()
-    for delivery, ledger_rows in sorted(finished):
+    rejected, inserted = store.scan(written["quarantine"]), store.scan(written["ledger"])
+    batches, ledger_rows = [], store.notes["ledger_rows"]
+    for counts in sorted(_counts_by_delivery(pending, rejected, inserted).collect()):
+        ledger_rows += counts.inserted
+        batches.append((*counts, ledger_rows))
+    written["batches"] = store.write("batches", _batch_log(store.spark, batches), ["delivery"])
+
+    for delivery, *_, ledger_rows in batches:
         own = {name: files.only("delivery", [delivery]) for name, files in written.items()}
         loaded = [*store.notes["deliveries"], delivery]
         store.commit(store.extended(own), deliveries=loaded, ledger_rows=ledger_rows)
@@ -112,9 +110,8 @@ def refresh_triangle(ledger: Store, root: str) -> Store:
     return store
 
 
-def _batch_counts(
-    received: DataFrame, rejected: DataFrame, inserted: DataFrame, rows_before: int
-) -> DataFrame:
+def _counts_by_delivery(received: DataFrame, rejected: DataFrame, inserted: DataFrame) -> DataFrame:
+    """One row per delivery date, with its rows of each kind and the cents that it paid."""
     outcomes = (
         received.selectExpr(_DELIVERY, "'received' AS outcome")
         .unionByName(rejected.selectExpr("delivery", "'rejected' AS outcome"))
@@ -124,20 +121,21 @@ def _batch_counts(
         )
     )
     counts = [f"count_if(outcome = '{c}') AS {c}" for c in ("received", "rejected", "inserted")]
-    # The window runs over one row per delivery date.
-    return (
-        outcomes.groupBy("delivery")
-        .agg(*exprs(*counts, f"{dollars(total('paid_cents'))} AS paid_inserted"))
-        .selectExpr(
-            "CAST(delivery AS DATE) AS batch_date",
-            "received",
-            "rejected",
-            "received - rejected - inserted AS skipped",
-            "inserted",
-            "paid_inserted",
-            f"{rows_before} + sum(inserted) OVER (ORDER BY delivery) AS ledger_rows",
-            "delivery",
-        )
+    return outcomes.groupBy("delivery").agg(*exprs(*counts, f"{total('paid_cents')} AS paid_cents"))
+
+
+def _batch_log(spark: SparkSession, batches: list[tuple]) -> DataFrame:
+    columns = """delivery STRING, received BIGINT, rejected BIGINT, inserted BIGINT,
+                 paid_cents BIGINT, ledger_rows BIGINT"""
+    return spark.sql(f"SELECT {literal_rows(batches, columns)}").selectExpr(
+        "date(delivery) AS batch_date",
+        "received",
+        "rejected",
+        "received - rejected - inserted AS skipped",
+        "inserted",
+        f"{dollars('paid_cents')} AS paid_inserted",
+        "ledger_rows",
+        "delivery",
     )
 
 
