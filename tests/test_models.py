@@ -1,13 +1,14 @@
 """Fits against brute force, and predictions against held-out outcomes."""
 
 import math
-from datetime import date
+from datetime import date, timedelta
 
 import numpy as np
 import pandas as pd
 import pytest
 
 from ladderbook.models import bootstrap, open_claims, rating
+from ladderbook.models.distributions import settlement_time_fit
 from ladderbook.models.solvers import balanced_products, censored_normal
 from ladderbook.operators.staging import read_each, read_staged
 from ladderbook.queries import equivalent_sql, models
@@ -69,6 +70,31 @@ def test_settlement_fit_agrees_with_expectation_maximisation(spark, sample_dir):
         assert fit.mu > closed.mean()
 
 
+def test_settlement_fit_uses_latest_sound_headers_and_skips_thin_lines(spark):
+    def claim(claim_id, status, days, **others):
+        end = date(2025, 12, 31)
+        dates = {"report_date": end - timedelta(days - 1), "closed_date": end}
+        header = {"claim_id": claim_id, LINE: "Auto", "status": status, "created_at": "2026-01-02"}
+        return header | dates | others
+
+    closed, censored = [3 * n * n for n in range(1, 11)], [1, 90, 700]
+    sound = [claim(n, "Closed", days) for n, days in enumerate(closed)]
+    sound += [claim(20, "Open", 1), claim(21, "Open", 90), claim(22, "Reopened", 700)]
+    odd = [
+        sound[0],
+        claim(1, "Open", 2000, created_at="2026-01-01"),
+        claim(30, "closed", 5),
+        claim(31, "Closed", 0),
+        claim(32, "Closed", 5, closed_date=None),
+        claim(33, "Open", 5, report_date=None),
+        *(claim(40 + n, "Closed", 1 + n, line_of_business=None) for n in range(12)),
+        *(claim(60 + n, "Closed", 1 + n % 9, line_of_business="Marine") for n in range(12)),
+    ]
+    fit = settlement_time_fit(staged(spark, "claims", sound + odd), date(2025, 12, 31))
+    mu, sigma = fit_by_imputation(np.log(closed), np.log(censored))
+    assert_same_rows(fit, [("Auto", 10, 3, mu, sigma, math.exp(mu))])
+
+
 def test_censored_fit_reaches_the_maximum_when_nearly_all_is_censored_far_out():
     values = np.log([*range(1000, 1010), 30_000.0])
     observed, censored = np.array([1.0] * 10 + [0]), np.array([0.0] * 10 + [1e6])
@@ -136,6 +162,26 @@ def test_bootstrap_agrees_with_many_replicates_in_numpy(spark, sample_dir):
         assert (found.p05, found.p95) == pytest.approx(percentiles, abs=0.6 * spread)
 
 
+def test_bootstrap_weights_whole_claims_with_mean_and_variance_one(spark):
+    """One claim sets the factor to 2 and another stands at 100, so a replicate gives 100 times the
+    second's weight, or nothing if the first's weight is 0."""
+    rows = [
+        event(1, 1, "2024-03-01", paid=50.0),
+        event(2, 1, "2025-03-01", paid=50.0, accident_year=2024),
+        *[event(3, 2, "2025-03-01", paid=50.0)] * 2,
+        event(4, None, "2025-03-01", paid=9e6),
+        event(5, 2, "2026-01-01", paid=9e6, accident_year=2025),
+        event(6, 2, "2025-03-01", paid=9e6, accident_year=None),
+        event(7, 2, "2025-03-01", paid=None),
+    ]
+    ledger = staged(spark, "claim_transactions", rows)
+    found = bootstrap.bootstrap_reserve_range(ledger, 2025, replicates=20_000).first()
+    drawn = 1 - math.exp(-1)
+    assert (found.point_estimate, found.p05) == (100, 0)
+    assert found.mean_estimate == pytest.approx(100 * drawn, rel=0.04)
+    assert found.standard_error == pytest.approx(100 * math.sqrt(2 * drawn - drawn**2), rel=0.04)
+
+
 def test_bootstrap_depends_on_the_seed_and_not_on_the_partitioning(spark, sample_dir):
     ledger = read_staged(spark, sample_dir, "claim_transactions")
 

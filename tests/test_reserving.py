@@ -1,5 +1,7 @@
 """The reserving chain on a book of seven claims whose results were worked out by hand."""
 
+import itertools
+import statistics
 from decimal import Decimal
 
 import pytest
@@ -10,9 +12,9 @@ from ladderbook.operators.reserves import bornhuetter_ferguson_reserve, chain_la
 from ladderbook.operators.triangles import triangle_from_ledger, triangle_wide
 from ladderbook.quality import marts as checks
 from ladderbook.quality.plausibility import mart_statistical_checks
-from ladderbook.queries import reserving
+from ladderbook.queries import equivalent_sql, quality, reserving
 from ladderbook.session import pin
-from tests.support import event, rows_of, staged
+from tests.support import duck, event, rows_of, staged
 
 LIABILITY = "General Liability"
 
@@ -221,3 +223,28 @@ def test_statistical_checks_single_out_one_wild_link_ratio(spark):
 def test_statistical_checks_notice_that_whole_diagonals_run_high(spark):
     found = implausible(spark, lambda origin, year: 0.1 + year % 2 / 100 + origin % 7 / 10_000)
     assert found == [("calendar_year_effect", None, None)]
+
+
+def test_calendar_year_score_agrees_with_enumerated_coin_tosses(spark, messy_dir):
+    pairs = duck(messy_dir).sql(equivalent_sql("development_pairs")).df().query("from_amount > 0")
+    link = pairs.to_amount / pairs.from_amount
+    same_age = [pairs.line_of_business, pairs.measure, pairs.from_age]
+    typical = link.groupby(same_age).transform("median")
+    pairs = pairs.assign(high=link > typical, diagonal=pairs.accident_year + pairs.from_age)
+    triangles = pairs[link != typical].groupby(["line_of_business", "measure"])
+
+    report = quality.mart_statistical_checks(spark, messy_dir)
+    scores = report.where("check_name = 'calendar_year_effect'").collect()
+    assert scores and report.where("passed IS NULL").isEmpty()
+    for score in scores:
+        excess = variance = 0
+        for _, high in triangles.get_group(score[1:3]).groupby("diagonal").high:
+            n = len(high)
+            rarer = [min(sum(toss), n - sum(toss)) for toss in itertools.product((0, 1), repeat=n)]
+            excess += min(high.sum(), n - high.sum()) - statistics.fmean(rarer)
+            variance += statistics.pvariance(rarer)
+        assert score.observed == pytest.approx(excess / variance**0.5)
+
+
+def test_an_empty_book_has_no_statistics(spark, empty_dir):
+    assert quality.mart_statistical_checks(spark, empty_dir).isEmpty()
