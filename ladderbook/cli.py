@@ -9,6 +9,7 @@ from datetime import date
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from ladderbook.operators.backtest import backtest_summary
 from ladderbook.operators.staging import read_staged
@@ -44,6 +45,7 @@ _ARGUMENTS = {
     "--horizon": {"type": date.fromisoformat, "help": "last day of cover; default the valuation"},
     "--overwrite": {"action": "store_true", "help": "replace a book that is already there"},
     "--every": {"help": "keep running at this interval, such as '5 minutes'"},
+    "--batch-bytes": {"type": int, "help": "work a backlog off in batches of about this size"},
 }
 
 
@@ -136,33 +138,37 @@ def _compact(spark: SparkSession, target: str, table: str) -> None:
     _show(compaction.compact(Store(spark, target), table))
 
 
-def _stream_feed(
-    spark: SparkSession, inbox: str, source: str, target: str, every: str | None
-) -> None:
+def _stream_feed(spark: SparkSession, source: str, **options) -> None:
     """Append the new events of arriving feed files."""
     ledger = scan_table(spark, source, "claim_transactions")
-    feed = read_inbox(spark, inbox, "ledger_feed")
-    intake.stream_feed_to_ledger(feed, ledger, target, every).awaitTermination()
+    _run_stream(spark, "ledger_feed", intake.stream_feed_to_ledger, ledger=ledger, **options)
 
 
-def _stream_cells(spark: SparkSession, inbox: str, target: str, every: str | None) -> None:
+def _stream_cells(spark: SparkSession, **options) -> None:
     """Keep development cells current from arriving ledger files."""
-    ledger = read_inbox(spark, inbox, "claim_transactions")
-    balances.stream_development_cells(ledger, target, every).awaitTermination()
+    _run_stream(spark, "claim_transactions", balances.stream_development_cells, **options)
 
 
-def _stream_positions(spark: SparkSession, inbox: str, target: str, every: str | None) -> None:
+def _stream_positions(spark: SparkSession, **options) -> None:
     """Keep claim positions current from arriving ledger files."""
-    ledger = read_inbox(spark, inbox, "claim_transactions")
-    balances.stream_claim_positions(ledger, target, every).awaitTermination()
+    _run_stream(spark, "claim_transactions", balances.stream_claim_positions, **options)
 
 
-def _stream_alerts(
-    spark: SparkSession, inbox: str, target: str, threshold: Decimal, every: str | None
-) -> None:
+def _stream_alerts(spark: SparkSession, **options) -> None:
     """Raise large-loss alerts from arriving ledger files."""
-    ledger = read_inbox(spark, inbox, "claim_transactions")
-    alerts.stream_large_loss_alerts(ledger, target, threshold, every).awaitTermination()
+    _run_stream(spark, "claim_transactions", alerts.stream_large_loss_alerts, **options)
+
+
+def _run_stream(
+    spark: SparkSession,
+    table: str,
+    start: Callable[..., StreamingQuery],
+    inbox: str,
+    target: str,
+    batch_bytes: int | None,
+    **options,
+) -> None:
+    start(read_inbox(spark, inbox, table, batch_bytes), root=target, **options).awaitTermination()
 
 
 _COMMANDS: dict[str, tuple[Callable[..., bool | None], str]] = {
@@ -177,10 +183,10 @@ _COMMANDS: dict[str, tuple[Callable[..., bool | None], str]] = {
     "merge-claims": (_merge_claims, "source target"),
     "merge-policies": (_merge_policies, "source target"),
     "compact": (_compact, "target table"),
-    "stream-feed": (_stream_feed, "inbox source target --every"),
-    "stream-cells": (_stream_cells, "inbox target --every"),
-    "stream-positions": (_stream_positions, "inbox target --every"),
-    "stream-alerts": (_stream_alerts, "inbox target threshold --every"),
+    "stream-feed": (_stream_feed, "inbox source target --every --batch-bytes"),
+    "stream-cells": (_stream_cells, "inbox target --every --batch-bytes"),
+    "stream-positions": (_stream_positions, "inbox target --every --batch-bytes"),
+    "stream-alerts": (_stream_alerts, "inbox target threshold --every --batch-bytes"),
 }
 
 

@@ -1,5 +1,7 @@
 """Grading estimates: against the true final losses, or against what developed a year later."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from ladderbook.domain import ALL_LINES, LINE
@@ -71,16 +73,15 @@ def backtest_summary(backtest: DataFrame, tolerance: float = TOLERANCE) -> DataF
     )
 
 
-def development_maturity(ledger: DataFrame, truth: DataFrame) -> DataFrame:
-    """How much of each line and accident year's true ultimate is paid, and is known, by now."""
-    group = [LINE, "accident_year"]
+def development_maturity(
+    ledger: DataFrame, truth: DataFrame, by: Sequence[str] = (LINE, "accident_year")
+) -> DataFrame:
+    """How much of each group's true ultimate is paid, and how much is known, by now."""
+    ultimates = truth.selectExpr(*by, "ultimate_cents", "true AS has_truth")
     return (
-        ledger.select(*group, "paid_cents", "incurred_cents")
-        .unionByName(
-            truth.selectExpr(*group, "ultimate_cents", "true AS has_truth"),
-            allowMissingColumns=True,
-        )
-        .groupBy(*group)
+        ledger.selectExpr(*by, "paid_cents", "incurred_cents")
+        .unionByName(ultimates, allowMissingColumns=True)
+        .groupBy(*by)
         .agg(
             *exprs(
                 f"{dollars(total('paid_cents'))} AS paid_to_date",

@@ -21,18 +21,27 @@ ANNIVERSARIES_FACED = "(active_years - 1 + int(is_lapsed))"
 _CELL = (LINE, "state", "experience_year")
 
 
-def loss_ratio(ledger: DataFrame, premiums: DataFrame) -> DataFrame:
-    """Each line's incurred losses of an accident year over the premium it earned in that year."""
-    losses = ledger.selectExpr(LINE, "accident_year AS experience_year", "incurred_cents")
-    earned = premiums.selectExpr(LINE, "earned_year AS experience_year", "earned_cents")
+def loss_ratio(
+    losses: DataFrame,
+    premiums: DataFrame,
+    by: Sequence[str] = (LINE, "experience_year"),
+    amount: str = "incurred_cents",
+) -> DataFrame:
+    """Losses over earned premium. The ``experience_year`` is the year of accident or of earning.
+
+    ``losses`` is usually the ledger; the true losses with ``ultimate_cents`` give the final ratio.
+    """
+    incurred = losses.withColumnRenamed("accident_year", "experience_year")
+    earned = premiums.withColumnRenamed("earned_year", "experience_year")
     return (
-        losses.unionByName(earned, allowMissingColumns=True)
-        .groupBy(LINE, "experience_year")
+        incurred.selectExpr(*by, amount)
+        .unionByName(earned.selectExpr(*by, "earned_cents"), allowMissingColumns=True)
+        .groupBy(*by)
         .agg(
             *exprs(
-                f"{dollars(total('incurred_cents'))} AS incurred_loss",
+                f"{dollars(total(amount))} AS incurred_loss",
                 f"{dollars(total('earned_cents'))} AS earned_premium",
-                f"{ratio(total('incurred_cents'), total('earned_cents'))} AS loss_ratio",
+                f"{ratio(total(amount), total('earned_cents'))} AS loss_ratio",
             )
         )
     )

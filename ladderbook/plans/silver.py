@@ -16,6 +16,8 @@ from ladderbook.sources.store import Files, Store
 _WITHOUT_PARENT = ("policies", "claims_truth", "policy_changes")
 _CHILDREN = {"policies": ("premiums", "claims"), "claims": ("claim_transactions",)}
 
+_ZONE = f"IF(outcome = '{KEPT}', 'silver', 'quarantine') AS zone"
+
 
 def bronze_to_silver(spark: SparkSession, source: str, target: str) -> Store:
     """Publish the clean book, a ``NAME_quarantine`` for each table, and the ``policy_history``.
@@ -34,10 +36,10 @@ def bronze_to_silver(spark: SparkSession, source: str, target: str) -> Store:
             written["policy_history"] = silver.write("policy_history", history)
             return
         table = TABLES[name]
-        graded = grade_rows(raw[name], table.key, parent_ids)
-        files = silver.write(name, graded, partition_by=["outcome", *table.folders])
-        written[name] = files.only("outcome", [KEPT]).hiding("outcome")
-        written[f"{name}_quarantine"] = files.without("outcome", [KEPT])
+        graded = grade_rows(raw[name], table.key, parent_ids).selectExpr("*", _ZONE)
+        files = silver.write(name, graded, partition_by=["zone", *table.folders]).hiding("zone")
+        written[name] = files.only("zone", ["silver"]).hiding("outcome")
+        written[f"{name}_quarantine"] = files.only("zone", ["quarantine"])
         if name in _CHILDREN:
             kept_ids = silver.scan(written[name]).select(table.key)
             for_each(spark, lambda child: clean(child, kept_ids), _CHILDREN[name])

@@ -47,6 +47,30 @@ def test_a_row_that_is_years_late_updates_its_cell_once(spark, tmp_path):
     assert rows_of(cells, "accident_year", "incremental_paid") == [(2018, 15), (2025, 3)]
 
 
+def test_a_running_stream_works_off_a_backlog_in_batches_and_picks_up_new_files(spark, tmp_path):
+    inbox, root = str(tmp_path / "inbox"), str(tmp_path / "store")
+
+    def arrive(transaction_id):
+        row = event(transaction_id, 1, "2025-03-01", paid=1.0)
+        raw(spark, "claim_transactions", [row]).coalesce(1).write.mode("append").parquet(inbox)
+
+    arrive(1)
+    arrive(2)
+    stream = sink.read_inbox(spark, inbox, "claim_transactions", bytes_per_batch=1)
+    query = balances.stream_development_cells(stream, root, every="100 milliseconds")
+    try:
+        query.processAllAvailable()
+        arrive(3)
+        # A poll that began before the file arrived can end the first wait, but not the second.
+        query.processAllAvailable()
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    store = Store(spark, root)
+    assert store.notes["batch_id"] == 2
+    assert rows_of(store.read("cells"), "incremental_paid") == [(3,)]
+
+
 def test_positions_survive_stops_and_folding_and_a_late_open(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(sink, "MAX_UPSERT_FOLDERS", 2)
     job = Job(spark, tmp_path, "claim_transactions", balances.stream_claim_positions)
