@@ -51,9 +51,13 @@ class FileSystem:
             stream.close()
 
     def write_text(self, path: str, text: str) -> None:
+        """Create a small text file; fails if it exists."""
+        self.write_bytes(path, text.encode())
+
+    def write_bytes(self, path: str, content: bytes) -> None:
         """Create a small file; fails if it exists."""
         stream = self._fs.create(self._path(path), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
