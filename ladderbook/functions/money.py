@@ -19,8 +19,9 @@ def dollars(amount_cents: str) -> str:
 
 
 def round_money(estimate: str) -> str:
-    """An estimate in double dollars, rounded to cents; null if no decimal amount can hold it."""
-    return f"try_cast({estimate} AS {MONEY})"
+    """An estimate in double dollars, rounded to cents; fails if no decimal amount can hold it."""
+    too_large = f"raise_error(concat('the estimate ', {estimate}, ' is too large for an amount'))"
+    return f"CAST(IF(abs({estimate}) >= 1E16, {too_large}, {estimate}) AS {MONEY})"
 
 
 def total(amount: str, where: str | None = None) -> str:

@@ -56,26 +56,35 @@ def lapse_model(policies: DataFrame, year: int) -> DataFrame:
 
 
 def claim_frequency_model(
-    policies: DataFrame, claims: DataFrame, year: int, fleet_claims: int = 200
+    policies: DataFrame, claims: DataFrame, year: int, half_weight_claims: float = 50.0
 ) -> DataFrame:
     """Each policy's expected number of claims in ``year``, beside the number that it had.
 
     A Poisson model on line, state and premium gives the rate of the policy's class, and its own
-    earlier claims move that rate by their credibility (Buhlmann and Straub, 1970). A policy with
-    more than ``fleet_claims`` earlier claims is a fleet: it would distort its class, so it does
-    not shape the class rates, and it is predicted from its own rate.
+    earlier claims move that rate by their credibility (Buhlmann and Straub, 1970).
+
+    A policy with very many claims, such as a fleet, says little about its class and its class
+    little about it. So each has a ``weight`` that falls smoothly from 1, and is a half at
+    ``half_weight_claims``. It counts in the fit by that weight, and the rest of its prediction is
+    its own rate.
     """
-    experience = pin(_claim_experience(policies, claims, year))
-    is_fleet = f"events > {fleet_claims}"
-    history = f"exposure > 0 AND NOT {is_fleet}"
-    rated = _with_rate(experience, experience.where(history), "poisson")
+    weight = f"1 / (1 + power(events / {literal(float(half_weight_claims))}, 2)) AS weight"
+    experience = pin(_claim_experience(policies, claims, year).selectExpr("*", weight))
+    damped = experience.where("exposure > 0").selectExpr(
+        "* EXCEPT (events, exposure)", "weight * events AS events", "weight * exposure AS exposure"
+    )
+    rated = _with_rate(experience, damped, "poisson")
 
     # How much policies of one class differ: the variance of their counts beyond that of chance.
     expected = "rate * exposure"
-    excess = ratio(f"sum(power(events - {expected}, 2) - events)", f"sum(power({expected}, 2))")
-    (spread,) = rated.where(history).selectExpr(f"greatest({excess}, 0D)").first()
-    own_record = f"(1 + {literal(spread)} * events) / (1 + {literal(spread)} * rate * exposure)"
-    yearly_claims = f"IF({is_fleet}, events / exposure, rate * {own_record})"
+    excess = ratio(
+        f"sum(weight * weight * (power(events - {expected}, 2) - events))",
+        f"sum(power(weight * {expected}, 2))",
+    )
+    (spread,) = rated.selectExpr(f"greatest({excess}, 0D)").first()
+    own_record = f"(1 + {literal(spread)} * events) / (1 + {literal(spread)} * {expected})"
+    own_rate = f"coalesce({ratio('events', 'exposure')}, 0D)"
+    yearly_claims = f"(weight * rate * {own_record} + (1 - weight) * {own_rate})"
     return rated.where("exposure_days > 0").selectExpr(
         "policy_id",
         "exposure_days",

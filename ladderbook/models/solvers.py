@@ -47,8 +47,8 @@ def censored_normal(
             step /= 2
         point += step
         if np.abs(step).max() <= 1e-12 * np.abs(point).max():
-            break
-    return float(centre + scale * point[0] / point[1]), float(scale / point[1])
+            return float(centre + scale * point[0] / point[1]), float(scale / point[1])
+    raise ArithmeticError(f"the censored fit did not converge in {_MAX_STEPS} steps")
 
 
 def balanced_products(levels: np.ndarray, weight: np.ndarray, amount: np.ndarray) -> np.ndarray:
@@ -78,8 +78,8 @@ def balanced_products(levels: np.ndarray, weight: np.ndarray, amount: np.ndarray
         change = products * np.expm1(step / max(step.max(), 1.0))
         products += change
         if np.all(np.abs(change) <= 1e-10 * products + 1e-16):
-            break
-    return products
+            return products
+    raise ArithmeticError(f"the factors did not converge in {_MAX_STEPS} steps")
 
 
 def _log_survival(z: np.ndarray) -> np.ndarray:
