@@ -1,5 +1,7 @@
 """Watching the sources: how fresh they are, how large payments run, how many claims are handled."""
 
+import math
+
 from pyspark.sql import DataFrame
 
 from ladderbook.domain import LINE
@@ -38,21 +40,31 @@ def source_freshness(tables: dict[str, DataFrame], late_after_days: int = 30) ->
     )
 
 
-def approx_payment_quantiles(ledger: DataFrame, accuracy: int = 4_000) -> DataFrame:
-    """Median and upper quantiles of payment size by line and year, from mergeable summaries.
+def approx_payment_quantiles(ledger: DataFrame, sketch_size: int = 16_384) -> DataFrame:
+    """Median and upper quantiles of payment size by line and year, from mergeable KLL sketches.
 
-    Each is an actual payment whose rank is off by at most the count over ``accuracy``.
+    Each is an actual payment. It is exact for up to ``sketch_size`` payments, and beyond that its
+    rank is off by about 0.02% of their number.
     """
+    merged = f"kll_merge_agg_bigint(payments, {sketch_size})"
     return (
-        _in_few_tasks(ledger.where("paid_cents > 0"))
-        .groupBy(LINE, "transaction_year")
+        _in_lanes(ledger.where("paid_cents > 0"))
+        .groupBy(LINE, "transaction_year", "lane")
         .agg(
             *exprs(
                 "count(*) AS payment_count",
-                f"percentile_approx(paid_cents, array(0.5D, 0.9D, 0.99D), {accuracy}) AS quantiles",
+                f"kll_sketch_agg_bigint(paid_cents, {sketch_size}) AS payments",
                 "max(paid_cents) AS largest",
             )
         )
+        .groupBy(LINE, "transaction_year")
+        .agg(
+            *exprs(
+                "sum(payment_count) AS payment_count",
+                f"kll_sketch_get_quantile_bigint({merged}, array(0.5D, 0.9D, 0.99D)) AS quantiles",
+                "max(largest) AS largest",
+            )
+        )
         .selectExpr(
             LINE,
             "transaction_year",
@@ -74,14 +86,21 @@ def approx_active_claims(ledger: DataFrame, sketch_bits: int = 14) -> DataFrame:
     """
     trailing_year = f"OVER (PARTITION BY {LINE} ORDER BY month RANGE 11 PRECEDING)"
     return (
-        _in_few_tasks(ledger.where("claim_id IS NOT NULL"))
-        .groupBy(*exprs(LINE, f"{month_index('transaction_date')} AS month"))
+        _in_lanes(ledger.where("claim_id IS NOT NULL"))
+        .groupBy(*exprs(LINE, f"{month_index('transaction_date')} AS month", "lane"))
         .agg(
             *exprs(
                 "count(*) AS transaction_count",
                 f"theta_sketch_agg(claim_id, {sketch_bits}) AS claims",
             )
         )
+        .groupBy(LINE, "month")
+        .agg(
+            *exprs(
+                "sum(transaction_count) AS transaction_count",
+                f"theta_union_agg(claims, {sketch_bits}) AS claims",
+            )
+        )
         .selectExpr(
             LINE,
             f"{month_start('month')} AS month_start",
@@ -93,6 +112,7 @@ def approx_active_claims(ledger: DataFrame, sketch_bits: int = 14) -> DataFrame:
     )
 
 
-def _in_few_tasks(rows: DataFrame) -> DataFrame:
-    """Let a task read many splits, as one task later merges a group's sketches from all others."""
-    return rows.coalesce(shuffle_partitions(rows))
+def _in_lanes(rows: DataFrame) -> DataFrame:
+    """Sketches are merged by lane first, so no task merges a group's sketches of all splits."""
+    lanes = math.isqrt(shuffle_partitions(rows))
+    return rows.selectExpr("*", f"spark_partition_id() % {lanes} AS lane")
