@@ -64,6 +64,11 @@ def payment_schedule(claim_facts: DataFrame, keep: Sequence[str] = ()) -> DataFr
     they add up exactly. All this happens inside the claim's own row and needs no shuffle.
     ``keep`` names claim columns to carry along.
     """
+    return _payments(claim_facts, keep).drop("remaining_cents")
+
+
+def _payments(claim_facts: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """The :func:`payment_schedule`, with the ``remaining_cents`` after each payment."""
     in_order = f"""sort_array(transform(
         filter(payment_plan, {_IS_VALID_ENTRY}),
         (entry, position) -> struct(entry.fraction, position, entry.weight)))"""
@@ -71,26 +76,28 @@ def payment_schedule(claim_facts: DataFrame, keep: Sequence[str] = ()) -> DataFr
                         CAST(base_loss_cents AS DECIMAL(20,0)) * entry.weight DIV all_weights)"""
     shares = f"""aggregate(entries, 0L, (so_far, entry) -> so_far + entry.weight,
         all_weights -> transform(entries, entry -> struct(entry.fraction, {share} AS cents)))"""
+    # Running sums by doubling: each pass adds the sums that end twice as far back as the last.
+    paid = """aggregate(sequence(0, int(log2(size(shares)))), shares.cents, (sums, pass) ->
+        transform(sums, (own, i) -> own + coalesce(get(sums, i - shiftleft(1, pass)), 0)))"""
+    with_paid = f"""zip_with(shares, {paid},
+        (share, paid) -> struct(share.fraction, share.cents, paid))"""
     days_in = "CAST(floor(share.fraction * datediff(settle_date, report_date)) AS INT)"
     return (
         claim_facts.where(IS_PAYABLE)
         .selectExpr("*", f"{in_order} AS entries")
         .selectExpr("*", f"{shares} AS shares")
-        .selectExpr(
-            "*",
-            "size(shares) - 1 AS last_position",
-            "aggregate(shares, base_loss_cents, (rest, share) -> rest - share.cents) AS odd_cents",
-        )
+        .selectExpr("*", "size(shares) - 1 AS last_position")
         # No list is empty, but for a plain explode Spark would build each twice more to find out.
-        .selectExpr("*", "posexplode_outer(shares) AS (position, share)")
+        .selectExpr("*", f"posexplode_outer({with_paid}) AS (position, share)")
         .selectExpr("*", "position = last_position AS is_last")
         .selectExpr(
             "claim_id",
             *keep,
             "position + 1 AS payment_no",
             f"IF(is_last, settle_date, date_add(report_date, {days_in})) AS payment_date",
-            "share.cents + IF(is_last, odd_cents, 0) AS amount_cents",
+            "share.cents + IF(is_last, base_loss_cents - share.paid, 0) AS amount_cents",
             "is_last",
+            "IF(is_last, 0, base_loss_cents - share.paid) AS remaining_cents",
         )
     )
 
@@ -106,14 +113,12 @@ def case_reserve_path(claim_facts: DataFrame, keep: Sequence[str] = ()) -> DataF
         unpaid_share = f"({remaining}) / greatest(base_loss_cents, 1)"
         return f"CAST(rint(({remaining}) * power(adequacy, {unpaid_share})) AS BIGINT)"
 
-    # A claim's window holds no more rows than its payment plan, which fits in one input row.
-    paid = "sum(amount_cents) OVER (PARTITION BY claim_id ORDER BY payment_no)"
     return (
-        payment_schedule(claim_facts, [*keep, "base_loss_cents", "adequacy"])
+        _payments(claim_facts, [*keep, "base_loss_cents", "adequacy"])
         .selectExpr(
-            "*",
+            "* EXCEPT (remaining_cents)",
             "CAST(rint(base_loss_cents * adequacy) AS BIGINT) AS opening_reserve_cents",
-            f"base_loss_cents - {paid} AS remaining_cents",
+            "remaining_cents",
         )
         .selectExpr("*", f"{reserve('remaining_cents')} AS reserve_cents")
         .selectExpr(
