@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 from ladderbook.functions import listed, literal
+from ladderbook.session import shuffle_partitions
 
 _REPEAT_CHUNK = 10_000
 
@@ -20,16 +21,25 @@ def labelled(rows: DataFrame, **labels: str) -> DataFrame:
     return rows.selectExpr(*(f"{literal(text)} AS {name}" for name, text in labels.items()), "*")
 
 
+def filed_by(rows: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, Sequence[str]]:
+    """``rows`` and their partition ``columns``, gathered such that each folder gets few files.
+
+    After a shuffle by id, every task would otherwise write a file into every folder.
+    """
+    return rows.hint("rebalance", *columns), columns
+
+
 def repeat_rows(rows: DataFrame, count: str) -> DataFrame:
     """Each row as often as its column ``count`` says; undoes a ``groupBy`` that counted copies.
 
-    Copies are dealt out in chunks, so that a row with very many is expanded by many tasks.
+    Copies are dealt out in chunks, so that a row with very many is expanded by many tasks. Their
+    number is fixed, or Spark would merge the chunks again while they are still single rows.
     """
     columns = [name for name in rows.columns if name != count]
     return (
         rows.where(f"{count} > 0")
         .selectExpr("*", f"explode(sequence(0L, {count} - 1, {_REPEAT_CHUNK}L)) AS _done")
-        .repartition(columns[0], "_done")
+        .repartition(shuffle_partitions(rows), *columns, "_done")
         .selectExpr("*", f"explode(sequence(1L, least({count} - _done, {_REPEAT_CHUNK}))) AS _copy")
         .selectExpr(*columns)
     )

@@ -20,7 +20,7 @@ HOT_KEY_ROWS = "spark.ladderbook.hotKeyRows"
 
 _DEFAULT_HOT_KEY_ROWS = 50_000
 _SAMPLED_ROWS_PER_HOT_KEY = 100
-_MAX_HOT_KEYS = 1_000
+_HOT_KEYS_PER_PARTITION = 4
 
 
 @dataclass(frozen=True)
@@ -34,13 +34,16 @@ class HotKeys:
     condition: str | None
 
 
-def hot_keys(rows: DataFrame, *columns: str) -> HotKeys:
+def hot_keys(rows: DataFrame, *columns: str, row_count: int | None = None) -> HotKeys:
     """Find the keys that are too frequent for one task, from a small sample of ``rows``.
 
-    The 1,000 most frequent are enough: any other has about a thousandth of the rows at most.
-    They are held as hashes, so that null and keys of several columns need no case of their own.
+    Four for each shuffle partition are enough: any other key has less than a quarter of the rows of
+    an average task. They are held as hashes, so that null and keys of several columns need no case
+    of their own. A known ``row_count`` saves the sample where there are too few rows for a hot key.
     """
     limit = int(rows.sparkSession.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
+    if row_count is not None and row_count < limit:
+        return HotKeys(columns, None)
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / limit)
     types = dict(rows.dtypes)
     key_hash = f"xxhash64({listed(f'try_cast({name} AS {types[name]})' for name in columns)})"
@@ -50,7 +53,7 @@ def hot_keys(rows: DataFrame, *columns: str) -> HotKeys:
         .count()
         .where(f"count >= {round(limit * fraction)}")
         .orderBy("count", ascending=False)
-        .limit(_MAX_HOT_KEYS)
+        .limit(_HOT_KEYS_PER_PARTITION * shuffle_partitions(rows))
     )
     hashes = [value for value, _ in frequent.collect()]
     return HotKeys(columns, one_of(key_hash, hashes) if hashes else None)
@@ -62,16 +65,20 @@ def split_join(
     """Join ``rows`` to ``table`` on the columns of ``hot``, without gathering a hot key's rows.
 
     Those rows stay in the tasks that read them, and their part of the table is broadcast: one row
-    for each hot key. If the table's keys are not ``unique`` that part has no known bound; Spark
-    then measures it, and broadcasts it or divides the skewed partitions.
+    for each hot key. If the table's keys are not ``unique`` that part has no known bound. It is
+    then copied to each of many lanes, over which the hot rows are dealt by their content.
     """
     keys = list(hot.columns)
     if hot.condition is None:
         return rows.join(table, keys, how)
-    hot_part = table.where(hot.condition)
+    hot_rows, hot_part = rows.where(hot.condition), table.where(hot.condition)
     if unique:
-        hot_part = F.broadcast(hot_part)
-    frequent = rows.where(hot.condition).join(hot_part, keys, how)
+        frequent = hot_rows.join(F.broadcast(hot_part), keys, how)
+    else:
+        lanes = shuffle_partitions(rows)
+        copies = hot_part.selectExpr("*", f"explode(sequence(0, {lanes - 1})) AS _lane")
+        dealt = hot_rows.selectExpr("*", f"pmod(hash(*), {lanes}) AS _lane")
+        frequent = dealt.join(copies, [*keys, "_lane"], how).drop("_lane")
     is_ordinary = f"NOT {hot.condition}"
     ordinary = rows.where(is_ordinary).join(table.where(is_ordinary), keys, how)
     return ordinary.union(frequent)

@@ -6,9 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ladderbook.functions import exprs, listed
-
-MAX_BROADCAST_IDS = 2_000_000
-"""A delivery of up to this many 64-bit ids is broadcast to be looked up in a stored table."""
+from ladderbook.operators.membership import likely_matches
 
 
 def latest_rows(rows: DataFrame, *keys: str, by: str = "created_at") -> DataFrame:
@@ -22,14 +20,10 @@ def latest_rows(rows: DataFrame, *keys: str, by: str = "created_at") -> DataFram
 def already_stored(delivery: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     """Distinct ids of ``stored``, among them all that also occur in ``delivery``.
 
-    The stored table is usually far larger than the delivery. Only the delivery's id range is read
-    from it, and it is not shuffled unless the delivery is too large to broadcast.
+    The stored table is usually far larger than the delivery. Its id column is read, but only about
+    as many ids as the delivery has are shuffled.
     """
-    size, low, high = delivery.selectExpr(f"count({key})", f"min({key})", f"max({key})").first()
-    known = stored.select(key).where(f"{key} BETWEEN {low} AND {high}" if size else "false")
-    if size <= MAX_BROADCAST_IDS:
-        known = known.join(F.broadcast(delivery.select(key).dropna()), key, "left_semi")
-    return known.distinct()
+    return likely_matches(stored.select(key), delivery, key).distinct()
 
 
 def first_arrivals(rows: DataFrame, key: str, by: str = "created_at") -> DataFrame:

@@ -55,7 +55,7 @@ def check_closed_no_reserve(claims: DataFrame, ledger: DataFrame) -> DataFrame:
 
 
 def misordered_events(claims: DataFrame, ledger: DataFrame) -> DataFrame:
-    """:func:`check_event_order` in short form: equal headers are one row and a count ``headers``.
+    """:func:`check_event_order` in short form: equal pairs are one row and their count ``pairs``.
 
     Events are first screened against one row per claim, the worst of its headers. Only those that
     fail meet the headers themselves, so a claim's versions do not multiply its sound events.
@@ -73,12 +73,14 @@ def misordered_events(claims: DataFrame, ledger: DataFrame) -> DataFrame:
     failing = (
         split_join(events, worst, hot, "inner")
         .where("transaction_date < last_report OR is_early")
-        .selectExpr(*events.columns)
+        .groupBy(*events.columns)
+        .agg(*exprs("count(*) AS copies"))
     )
     return (
         split_join(failing, dates, hot, "inner", unique=False)
         .where("transaction_date < report_date OR report_date < accident_date")
-        .selectExpr("transaction_id", "accident_date", "report_date", "transaction_date", "headers")
+        .groupBy("transaction_id", "accident_date", "report_date", "transaction_date")
+        .agg(*exprs("sum(copies * headers) AS pairs"))
     )
 
 
@@ -87,7 +89,7 @@ def check_event_order(claims: DataFrame, ledger: DataFrame) -> DataFrame:
 
     An event is listed once for every header row that it contradicts.
     """
-    return repeat_rows(misordered_events(claims, ledger), "headers")
+    return repeat_rows(misordered_events(claims, ledger), "pairs")
 
 
 def check_single_open(claims: DataFrame, ledger: DataFrame) -> DataFrame:

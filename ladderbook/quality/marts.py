@@ -142,7 +142,7 @@ def mart_quality_report(
         _failures(check_lines_sum_to_total(triangle), lines_sum_to_total="count(*)"),
         _failures(check_triangle_reconciles(triangle, ledger), triangle_reconciles="count(*)"),
         _failures(check_closed_no_reserve(claims, ledger), closed_no_reserve="count(*)"),
-        _failures(misordered_events(claims, ledger), event_order=total("headers")),
+        _failures(misordered_events(claims, ledger), event_order=total("pairs")),
     ]
     return union_all(counts).selectExpr("*", "failures = 0 AS passed")
 

@@ -8,7 +8,8 @@ from datetime import datetime, timezone
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -56,7 +57,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def unique_name() -> str:
     """A folder name that no other write uses, and that sorts by time."""
-    return f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
+    return f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:12]}"
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -70,6 +71,12 @@ def pin(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def pin_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
+    """:func:`pin`, and the number of rows from the same pass."""
+    counted = Observation()
+    return pin(rows.observe(counted, F.expr("count(*) AS n"))), counted.get["n"]
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     """The number of tasks that the session considers right for a whole table."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

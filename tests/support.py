@@ -53,7 +53,7 @@ def utc(text: str) -> datetime:
 
 
 def arrow_table(name: str, rows: Iterable[dict]) -> pa.Table:
-    """Rows of table ``name``; dates and instants may be text, and columns left out are null."""
+    """Rows of table ``name``; times may be text, absent columns are null, others are ignored."""
     columns = TABLES[name].columns
     parsers = {"date": date.fromisoformat, "timestamp": utc}
 
@@ -62,7 +62,9 @@ def arrow_table(name: str, rows: Iterable[dict]) -> pa.Table:
         return parsers[kind](value) if isinstance(value, str) and kind in parsers else value
 
     schema = pa.schema([(column, _ARROW_TYPES[kind]) for column, kind in columns.items()])
-    return pa.Table.from_pylist([{c: typed(c, v) for c, v in row.items()} for row in rows], schema)
+    return pa.Table.from_pylist(
+        [{c: typed(c, row.get(c)) for c in columns} for row in rows], schema
+    )
 
 
 def raw(spark: SparkSession, name: str, rows: Iterable[dict]) -> DataFrame:
@@ -96,6 +98,36 @@ def event(transaction_id, claim_id, day, kind="PAYMENT", paid=0.0, reserved=0.0,
     } | others
 
 
+def policy(policy_id, **others) -> dict:
+    """A policy that covers all of 2025 for a dollar a day."""
+    return {
+        "policy_id": policy_id,
+        "effective_date": "2025-01-01",
+        "exposure_end_date": "2025-12-31",
+        "line_of_business": "Auto",
+        "state": "OH",
+        "annual_premium": 365.0,
+        "active_years": 1,
+        "is_lapsed": False,
+        "created_at": "2025-12-31",
+    } | others
+
+
+def claim(claim_id, **others) -> dict:
+    """The header, or true loss, of an open claim on policy 1 that was reported on 2025-02-01."""
+    return {
+        "claim_id": claim_id,
+        "policy_id": 1,
+        "accident_date": "2025-01-10",
+        "report_date": "2025-02-01",
+        "accident_year": 2025,
+        "line_of_business": "Auto",
+        "state": "OH",
+        "status": "Open",
+        "created_at": "2025-12-31",
+    } | others
+
+
 def feed_row(feed_id, transaction_id, batch_date="2026-01-31", **others) -> dict:
     """A feed row that is accepted unless ``others`` spoil it."""
     return {

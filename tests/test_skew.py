@@ -3,10 +3,11 @@
 import pytest
 from pyspark.sql import functions as F
 
-from ladderbook.operators import versions
+from ladderbook.operators import membership, versions
 from ladderbook.operators.rows import repeat_rows
 from ladderbook.operators.skew import assign_keys, hot_keys, running_total, split_join
-from tests.support import plan_of, rows_of, settings
+from ladderbook.quality.claims import check_event_order
+from tests.support import event, rows_of, settings, staged
 
 ROWS = 400_000
 
@@ -86,10 +87,24 @@ def test_a_row_with_many_copies_is_repeated_by_several_tasks(spark):
     assert largest_task_share(repeated) < 0.35
 
 
-@pytest.mark.parametrize("broadcast_limit, broadcasts", [(100, True), (2, False)])
-def test_only_a_small_delivery_is_broadcast(spark, monkeypatch, broadcast_limit, broadcasts):
-    monkeypatch.setattr(versions, "MAX_BROADCAST_IDS", broadcast_limit)
-    delivery = spark.range(8, 12)
-    known = versions.already_stored(delivery, spark.range(10).union(spark.range(10)), "id")
-    assert rows_of(known) == [(8,), (9,)]
-    assert ("Broadcast" in plan_of(known)) == broadcasts
+@pytest.mark.parametrize("stored_ids", [100_000, 400_000])
+def test_the_ids_shuffled_follow_the_delivery_and_not_the_stored_table(spark, stored_ids):
+    delivery = spark.range(-1_000, 100_000, 100)
+    known = versions.already_stored(delivery, spark.range(stored_ids), "id")
+    assert rows_of(known, "count(*)", "count_if(id % 100 = 0)") == [(1_000, 1_000)]
+
+
+def test_a_crowded_filter_keeps_its_size_and_misses_no_key(spark, monkeypatch):
+    monkeypatch.setattr(membership, "MAX_WORDS", 1_000)
+    wanted = spark.range(0, 100_000, 20)
+    assert membership.key_filter(wanted, "id").count() <= 1_000
+    found = membership.likely_matches(spark.range(100_000), wanted, "id")
+    assert rows_of(found, "count_if(id % 20 = 0)", "count(*) < 7000") == [(5_000, True)]
+
+
+def test_copies_of_one_failing_event_all_come_back_from_many_tasks(spark):
+    claim = {"claim_id": 1, "accident_date": "2025-01-01", "report_date": "2025-06-01"}
+    early = staged(spark, "claim_transactions", [event(1, 1, "2025-02-01")])
+    copies = early.selectExpr("*", "explode(sequence(1, 400000))").repartition(4)
+    failing = check_event_order(staged(spark, "claims", [claim]), copies)
+    assert failing.count() == 400_000 and largest_task_share(failing) < 1 / 3
