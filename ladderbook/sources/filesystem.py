@@ -3,6 +3,8 @@
 There is no way to delete here, on purpose: no job destroys data that an earlier run stored.
 """
 
+import re
+
 from pyspark.sql import SparkSession
 
 
@@ -10,6 +12,7 @@ class FileSystem:
     """The file system that holds ``root``: local, HDFS or an object store, as Spark sees it."""
 
     def __init__(self, spark: SparkSession, root: str):
+        self._jvm = spark._jvm
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._path(str(root)).getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -50,6 +53,13 @@ class FileSystem:
         finally:
             stream.close()
 
+    def parquet_columns(self, path: str) -> list[str]:
+        """The names of the columns in one Parquet file."""
+        reader = getattr(self._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+        footer = reader.readFooter(self._fs.getConf(), self._path(path))
+        schema = footer.getFileMetaData().getSchema().toString()
+        return re.findall(r"^  (?:optional|required|repeated) \S+ (\w+)", schema, re.MULTILINE)
+
     def write_text(self, path: str, text: str) -> None:
         """Create a small text file; fails if it exists."""
         self.write_bytes(path, text.encode())

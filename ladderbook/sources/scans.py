@@ -1,8 +1,15 @@
-"""Reading tables from Parquet, flat or in year folders."""
+"""Reading tables from Parquet: flat, in year folders, or as last published in a store."""
 
 import re
+from collections.abc import Iterator, Sequence
 from datetime import datetime
+from urllib.parse import unquote
 
+import pyarrow as pa
+import pyarrow.fs
+import pyarrow.parquet as pq
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,30 +20,32 @@ from ladderbook.sources.schemas import (
     TABLES,
     Book,
     SchemaError,
+    as_declared,
     require_declared_columns,
 )
-
-
-def table_path(spark: SparkSession, root: str, name: str) -> str:
-    """Where table ``name`` lies under ``root``: in ``name.parquet`` or in the folder ``name``."""
-    files = FileSystem(spark, root)
-    for path in (f"{root}/{name}.parquet", f"{root}/{name}"):
-        if files.exists(path):
-            return path
-    raise FileNotFoundError(f"no table {name} under {root}")
+from ladderbook.sources.store import Store, is_store
 
 
 def scan_table(spark: SparkSession, root: str, name: str, verify: bool = False) -> DataFrame:
-    """Read a table with its declared schema.
+    """Read a table with its declared schema; from a store, only what its last commit lists.
 
-    Parquet reads a column that a file lacks as nulls. Jobs that take data in from outside pass
-    ``verify``, which looks at the stored schema first and fails on a missing or mistyped column.
+    Fails if the table has no year column, or a file lies beside its year folders. Any other column
+    that a file lacks reads as nulls, so jobs that take data in from outside pass ``verify``, which
+    looks at the schema of every file and fails on a missing or mistyped column.
     """
-    path = table_path(spark, root, name)
-    table = TABLES[name]
-    if verify:
-        require_declared_columns(name, dict(_parquet_only(spark).parquet(path).dtypes))
+    files, table = FileSystem(spark, root), TABLES[name]
+    if is_store(files, root):
+        rows = Store(spark, root).read(name)
+        require_declared_columns(name, dict(rows.dtypes), check_types=verify)
+        return as_declared(rows, name)
+    path, in_year_folders = _locate(files, root, name)
     rows = _parquet_only(spark).schema(table.ddl).parquet(path)
+    in_files = [c for c in table.columns if not (in_year_folders and c == table.year_column)]
+    if verify:
+        require_declared_columns(name, dict(_with_merged_schema(spark, path, name).dtypes))
+        _require_in_every_file(rows, name, in_files)
+    elif table.year_column in in_files:
+        _require_in_files(files, rows.inputFiles()[:1], name, [table.year_column])
     in_order = rows.columns == list(table.columns)
     return rows if in_order else rows.selectExpr(*table.columns)
 
@@ -47,20 +56,19 @@ def scan_book(spark: SparkSession, root: str) -> Book:
 
 
 def scan_landed(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read a table with whatever columns its files have, the year coming from the folder names.
+    """Read a table with whatever columns it has; from a store, only what its last commit lists.
 
-    Fails if rows could be lost or left without a year: Spark would silently skip a file that lies
-    beside the year folders.
+    Fails if the table has no year, a file lies beside its year folders, or its files differ in
+    their columns.
     """
-    path = table_path(spark, root, name)
-    year = TABLES[name].year_column
-    entries = FileSystem(spark, root).names(path) if year else []
-    if any(entry.startswith(f"{year}=") for entry in entries):
-        for entry in entries:
-            is_data = "=" in entry or entry.endswith(".parquet")
-            if is_data and not re.fullmatch(rf"{year}=-?[0-9]+", entry):
-                raise SchemaError(f"{name}: {entry} is not filed under a year")
-    rows = _parquet_only(spark).parquet(path, mergeSchema=True)
+    files, year = FileSystem(spark, root), TABLES[name].year_column
+    if is_store(files, root):
+        rows = Store(spark, root).read(name)
+    else:
+        path, in_year_folders = _locate(files, root, name)
+        rows = _with_merged_schema(spark, path, name)
+        in_files = [c for c in rows.columns if not (in_year_folders and c == year)]
+        _require_in_every_file(rows, name, in_files)
     if year and year not in rows.columns:
         raise SchemaError(f"{name}: {year} is missing")
     return rows
@@ -74,16 +82,80 @@ def with_lineage(scanned: DataFrame, loaded_at: datetime) -> DataFrame:
 
 
 def dataset_manifest(scanned: DataFrame, year_column: str | None) -> DataFrame:
-    """Files, bytes and rows of a scan by year folder. Reads no column from the files."""
-    year = f"CAST({year_column or 'NULL'} AS INT) AS folder_year"
+    """Files, bytes and rows of a scan by year. A file with rows of several years has none."""
+    year = f"CAST({year_column or 'NULL'} AS INT) AS year"
+    only_year = "IF(min(year) = max(year), min(year), NULL) AS folder_year"
     return (
         scanned.selectExpr(year, "_metadata.file_path", "_metadata.file_size")
-        .groupBy("folder_year", "file_path", "file_size")
-        .count()
+        .groupBy("file_path", "file_size")
+        .agg(*exprs(only_year, "count(*) AS count"))
         .groupBy("folder_year")
         .agg(*exprs("count(*) AS files", "sum(file_size) AS bytes", "sum(count) AS row_count"))
     )
 
 
+def _locate(files: FileSystem, root: str, name: str) -> tuple[str, bool]:
+    """The path of a table, ``name.parquet`` or ``name``, and whether it has year folders.
+
+    Spark would silently skip a file that lies beside those, so that is an error here.
+    """
+    path = next(filter(files.exists, (f"{root}/{name}.parquet", f"{root}/{name}")), None)
+    if path is None:
+        raise FileNotFoundError(f"no table {name} under {root}")
+    year = TABLES[name].year_column
+    if not (year and files.last_name(f"{path}/{year}=*")):
+        return path, False
+    for entry in files.names(path):
+        is_data = "=" in entry or entry.endswith(".parquet")
+        if is_data and not re.fullmatch(rf"{year}=-?[0-9]+", entry):
+            raise SchemaError(f"{name}: {entry} is not filed under a year")
+    return path, True
+
+
+def _with_merged_schema(spark: SparkSession, path: str, name: str) -> DataFrame:
+    try:
+        return _parquet_only(spark).parquet(path, mergeSchema=True)
+    except (Py4JJavaError, PySparkException) as error:
+        if "CANNOT_MERGE" not in str(error):
+            raise
+        raise SchemaError(f"{name}: its files differ in the type of a column") from error
+
+
+def _require_in_every_file(scanned: DataFrame, name: str, columns: Sequence[str]) -> None:
+    """A merged schema hides the gaps of single files, so the executors read all their footers.
+
+    Where PyArrow cannot reach the file system, the footers are read here instead.
+    """
+    spark, paths = scanned.sparkSession, scanned.inputFiles()
+
+    def incomplete(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = (pq.read_schema(path).names for path in batch["path"].to_pylist())
+            yield batch.filter(pa.array([not set(columns) <= set(names) for names in found]))
+
+    if len(paths) > 1 and _is_open_to_arrow(paths[0]):
+        listing = spark.createDataFrame(pa.table({"path": paths}))
+        paths = [path for (path,) in listing.mapInArrow(incomplete, "path string").take(1)]
+    if paths:
+        _require_in_files(FileSystem(spark, paths[0]), paths, name, columns)
+
+
+def _require_in_files(
+    files: FileSystem, uris: list[str], name: str, columns: Sequence[str]
+) -> None:
+    for path in map(unquote, uris):
+        missing = sorted(set(columns) - set(files.parquet_columns(path)))
+        if missing:
+            raise SchemaError(f"{name}: {', '.join(missing)} is missing from {path}")
+
+
+def _is_open_to_arrow(uri: str) -> bool:
+    try:
+        files, path = pyarrow.fs.FileSystem.from_uri(uri)
+        return files.get_file_info(path).is_file
+    except (pa.ArrowException, OSError):
+        return False
+
+
 def _parquet_only(spark: SparkSession) -> DataFrameReader:
     return spark.read.option("pathGlobFilter", "*.parquet")

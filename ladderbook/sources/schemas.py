@@ -182,7 +182,7 @@ def to_ddl(columns: dict[str, str]) -> str:
     return listed(f"`{name}` {kind}" for name, kind in columns.items())
 
 
-def require_declared_columns(name: str, found: dict[str, str]) -> None:
+def require_declared_columns(name: str, found: dict[str, str], check_types: bool = True) -> None:
     """Fail unless ``found`` has every declared column of table ``name``, with its type.
 
     An int passes for a smallint, because that is how a year is read from a folder name.
@@ -191,7 +191,7 @@ def require_declared_columns(name: str, found: dict[str, str]) -> None:
     for column, declared in TABLES[name].columns.items():
         if column not in found:
             problems.append(f"{column} is missing")
-        elif found[column] != declared and (declared, found[column]) != ("smallint", "int"):
+        elif check_types and found[column] not in (declared, declared.removeprefix("small")):
             problems.append(f"{column} is {found[column]}, not {declared}")
     if problems:
         raise SchemaError(f"{name}: {'; '.join(problems)}")

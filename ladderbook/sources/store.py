@@ -3,16 +3,19 @@
 Overwriting a Parquet folder is not atomic, so jobs write beside the live data and then publish
 one small commit file that lists the folders of every table::
 
-    root/ledger/load=.../transaction_year=2025/part-....parquet
+    root/_loads/ledger/load=.../transaction_year=2025/part-....parquet
     root/_commits/0000000007.json
 
 Readers follow the last commit and so see all of a change or none of it. What a stopped job wrote
-is in no commit and is never read. A store takes one writer at a time.
+is in no commit and is never read, and there is no folder ``root/ledger`` in which a plain reader
+could mistake all versions together for the table. A store takes one writer at a time.
 """
 
 import json
-from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import asdict, dataclass, replace
+import re
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,19 +28,36 @@ class RowCountMismatch(RuntimeError):
     """A copy of a table does not have the rows of its source, and was not published."""
 
 
+def is_store(files: FileSystem, root: str) -> bool:
+    """Whether a job has written or published to ``root`` as a store."""
+    return files.last_name(f"{root}/_{{commits,loads}}") is not None
+
+
 @dataclass(frozen=True)
 class Files:
-    """The folders that make up a table: one for each write, or for each of its top partitions."""
+    """The folders that make up a table: whole writes, called loads, or some of their partitions.
+
+    With a ``layer_key``, the rows of a folder replace all rows of earlier ones that have their key.
+    ``origin`` is the load that began the table, and stands for it while it has no folders.
+    """
 
     base: str
     folders: list[str]
     columns: dict[str, str]
     partition_by: list[str]
+    layer_key: str | None = None
+    origin: str = field(default="", compare=False)
+
+    def loads(self) -> list[str]:
+        """The loads that the folders belong to, oldest first."""
+        loads = (re.match(".*/load=[^/]+", folder)[0] for folder in self.folders)
+        return list(dict.fromkeys(loads)) or [self.origin]
 
     def only(self, column: str, values: Iterable) -> "Files":
         """The partitions in which ``column`` has one of ``values``."""
-        wanted = tuple(f"/{column}={value}" for value in values)
-        return replace(self, folders=[f for f in self.folders if f.endswith(wanted)])
+        wanted = {f"{column}={value}" for value in values}
+        chosen = [f for f in self.folders if wanted & set(f.removeprefix(self.base).split("/"))]
+        return replace(self, folders=chosen)
 
     def without(self, column: str, values: Iterable) -> "Files":
         """All but the partitions in which ``column`` has one of ``values``."""
@@ -73,9 +93,7 @@ class Store:
         last_commit = self._files.last_name(f"{self.root}/_commits/*.json")
         if last_commit:
             self.version = int(last_commit.removesuffix(".json"))
-            record = json.loads(self._files.read_text(self._commit_path(self.version)))
-            self.tables = {name: Files(**files) for name, files in record["tables"].items()}
-            self.notes = record["notes"]
+            self.tables, self.notes = self._read_commit(self.version)
 
     def read(self, name: str) -> DataFrame:
         """A published table. Later commits do not change what the DataFrame reads."""
@@ -88,18 +106,39 @@ class Store:
         for name in self.tables:
             self.read(name).createOrReplaceTempView(prefix + name)
 
-    def scan(self, files: Files) -> DataFrame:
-        """The rows in ``files``, published or not."""
-        reader = self.spark.read.schema(to_ddl(files.columns)).option("basePath", files.base)
-        return reader.parquet(*files.folders).selectExpr(*(f"`{c}`" for c in files.columns))
+    def scan(
+        self, files: Files, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> DataFrame:
+        """The rows in ``files``, published or not.
 
-    def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> Files:
+        ``narrow`` picks the keys that are wanted before the layers of a table are compared.
+        """
+        reader = self.spark.read.schema(to_ddl(files.columns)).option("basePath", files.base)
+        columns = [f"`{name}`" for name in files.columns]
+        if files.layer_key is None or len(files.folders) < 2:
+            return narrow(reader.parquet(*files.folders).selectExpr(*columns))
+        first, *later = (
+            narrow(reader.parquet(folder).selectExpr(*columns, f"{layer} AS _layer"))
+            for layer, folder in enumerate(files.folders)
+        )
+        changes = reduce(DataFrame.union, later)
+        newest = changes.selectExpr(
+            "*", f"max(_layer) OVER (PARTITION BY {files.layer_key}) AS _top"
+        )
+        unchanged = first.join(changes.select(files.layer_key), files.layer_key, "left_anti")
+        return unchanged.selectExpr(*columns).union(
+            newest.where("_layer = _top").selectExpr(*columns)
+        )
+
+    def write(
+        self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), label: str = ""
+    ) -> Files:
         """Write rows for table ``name`` into a new folder, unseen until it is committed."""
-        base = f"{self.root}/{name}"
-        folder = f"{base}/load={unique_name()}"
+        base = f"{self.root}/_loads/{name}"
+        folder = f"{base}/load={unique_name()}{label}"
         rows.write.partitionBy(*partition_by).parquet(folder)
         folders = self._children(folder) if partition_by else [folder]
-        return Files(base, folders, dict(rows.dtypes), list(partition_by))
+        return Files(base, folders, dict(rows.dtypes), list(partition_by), origin=folder)
 
     def write_all(self, **tables: tuple[DataFrame, Sequence[str]]) -> dict[str, Files]:
         """:meth:`write` several tables side by side, each given as rows and partition columns."""
@@ -128,20 +167,61 @@ class Store:
         """Replace one table with ``rows``."""
         self.commit({name: self.write(name, rows, partition_by)})
 
-    def unused_folders(self, *readers: "Store") -> list[str]:
-        """Writes that were superseded or never published, for the operator's retention policy.
+    def release(self, root: str, **notes) -> "Store":
+        """Let the readers of the store at ``root`` see these tables as they are now, uncopied.
 
-        Folders that any of the ``readers`` still lists, such as a release, are not reported.
+        This store remembers the release first, so its loads are never taken for superseded ones.
         """
-        tables = [files for store in (self, *readers) for files in store.tables.values()]
-        in_use = {folder for files in tables for folder in files.folders}
-        unused = []
-        for table in self._children(self.root):
-            for load in self._children(table):
-                if load.startswith(f"{table}/load=") and load not in in_use:
-                    partitions = set(self._children(load))
-                    unused += sorted(partitions - in_use) if partitions & in_use else [load]
-        return unused
+        release = Store(self.spark, root)
+        releases = self.notes.get("releases", [])
+        if release.root not in releases:
+            self.commit({}, releases=[*releases, release.root])
+        release.commit(self.tables, **notes)
+        return release
+
+    def releases(self) -> list["Store"]:
+        """The stores to which these tables have been released."""
+        return [Store(self.spark, root) for root in self.notes.get("releases", [])]
+
+    def unused_folders(self) -> list[str]:
+        """The loads, or partitions of one, that neither the last commit nor a release reads."""
+        tables = [files for store in (self, *self.releases()) for files in store.tables.values()]
+        in_use = {folder for files in tables for folder in files.folders or files.loads()}
+        above = {
+            folder[:end] for folder in in_use for end, char in enumerate(folder) if char == "/"
+        }
+
+        def unused(folder: str) -> list[str]:
+            if folder in above:
+                return [part for child in self._children(folder) for part in unused(child)]
+            return [] if folder in in_use else [folder]
+
+        return [folder for _, load in self.written_folders() for folder in unused(load)]
+
+    def history(self) -> Iterator[dict[str, Files]]:
+        """The tables of every commit so far."""
+        return (self._read_commit(version)[0] for version in range(1, self.version + 1))
+
+    def written_folders(self) -> list[tuple[str, str]]:
+        """The table name and folder of every load, whether or not it was ever published."""
+        loads = f"{self.root}/_loads"
+        return [
+            (t, load) for t in self._files.names(loads) for load in self._children(f"{loads}/{t}")
+        ]
+
+    def down_to(self, files: Files, column: str) -> Files:
+        """The same rows, listed by the folders of the partition column ``column``."""
+
+        def leaves(folder: str) -> list[str]:
+            if f"/{column}=" in folder.removeprefix(files.base):
+                return [folder]
+            return [leaf for child in self._children(folder) for leaf in leaves(child)]
+
+        return replace(files, folders=[leaf for folder in files.folders for leaf in leaves(folder)])
+
+    def _read_commit(self, version: int) -> tuple[dict[str, Files], dict]:
+        record = json.loads(self._files.read_text(self._commit_path(version)))
+        return {name: Files(**files) for name, files in record["tables"].items()}, record["notes"]
 
     def _children(self, folder: str) -> list[str]:
         return [f"{folder}/{name}" for name in self._files.names(folder)]

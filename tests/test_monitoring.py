@@ -1,12 +1,15 @@
 """The approximate monitors against exact counts, and the source manifests."""
 
 import bisect
+import os
 
 import pytest
 
-from ladderbook.operators.monitoring import approx_active_claims
+from ladderbook.operators.monitoring import approx_active_claims, approx_payment_quantiles
 from ladderbook.operators.staging import read_staged
 from ladderbook.queries import equivalent_sql, ledger, staging
+from ladderbook.sources.folders import write_book
+from ladderbook.sources.scans import scan_book
 from tests.support import assert_matches_sql, assert_same_rows, duck, rows_of
 
 
@@ -52,15 +55,34 @@ def test_full_sketches_are_close_and_unmoved_by_repeats_or_order(spark):
 def test_manifest_and_lineage_account_for_every_row(spark, messy_dir):
     stored = duck(messy_dir).sql(equivalent_sql("write_book"))
     manifest = staging.dataset_manifest(spark, messy_dir)
+    rows = stored.aggregate("table_name, sum(row_count)").fetchall()
     assert_same_rows(
-        manifest.select("table_name", "folder_year", "row_count", "files"),
-        stored.project("table_name, folder_year, row_count, 1").fetchall(),
+        manifest.select("table_name", "folder_year", "row_count", "files", "bytes"),
+        [(name, None, n, 1, os.path.getsize(f"{messy_dir}/{name}.parquet")) for name, n in rows],
     )
     by_table = "table_name, table_name || '.parquet', sum(row_count), min(min_id), max(max_id)"
     expected = stored.aggregate(by_table).fetchall()
     assert_same_rows(staging.source_lineage(spark, messy_dir), expected)
 
 
+def test_the_manifest_of_year_folders_adds_up_to_the_files_on_disk(spark, messy_dir, tmp_path):
+    write_book(scan_book(spark, messy_dir), str(tmp_path))
+    manifest = staging.dataset_manifest(spark, str(tmp_path))
+    by_year = duck(messy_dir).sql(equivalent_sql("write_book"))
+    columns = ("table_name", "folder_year", "row_count")
+    assert_same_rows(manifest.select(*columns), by_year.project(", ".join(columns)).fetchall())
+    sizes = [file.stat().st_size for file in tmp_path.rglob("*.parquet")]
+    assert rows_of(manifest, "sum(files)", "sum(bytes)") == [(len(sizes), sum(sizes))]
+
+
+def test_merged_quantile_sketches_keep_their_rank_error(spark):
+    payments = spark.range(1, 2_000_001, numPartitions=40).selectExpr(
+        "'Auto' AS line_of_business", "2025 AS transaction_year", "id * 100 AS paid_cents"
+    )
+    (found,) = rows_of(approx_payment_quantiles(payments), "p50", "p90", "p99")
+    assert found == pytest.approx((1_000_000, 1_800_000, 1_980_000), abs=2_001)
+
+
 def test_staged_tables_can_be_read_by_name(spark, messy_dir):
     staging.stage_book(spark, messy_dir)
     view = spark.table("staged_claims")

@@ -6,6 +6,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from ladderbook.plans import inventory
 from ladderbook.sources.folders import append_batch, write_book, write_table
 from ladderbook.sources.scans import scan_book, scan_table
 from ladderbook.sources.schemas import SchemaError, conform_types
@@ -30,6 +31,13 @@ def test_verified_scan_names_missing_and_mistyped_columns(spark, tmp_path):
         scan_table(spark, str(tmp_path), "policies", verify=True)
 
 
+def test_every_scan_requires_the_year(spark, tmp_path):
+    ledger = arrow_table("claim_transactions", []).drop_columns("transaction_year")
+    pq.write_table(ledger, tmp_path / "claim_transactions.parquet")
+    with pytest.raises(SchemaError, match="transaction_year is missing"):
+        scan_table(spark, str(tmp_path), "claim_transactions")
+
+
 def test_calendar_columns_become_dates_and_ids_long(spark):
     loose = spark.sql("SELECT 7 AS claim_id, TIMESTAMP_NTZ'2020-02-29 23:30:00' AS report_date")
     assert conform_types(loose).dtypes == [("claim_id", "bigint"), ("report_date", "date")]
@@ -111,12 +119,35 @@ def test_rows_of_another_shape_cannot_be_appended(spark, tmp_path):
 
 
 def test_superseded_folders_are_reported_unless_a_release_needs_them(spark, tmp_path):
-    store, release = Store(spark, str(tmp_path / "marts")), Store(spark, str(tmp_path / "release"))
+    store = Store(spark, str(tmp_path / "marts"))
     store.publish("table", years(spark, 2020))
-    release.commit(store.tables)
+    first = store.release(str(tmp_path / "release")).tables["table"]
     store.publish("table", years(spark, 2021), ["year"])
-    assert store.unused_folders() == release.tables["table"].folders
-    assert store.unused_folders(release) == []
+    assert store.unused_folders() == []
+    store.release(str(tmp_path / "release"))
+    assert store.unused_folders() == first.folders
+
+
+def test_the_inventory_tells_every_load_its_status(spark, tmp_path):
+    store = Store(spark, str(tmp_path / "live"))
+    for rows in (years(spark), years(spark, 2020), years(spark, 2020, 2021, 2021)):
+        store.publish("table", rows, ["year"])
+    store.release(str(tmp_path / "release"))
+    store.publish("table", years(spark, 2022), ["year"])
+    store.write("table", years(spark, 2023, 2023), ["year"])
+
+    listing = inventory.store_inventory(spark, str(tmp_path))
+    assert rows_of(listing, "load_no", "status", "removable", "row_count", "year_count") == [
+        (1, "superseded", True, 0, 0),
+        (2, "superseded", True, 1, 1),
+        (3, "released", False, 3, 2),
+        (4, "live", False, 1, 1),
+        (5, "unfinished", True, 2, 1),
+    ]
+    sizes = [file.stat().st_size for file in tmp_path.rglob("*.parquet")]
+    assert rows_of(listing, "sum(file_count)", "sum(size_bytes)") == [(len(sizes), sum(sizes))]
+    removable = [folder for (folder,) in rows_of(listing.where("removable"), "folder")]
+    assert inventory.removable_folders(spark, str(tmp_path)) == removable
 
 
 def test_a_superseded_year_is_reported_while_the_rest_of_its_write_is_live(spark, tmp_path):
