@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame
 
 from ladderbook.domain import CLAIM_STATUSES, LINE, LINES_OF_BUSINESS, TRANSACTION_TYPES
-from ladderbook.functions import cents, one_of
+from ladderbook.functions import cents, exprs, one_of
+from ladderbook.operators.membership import flag_matches, key_filter
 from ladderbook.operators.skew import hot_keys, running_total, split_join
+from ladderbook.session import pin, pin_and_count
 
 KEPT = "kept"
 
@@ -16,7 +18,9 @@ _ACCEPTED_VALUES = {
 }
 
 
-def grade_rows(raw: DataFrame, key: str, parents: DataFrame | None = None) -> DataFrame:
+def grade_rows(
+    raw: DataFrame, key: str, parents: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
     """Give every row of a raw table the first ``outcome`` that applies.
 
     * ``duplicate``: not the one copy of its id's latest version
@@ -26,19 +30,29 @@ def grade_rows(raw: DataFrame, key: str, parents: DataFrame | None = None) -> Da
     * ``kept``: none of these
 
     Kept rows have their money rounded to cents. The others stay as they came, as evidence.
+
+    Repeated ids and missing parents are found on the key columns alone. The rows come back in two
+    parts: those that are plainly sound, straight from the scan, and the few doubtful ones, which
+    alone are shuffled to be graded.
     """
-    rows, is_orphan = raw, "false"
+    missing = [f"{name} IS NULL" for name in raw.columns if name not in _OPTIONAL_COLUMNS]
+    accepted = [one_of(c, values) for c, values in _ACCEPTED_VALUES.items() if c in raw.columns]
+    is_incomplete, is_unknown = " OR ".join(missing), f"NOT ({' AND '.join(accepted) or 'true'})"
+    flagged = _flag_suspects(raw, key, parents)
+    is_doubtful = f"_is_suspect OR {is_incomplete} OR {is_unknown}"
+
+    doubtful, count = pin_and_count(flagged.where(is_doubtful).selectExpr(*raw.columns))
+    rows, is_orphan = doubtful, "false"
     if parents is not None:
         (parent_key,) = parents.columns
         known = parents.selectExpr(parent_key, "true AS _has_parent")
-        rows, is_orphan = split_join(raw, known, hot_keys(raw, parent_key)), "_has_parent IS NULL"
-    rows = running_total(rows, hot_keys(raw, key), ["-unix_micros(created_at)"], "1", "_recency")
-
-    missing = [f"{name} IS NULL" for name in raw.columns if name not in _OPTIONAL_COLUMNS]
-    accepted = [one_of(c, values) for c, values in _ACCEPTED_VALUES.items() if c in raw.columns]
+        rows = split_join(doubtful, known, hot_keys(doubtful, parent_key, row_count=count))
+        is_orphan = "_has_parent IS NULL"
+    hot_ids = hot_keys(doubtful, key, row_count=count)
+    rows = running_total(rows, hot_ids, ["-unix_micros(created_at)"], "1", "_recency")
     outcome = f"""CASE WHEN _recency > 1 THEN 'duplicate'
-                       WHEN {' OR '.join(missing)} THEN 'missing_value'
-                       WHEN NOT ({' AND '.join(accepted) or 'true'}) THEN 'unknown_value'
+                       WHEN {is_incomplete} THEN 'missing_value'
+                       WHEN {is_unknown} THEN 'unknown_value'
                        WHEN {is_orphan} THEN 'orphan'
                        ELSE '{KEPT}' END"""
     columns = [
@@ -47,4 +61,26 @@ def grade_rows(raw: DataFrame, key: str, parents: DataFrame | None = None) -> Da
         else name
         for name, kind in raw.dtypes
     ]
-    return rows.selectExpr("*", f"{outcome} AS outcome").selectExpr(*columns, "outcome")
+    sound = flagged.where(f"NOT ({is_doubtful})").selectExpr("*", f"'{KEPT}' AS outcome")
+    graded = rows.selectExpr("*", f"{outcome} AS outcome")
+    return sound.selectExpr(*columns, "outcome"), graded.selectExpr(*columns, "outcome")
+
+
+def _flag_suspects(raw: DataFrame, key: str, parents: DataFrame | None) -> DataFrame:
+    """Add ``_is_suspect``: true wherever the id is repeated or the parent is missing."""
+    repeated = raw.groupBy(key).count().where("count > 1").selectExpr("0 AS kind", f"{key} AS id")
+    if parents is None:
+        return flag_matches(raw, f"0, {key}", pin(key_filter(repeated, "kind, id")), "_is_suspect")
+    (parent_key,) = parents.columns
+    # Not an anti join, which Spark would move in front of the step that makes the keys distinct.
+    unknown = (
+        raw.selectExpr(parent_key, "false AS is_known")
+        .union(parents.selectExpr(parent_key, "true"))
+        .groupBy(parent_key)
+        .agg(*exprs("bool_or(is_known) AS is_known"))
+        .where("NOT is_known")
+    )
+    suspects = pin(key_filter(repeated.union(unknown.selectExpr("1", parent_key)), "kind, id"))
+    flagged = flag_matches(raw, f"0, {key}", suspects, "_is_repeated")
+    flagged = flag_matches(flagged, f"1, {parent_key}", suspects, "_is_orphan")
+    return flagged.selectExpr("*", "_is_repeated OR _is_orphan AS _is_suspect")

@@ -6,6 +6,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, Row
 
 from ladderbook.functions import literal_rows, to_utc
+from ladderbook.operators.rows import filed_by
 from ladderbook.session import for_each
 from ladderbook.sources.scans import dataset_manifest
 from ladderbook.sources.schemas import TABLES
@@ -13,13 +14,16 @@ from ladderbook.sources.store import Files, RowCountMismatch, Store
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
+COMPACTED = "compacted"
+"""Names the one folder that takes the place of those above the year, such as the deliveries'."""
+
 
 def land_monthly_deliveries(raw: DataFrame, root: str, name: str) -> Store:
     """Publish raw table ``name`` in year folders, with separate files per UTC month of arrival."""
     store = Store(raw.sparkSession, root)
     deliveries = raw.selectExpr("*", f"trunc(date({to_utc('created_at')}), 'month') AS delivery")
     folders = [*TABLES[name].folders, "delivery"]
-    files = store.write(name, deliveries.hint("rebalance", *folders), folders)
+    files = store.write(name, *filed_by(deliveries, folders))
     store.commit({name: files.hiding("delivery")})
     return store
 
@@ -27,17 +31,19 @@ def land_monthly_deliveries(raw: DataFrame, root: str, name: str) -> Store:
 def compact(store: Store, name: str, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     """Rewrite each year of table ``name`` into as few files as its size calls for.
 
-    Files are only concatenated, without a shuffle. Years that are compact already are left alone,
-    and a flat table counts as the single year 0. The new files are published in one commit, and
-    only if every year has kept its row count.
+    Files are only concatenated, without a shuffle, and years that are compact already are left
+    alone. The year may be at any level of the folders; a table without one counts as the single
+    year 0. The new files are published in one commit, and only if every year has kept its rows.
 
     Returns ``files_before`` and ``files_after`` for each ``folder_year``.
     """
     old = store.tables[name]
-    by_year = old.partition_by[:1]
-    if any(old.columns.get(column) not in ("smallint", "int") for column in by_year):
-        raise ValueError(f"{name} is neither flat nor filed by year first")
-    year_column = by_year[0] if by_year else "0"
+    by_year = [c for c in old.partition_by if old.columns.get(c) in ("smallint", "int")][:1]
+    year_column, levels = "0", old.partition_by
+    if by_year:
+        (year_column,) = by_year
+        old, levels = store.down_to(old, year_column), levels[: levels.index(year_column) + 1]
+    merged_levels = [f"'{COMPACTED}' AS {level}" for level in levels if level not in old.columns]
 
     def manifest(files: Files) -> dict[int, Row]:
         years = dataset_manifest(store.scan(files), year_column).collect()
@@ -46,12 +52,13 @@ def compact(store: Store, name: str, target_bytes: int = TARGET_FILE_BYTES) -> D
     def compacted(year: int) -> Files:
         files = old.only(year_column, [year]) if by_year else old
         needed = math.ceil(before[year].bytes / target_bytes)
-        if before[year].files <= needed and old.partition_by == by_year:
+        if before[year].files <= needed and old.partition_by == levels:
             return files
-        return store.write(name, store.scan(files).coalesce(needed), by_year)
+        rows = store.scan(files).selectExpr("*", *merged_levels).coalesce(needed)
+        return replace(store.write(old.base.rpartition("/")[2], rows, levels), columns=old.columns)
 
     before = manifest(old)
-    no_files = replace(old, folders=[], partition_by=by_year)
+    no_files = replace(old, folders=[], partition_by=levels)
     new = sum(for_each(store.spark, compacted, sorted(before)).values(), no_files)
     after = manifest(new)
 

@@ -1,5 +1,7 @@
 """Incremental loads: add deliveries to the stored ledger, and roll the stored triangle forward."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ladderbook.domain import LINE
@@ -11,15 +13,18 @@ from ladderbook.operators.feed import (
     new_events,
     rejected_rows,
 )
+from ladderbook.operators.rows import filed_by
 from ladderbook.operators.staging import stage
 from ladderbook.operators.triangles import development_cells, triangle_from_cells
 from ladderbook.operators.versions import latest_rows
+from ladderbook.plans.compaction import COMPACTED
 from ladderbook.sources.store import Store
 
 OPENING = "opening"
 
-# Each delivery has its own year folders, so loading one never rewrites another.
-_LEDGER_FOLDERS = ("delivery", "transaction_year")
+# Each delivery has its own year folders, so loading one never rewrites another. The rows name their
+# delivery too, which keeps it readable when the folders are compacted.
+_LEDGER_FOLDERS = ("part", "transaction_year")
 _DELIVERY = "string(batch_date) AS delivery"
 
 
@@ -49,7 +54,7 @@ def open_ledger(ledger: DataFrame, root: str) -> Store:
             *(c if c != "feed_id" else "CAST(NULL AS BIGINT) AS feed_id" for c in EVENT_COLUMNS),
             f"'{OPENING}' AS delivery",
         )
-        files = store.write("ledger", events, _LEDGER_FOLDERS)
+        files = store.write("ledger", *_in_parts(events, _LEDGER_FOLDERS)).hiding("part")
         store.commit({"ledger": files}, deliveries=[OPENING], ledger_rows=store.scan(files).count())
     return store
 
@@ -67,18 +72,19 @@ def load_deliveries(feed: DataFrame, root: str) -> Store:
     pending = feed.where(f"NOT {one_of('string(batch_date)', store.notes['deliveries'])}")
     events = new_events(pending, store.read("ledger"))
     written = store.write_all(
-        ledger=(events.selectExpr(*EVENT_COLUMNS, _DELIVERY), _LEDGER_FOLDERS),
-        quarantine=(rejected_rows(pending).selectExpr("*", _DELIVERY), ["delivery"]),
+        ledger=_in_parts(events.selectExpr(*EVENT_COLUMNS, _DELIVERY), _LEDGER_FOLDERS),
+        quarantine=_in_parts(rejected_rows(pending).selectExpr("*", _DELIVERY)),
     )
     rejected, inserted = store.scan(written["quarantine"]), store.scan(written["ledger"])
     batches, ledger_rows = [], store.notes["ledger_rows"]
     for counts in sorted(_counts_by_delivery(pending, rejected, inserted).collect()):
         ledger_rows += counts.inserted
         batches.append((*counts, ledger_rows))
-    written["batches"] = store.write("batches", _batch_log(store.spark, batches), ["delivery"])
+    written["batches"] = store.write("batches", *_in_parts(_batch_log(store.spark, batches)))
+    written = {name: files.hiding("part") for name, files in written.items()}
 
     for delivery, *_, ledger_rows in batches:
-        own = {name: files.only("delivery", [delivery]) for name, files in written.items()}
+        own = {name: files.only("part", [delivery]) for name, files in written.items()}
         loaded = [*store.notes["deliveries"], delivery]
         store.commit(store.extended(own), deliveries=loaded, ledger_rows=ledger_rows)
     if "batches" not in store.tables:
@@ -99,7 +105,8 @@ def refresh_triangle(ledger: Store, root: str) -> Store:
     if not pending:
         return store
 
-    cells = development_cells(stage(ledger.scan(ledger.tables["ledger"].only("delivery", pending))))
+    parts = ledger.scan(ledger.tables["ledger"].only("part", [*pending, COMPACTED]))
+    cells = development_cells(stage(parts.where(one_of("delivery", pending))))
     if applied:
         cells = development_cells(cells.unionByName(store.read("cells")))
     cell_files = store.write("cells", cells)
@@ -110,6 +117,10 @@ def refresh_triangle(ledger: Store, root: str) -> Store:
     return store
 
 
+def _in_parts(rows: DataFrame, folders: Sequence[str] = ("part",)) -> tuple:
+    return filed_by(rows.selectExpr("*", "delivery AS part"), folders)
+
+
 def _counts_by_delivery(received: DataFrame, rejected: DataFrame, inserted: DataFrame) -> DataFrame:
     """One row per delivery date, with its rows of each kind and the cents that it paid."""
     outcomes = (

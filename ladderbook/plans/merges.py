@@ -3,18 +3,24 @@
 Each merge publishes the merged table and a table ``changes`` of what it did in one commit.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 
+from ladderbook.operators.membership import flag_matches, key_filter, likely_matches
 from ladderbook.operators.policy_history import daily_images, dimension_changes, policy_dimension
+from ladderbook.operators.rows import filed_by
 from ladderbook.operators.versions import latest_rows
-from ladderbook.session import for_each
+from ladderbook.session import pin
 from ladderbook.sources.store import Store
 
+MAX_LAYERS = 16
+
 
 def store_claims(claims: DataFrame, root: str) -> Store:
     """Publish the latest row of every raw claim header as ``claims``, in accident-year folders."""
     store = Store(claims.sparkSession, root)
-    store.publish("claims", latest_rows(claims, "claim_id"), ["accident_year"])
+    store.publish("claims", *filed_by(latest_rows(claims, "claim_id"), ["accident_year"]))
     return store
 
 
@@ -25,7 +31,7 @@ def upsert_claims(updates: DataFrame, root: str) -> Store:
     """
     store = Store(updates.sparkSession, root)
     stored = store.tables["claims"]
-    known = store.scan(stored).selectExpr(
+    known = likely_matches(store.scan(stored), updates, "claim_id").selectExpr(
         "claim_id", "created_at AS stored_at", "accident_year AS stored_year"
     )
     change_files = store.write(
@@ -46,7 +52,7 @@ def upsert_claims(updates: DataFrame, root: str) -> Store:
         .join(changes.select("claim_id"), "claim_id", "left_anti")
         .unionByName(changes.selectExpr(*stored.columns))
     )
-    rewritten = store.write("claims", merged, ["accident_year"])
+    rewritten = store.write("claims", *filed_by(merged, ["accident_year"]))
     store.commit(
         {"claims": stored.without("accident_year", touched) + rewritten, "changes": change_files}
     )
@@ -68,35 +74,39 @@ def store_policy_dimension(changes: DataFrame, root: str) -> Store:
     store = Store(changes.sparkSession, root)
     images = store.write("images", daily_images(changes))
     dimension = store.write("dimension", policy_dimension(store.scan(images)))
-    store.commit({"images": images, "dimension": dimension})
+    store.commit({"images": images, "dimension": replace(dimension, layer_key="policy_id")})
     return store
 
 
 def merge_policy_images(changes: DataFrame, root: str) -> Store:
     """Merge new and back-dated staged images into the dimension at ``root``.
 
-    The history is derived again for the policies that have such images; the others keep theirs.
+    The history is derived again for the policies that have such images, and written as a new layer
+    over the stored ones. The other policies are scanned, but neither shuffled nor rewritten, until
+    every ``MAX_LAYERS`` merges the layers are folded into one.
     """
     store = Store(changes.sparkSession, root)
-    images, dimension = store.read("images"), store.read("dimension")
-    unseen = daily_images(changes).join(images.select("change_id"), "change_id", "left_anti")
+    arrived = pin(daily_images(changes))
+    policies = pin(key_filter(arrived, "policy_id"))
+
+    def of_those_policies(rows: DataFrame) -> DataFrame:
+        return flag_matches(rows, "policy_id", policies, "_wanted").where("_wanted").drop("_wanted")
+
+    images = pin(of_those_policies(store.read("images")))
+    unseen = arrived.join(images.select("change_id"), "change_id", "left_anti")
     new_files = store.write("images", unseen.selectExpr(*images.columns))
-    all_images = store.tables["images"] + new_files
-
-    touched = store.scan(new_files).select("policy_id").distinct()
-    parts = {
-        "rebuilt": policy_dimension(store.scan(all_images).join(touched, "policy_id", "left_semi")),
-        "kept": dimension.join(touched, "policy_id", "left_anti"),
-    }
-    files = for_each(store.spark, lambda part: store.write("dimension", parts[part]), parts)
-    differences = dimension_changes(
-        dimension.join(touched, "policy_id", "left_semi"), store.scan(files["rebuilt"])
-    )
+    new_images = store.scan(new_files)
+    touched = new_images.select("policy_id").distinct()
+    history = images.join(touched, "policy_id", "left_semi").unionByName(new_images)
+    rebuilt = store.write("dimension", policy_dimension(history))
+
+    layers = store.tables["dimension"]
+    before = store.scan(layers, of_those_policies).join(touched, "policy_id")
+    differences = store.write("changes", dimension_changes(before, store.scan(rebuilt)))
+    if len(layers.folders) >= MAX_LAYERS:
+        layers = store.write("dimension", store.scan(layers))
+    layers = replace(layers, folders=layers.folders + rebuilt.folders, layer_key="policy_id")
     store.commit(
-        {
-            "images": all_images,
-            "dimension": files["kept"] + files["rebuilt"],
-            "changes": store.write("changes", differences),
-        }
+        store.extended({"images": new_files}) | {"dimension": layers, "changes": differences}
     )
     return store

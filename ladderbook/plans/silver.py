@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ladderbook.functions import exprs
 from ladderbook.operators.cleaning import KEPT, grade_rows
 from ladderbook.operators.policy_history import policy_dimension
-from ladderbook.operators.rows import labelled, union_all
+from ladderbook.operators.rows import filed_by, labelled, union_all
 from ladderbook.operators.staging import stage
 from ladderbook.session import for_each
 from ladderbook.sources.scans import scan_table
@@ -19,13 +19,14 @@ _CHILDREN = {"policies": ("premiums", "claims"), "claims": ("claim_transactions"
 _ZONE = f"IF(outcome = '{KEPT}', 'silver', 'quarantine') AS zone"
 
 
-def bronze_to_silver(spark: SparkSession, source: str, target: str) -> Store:
+def bronze_to_silver(spark: SparkSession, source: str, target: str, history: bool = True) -> Store:
     """Publish the clean book, a ``NAME_quarantine`` for each table, and the ``policy_history``.
 
     Every source row goes to exactly one of its table and its quarantine, which are written in the
-    same pass. A rerun replaces everything in one commit.
+    same job. A rerun replaces everything in one commit. Without ``history``, the source needs no
+    ``policy_changes``.
     """
-    inputs = (*BOOK_TABLES, "policy_changes")
+    inputs = (*BOOK_TABLES, "policy_changes") if history else BOOK_TABLES
     raw = for_each(spark, lambda name: scan_table(spark, source, name, verify=True), inputs)
     silver = Store(spark, target)
     written: dict[str, Files] = {}
@@ -36,15 +37,17 @@ def bronze_to_silver(spark: SparkSession, source: str, target: str) -> Store:
             written["policy_history"] = silver.write("policy_history", history)
             return
         table = TABLES[name]
-        graded = grade_rows(raw[name], table.key, parent_ids).selectExpr("*", _ZONE)
-        files = silver.write(name, graded, partition_by=["zone", *table.folders]).hiding("zone")
+        parts = grade_rows(raw[name], table.key, parent_ids)
+        sound, doubtful = (part.selectExpr("*", _ZONE) for part in parts)
+        doubtful, folders = filed_by(doubtful, ["zone", *table.folders])
+        files = silver.write(name, sound.union(doubtful), folders).hiding("zone")
         written[name] = files.only("zone", ["silver"]).hiding("outcome")
         written[f"{name}_quarantine"] = files.only("zone", ["quarantine"])
         if name in _CHILDREN:
             kept_ids = silver.scan(written[name]).select(table.key)
             for_each(spark, lambda child: clean(child, kept_ids), _CHILDREN[name])
 
-    for_each(spark, clean, _WITHOUT_PARENT)
+    for_each(spark, clean, [name for name in _WITHOUT_PARENT if name in raw])
     silver.commit(written)
     return silver
 

@@ -1,8 +1,10 @@
 """The batch jobs when things go wrong: bad input, stops, reruns and repeated deliveries."""
 
+import shutil
 from dataclasses import replace
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from ladderbook.operators.policy_history import policy_dimension
@@ -16,11 +18,13 @@ from ladderbook.sources.scans import scan_book, scan_table
 from ladderbook.sources.schemas import BOOK_TABLES, TABLES, SchemaError
 from ladderbook.sources.store import RowCountMismatch, Store
 from tests.support import (
+    arrow_table,
     assert_same_rows,
     event,
     feed_row,
     raw,
     rows_of,
+    settings,
     staged,
     stopped_at_commit,
     write_tables,
@@ -105,6 +109,63 @@ def test_silver_and_quarantine_add_up_to_the_source_after_a_rerun(spark, messy_d
     assert rows_of(store.read("policy_history")) == rows_of(history)
 
 
+def stray_file(spark, folder: Path) -> None:
+    premiums = scan_table(spark, str(folder), "premiums")
+    write_table(premiums, str(folder / "in"), "premiums.parquet", ["earned_year"])
+    pq.write_table(arrow_table("premiums", []), folder / "in/premiums.parquet/stray.parquet")
+
+
+def second_policy_file(change):
+    def spoil(spark, folder: Path) -> None:
+        (folder / "in/policies.parquet").mkdir()
+        policies = pq.read_table(folder / "policies.parquet")
+        pq.write_table(policies, folder / "in/policies.parquet/a.parquet")
+        pq.write_table(change(policies), folder / "in/policies.parquet/b.parquet")
+
+    return spoil
+
+
+def no_year(spark, folder: Path) -> None:
+    ledger = pq.read_table(folder / "claim_transactions.parquet").drop_columns("transaction_year")
+    pq.write_table(ledger, folder / "in/claim_transactions.parquet")
+
+
+@pytest.mark.parametrize(
+    "spoil, problem",
+    [
+        (stray_file, "stray.parquet is not filed under a year"),
+        (second_policy_file(lambda rows: rows.drop_columns("state")), "state is missing from .*/b"),
+        (second_policy_file(lambda rows: rows.set_column(0, "policy_id", [["1", "1"]])), "type"),
+        (no_year, "transaction_year is missing"),
+    ],
+)
+def test_silver_fails_on_an_unsound_layout_before_it_writes(spark, tmp_path, spoil, problem):
+    sound_book(tmp_path)
+    (tmp_path / "in").mkdir()
+    spoil(spark, tmp_path)
+    for table in tmp_path.glob("*.parquet"):
+        if not (tmp_path / "in" / table.name).exists():
+            shutil.copy(table, tmp_path / "in")
+    with pytest.raises(SchemaError, match=problem):
+        silver.bronze_to_silver(spark, str(tmp_path / "in"), str(tmp_path / "silver"))
+    assert not (tmp_path / "silver").exists()
+
+
+def test_silver_has_few_files_at_any_partition_count_and_compacts(spark, sample_dir, tmp_path):
+    fixed = {
+        "spark.sql.shuffle.partitions": "32",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with settings(spark, fixed):
+        store = silver.bronze_to_silver(spark, sample_dir, str(tmp_path), history=False)
+    for name, most in (("premiums", 20), ("premiums_quarantine", 10)):
+        before = store.read(name)
+        assert len(before.inputFiles()) <= most
+        compaction.compact(store, name)
+        assert len(store.read(name).inputFiles()) == 10
+        assert store.read(name).exceptAll(before).isEmpty()
+
+
 @pytest.fixture
 def landing(spark, tmp_path) -> Path:
     claims = raw(spark, "claims", [header(1, 2024, "2025-01-01"), header(2, 2025, "2025-01-01")])
@@ -199,6 +260,7 @@ def test_a_stopped_load_resumes_and_a_repeated_delivery_changes_nothing(spark, t
     with stopped_at_commit("/ledger", after=2):
         incremental.load_deliveries(feed, root)
     assert Store(spark, root).notes["deliveries"] == ["opening", "2026-01-31", "2026-02-28"]
+    compaction.compact(Store(spark, root), "quarantine")
     incremental.refresh_triangle(Store(spark, root), triangle_root)
 
     for _ in range(2):
@@ -220,6 +282,20 @@ def test_a_stopped_load_resumes_and_a_repeated_delivery_changes_nothing(spark, t
     assert set(opening_folders) < set(store.tables["ledger"].folders)
 
 
+def test_a_compacted_ledger_takes_further_deliveries_and_rolls_forward(spark, tmp_path):
+    root, triangle_root = str(tmp_path / "ledger"), str(tmp_path / "triangle")
+    opening = staged(spark, "claim_transactions", [event(1, 1, "2025-05-01", paid=5.0)])
+    feed = [feed_row(n, n, f"2026-0{n}-01") for n in (2, 3, 4)]
+    incremental.open_ledger(opening, root)
+    store = incremental.load_deliveries(raw(spark, "ledger_feed", feed[:1]), root)
+    incremental.refresh_triangle(store, triangle_root)
+    store = incremental.load_deliveries(raw(spark, "ledger_feed", feed[:2]), root)
+    assert rows_of(compaction.compact(store, "ledger")) == [(2025, 1, 1), (2026, 2, 1)]
+    store = incremental.load_deliveries(raw(spark, "ledger_feed", feed), root)
+    rolled = incremental.refresh_triangle(store, triangle_root).read("triangle")
+    assert rows_of(rolled.where("measure = 'paid'"), "max(cumulative_amount)") == [(35,)]
+
+
 def test_an_upsert_moves_a_claim_between_years_and_rewrites_no_other(spark, tmp_path):
     root = str(tmp_path / "claims")
     stored = [header(1, 2022, "2025-06-01"), header(2, 2023, "2025-06-01")]
@@ -250,6 +326,23 @@ def test_merged_dimension_equals_a_rebuild_however_the_images_are_split(spark, m
     assert store.read("changes").isEmpty()
 
 
+def test_a_merge_writes_only_touched_policies_until_it_folds(
+    spark, messy_dir, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(merges, "MAX_LAYERS", 2)
+    images = read_staged(spark, messy_dir, "policy_changes")
+    held_back = "policy_id % 5 = {} AND change_id % 2 = 0".format
+    stored = merges.store_policy_dimension(
+        images.where(f"NOT ({held_back(1)} OR {held_back(2)})"), str(tmp_path)
+    ).tables["dimension"]
+    store = merges.merge_policy_images(images.where(held_back(1)), str(tmp_path))
+    assert store.tables["dimension"].folders[:-1] == stored.folders
+    assert set(rows_of(store.scan(store.tables["dimension"] - stored), "policy_id % 5")) == {(1,)}
+    store = merges.merge_policy_images(images.where(held_back(2)), str(tmp_path))
+    assert len(store.tables["dimension"].folders) == 2
+    assert_same_rows(store.read("dimension"), rows_of(policy_dimension(images)))
+
+
 def test_compaction_keeps_every_row_and_sizes_files_by_the_target(spark, messy_dir, tmp_path):
     premiums = scan_table(spark, messy_dir, "premiums")
     store = compaction.land_monthly_deliveries(premiums, str(tmp_path), "premiums")

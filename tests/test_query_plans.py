@@ -4,7 +4,9 @@ import re
 
 import pytest
 
+from ladderbook.operators.cleaning import grade_rows
 from ladderbook.queries import catalog
+from ladderbook.sources.scans import scan_book
 from tests.support import plan_of, settings
 
 QUERIES = catalog()
@@ -42,6 +44,7 @@ def test_no_cross_join_no_python_and_no_window_over_a_whole_table(plan, name):
         ("stage_transactions", 0),
         ("exposure_window", 0),
         ("payment_schedule", 0),
+        ("case_reserve_path", 0),
         ("valuation_cut", 0),
         ("development_cells", 1),
         ("claim_balances", 1),
@@ -78,3 +81,16 @@ def test_filters_reach_the_scan_through_staging(plan):
 
 def test_large_losses_are_cut_to_the_top_before_their_group_is_shuffled(plan):
     assert re.search(r"row_number\(\), 10, Partial", plan("large_losses"))
+
+
+@pytest.mark.parametrize("name", ["approx_payment_quantiles", "approx_active_claims"])
+def test_sketches_are_built_by_as_many_tasks_as_the_scan_has(plan, name):
+    assert steps(plan(name), "Coalesce") == 0
+
+
+def test_sound_rows_go_from_scan_to_silver_without_a_shuffle(spark, plan, sample_dir):
+    book = scan_book(spark, sample_dir)
+    parents = book["policies"].select("policy_id").distinct()
+    sound, doubtful = grade_rows(book["premiums"], "premium_id", parents)
+    assert (steps(plan_of(sound), "Exchange"), steps(plan_of(sound), "Scan parquet")) == (0, 1)
+    assert doubtful.count() < 0.05 * sound.count()
