@@ -25,7 +25,7 @@ def stream_feed_to_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events that the arriving feed adds to the ledger, each exactly once."""
     ledger = scan_table(spark, data_dir, "claim_transactions")
     store = _run(spark, data_dir, "ledger_feed", intake.stream_feed_to_ledger, ledger=ledger)
-    return store.read("events").drop("created_at")
+    return store.read("events").drop("created_at", "batch_date")
 
 
 def stream_development_cells(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,11 +7,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from ladderbook.functions import dollars, exprs
-from ladderbook.operators.skew import hot_keys, running_total
+from ladderbook.operators.membership import likely_matches
+from ladderbook.operators.skew import hot_keys, running_total, split_join
 from ladderbook.operators.staging import stage
-from ladderbook.operators.versions import already_stored, first_arrivals
+from ladderbook.operators.versions import first_arrivals
+from ladderbook.session import pin
 from ladderbook.sources.store import Files, Store
-from ladderbook.streaming.sink import current_rows, upserted, write_changes, write_to_store
+from ladderbook.streaming.sink import (
+    advance_position,
+    appended,
+    current_rows,
+    upserted,
+    without_keys,
+    write_changes,
+    write_to_store,
+)
 
 _ARRIVAL_ORDER = ("created_at", "transaction_id")
 
@@ -22,7 +32,9 @@ def stream_large_loss_alerts(
     """Append to ``alerts`` at ``root`` the event that first takes a claim to ``threshold`` dollars.
 
     Only the first arrival of an event in the raw ``ledger`` stream counts. An alert stands if the
-    loss falls again, and is not repeated.
+    loss falls again, and is not repeated. If a file is read after one with later rows, the claims
+    that it touches are worked out again from their first event and their alerts are corrected, so
+    the cut into batches is of no account.
 
     The state is in tables that are committed with the alerts: the ``arrivals`` seen, and the total
     of each of the ``claims``. A per-claim state function would have to sort and walk all of a mass
@@ -33,21 +45,46 @@ def stream_large_loss_alerts(
         events = stage(batch).selectExpr(
             "claim_id", *_ARRIVAL_ORDER, "transaction_date", "incurred_cents"
         )
-        unseen, before = first_arrivals(events, "transaction_id"), None
-        if store.tables:
-            seen = already_stored(events, store.read("arrivals"), "transaction_id")
-            unseen, before = unseen.join(seen, "transaction_id", "left_anti"), store.read("claims")
-        arrivals = store.write("arrivals", unseen)
+        is_late = advance_position(store, batch, "unix_micros(created_at)", "transaction_id")
+        unseen, earlier = first_arrivals(events, "transaction_id"), dict(store.tables)
+        if earlier:
+            seen = store.read("arrivals").selectExpr("transaction_id", "created_at AS seen_at")
+            unseen = (
+                unseen.join(likely_matches(seen, batch, "transaction_id"), "transaction_id", "left")
+                .where("seen_at IS NULL OR created_at < seen_at")
+                .drop("seen_at")
+            )
+        written = {"arrivals": store.write("arrivals", unseen)}
+        steps, before = store.scan(written["arrivals"]), store.read("claims") if earlier else None
+        if is_late:
+            redone = _claims_touched(steps, store.read("arrivals"))
+            earlier["arrivals"] = without_keys(store, "arrivals", steps.select("transaction_id"))
+            earlier["alerts"] = without_keys(store, "alerts", redone)
+            steps = store.scan(earlier["arrivals"] + written["arrivals"])
+            steps = likely_matches(steps, redone, "claim_id")
+            steps = split_join(steps, redone, hot_keys(steps, "claim_id"), "inner")
+            before = redone.selectExpr("claim_id", "0L AS incurred_cents", "false AS is_alerted")
+        elif before is not None:
+            active = likely_matches(before, steps, "claim_id")
+            before = current_rows(active, "claim_id").drop("new_alert")
 
-        advanced = _advance(store.scan(arrivals), before, math.ceil(threshold * 100))
+        advanced = _advance(steps, before, math.ceil(threshold * 100))
         changed = write_changes(store, "claims", advanced)
         raised = store.scan(changed).dropna(subset="new_alert").select("claim_id", "new_alert.*")
-        appended = store.extended({"arrivals": arrivals, "alerts": store.write("alerts", raised)})
-        return appended | {"claims": upserted(store, "claims", changed, "claim_id")}
+        written["alerts"] = store.write("alerts", raised)
+        grown = {name: appended(store, name, earlier.get(name), written[name]) for name in written}
+        return grown | {"claims": upserted(store, "claims", changed, "claim_id")}
 
     return write_to_store(ledger, root, apply_batch, every=every)
 
 
+def _claims_touched(arrived: DataFrame, stored: DataFrame) -> DataFrame:
+    """The claims of the events that ``arrived``, and of the stored versions that they displace."""
+    key = "transaction_id"
+    displaced = likely_matches(stored, arrived, key).join(arrived.select(key), key)
+    return pin(arrived.unionByName(displaced).select("claim_id").dropna().distinct())
+
+
 def _advance(events: DataFrame, claims: DataFrame | None, threshold_cents: int) -> DataFrame:
     """The state of the claims that have new ``events``, with the alert that these raise, if any.
 
@@ -57,9 +94,7 @@ def _advance(events: DataFrame, claims: DataFrame | None, threshold_cents: int)
     events = events.where("claim_id IS NOT NULL AND incurred_cents IS NOT NULL")
     steps = events.selectExpr("*", "false AS is_alerted")
     if claims is not None:
-        active = claims.join(events.select("claim_id").distinct(), "claim_id", "left_semi")
-        opening = current_rows(active, "claim_id").drop("new_alert")
-        steps = steps.unionByName(opening, allowMissingColumns=True)
+        steps = steps.unionByName(claims, allowMissingColumns=True)
 
     hot = hot_keys(events, "claim_id")
     reached = f"so_far >= {threshold_cents}"

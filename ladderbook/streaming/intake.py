@@ -3,9 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from ladderbook.operators.feed import EVENT_COLUMNS, new_events, rejected_rows
+from ladderbook.operators.feed import new_events, rejected_rows
+from ladderbook.operators.membership import likely_matches
+from ladderbook.operators.rows import filed_by
 from ladderbook.sources.store import Files, Store
-from ladderbook.streaming.sink import write_to_store
+from ladderbook.streaming.sink import advance_position, appended, without_keys, write_to_store
+
+_KEY = "transaction_id"
+_ORDER = "struct(batch_date, feed_id)"
 
 
 def stream_feed_to_ledger(
@@ -13,19 +18,28 @@ def stream_feed_to_ledger(
 ) -> StreamingQuery:
     """Append to ``events`` at ``root`` what the raw ``feed`` stream adds to the static ``ledger``.
 
-    The first accepted delivery of an event wins, however much later another comes. The stored
-    events are the memory of what has been seen, so the stream needs no state that could expire.
-    Rejected rows go to ``quarantine`` in the same commit.
+    The first accepted delivery of an event wins, by ``batch_date`` and ``feed_id``. If its file is
+    read after that of a later one, it takes that one's place, so the cut into batches is of no
+    account. The stored events are the memory of what has been seen, so the stream needs no state
+    that could expire. Rejected rows go to ``quarantine`` in the same commit.
     """
 
     def apply_batch(batch: DataFrame, store: Store) -> dict[str, Files]:
-        known = ledger.select("transaction_id")
-        if "events" in store.tables:
-            known = known.union(store.read("events").select("transaction_id"))
-        events = new_events(batch, known).selectExpr(*EVENT_COLUMNS)
+        is_late = advance_position(store, batch, "unix_date(batch_date)", "feed_id")
+        events, earlier = new_events(batch, ledger), dict(store.tables)
+        if earlier:
+            stored = store.read("events").selectExpr(_KEY, f"{_ORDER} AS stored_order")
+            events = (
+                events.join(likely_matches(stored, batch, _KEY), _KEY, "left")
+                .where(f"stored_order IS NULL OR {_ORDER} < stored_order")
+                .drop("stored_order")
+            )
         written = store.write_all(
-            events=(events, ["transaction_year"]), quarantine=(rejected_rows(batch), [])
+            events=filed_by(events, ["transaction_year"]), quarantine=(rejected_rows(batch), [])
         )
-        return store.extended(written)
+        if is_late:
+            winners = store.scan(written["events"]).select(_KEY)
+            earlier["events"] = without_keys(store, "events", winners)
+        return {name: appended(store, name, earlier.get(name), written[name]) for name in written}
 
     return write_to_store(feed, root, apply_batch, every=every)

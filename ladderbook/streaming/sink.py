@@ -1,15 +1,28 @@
 """Reading an inbox folder as a stream, and applying its batches to a store exactly once."""
 
+import itertools
+import json
 from collections.abc import Callable
+from dataclasses import replace
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from ladderbook.functions import listed
+from ladderbook.operators.membership import likely_matches
+from ladderbook.operators.rows import filed_by
 from ladderbook.operators.versions import latest_rows
+from ladderbook.sources.filesystem import FileSystem
 from ladderbook.sources.schemas import TABLES
 from ladderbook.sources.store import Files, Store
 
 MAX_UPSERT_FOLDERS = 16
+LOADS_PER_FOLD = 16
+
+
+class ForeignCheckpoint(RuntimeError):
+    """A store was written by a stream with another checkpoint, whose batch numbers mean nothing."""
 
 
 def read_inbox(
@@ -36,13 +49,19 @@ def write_to_store(
     """Start a query that commits the tables which ``apply_batch`` writes for each batch.
 
     It runs at the interval ``every``, or else until the inbox is drained. The batch number is part
-    of the commit, so a batch that Spark offers again after a stop is not applied twice.
+    of the commit, so a batch that Spark offers again after a stop is not applied twice. So is the
+    id of the checkpoint: if that was lost, the query fails instead of skipping or doubling rows.
     """
+    checkpoint = f"{root}/_stream"
 
     def commit_batch(batch: DataFrame, batch_id: int) -> None:
         store = Store(batch.sparkSession, root)
+        metadata = FileSystem(store.spark, root).read_text(f"{checkpoint}/metadata")
+        query_id = json.loads(metadata)["id"]
+        if store.notes.get("query_id", query_id) != query_id:
+            raise ForeignCheckpoint(f"{root} was written with another checkpoint than {checkpoint}")
         if batch_id > store.notes.get("batch_id", -1):
-            store.commit(apply_batch(batch, store), batch_id=batch_id)
+            store.commit(apply_batch(batch, store), batch_id=batch_id, query_id=query_id)
         else:
             # The stream's own state advances only if the batch is computed.
             batch.write.format("noop").mode("append").save()
@@ -50,13 +69,57 @@ def write_to_store(
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         stream.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", f"{root}/_stream")
+        .option("checkpointLocation", checkpoint)
         .foreachBatch(commit_batch)
         .trigger(**trigger)
         .start()
     )
 
 
+def advance_position(store: Store, batch: DataFrame, *order: str) -> bool:
+    """Note for the next commit how far the stream has come, in a whole-numbered ``order``.
+
+    Returns whether the batch is late: whether it has a row that belongs before one already applied.
+    """
+    position = f"array({listed(order)})"
+    first, last = batch.selectExpr(f"min({position})", f"max({position})").first()
+    reached = store.notes.get("position")
+    if first is None:
+        return False
+    store.notes["position"] = max(last, reached or last)
+    return reached is not None and first < reached
+
+
+def appended(store: Store, name: str, earlier: Files | None, added: Files) -> Files:
+    """The ``earlier`` files of table ``name`` and the ``added`` ones, in not too many loads.
+
+    Whenever ``LOADS_PER_FOLD`` loads have been folded equally often, they are folded into one. The
+    number of loads, and of times that a row is rewritten, grows with the logarithm of the batches.
+    """
+    table = added if earlier is None else earlier + added
+    for folds in itertools.count():
+        alike = [f for f in table.folders if f.removeprefix(table.base).count("-folded") == folds]
+        due = replace(table, folders=alike)
+        if len(due.loads()) < LOADS_PER_FOLD:
+            return table
+        rows = filed_by(store.scan(due), table.partition_by)
+        table = table - due + store.write(name, *rows, label="-folded" * (folds + 1))
+
+
+def without_keys(store: Store, name: str, keys: DataFrame) -> Files:
+    """Table ``name`` without the rows with one of ``keys``; only their folders are rewritten."""
+    table, (key,) = store.tables[name], keys.columns
+    located = store.scan(table).selectExpr(
+        key, "regexp_extract(_metadata.file_path, '.*(/load=.*)/') AS folder"
+    )
+    found = likely_matches(located, keys, key).select("folder").distinct().collect()
+    affected = replace(table, folders=[table.base + unquote(folder) for (folder,) in found])
+    if not affected.folders:
+        return table
+    rest = store.scan(affected).join(keys, key, "left_anti").select(*table.columns)
+    return table - affected + store.write(name, *filed_by(rest, table.partition_by))
+
+
 def write_changes(store: Store, name: str, changed: DataFrame) -> Files:
     """Write the rows of table ``name`` that a batch changed, marked as newer than all stored."""
     return store.write(name, changed.selectExpr("*", f"{store.version}L AS _version"))

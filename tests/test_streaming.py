@@ -1,12 +1,15 @@
 """The streams across stops, replayed batches and late rows."""
 
+import os
+import shutil
 from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
 
 from ladderbook.sources.store import Store
 from ladderbook.streaming import alerts, balances, intake, sink
-from tests.support import Stopped, event, feed_row, raw, rows_of, stopped_at_commit
+from tests.support import Stopped, arrow_table, event, feed_row, raw, rows_of, stopped_at_commit
 
 
 class Job:
@@ -23,6 +26,17 @@ class Job:
         self.start(stream, root=self.root, **self.options).awaitTermination()
         return Store(self.spark, self.root)
 
+    def deliver_files(self, *files, bytes_per_batch) -> Store:
+        """One delivery of several files, which Spark finds in the order given."""
+        os.makedirs(self.inbox)
+        for number, rows in enumerate(files):
+            path = f"{self.inbox}/{number}.parquet"
+            pq.write_table(arrow_table(self.table, rows), path)
+            os.utime(path, (1e9 + number, 1e9 + number))
+        stream = sink.read_inbox(self.spark, self.inbox, self.table, bytes_per_batch)
+        self.start(stream, root=self.root, **self.options).awaitTermination()
+        return Store(self.spark, self.root)
+
     def deliver_with_stops(self, *rows) -> Store:
         """Dies once before the batch is committed and once right after, then runs to the end."""
         with stopped_at_commit("/store"):
@@ -106,3 +120,48 @@ def test_the_first_accepted_delivery_of_an_event_is_appended_once(spark, tmp_pat
     assert rows_of(store.read("events"), "transaction_id", "feed_id") == [(2, 4), (3, 3)]
     assert rows_of(store.read("quarantine"), "feed_id", "reject_reason") == [(2, "accident_year")]
     assert store.tables["events"].without("transaction_year", [2026]).folders == []
+
+
+@pytest.mark.parametrize("bytes_per_batch", [None, 1])
+def test_the_feed_gives_the_same_events_however_it_is_cut(spark, tmp_path, bytes_per_batch):
+    ledger = raw(spark, "claim_transactions", [])
+    job = Job(spark, tmp_path, "ledger_feed", intake.stream_feed_to_ledger, ledger=ledger)
+    files = [feed_row(2, 7, paid_amount="99"), feed_row(3, 8)], [feed_row(1, 7), feed_row(4, 8)]
+    events = job.deliver_files(*files, bytes_per_batch=bytes_per_batch).read("events")
+    assert rows_of(events, "transaction_id", "feed_id", "paid_amount") == [(7, 1, 10), (8, 3, 10)]
+
+
+@pytest.mark.parametrize("bytes_per_batch", [None, 1])
+def test_the_alerts_are_the_same_however_the_ledger_is_cut(spark, tmp_path, bytes_per_batch):
+    start = alerts.stream_large_loss_alerts
+    job = Job(spark, tmp_path, "claim_transactions", start, threshold=Decimal("100"))
+    later = [event(10 * claim + 2, claim, "2021-01-01", paid=150.0) for claim in (1, 2, 3, 4)]
+    earlier = [
+        event(11, 1, "2020-01-01", paid=120.0),
+        event(21, 2, "2020-01-01", paid=-60.0),
+        event(32, 5, "2020-01-01", paid=1.0),
+    ]
+    last = [event(33, 3, "2022-01-01", paid=100.0)]
+    store = job.deliver_files(later, earlier, last, bytes_per_batch=bytes_per_batch)
+    raised = rows_of(store.read("alerts"), "claim_id", "transaction_id", "incurred_at_alert")
+    assert raised == [(1, 11, 120), (3, 33, 100), (4, 42, 150)]
+
+
+def test_a_new_checkpoint_on_an_old_store_fails(spark, tmp_path):
+    job = Job(spark, tmp_path, "claim_transactions", balances.stream_development_cells)
+    job.deliver(event(1, 1, "2025-03-01", paid=10.0))
+    job.root = str(tmp_path / "restored")
+    shutil.copytree(tmp_path / "store", job.root, ignore=shutil.ignore_patterns("_stream"))
+    with pytest.raises(Exception, match="another checkpoint"):
+        job.deliver(event(2, 1, "2025-04-01", paid=5.0))
+
+
+def test_appended_loads_are_folded_in_tiers(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sink, "LOADS_PER_FOLD", 2)
+    store, table, loads = Store(spark, str(tmp_path)), None, []
+    for number in range(5):
+        row = spark.sql(f"SELECT {number} AS id, 2025 AS year")
+        table = sink.appended(store, "log", table, store.write("log", row, ["year"]))
+        loads.append(len(table.loads()))
+    assert loads == [1, 1, 2, 1, 2]
+    assert rows_of(store.scan(table), "id") == [(n,) for n in range(5)]
