@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ladderbook.operators.backtest import backtest_summary
 from ladderbook.operators.staging import read_staged
-from ladderbook.plans import audit, book, compaction, daily, incremental, marts, merges
+from ladderbook.plans import audit, book, compaction, daily, incremental, inventory, marts, merges
 from ladderbook.plans.refresh import full_refresh
 from ladderbook.plans.silver import bronze_to_silver, outcome_counts
 from ladderbook.queries import catalog
@@ -26,18 +26,24 @@ from ladderbook.streaming.sink import read_inbox
 
 BLOCKED = 3
 
-_ROWS_SHOWN = 50
+_ALL_ROWS = 2**31 - 2
 
 # Every argument of any subcommand; those in dashes are optional.
 _ARGUMENTS = {
     "source": {"help": "folder of the input tables"},
     "target": {"help": "folder of the job's output"},
+    "marts": {"help": "folder of stored marts"},
+    "quality": {"help": "folder of the reports that the command check has stored"},
+    "store": {"help": "folder of a job's output"},
     "inbox": {"help": "folder in which Parquet files arrive"},
     "table": {"help": "name of a table in the store"},
     "name": {"choices": sorted(catalog()), "metavar": "name", "help": "one of: %(choices)s"},
     "valuation": {"type": date.fromisoformat, "help": "valuation date, as YYYY-MM-DD"},
     "threshold": {"type": Decimal, "help": "incurred dollars that raise an alert"},
     "--output": {"help": "write the result to this new Parquet folder instead of showing it"},
+    "--rows": {"type": int, "default": 1000, "help": "rows to show; 0 for all (default: 1000)"},
+    "--no-history": {"dest": "history", "action": "store_false", "help": "skip the policy history"},
+    "--removable": {"action": "store_true", "help": "list only the folders that no reader needs"},
     "--tables": {"nargs": "+", "choices": BOOK_TABLES, "default": BOOK_TABLES},
     "--incurred-tail": {"type": float, "default": 1.0, "help": "growth beyond the last age"},
     "--run-id": {"help": "a restart with the same id skips the steps that have finished"},
@@ -49,13 +55,13 @@ _ARGUMENTS = {
 }
 
 
-def _query(spark: SparkSession, name: str, source: str, output: str | None) -> None:
+def _query(spark: SparkSession, name: str, source: str, output: str | None, rows: int) -> None:
     """Run a ready-made query."""
     result = catalog()[name](spark, source)
     if output:
         result.write.parquet(output)
     else:
-        _show(result)
+        result.show(rows or _ALL_ROWS, truncate=False)
 
 
 def _daily(spark: SparkSession, source: str, target: str, **options) -> bool:
@@ -66,9 +72,9 @@ def _daily(spark: SparkSession, source: str, target: str, **options) -> bool:
     return run.released
 
 
-def _silver(spark: SparkSession, source: str, target: str) -> None:
+def _silver(spark: SparkSession, **options) -> None:
     """Clean a raw book into silver tables, quarantine and policy history."""
-    _show(outcome_counts(bronze_to_silver(spark, source, target)).orderBy("table_name", "outcome"))
+    _show(outcome_counts(bronze_to_silver(spark, **options)).orderBy("table_name", "outcome"))
 
 
 def _load(spark: SparkSession, source: str, target: str, tables: Sequence[str]) -> None:
@@ -92,6 +98,34 @@ def _audit(spark: SparkSession, source: str, target: str) -> bool:
     return verdict.passed
 
 
+def _audit_marts(spark: SparkSession, **folders) -> bool:
+    """Run the rules and assertions on marts as they are stored."""
+    verdict = audit.audit_marts(spark, **folders)
+    _show(verdict.report.where("NOT passed"))
+    return verdict.passed
+
+
+def _check(spark: SparkSession, **folders) -> bool:
+    """Run all checks on stored marts and their source, ready for a release."""
+    verdicts = daily.check_build(spark, **folders)
+    for verdict in verdicts.values():
+        _show(verdict.report.where("NOT passed"))
+    return all(verdicts[name].passed for name in daily.BLOCKING)
+
+
+def _release(spark: SparkSession, **options) -> bool:
+    """Hand stored marts to their consumers, if they have passed their checks."""
+    return daily.release_build(spark, **options)
+
+
+def _inventory(spark: SparkSession, store: str, removable: bool) -> None:
+    """List every load as live, released, superseded or unfinished."""
+    if removable:
+        print(*inventory.removable_folders(spark, store), sep="\n")
+    else:
+        _show(inventory.store_inventory(spark, store).orderBy("load_no"))
+
+
 def _derive_book(
     spark: SparkSession,
     source: str,
@@ -172,12 +206,16 @@ def _run_stream(
 
 
 _COMMANDS: dict[str, tuple[Callable[..., bool | None], str]] = {
-    "query": (_query, "name source --output"),
+    "query": (_query, "name source --output --rows"),
     "daily": (_daily, "source target --run-id --incurred-tail --require-plausible"),
-    "silver": (_silver, "source target"),
+    "silver": (_silver, "source target --no-history"),
     "load": (_load, "source target --tables"),
     "marts": (_marts, "source target --incurred-tail"),
     "audit": (_audit, "source target"),
+    "audit-marts": (_audit_marts, "source marts target"),
+    "check": (_check, "source marts target"),
+    "release": (_release, "marts quality target --run-id --require-plausible"),
+    "inventory": (_inventory, "store --removable"),
     "derive-book": (_derive_book, "source target valuation --horizon --overwrite"),
     "load-feed": (_load_feed, "source target"),
     "merge-claims": (_merge_claims, "source target"),
@@ -205,4 +243,4 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _show(rows: DataFrame) -> None:
-    rows.show(_ROWS_SHOWN, truncate=False)
+    rows.show(_ALL_ROWS, truncate=False)

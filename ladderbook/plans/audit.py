@@ -2,8 +2,9 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from ladderbook.operators.staging import read_each
 from ladderbook.plans.marts import read_marts
 from ladderbook.quality.declared import staging_quality_report
 from ladderbook.quality.marts import mart_quality_report
@@ -35,26 +36,28 @@ class Verdict:
             raise ChecksFailed(f"{self.failed_checks} checks failed; see {self.location}")
 
 
-def audit_sources(raw: Book, target: str) -> Verdict:
+def audit_sources(raw: Book, target: str, **notes) -> Verdict:
     """The 28 declared rules on a raw book."""
-    return _record(staging_quality_report(raw), target)
+    return _record(staging_quality_report(raw), target, **notes)
 
 
-def audit_marts(marts: Store, claims: DataFrame, ledger: DataFrame, target: str) -> Verdict:
-    """The 20 rules and assertions on stored marts and the staged tables behind them."""
-    return _record(mart_quality_report(read_marts(marts), claims, ledger), target)
+def audit_marts(spark: SparkSession, marts: str, source: str, target: str, **notes) -> Verdict:
+    """The 20 rules and assertions on the ``marts`` as stored, against the book at ``source``."""
+    claims, ledger = read_each(spark, source, "claims", "claim_transactions")
+    report = mart_quality_report(read_marts(Store(spark, marts)), claims, ledger)
+    return _record(report, target, **notes)
 
 
-def audit_plausibility(marts: Store, target: str, limits: Limits = Limits()) -> Verdict:
+def audit_plausibility(marts: Store, target: str, limits: Limits = Limits(), **notes) -> Verdict:
     """The statistical checks on stored marts."""
-    return _record(mart_statistical_checks(read_marts(marts), limits), target)
+    return _record(mart_statistical_checks(read_marts(marts), limits), target, **notes)
 
 
-def _record(report: DataFrame, target: str) -> Verdict:
+def _record(report: DataFrame, target: str, **notes) -> Verdict:
     """Publish the table ``report`` with the note ``failed_checks``, for other jobs to consult."""
     store = Store(report.sparkSession, target)
     files = store.write("report", report.repartition(1))
     stored = store.scan(files)
     failed = stored.where("NOT passed").count()
-    store.commit({"report": files}, failed_checks=failed)
+    store.commit({"report": files}, **({"build": None} | notes), failed_checks=failed)
     return Verdict(stored, failed, target)

@@ -1,19 +1,24 @@
-"""The daily reserving run: clean, load, build, check, and release or block."""
+"""The daily reserving run: clean, load, build, check, and release or block.
+
+Each step reads what the one before it stored, so it can also be run alone.
+"""
 
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
-from ladderbook.operators.staging import stage
 from ladderbook.plans.audit import Verdict, audit_marts, audit_plausibility, audit_sources
-from ladderbook.plans.marts import publish_marts
-from ladderbook.plans.refresh import load_tables
+from ladderbook.plans.marts import build_marts
+from ladderbook.plans.refresh import full_refresh
 from ladderbook.plans.silver import bronze_to_silver
 from ladderbook.session import for_each, unique_name
-from ladderbook.sources.schemas import BOOK_TABLES
+from ladderbook.sources.scans import scan_book
 from ladderbook.sources.store import Store
 
+BLOCKING = ("sources", "marts")
+"""The reports whose 48 rules must all hold for a release."""
+
 
 @dataclass(frozen=True)
 class DailyRun:
@@ -26,7 +31,7 @@ class DailyRun:
     @property
     def failed_checks(self) -> int:
         """How many of the 48 rules on sources and marts failed."""
-        return self.verdicts["sources"].failed_checks + self.verdicts["marts"].failed_checks
+        return sum(self.verdicts[name].failed_checks for name in BLOCKING)
 
 
 def daily_reserving_run(
@@ -56,24 +61,50 @@ def daily_reserving_run(
         return store
 
     silver = once("silver", lambda root: bronze_to_silver(spark, source, root))
-    live = once("live", lambda root: load_tables(spark, _book(silver), root))
-    book = _book(live)
-    claims, ledger = stage(book["claims"]), stage(book["claim_transactions"])
-    marts = publish_marts(ledger, stage(book["claims_truth"]), f"{target}/marts", incurred_tail)
+    live = once("live", lambda root: full_refresh(spark, silver.root, root))
+    marts = build_marts(spark, live.root, f"{target}/marts", incurred_tail)
+    verdicts = check_build(spark, live.root, marts.root, f"{target}/quality")
+    released = release_build(
+        spark, marts.root, f"{target}/quality", f"{target}/release", run_id, require_plausible
+    )
+    return DailyRun(Store(spark, marts.root), verdicts, released)
+
 
+def check_build(spark: SparkSession, source: str, marts: str, target: str) -> dict[str, Verdict]:
+    """Run all checks on stored ``marts`` and their ``source``, and store the reports at ``target``.
+
+    Each report names the build that it is about.
+    """
+    built = Store(spark, marts)
+    notes = {"build": _build_id(built)}
     audits = {
-        "sources": lambda root: audit_sources(book, root),
-        "marts": lambda root: audit_marts(marts, claims, ledger, root),
-        "plausibility": lambda root: audit_plausibility(marts, root),
+        "sources": lambda root: audit_sources(scan_book(spark, source), root, **notes),
+        "marts": lambda root: audit_marts(spark, marts, source, root, **notes),
+        "plausibility": lambda root: audit_plausibility(built, root, **notes),
     }
-    verdicts = for_each(spark, lambda name: audits[name](f"{target}/quality/{name}"), audits)
+    return for_each(spark, lambda name: audits[name](f"{target}/{name}"), audits)
+
 
-    blocking = ["sources", "marts"] + (["plausibility"] if require_plausible else [])
-    released = all(verdicts[name].passed for name in blocking)
-    if released:
-        Store(spark, f"{target}/release").commit(marts.tables, run_id=run_id)
-    return DailyRun(marts, verdicts, released)
+def release_build(
+    spark: SparkSession,
+    marts: str,
+    quality: str,
+    target: str,
+    run_id: str | None = None,
+    require_plausible: bool = False,
+) -> bool:
+    """Move the release at ``target`` to ``marts`` if the reports at ``quality`` pass that build.
+
+    A build that has not been checked is blocked like one that failed. Returns whether it moved.
+    """
+    built = Store(spark, marts)
+    blocking = [*BLOCKING, "plausibility"] if require_plausible else BLOCKING
+    reports = (Store(spark, f"{quality}/{name}").notes for name in blocking)
+    passed = all(r.get("build") == _build_id(built) and not r["failed_checks"] for r in reports)
+    if passed:
+        built.release(target, run_id=run_id)
+    return passed
 
 
-def _book(store: Store) -> dict:
-    return {name: store.read(name) for name in BOOK_TABLES}
+def _build_id(marts: Store) -> list[str]:
+    return sorted(load for files in marts.tables.values() for load in files.loads())

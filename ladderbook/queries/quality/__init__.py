@@ -24,8 +24,7 @@ def mart_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the marts, run the 20 rules and assertions on them, and store the failures per rule."""
     root = scratch_folder(spark, "audit")
     built = build_marts(spark, data_dir, f"{root}/marts")
-    sources = read_each(spark, data_dir, "claims", _LEDGER)
-    return audit.audit_marts(built, *sources, f"{root}/quality").report
+    return audit.audit_marts(spark, built.root, data_dir, f"{root}/quality").report
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:

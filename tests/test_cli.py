@@ -6,6 +6,8 @@ import pytest
 
 from ladderbook.cli import BLOCKED, main
 from ladderbook.sources.store import Store
+from tests.support import assert_same_rows, rows_of, stopped_at_commit
+from tests.test_jobs import sound_book
 
 
 def test_a_query_is_shown_or_written(spark, messy_dir, tmp_path, capsys):
@@ -32,6 +34,50 @@ def test_batch_jobs(spark, messy_dir, tmp_path, command, status, store, table):
     assert not Store(spark, str(tmp_path / store)).read(table).isEmpty()
 
 
+def test_all_rows_can_be_shown(spark, messy_dir, capsys):
+    main(["query", "stage_premiums", messy_dir, "--rows", "0"])
+    assert "only showing" not in capsys.readouterr().out
+    main(["query", "stage_premiums", messy_dir, "--rows", "3"])
+    assert "only showing top 3" in capsys.readouterr().out
+
+
+def test_stages_run_alone_repeatedly_and_after_stops_as_in_the_daily_run(
+    spark, messy_dir, tmp_path
+):
+    source = messy_dir
+    for command in ("silver", "load", "marts"):
+        arguments = [command, source, str(tmp_path / command)]
+        main(arguments)
+        main(arguments)
+        with stopped_at_commit(command):
+            main(arguments)
+        source = arguments[-1]
+    main(["daily", messy_dir, str(tmp_path / "daily")])
+    daily = Store(spark, str(tmp_path / "daily/marts")).read("chain_ladder_reserve")
+    assert_same_rows(Store(spark, source).read("chain_ladder_reserve"), rows_of(daily))
+    assert not (tmp_path / "load" / "claim_transactions").exists()
+
+
+def test_only_a_checked_and_undamaged_build_is_released(spark, tmp_path, capsys):
+    book, marts, quality, release = (str(tmp_path / name) for name in "bmqr")
+    main(["silver", sound_book(tmp_path / "raw"), book, "--no-history"])
+    main(["marts", book, marts])
+    assert main(["release", marts, quality, release]) == BLOCKED
+    assert main(["check", book, marts, quality]) == main(["release", marts, quality, release]) == 0
+
+    store = Store(spark, marts)
+    store.publish("loss_triangle", store.read("loss_triangle").union(store.read("loss_triangle")))
+    assert main(["release", marts, quality, release]) == BLOCKED
+    assert main(["audit-marts", book, marts, str(tmp_path / "audit")]) == BLOCKED
+    assert "triangle_complete" in capsys.readouterr().out
+    assert Store(spark, release).read("loss_triangle").count() == 4
+
+    main(["marts", book, marts])
+    capsys.readouterr()
+    main(["inventory", marts, "--removable"])
+    assert capsys.readouterr().out.split() == store.tables["loss_triangle"].folders
+
+
 def test_a_derived_book_can_be_loaded_and_compacted(spark, messy_dir, tmp_path):
     book, live = str(tmp_path / "book"), str(tmp_path / "live")
     assert main(["derive-book", messy_dir, book, "2024-12-31"]) == 0
