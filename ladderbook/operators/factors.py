@@ -46,10 +46,10 @@ def development_factors(
         .groupBy(*segments, "measure", "from_age")
         .agg(*exprs(*_LINK_RATIOS, "count(to_amount) = 0 AS is_tail", "sum(from_amount) AS amount"))
     )
-    both_measures = f"OVER (PARTITION BY {listed(segments)}, from_age)"
+    both_measures = f"OVER (PARTITION BY {listed([*segments, 'from_age'])})"
     paid_tail = ratio(f"max(IF(measure = 'incurred', amount, NULL)) {both_measures}", "amount")
     tail = f"IF(measure = 'paid', {paid_tail}, {literal(float(incurred_tail))})"
-    has_segment = " AND ".join(f"{name} IS NOT NULL" for name in segments)
+    has_segment = " AND ".join(f"{name} IS NOT NULL" for name in segments) or "true"
     from_the_tail = Window.partitionBy(*segments, "measure").orderBy(F.desc("from_age"))
     return (
         by_age.where(f"is_tail OR ({has_segment})")
@@ -112,7 +112,8 @@ def project_without_tail(cells: DataFrame, keys: Sequence[str], valuation_year:
 
 
 def _with_next_amount(triangle: DataFrame, segments: Sequence[str]) -> DataFrame:
-    ages = f"PARTITION BY {listed(segments)}, measure, accident_year ORDER BY development_age"
+    year = listed([*segments, "measure", "accident_year"])
+    ages = f"PARTITION BY {year} ORDER BY development_age"
     return triangle.selectExpr(
         *segments,
         "measure",

@@ -55,12 +55,17 @@ def valuation_bounds(cells: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def with_bounds(cells: DataFrame) -> DataFrame:
+def with_bounds(cells: DataFrame, valuation_year: int | None = None) -> DataFrame:
     """Give every cell the bounds of the whole book, so that all segments get the same shape.
 
-    The bounds are computed right away, so ``cells`` should be pinned or stored.
+    A stated ``valuation_year`` hides later cells, and holds even if nothing was booked in it. The
+    bounds are computed right away, so ``cells`` should be pinned or stored.
     """
-    bounds = valuation_bounds(cells).first().asDict()
+    stated = {}
+    if valuation_year is not None:
+        cells = cells.where(f"transaction_year <= {valuation_year}")
+        stated = {"valuation_year": valuation_year}
+    bounds = valuation_bounds(cells).first().asDict() | stated
     return cells.selectExpr("*", *(f"int({literal(year)}) AS {c}" for c, year in bounds.items()))
 
 
@@ -123,7 +128,7 @@ def claim_development(cells: DataFrame, segments: Sequence[str] = BY_LINE) -> Da
     filled = (
         cells.where("accident_year <= transaction_year")
         .unionByName(development_spine(cells, segments), allowMissingColumns=True)
-        .repartition(*segments)
+        .repartition(*segments or [1])
         .groupBy(*place)
         .agg(*exprs(*_SUMS))
     )
@@ -140,7 +145,8 @@ def claim_development(cells: DataFrame, segments: Sequence[str] = BY_LINE) -> Da
 
 def loss_triangle(development: DataFrame, segments: Sequence[str] = BY_LINE) -> DataFrame:
     """Accumulate :func:`claim_development` over the ages of each accident year."""
-    ages = f"PARTITION BY {listed(segments)}, measure, accident_year ORDER BY development_age"
+    year = listed([*segments, "measure", "accident_year"])
+    ages = f"PARTITION BY {year} ORDER BY development_age"
     return development.selectExpr(
         *segments,
         "measure",
@@ -155,17 +161,28 @@ def loss_triangle(development: DataFrame, segments: Sequence[str] = BY_LINE) ->
     )
 
 
-def triangle_from_cells(cells: DataFrame) -> DataFrame:
-    """The triangles of every line and of the whole book, from pinned or stored cells."""
-    return loss_triangle(claim_development(with_all_lines(with_bounds(cells))))
+def triangle_from_cells(
+    cells: DataFrame, segments: Sequence[str] = BY_LINE, valuation_year: int | None = None
+) -> DataFrame:
+    """The triangle of every segment, from pinned or stored cells; by line, of all lines too.
+
+    Without ``segments`` there is one for the whole book. The ``valuation_year`` is by default the
+    last in which anything was booked.
+    """
+    bounded = with_bounds(cells, valuation_year)
+    if LINE in segments:
+        bounded = with_all_lines(bounded)
+    return loss_triangle(claim_development(bounded, segments), segments)
 
 
-def triangle_from_ledger(ledger: DataFrame) -> DataFrame:
-    """The triangles of every line and of the whole book.
+def triangle_from_ledger(
+    ledger: DataFrame, segments: Sequence[str] = BY_LINE, valuation_year: int | None = None
+) -> DataFrame:
+    """:func:`triangle_from_cells` for a staged ledger.
 
     Scans the ledger here and now, and never again however often the result is read.
     """
-    return triangle_from_cells(pin(development_cells(ledger)))
+    return triangle_from_cells(pin(development_cells(ledger, segments)), segments, valuation_year)
 
 
 def triangle_wide(

@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ladderbook.domain import LINE
 from ladderbook.functions import dollars
-from ladderbook.operators import backtest, factors, reserves, triangles
+from ladderbook.operators import analysis, backtest, factors, reserves, triangles
 from ladderbook.operators.staging import read_staged
 from ladderbook.queries import VALUATION
 from ladderbook.session import pin
 
 EXPECTED_LOSS_RATIO = 0.65
+PRIOR_VALUATION_YEAR = 2022
 AGES_SHOWN = range(1, 11)
 
 
@@ -126,6 +127,24 @@ def reserve_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return reserves.reserve_history(_ledger(spark, data_dir))
 
 
+def reserve_cash_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The future calendar years in which the unpaid losses are expected to be paid."""
+    valuation = analysis.value_cells(pin(triangles.development_cells(_ledger(spark, data_dir))))
+    return analysis.reserve_cash_flows(valuation.reserve, valuation.factors)
+
+
+def ibnr_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """IBNR split into further development of known claims and the cost of unreported ones."""
+    return analysis.ibnr_split(_ledger(spark, data_dir), read_staged(spark, data_dir, "claims"))
+
+
+def reserve_change_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The change in each ultimate since 2022, by data, factors, experience and new years."""
+    prior = read_staged(spark, data_dir, "prior_transactions")
+    years = (PRIOR_VALUATION_YEAR, VALUATION.year)
+    return analysis.reserve_change(prior, _ledger(spark, data_dir), *years).explanation
+
+
 def truth_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """True ultimate losses and unreported claims by line and accident year."""
     return backtest.truth_rollup(_truth(spark, data_dir))
