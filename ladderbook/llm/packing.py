@@ -10,7 +10,6 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ladderbook.functions import exprs
 from ladderbook.llm.scratch import Scratch
@@ -123,10 +122,15 @@ def assemble_sequences(pieces: DataFrame, packing: Packing = Packing(), pad_id:
 
 
 def curve_keys(texts: pa.Array, dimensions: int) -> np.ndarray:
-    """The Hilbert key of each text's unit vector of word counts, randomly projected."""
+    """The Hilbert key of each text's unit vector of word counts, randomly projected.
+
+    Only strong signals survive in so few directions, so the counts are squared: the words that a
+    text repeats then outweigh the noise of those that it uses once.
+    """
     words, offsets = word_hashes(texts, lower=True)
     cells = owners(offsets).astype(np.uint64) << _FEATURE_BITS | words >> _FEATURE_BITS
     cells, counts = np.unique(cells, return_counts=True)
+    counts = counts.astype(float) ** 2
     offsets = np.searchsorted(cells >> _FEATURE_BITS, np.arange(len(offsets), dtype=np.uint64))
     # Each byte of a feature's hash is its weight in one direction, uniform from -1 to 1.
     weights = scramble(cells << _FEATURE_BITS).view(np.int8).reshape(-1, 8)
