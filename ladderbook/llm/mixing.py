@@ -25,7 +25,7 @@ from ladderbook.session import pin
 _BROADCAST_SOURCES = 10_000
 _MAX_STEPS = 200
 _BALANCED = "abs(gradient) <= greatest(0.5, 1e-6 * target)"
-_SIZE_CLASSES_PER_DOUBLING = 8
+_CLASSES_PER_DOUBLING = 8
 
 
 def plan_mix(
@@ -108,7 +108,7 @@ class _Mixer:
 
     def with_copies(self, sized: DataFrame) -> DataFrame:
         """Add the figures of each row's source, its ``rate`` and its ``copies``."""
-        rounded_up = "priority <= cutoff OR array_contains(top_ups, priority)"
+        rounded_up = "coalesce(priority <= cutoff, false) != array_contains(exceptions, priority)"
         copies = f"floor(rate) + IF({rounded_up}, 1, 0) AS copies"
         return self._with_priority(sized, self._sources).selectExpr("*", copies)
 
@@ -182,11 +182,11 @@ class _Mixer:
     def _rounding(
         self, sized: DataFrame, cells: DataFrame, tilts: DataFrame, scratch: Scratch
     ) -> DataFrame:
-        """Add to ``tilts`` which priorities are rounded up: to the ``cutoff``, and the ``top_ups``.
+        """Add which priorities are rounded up: those to the ``cutoff``, but for ``exceptions``.
 
         Rounding every rate down leaves each source some ``missing`` words. Documents get one more
         copy in order of priority while they fit (Pareto sampling; Rosén, 1997). The gap left is
-        closed with the next document of each size class that still fits, largest first.
+        closed with the documents of each size class that are nearest to the cutoff.
         """
         floors = (
             self._join(cells, tilts)
@@ -199,7 +199,9 @@ class _Mixer:
             .groupBy("source_key", "priority")
             .agg(F.expr("sum(size) AS words"))
         )
-        queue = scratch.store(assign_keys(queue, ["source_key", "priority"], "start", width="words"))
+        queue = scratch.store(
+            assign_keys(queue, ["source_key", "priority"], "start", width="words")
+        )
 
         def extended(sources: DataFrame, condition: str, *figures: str) -> DataFrame:
             found = self._join(queue, sources).where(condition).groupBy("source_key")
@@ -213,25 +215,26 @@ class _Mixer:
             "max(priority) AS cutoff",
             "sum(words) AS placed",
         ).selectExpr(*tilts.columns, "cutoff", "missing - coalesce(placed, 0) AS gap")
-        next_in_class = (
+        nearest = "min_by(struct(words, priority), IF(is_placed, -priority, priority)) AS nearest"
+        in_order = "sort_array(collect_list(nearest) FILTER (WHERE {}), false)".format
+        choices = (
             self._join(queue, sources)
-            .where("(cutoff IS NULL OR priority > cutoff) AND words < 2 * gap")
-            .groupBy("source_key", F.expr(f"floor({_SIZE_CLASSES_PER_DOUBLING} * log2(words))"))
-            .agg(*exprs("min_by(words, priority) AS words", "min(priority) AS priority"))
+            .selectExpr("*", "coalesce(priority <= cutoff, false) AS is_placed")
+            .groupBy(
+                *exprs("source_key", "is_placed", f"floor({_CLASSES_PER_DOUBLING} * log2(words))")
+            )
+            .agg(F.expr(nearest))
             .groupBy("source_key")
             .agg(
-                F.expr("sort_array(collect_list(struct(words, priority)), false) AS spares"),
-                F.expr("min(words) AS smallest"),
+                *exprs(
+                    f"{in_order('is_placed')} AS placed", f"{in_order('NOT is_placed')} AS spare"
+                )
             )
         )
-        top_ups = """
-            aggregate(spares, struct(gap, CAST(array() AS ARRAY<DOUBLE>) AS taken), (so_far, spare) ->
-                IF(spare.words <= so_far.gap + smallest / 2,
-                   struct(so_far.gap - spare.words AS gap,
-                          array_append(so_far.taken, spare.priority) AS taken),
-                   so_far)).taken AS top_ups"""
-        finished = sources.join(next_in_class, "source_key", "left")
-        return sized_for(finished.selectExpr(*tilts.columns, "cutoff", top_ups), self._source_count)
+        finished = _with_exceptions(sources.join(choices, "source_key", "left"))
+        return sized_for(
+            finished.select(*tilts.columns, "cutoff", "exceptions"), self._source_count
+        )
 
     def _with_priority(self, sized: DataFrame, sources: DataFrame) -> DataFrame:
         """Low priorities are rounded up first; a whole rate has none."""
@@ -246,6 +249,27 @@ class _Mixer:
         return rows.join(F.broadcast(sources) if few else sources, "source_key")
 
 
+def _with_exceptions(sources: DataFrame) -> DataFrame:
+    """Close each ``gap`` with ``spare`` documents, largest first.
+
+    If it comes closer, take one spare too many and give ``placed`` documents back instead.
+    """
+
+    def fill(documents: str, gap: str) -> str:
+        chosen = "struct(so_far.gap - next.words AS gap, array_append(so_far.used, next) AS used)"
+        step = f"(so_far, next) -> IF(next.words <= so_far.gap, {chosen}, so_far)"
+        return f"aggregate({documents}, struct({gap} AS gap, slice(spare, 1, 0) AS used), {step})"
+
+    exceptions = """IF(abs(over.gap) < under.gap,
+        concat(under.used, array(extra), over.used), under.used).priority AS exceptions"""
+    return (
+        sources.selectExpr("*", f"{fill('spare', 'gap')} AS under")
+        .selectExpr("*", "array_min(array_except(spare, under.used)) AS extra")
+        .selectExpr("*", f"{fill('placed', 'extra.words - under.gap')} AS over")
+        .selectExpr("*", exceptions)
+    )
+
+
 def _weighted_sources(cells: DataFrame, weights: DataFrame) -> DataFrame:
     weights = weights.groupBy(F.expr("xxhash64(source) AS source_key")).agg(
         F.expr("double(sum(weight)) AS weight")
