@@ -44,25 +44,45 @@ def find(rows: DataFrame, column: str, forest: DataFrame) -> DataFrame:
     return found.selectExpr(*rows.columns)
 
 
+def node_id(row_id: str, copies: str) -> str:
+    """SQL for a unique node that is the smaller the more ``copies`` its text has.
+
+    The most copied text of a group is usually the one that the others vary, and so its best leader.
+    """
+    return f"{row_id} - shiftleft(bigint(log2({copies})), 56)"
+
+
+def shared_buckets(members: DataFrame, scratch: Scratch) -> DataFrame:
+    """The ``members`` ``(bucket, node, ...)`` that are not alone, with the least as ``leader``."""
+    leaders = (
+        members.groupBy("bucket")
+        .agg(*exprs("min(node) AS leader", "count(*) AS members"))
+        .where("members > 1")
+        .drop("members")
+    )
+    return scratch.store(members.join(scratch.store(leaders).hint("shuffle_hash"), "bucket"))
+
+
 def cluster_buckets(
-    followers: DataFrame,
+    shared: DataFrame,
     verify: Callable[[DataFrame], DataFrame],
     scratch: Scratch,
     compatible: str = "true",
+    traits: DataFrame | None = None,
 ) -> DataFrame:
-    """The forest that verifying every pair of every bucket would give, at far less cost.
+    """The forest that verifying every pair of the :func:`shared_buckets` would give, at less cost.
 
-    ``followers`` comes from :func:`follow_leaders`, and ``verify`` keeps the true links of the
-    pairs ``(a, b)`` that it is given. Members are first verified against their bucket's leader,
-    which unites a group of near copies in linear time. While many pairs remain open and leaders
-    keep closing them, the next member leads. Then the pairs that still lie in different trees are
-    verified, if they are ``compatible`` (SQL on the members ``x`` and ``y``), so no link is lost.
+    ``verify`` keeps the true links of the pairs ``(a, b)`` that it is given. Each node is first
+    verified against the least of its leaders, which unites a group of near copies in linear time.
+    While many pairs remain open and such rounds keep closing them, a bucket's other trees get to
+    lead. Then the pairs that still lie in different trees are verified, if they are ``compatible``
+    (SQL on the members ``x`` and ``y``, with their nodes' ``traits``), so no link is lost.
     """
-    forest, open_before = None, float("inf")
+    forest, led, open_before = None, shared, float("inf")
     while True:
-        spokes = followers.selectExpr("node AS a", "leader AS b").distinct()
-        forest = union_find(verify(spokes), scratch, forest)
-        members = find(followers.drop("leader").selectExpr("*", "node AS root"), "root", forest)
+        spokes = led.groupBy(F.col("node").alias("a")).agg(F.expr("min(leader) AS b"))
+        forest = union_find(verify(spokes.where("a != b")), scratch, forest)
+        members = find(shared.drop("leader").selectExpr("*", "node AS root"), "root", forest)
         members, member_count = scratch.store_and_measure(members, "count(*)")
         mixed, open_pairs = scratch.store_and_measure(
             sized_for(mixed_buckets(members), member_count), "coalesce(sum(open_pairs), 0)"
@@ -70,21 +90,10 @@ def cluster_buckets(
         if not open_pairs:
             return forest
         if open_pairs <= _PAIRS_PER_MEMBER * member_count or open_pairs > open_before / 2:
-            return union_find(verify(pairs_across(members, mixed, compatible)), scratch, forest)
-        undecided = members.drop("root").join(mixed, "bucket", "left_semi")
-        followers, open_before = follow_leaders(undecided, scratch), open_pairs
-
-
-def follow_leaders(members: DataFrame, scratch: Scratch) -> DataFrame:
-    """The ``members`` ``(bucket, node, ...)`` other than each bucket's smallest, its ``leader``."""
-    leaders = (
-        members.groupBy("bucket")
-        .agg(*exprs("min(node) AS leader", "count(*) AS members"))
-        .where("members > 1")
-        .drop("members")
-    )
-    led = members.join(scratch.store(leaders).hint("shuffle_hash"), "bucket")
-    return scratch.store(led.where("node != leader"))
+            pairs = pairs_across(members, mixed, compatible, traits)
+            return union_find(verify(pairs), scratch, forest)
+        outsiders = members.join(mixed, "bucket").where("root != main_root")
+        led, open_before = shared_buckets(outsiders.select("bucket", "node"), scratch), open_pairs
 
 
 def mixed_buckets(members: DataFrame) -> DataFrame:
@@ -96,7 +105,7 @@ def mixed_buckets(members: DataFrame) -> DataFrame:
         .agg(
             *exprs(
                 "sum(tree) AS members",
-                "max(struct(tree, root)).root AS main_root",
+                "min_by(root, struct(-tree, root)) AS main_root",
                 "(pow(sum(tree), 2) - sum(pow(tree, 2))) / 2 AS open_pairs",
                 "count(*) AS trees",
             )
@@ -105,26 +114,25 @@ def mixed_buckets(members: DataFrame) -> DataFrame:
     )
 
 
-def pairs_across(members: DataFrame, mixed: DataFrame, compatible: str) -> DataFrame:
+def pairs_across(
+    members: DataFrame, mixed: DataFrame, compatible: str, traits: DataFrame | None = None
+) -> DataFrame:
     """The distinct, ``compatible`` pairs ``(a, b)`` that share a bucket but not a root.
 
     Only members outside a bucket's largest tree look for partners, and a large bucket is cut into
     blocks that different tasks search.
     """
-    placed = (
-        members.selectExpr("bucket", "struct(*) AS member")
-        .join(mixed, "bucket")
-        .selectExpr("*", f"ceil(members / {_MEMBERS_PER_BLOCK}) AS blocks")
-    )
-    seekers = placed.where("member.root != main_root").selectExpr(
-        "bucket", "main_root", "member AS x", "explode(sequence(0L, blocks - 1)) AS block"
-    )
-    partners = placed.selectExpr(
-        "bucket", "member AS y", "pmod(xxhash64(member.node), blocks) AS block"
+    blocks = f"ceil(members / {_MEMBERS_PER_BLOCK}) AS blocks"
+    placed = members.join(mixed.selectExpr("bucket", "main_root", blocks), "bucket")
+    if traits is not None:
+        placed = placed.join(traits, "node")
+    seekers = placed.where("root != main_root").selectExpr(
+        "bucket", "struct(*) AS x", "explode(sequence(0L, blocks - 1)) AS block"
     )
+    partners = placed.selectExpr("bucket", "struct(*) AS y", "pmod(xxhash64(node), blocks) AS block")
     return (
         seekers.join(partners, ["bucket", "block"])
-        .where(f"(y.root = main_root OR y.root < x.root) AND ({compatible})")
+        .where(f"(y.root = y.main_root OR y.root < x.root) AND ({compatible})")
         .selectExpr("greatest(x.node, y.node) AS a", "least(x.node, y.node) AS b")
         .distinct()
     )

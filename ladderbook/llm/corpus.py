@@ -12,6 +12,11 @@ DOCUMENT_KEY = ["doc_order", "doc_hash"]
 _LAST_ID = 2**63 - 1
 
 
+def has_word(text: str) -> str:
+    """SQL: whether ``text`` has a word. Trimming is several times cheaper than the pattern."""
+    return rf"ltrim(' \t\n\u000B\u000C\r', {text}) != ''"
+
+
 def keyed(docs: DataFrame) -> DataFrame:
     """Each row as the struct ``document``, beside its ``DOCUMENT_KEY``.
 

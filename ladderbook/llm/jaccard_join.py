@@ -22,9 +22,9 @@ from ladderbook.functions import exprs, listed
 from ladderbook.llm.components import (
     cluster_buckets,
     find,
-    follow_leaders,
     mixed_buckets,
     pairs_across,
+    shared_buckets,
 )
 from ladderbook.llm.corpus import DOCUMENT_KEY, keyed
 from ladderbook.llm.scratch import Scratch
@@ -101,7 +101,7 @@ def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
     with Scratch(docs.sparkSession, "jaccard-join") as scratch:
         rows, sets, profiles = _index(docs, similarity, scratch)
         forest = cluster_buckets(
-            follow_leaders(_prefix_members(profiles), scratch),
+            shared_buckets(_prefix_members(profiles), scratch),
             lambda pairs: _verified(pairs, profiles, similarity).select("a", "b"),
             scratch,
             compatible=similarity.reached("least(x.room, y.room)"),

@@ -12,14 +12,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ladderbook.functions import exprs, listed
-from ladderbook.llm.components import cluster_buckets, find, follow_leaders
-from ladderbook.llm.corpus import DOCUMENT_KEY, WORD, keyed
+from ladderbook.llm.components import cluster_buckets, find, node_id, shared_buckets
+from ladderbook.llm.corpus import DOCUMENT_KEY, has_word, keyed
 from ladderbook.llm.scratch import Scratch
-from ladderbook.session import pin
+from ladderbook.session import pin, shuffle_partitions
 
 _LINE_KEY = ["line_hash", "line_check"]
-_SHINGLES_PER_ROW = 8
-_HASHES = [f"hash_{i}" for i in range(_SHINGLES_PER_ROW)]
+_HASHES = [f"hash_{i}" for i in range(32)]
+_FEW_HASHES = _HASHES[:8]
+_BITMAP_WORDS = 16
 
 
 @dataclass(frozen=True)
@@ -72,7 +73,7 @@ def _cut_texts(docs: DataFrame, matching: LineMatching) -> DataFrame:
     return split.selectExpr(
         "document",
         rf"IF(cut IS NULL, document.text, array_join({remaining}, '\n')) AS text",
-        f"bigint(coalesce(array_size(filter(lines, line -> line RLIKE {WORD})), 0)) AS n_lines",
+        f"bigint(coalesce(array_size(filter(lines, line -> {has_word('line')})), 0)) AS n_lines",
         "bigint(coalesce(array_size(cut), 0)) AS n_lines_removed",
     )
 
@@ -94,7 +95,7 @@ def _lines(documents: DataFrame) -> DataFrame:
         documents.selectExpr(
             *DOCUMENT_KEY, r"posexplode(split(document.text, '\n')) AS (line_number, line)"
         )
-        .where(f"line RLIKE {WORD}")
+        .where(has_word("line"))
         .selectExpr("*", "xxhash64(line) AS line_hash", "xxhash64(1, line) AS line_check")
     )
 
@@ -102,8 +103,8 @@ def _lines(documents: DataFrame) -> DataFrame:
 def _lines_to_cut(lines: DataFrame, matching: LineMatching, scratch: Scratch) -> DataFrame:
     """The documents that lose lines, each with the numbers of those lines in ``cut``."""
     signed = scratch.store(_signatures(lines, matching))
-    followers = follow_leaders(signed.selectExpr("explode(buckets) AS bucket", "node"), scratch)
-    candidates = followers.selectExpr("explode(array(node, leader)) AS node", "true AS is_candidate")
+    shared = shared_buckets(signed.selectExpr("explode(buckets) AS bucket", "node"), scratch)
+    candidates = shared.selectExpr("node", "true AS is_candidate")
     suspects = (
         signed.join(candidates.distinct(), "node", "left")
         .where("copies > 1 OR is_candidate")
@@ -113,8 +114,14 @@ def _lines_to_cut(lines: DataFrame, matching: LineMatching, scratch: Scratch) ->
         lines.join(suspects.hint("shuffle_hash"), _LINE_KEY).drop(*_LINE_KEY)
     )
     texts = occurrences.where("is_candidate").select("node", "line").distinct()
-    sets = scratch.store(_shingle_sets(texts, matching))
-    forest = cluster_buckets(followers, lambda pairs: _alike(pairs, sets, matching), scratch)
+    profiles = scratch.store(_with_bitmaps(texts, matching))
+    forest = cluster_buckets(
+        shared,
+        lambda pairs: _alike(pairs, profiles, matching),
+        scratch,
+        compatible=_may_be_alike(matching),
+        traits=profiles.drop("line"),
+    )
 
     place = f"struct({listed(DOCUMENT_KEY)}, line_number) AS place"
     placed = find(occurrences.selectExpr("node", place), "node", forest)
@@ -128,8 +135,10 @@ def _lines_to_cut(lines: DataFrame, matching: LineMatching, scratch: Scratch) ->
     )
 
 
-def _shingle_hashes(lines: DataFrame, keys: list[str], matching: LineMatching) -> DataFrame:
-    """The hashes of all shingles of each line, several to a row.
+def _shingle_hashes(
+    lines: DataFrame, keys: list[str], matching: LineMatching, names: list[str] = _HASHES
+) -> DataFrame:
+    """The hashes of all shingles of each line, several to a row, in the columns ``names``.
 
     Exploded rows run as generated code, which lambdas over arrays do not, and in fixed-width
     units a shingle is found without scanning the line. The last row repeats the last shingle.
@@ -137,13 +146,13 @@ def _shingle_hashes(lines: DataFrame, keys: list[str], matching: LineMatching) -
     width = 2 * matching.shingle_chars
     hashes = (
         f"xxhash64(substring(units, least(start + {2 * i}, last_start), {width})) AS {name}"
-        for i, name in enumerate(_HASHES)
+        for i, name in enumerate(names)
     )
     return (
         lines.selectExpr(*keys, "encode(make_valid_utf8(line), 'UTF-16LE') AS units")
         .selectExpr("*", f"greatest(length(units) - {width - 1}, 1) AS last_start")
-        .selectExpr("*", f"explode(sequence(1, last_start, {2 * _SHINGLES_PER_ROW})) AS start")
-        .selectExpr(*keys, "start", *hashes)
+        .selectExpr("*", f"explode(sequence(1, last_start, {2 * len(names)})) AS start")
+        .selectExpr(*keys, "start", "last_start", *hashes)
     )
 
 
@@ -166,23 +175,64 @@ def _signatures(lines: DataFrame, matching: LineMatching) -> DataFrame:
         _shingle_hashes(lines, _LINE_KEY, matching)
         .groupBy(*_LINE_KEY)
         .agg(*exprs("count_if(start = 1) AS copies", f"array({listed(buckets)}) AS buckets"))
-        .selectExpr("*", "monotonically_increasing_id() AS node")
+        .selectExpr("*", f"{node_id('monotonically_increasing_id()', 'copies')} AS node")
     )
 
 
-def _shingle_sets(texts: DataFrame, matching: LineMatching) -> DataFrame:
-    gathered = f"array_distinct(flatten(collect_list(array({listed(_HASHES)})))) AS shingles"
-    return _shingle_hashes(texts.repartition("node"), ["node"], matching).groupBy("node").agg(
-        F.expr(gathered)
+def _with_bitmaps(texts: DataFrame, matching: LineMatching) -> DataFrame:
+    """Add each line's number of ``shingles``, and a ``bitmap`` in which each of them sets a bit."""
+
+    def word(number: int) -> str:
+        bits = (
+            f"shiftleft(bigint({name} & {_BITMAP_WORDS - 1} = {number}), "
+            f"int(shiftrightunsigned({name}, 58)))"
+            for name in _FEW_HASHES
+        )
+        return f"bit_or({' | '.join(bits)})"
+
+    texts = texts.repartition(shuffle_partitions(texts), "node")
+    bitmaps = (
+        _shingle_hashes(texts, ["node"], matching, _FEW_HASHES)
+        .groupBy(*exprs("node", "(last_start + 1) DIV 2 AS shingles"))
+        .agg(F.expr(f"array({listed(map(word, range(_BITMAP_WORDS)))}) AS bitmap"))
     )
+    return texts.join(bitmaps, "node")
+
+
+def _may_be_alike(matching: LineMatching) -> str:
+    """SQL that is true for all lines ``x`` and ``y`` that link, and for few others.
 
+    A bit that is set in just one of the bitmaps proves a shingle that the other line lacks.
+    """
+    proven = " + ".join(f"bit_count(x.bitmap[{i}] ^ y.bitmap[{i}])" for i in range(_BITMAP_WORDS))
+    allowed = f"{100 - matching.percent} * (x.shingles + y.shingles)"
+    return f"{100 + matching.percent} * ({proven}) <= {allowed}"
+
+
+def _alike(pairs: DataFrame, profiles: DataFrame, matching: LineMatching) -> DataFrame:
+    """The ``pairs`` whose shingle sets reach the required similarity.
 
-def _alike(pairs: DataFrame, sets: DataFrame, matching: LineMatching) -> DataFrame:
-    """The ``pairs`` whose shingle sets reach the required similarity."""
-    common = "size(array_intersect(of_a, of_b))"
+    A set is eight times as large as its line, so it is built only after the last shuffle.
+    """
+    sides = profiles.selectExpr("node", "struct(line, shingles, bitmap)")
+    both_lines = (
+        pairs.join(sides.toDF("b", "y"), "b")
+        .join(sides.toDF("a", "x"), "a")
+        .where(_may_be_alike(matching))
+        .repartition(shuffle_partitions(pairs), "a", "b")
+        .selectExpr("a", "b", "posexplode(array(x.line, y.line)) AS (side, line)")
+    )
+    hashes = _shingle_hashes(both_lines, ["a", "b", "side"], matching)
+    sets = (
+        f"array_distinct(flatten(collect_list(hashes) FILTER (WHERE side = {side}))) AS of_{name}"
+        for side, name in enumerate("ab")
+    )
+    common = "(size(of_a) - size(array_except(of_a, of_b)))"
+    # The generator keeps the hashing out of the aggregate, which would interpret it.
     return (
-        pairs.join(sets.toDF("a", "of_a"), "a")
-        .join(sets.toDF("b", "of_b"), "b")
+        hashes.selectExpr("a", "b", "side", f"explode(array(array({listed(_HASHES)}))) AS hashes")
+        .groupBy("a", "b")
+        .agg(*exprs(*sets))
         .where(f"{100 + matching.percent}L * {common} >= {matching.percent}L * (size(of_a) + size(of_b))")
         .select("a", "b")
     )
