@@ -134,7 +134,8 @@ def _sum_cells(cells: str) -> str:
 
 
 def _subtract(sketch: str, other: str) -> str:
-    negated = "named_struct('cell', c.cell, 'count', -c.count, 'digests', c.digests, 'checks', c.checks)"
+    negated = """named_struct('cell', c.cell, 'count', -c.count,
+        'digests', c.digests, 'checks', c.checks)"""
     return _sum_cells(f"concat({sketch}, transform({other}, c -> {negated}))")
 
 

@@ -77,7 +77,7 @@ class LanguageModel:
 
 
 def train_language_model(docs: DataFrame) -> LanguageModel:
-    """Learn from the whole ``text`` of all rows that have a ``lang``; repeated rows count each time.
+    """Learn from the whole ``text`` of all rows with a ``lang``; repeated rows count each time.
 
     The model has a fixed size of 1 MB per language, and up to 256 languages. A language without a
     single letter in its texts is not learned.
@@ -99,7 +99,9 @@ def train_language_model(docs: DataFrame) -> LanguageModel:
     rows = pc.index_in(counted["lang"], languages).to_numpy()
     counts[rows, counted["feature"].to_numpy()] = counted["uses"].to_numpy()
 
-    n_grams, scripts = (part / part.sum(1, keepdims=True) for part in np.hsplit(counts, [_FEATURES]))
+    n_grams, scripts = (
+        part / part.sum(1, keepdims=True) for part in np.hsplit(counts, [_FEATURES])
+    )
     pooled = n_grams.sum(axis=0) / max(len(languages), 1)
     # Leaning on the pooled frequencies bounds the cost of an n-gram that a language has not shown.
     lift = np.divide(n_grams, pooled, out=np.ones_like(n_grams), where=pooled > 0)
@@ -123,11 +125,10 @@ def identify_languages(
     """
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(model)
-    fields = "lang_pred string, score double, spans array<struct<start:long, end:long, lang:string>>"
     labels = per_text(
         spark,
         lambda texts: _label(texts, shared.value, switch_penalty),
-        fields,
+        "lang_pred string, score double, spans array<struct<start:long, end:long, lang:string>>",
         slice_bytes=_SLICE_BYTES_TIMES_LANGUAGES // max(len(model.languages), 4),
     )
     return with_fields(docs, labels)
@@ -261,7 +262,11 @@ def _label(texts: pa.Array, model: LanguageModel, switch_penalty: float) -> dict
     first, after_last = runs(labels + 1, words.offsets)
     origin = words.text_starts[text_of[first]]
     spans = pa.StructArray.from_arrays(
-        [words.starts[first] - origin, words.ends[after_last - 1] - origin, names.take(labels[first])],
+        [
+            words.starts[first] - origin,
+            words.ends[after_last - 1] - origin,
+            names.take(labels[first]),
+        ],
         ["start", "end", "lang"],
     )
     return {

@@ -95,7 +95,9 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, packing: Packing = Pack
     )
 
 
-def assemble_sequences(pieces: DataFrame, packing: Packing = Packing(), pad_id: int = 0) -> DataFrame:
+def assemble_sequences(
+    pieces: DataFrame, packing: Packing = Packing(), pad_id: int = 0
+) -> DataFrame:
     """The sequences made of ``pieces``: padded ``ids``, ``n_tokens``, ``doc_ids`` and ``offsets``.
 
     A sequence whose number of tokens is a power of two is left unpadded.

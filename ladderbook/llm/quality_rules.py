@@ -72,7 +72,9 @@ RULES = (
         "n_words >= 25 AND n_short_words < 0.05 * n_words",
         "n_short_words > 0.15 * n_words",
     ),
-    Rule("top_word", "n_words >= 25 AND n_top_word > 0.25 * n_words", "n_top_word < 0.12 * n_words"),
+    Rule(
+        "top_word", "n_words >= 25 AND n_top_word > 0.25 * n_words", "n_top_word < 0.12 * n_words"
+    ),
     Rule("repeated_lines", "n_dup_lines > 0.35 * n_lines", "n_dup_lines < 0.1 * n_lines"),
     Rule("repeated_phrases", "n_repeat_words > 0.2 * n_words", "n_repeat_words < 0.1 * n_words"),
     Rule("line_endings", "n_ended_lines < 0.3 * n_lines", "n_ended_lines > 0.9 * n_lines"),

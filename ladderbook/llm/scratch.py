@@ -8,6 +8,7 @@ from ladderbook.functions import exprs
 from ladderbook.session import scratch_folder
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_FAST_COMPRESSION = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
 _NARROW_ROWS_PER_TASK = 200_000
 
 
@@ -42,7 +43,7 @@ class Scratch:
         """
         self._tables += 1
         path = f"{self._folder}/{self._tables}"
-        rows.write.option("parquet.compression.codec.zstd.level", 1).parquet(path, compression="zstd")
+        rows.write.options(**_FAST_COMPRESSION).parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
     def store_and_measure(self, rows: DataFrame, *aggregates: str) -> tuple:

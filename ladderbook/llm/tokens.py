@@ -58,7 +58,7 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
-    """Add ``n_bytes`` (UTF-8) and ``n_tokens`` of each whole ``text``, in place of any such columns.
+    """Add ``n_bytes`` (UTF-8) and ``n_tokens`` of each whole ``text``, replacing any such columns.
 
     Nothing is added, padded or truncated, and a special token's string in a text counts as that
     token. A null text counts as empty. Rows are counted one by one, whatever their other columns.
@@ -126,7 +126,9 @@ class _Segmenter:
         for i, result in zip(unknown, computed):
             results[i] = result
         self._recent.update(
-            (segments[i], results[i]) for i in missed if len(segments[i]) <= _REMEMBERED_SEGMENT_BYTES
+            (segments[i], results[i])
+            for i in missed
+            if len(segments[i]) <= _REMEMBERED_SEGMENT_BYTES
         )
         return results
 
@@ -142,7 +144,9 @@ class TokenEncoder(_Segmenter):
 
     def _encode_segments(self, segments: list[str]) -> list[bytes]:
         encode = self.tokenizer.encode
-        return [np.array(encode(s, add_special_tokens=False).ids, "<u4").tobytes() for s in segments]
+        return [
+            np.array(encode(s, add_special_tokens=False).ids, "<u4").tobytes() for s in segments
+        ]
 
 
 class TokenCounter(_Segmenter):
@@ -201,7 +205,9 @@ def _is_wordwise(definition: dict) -> bool:
     def steps(step: dict | None) -> list[dict]:
         if step is None or step["type"] != "Sequence":
             return [step] if step else []
-        return [s for part in step.get("normalizers", step.get("pretokenizers")) for s in steps(part)]
+        return [
+            s for part in step.get("normalizers", step.get("pretokenizers")) for s in steps(part)
+        ]
 
     def is_among(step: dict, known: tuple[dict, ...]) -> bool:
         return any(all(step.get(key) == value for key, value in kind.items()) for kind in known)
@@ -210,5 +216,7 @@ def _is_wordwise(definition: dict) -> bool:
     return (
         all(is_among(step, _WORDWISE_STEPS + _WORD_SPLITTERS) for step in pipeline)
         and any(is_among(step, _WORD_SPLITTERS) for step in pipeline)
-        and not any(t["rstrip"] or re.search(r"\s", t["content"]) for t in definition["added_tokens"])
+        and not any(
+            t["rstrip"] or re.search(r"\s", t["content"]) for t in definition["added_tokens"]
+        )
     )
