@@ -142,8 +142,8 @@ def _subtract(sketch: str, other: str) -> str:
 def _peel(difference: str, width: str) -> str:
     """The ``items`` that can be peeled off a ``difference``, and the ``cells`` that then remain.
 
-    A cell whose count is 1 or -1 and whose checksum fits holds a single digest. Each round takes
-    all those out of their three cells and so empties at least one, which bounds the rounds.
+    A cell whose count is 1 or -1 and whose checksum fits holds a single digest. Each turn takes
+    all those out of their three cells and so empties at least one, which bounds the turns.
     """
     pure = "filter(state.cells, c -> abs(c.count) = 1 AND c.checks = xxhash64(c.digests))"
     singles = (
@@ -152,14 +152,14 @@ def _peel(difference: str, width: str) -> str:
     )
     undone = "transform(found, item -> named_struct('digest', item.digest, 'sign', -item.sign))"
     remaining = _sum_cells(f"concat(state.cells, {_cells(undone, width)})")
-    after_round = _let(
+    after_turn = _let(
         "found",
         _let("pure", pure, f"concat({listed(singles)})"),
         f"""struct({remaining} AS cells, concat(state.items, found) AS items,
             size(found) = 0 AS stalled, {width} AS width)""",
     )
-    rounds = f"""aggregate(
+    turns = f"""aggregate(
         coalesce(start.cell, array()),
         struct(start AS cells, {_NO_ITEMS} AS items, false AS stalled, {width} AS width),
-        (state, turn) -> IF(size(state.cells) = 0 OR state.stalled, state, {after_round}))"""
-    return _let("start", difference, rounds)
+        (state, turn) -> IF(size(state.cells) = 0 OR state.stalled, state, {after_turn}))"""
+    return _let("start", difference, turns)
