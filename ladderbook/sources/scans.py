@@ -1,8 +1,9 @@
 """Reading tables from Parquet: flat, in year folders, or as last published in a store."""
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from datetime import datetime
+from itertools import islice
 from urllib.parse import unquote
 
 import pyarrow as pa
@@ -40,12 +41,13 @@ def scan_table(spark: SparkSession, root: str, name: str, verify: bool = False)
         return as_declared(rows, name)
     path, in_year_folders = _locate(files, root, name)
     rows = _parquet_only(spark).schema(table.ddl).parquet(path)
-    in_files = [c for c in table.columns if not (in_year_folders and c == table.year_column)]
     if verify:
         require_declared_columns(name, dict(_with_merged_schema(spark, path, name).dtypes))
-        _require_in_every_file(rows, name, in_files)
-    elif table.year_column in in_files:
-        _require_in_files(files, rows.inputFiles()[:1], name, [table.year_column])
+        _require_in_every_file(rows, name)
+    elif table.year_column and not in_year_folders:
+        # Left in the JVM, as the public method would fetch all paths, one call at a time.
+        first_file = islice(rows._jdf.inputFiles(), 1)
+        _require_in_files(files, first_file, name, [table.year_column])
     in_order = rows.columns == list(table.columns)
     return rows if in_order else rows.selectExpr(*table.columns)
 
@@ -65,10 +67,8 @@ def scan_landed(spark: SparkSession, root: str, name: str) -> DataFrame:
     if is_store(files, root):
         rows = Store(spark, root).read(name)
     else:
-        path, in_year_folders = _locate(files, root, name)
-        rows = _with_merged_schema(spark, path, name)
-        in_files = [c for c in rows.columns if not (in_year_folders and c == year)]
-        _require_in_every_file(rows, name, in_files)
+        rows = _with_merged_schema(spark, _locate(files, root, name)[0], name)
+        _require_in_every_file(rows, name)
     if year and year not in rows.columns:
         raise SchemaError(f"{name}: {year} is missing")
     return rows
@@ -121,12 +121,13 @@ def _with_merged_schema(spark: SparkSession, path: str, name: str) -> DataFrame:
         raise SchemaError(f"{name}: its files differ in the type of a column") from error
 
 
-def _require_in_every_file(scanned: DataFrame, name: str, columns: Sequence[str]) -> None:
+def _require_in_every_file(scanned: DataFrame, name: str) -> None:
     """A merged schema hides the gaps of single files, so the executors read all their footers.
 
     Where PyArrow cannot reach the file system, the footers are read here instead.
     """
     spark, paths = scanned.sparkSession, scanned.inputFiles()
+    columns = _not_in_path(scanned.columns, paths[0]) if paths else []
 
     def incomplete(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -141,14 +142,19 @@ def _require_in_every_file(scanned: DataFrame, name: str, columns: Sequence[str]
 
 
 def _require_in_files(
-    files: FileSystem, uris: list[str], name: str, columns: Sequence[str]
+    files: FileSystem, uris: Iterable[str], name: str, columns: Sequence[str]
 ) -> None:
     for path in map(unquote, uris):
-        missing = sorted(set(columns) - set(files.parquet_columns(path)))
+        missing = sorted(set(_not_in_path(columns, path)) - set(files.parquet_columns(path)))
         if missing:
             raise SchemaError(f"{name}: {', '.join(missing)} is missing from {path}")
 
 
+def _not_in_path(columns: Sequence[str], path: str) -> list[str]:
+    """The columns that a file has to hold itself, since none of its folders names them."""
+    return [column for column in columns if f"/{column}=" not in path]
+
+
 def _is_open_to_arrow(uri: str) -> bool:
     try:
         files, path = pyarrow.fs.FileSystem.from_uri(uri)

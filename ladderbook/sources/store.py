@@ -200,7 +200,8 @@ class Store:
 
     def history(self) -> Iterator[dict[str, Files]]:
         """The tables of every commit so far."""
-        return (self._read_commit(version)[0] for version in range(1, self.version + 1))
+        commits = self._files.names(f"{self.root}/_commits")
+        return (self._read_commit(int(name.removesuffix(".json")))[0] for name in commits)
 
     def written_folders(self) -> list[tuple[str, str]]:
         """The table name and folder of every load, whether or not it was ever published."""

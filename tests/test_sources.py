@@ -8,7 +8,7 @@ import pytest
 
 from ladderbook.plans import inventory
 from ladderbook.sources.folders import append_batch, write_book, write_table
-from ladderbook.sources.scans import scan_book, scan_table
+from ladderbook.sources.scans import scan_book, scan_landed, scan_table
 from ladderbook.sources.schemas import SchemaError, conform_types
 from ladderbook.sources.store import Store
 from tests.support import arrow_table, rows_of
@@ -38,6 +38,14 @@ def test_every_scan_requires_the_year(spark, tmp_path):
         scan_table(spark, str(tmp_path), "claim_transactions")
 
 
+def test_columns_may_come_from_folders_at_any_level(spark, messy_dir, tmp_path):
+    claims = scan_table(spark, messy_dir, "claims")
+    delivered = claims.selectExpr("*", "'monday' AS batch")
+    delivered.write.partitionBy("batch", "accident_year").parquet(str(tmp_path / "claims"))
+    for scan in (scan_table, scan_landed):
+        assert rows_of(scan(spark, str(tmp_path), "claims"), *claims.columns) == rows_of(claims)
+
+
 def test_calendar_columns_become_dates_and_ids_long(spark):
     loose = spark.sql("SELECT 7 AS claim_id, TIMESTAMP_NTZ'2020-02-29 23:30:00' AS report_date")
     assert conform_types(loose).dtypes == [("claim_id", "bigint"), ("report_date", "date")]
