@@ -19,8 +19,8 @@ _MEMBERS_PER_BLOCK = 256
 def union_find(links: DataFrame, scratch: Scratch, forest: DataFrame | None = None) -> DataFrame:
     """The forest of the ``links`` ``(a, b)``, added to an earlier ``forest`` if there is one.
 
-    In each round every root adopts its smallest neighbour as parent, paths are compressed, and
-    links within a tree are dropped. The roots with a link left halve at least every second round.
+    In each sweep every root adopts its smallest neighbour as parent, paths are compressed, and
+    links within a tree are dropped. The roots with a link left halve at least every second sweep.
     """
     edges, edge_count = scratch.store_and_measure(_between_trees(links, forest), "count(*)")
     node_count = 0 if forest is None else forest.count()
@@ -68,15 +68,16 @@ def cluster_buckets(
     verify: Callable[[DataFrame], DataFrame],
     scratch: Scratch,
     compatible: str = "true",
-    traits: DataFrame | None = None,
+    describe: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """The forest that verifying every pair of the :func:`shared_buckets` would give, at less cost.
 
     ``verify`` keeps the true links of the pairs ``(a, b)`` that it is given. Each node is first
     verified against the least of its leaders, which unites a group of near copies in linear time.
-    While many pairs remain open and such rounds keep closing them, a bucket's other trees get to
+    While many pairs remain open and such turns keep closing them, a bucket's other trees get to
     lead. Then the pairs that still lie in different trees are verified, if they are ``compatible``
-    (SQL on the members ``x`` and ``y``, with their nodes' ``traits``), so no link is lost.
+    (SQL on the members ``x`` and ``y``), so no link is lost. ``describe`` can add columns for that
+    test to the nodes that need it.
     """
     forest, led, open_before = None, shared, float("inf")
     while True:
@@ -90,46 +91,48 @@ def cluster_buckets(
         if not open_pairs:
             return forest
         if open_pairs <= _PAIRS_PER_MEMBER * member_count or open_pairs > open_before / 2:
-            pairs = pairs_across(members, mixed, compatible, traits)
-            return union_find(verify(pairs), scratch, forest)
+            break
         outsiders = members.join(mixed, "bucket").where("root != main_root")
         led, open_before = shared_buckets(outsiders.select("bucket", "node"), scratch), open_pairs
 
+    undecided = scratch.store(members.join(mixed.drop("open_pairs"), "bucket"))
+    if describe is not None:
+        nodes = undecided.select("node").distinct()
+        undecided = undecided.join(scratch.store(describe(nodes)), "node")
+    return union_find(verify(pairs_across(undecided, compatible)), scratch, forest)
+
 
 def mixed_buckets(members: DataFrame) -> DataFrame:
-    """The buckets whose members have several roots: size, largest tree, and pairs across trees."""
+    """The buckets whose members have several roots: blocks, largest tree, and open pairs."""
     return (
         members.groupBy("bucket", "root")
         .agg(F.expr("count(*) AS tree"))
         .groupBy("bucket")
         .agg(
             *exprs(
-                "sum(tree) AS members",
+                f"ceil(sum(tree) / {_MEMBERS_PER_BLOCK}) AS blocks",
                 "min_by(root, struct(-tree, root)) AS main_root",
                 "(pow(sum(tree), 2) - sum(pow(tree, 2))) / 2 AS open_pairs",
                 "count(*) AS trees",
             )
         )
         .where("trees > 1")
+        .drop("trees")
     )
 
 
-def pairs_across(
-    members: DataFrame, mixed: DataFrame, compatible: str, traits: DataFrame | None = None
-) -> DataFrame:
+def pairs_across(members: DataFrame, compatible: str) -> DataFrame:
     """The distinct, ``compatible`` pairs ``(a, b)`` that share a bucket but not a root.
 
-    Only members outside a bucket's largest tree look for partners, and a large bucket is cut into
-    blocks that different tasks search.
+    ``members`` have the columns of :func:`mixed_buckets`. Only those outside a bucket's largest
+    tree look for partners, and a large bucket is cut into blocks that different tasks search.
     """
-    blocks = f"ceil(members / {_MEMBERS_PER_BLOCK}) AS blocks"
-    placed = members.join(mixed.selectExpr("bucket", "main_root", blocks), "bucket")
-    if traits is not None:
-        placed = placed.join(traits, "node")
-    seekers = placed.where("root != main_root").selectExpr(
+    seekers = members.where("root != main_root").selectExpr(
         "bucket", "struct(*) AS x", "explode(sequence(0L, blocks - 1)) AS block"
     )
-    partners = placed.selectExpr("bucket", "struct(*) AS y", "pmod(xxhash64(node), blocks) AS block")
+    partners = members.selectExpr(
+        "bucket", "struct(*) AS y", "pmod(xxhash64(node), blocks) AS block"
+    )
     return (
         seekers.join(partners, ["bucket", "block"])
         .where(f"(y.root = y.main_root OR y.root < x.root) AND ({compatible})")

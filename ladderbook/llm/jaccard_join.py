@@ -23,15 +23,19 @@ from ladderbook.llm.components import (
     cluster_buckets,
     find,
     mixed_buckets,
+    node_id,
     pairs_across,
     shared_buckets,
 )
-from ladderbook.llm.corpus import DOCUMENT_KEY, keyed
+from ladderbook.llm.corpus import DOCUMENT_KEY, has_word, keyed
+from ladderbook.llm.parity import may_reach, parity_bitmaps
 from ladderbook.llm.scratch import Scratch
 from ladderbook.llm.texts import per_text, window_hashes, word_hashes
+from ladderbook.operators.membership import likely_matches
 from ladderbook.session import pin
 
 _SCREEN_MARGIN = 1.5
+_ROOM = "least(x.room, y.room)"
 
 
 @dataclass(frozen=True)
@@ -66,15 +70,11 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     A null id sorts last, and texts that share an id are ordered by a hash. Of rows with the same
     id and text one stays, unless they have no words: such rows link to nothing, and all stay.
     """
-    firsts = _classes(docs, similarity).where("is_first").select(*DOCUMENT_KEY, "n_shingles")
-    copy = f"row_number() OVER (PARTITION BY {listed(DOCUMENT_KEY)} ORDER BY doc_hash) AS copy"
-    return (
-        keyed(docs)
-        .join(firsts.distinct(), DOCUMENT_KEY)
-        .selectExpr("*", copy)
-        .where("copy = 1 OR n_shingles = 0")
-        .select("document.*")
-    )
+    firsts = _classes(docs, similarity).where("is_first").select(*DOCUMENT_KEY).distinct()
+    has_words = has_word("coalesce(text, '')")
+    distinct_rows = keyed(docs.where(has_words)).dropDuplicates(DOCUMENT_KEY)
+    kept = distinct_rows.join(firsts, DOCUMENT_KEY).select("document.*")
+    return kept.union(docs.where(f"NOT {has_words}"))
 
 
 def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -84,10 +84,10 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> Dat
     its pairs, so prefer :func:`near_duplicate_classes` where the components are enough.
     """
     with Scratch(docs.sparkSession, "jaccard-join") as scratch:
-        _, sets, profiles = _index(docs, similarity, scratch)
+        _, sets, _, profiles = _index(docs, similarity, scratch)
         members = _prefix_members(profiles).selectExpr("*", "node AS root")
-        mixed = scratch.store(mixed_buckets(members))
-        candidates = pairs_across(members, mixed, similarity.reached("least(x.room, y.room)"))
+        members = members.join(scratch.store(mixed_buckets(members)), "bucket")
+        candidates = pairs_across(members, similarity.reached(_ROOM))
         return pin(
             _verified(candidates, profiles, similarity)
             .join(sets.selectExpr("node AS a", "least_id AS id_a"), "a")
@@ -99,19 +99,20 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> Dat
 
 def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
     with Scratch(docs.sparkSession, "jaccard-join") as scratch:
-        rows, sets, profiles = _index(docs, similarity, scratch)
+        rows, sets, whole_sets, profiles = _index(docs, similarity, scratch)
         forest = cluster_buckets(
             shared_buckets(_prefix_members(profiles), scratch),
             lambda pairs: _verified(pairs, profiles, similarity).select("a", "b"),
             scratch,
-            compatible=similarity.reached("least(x.room, y.room)"),
+            compatible=f"{similarity.reached(_ROOM)} AND {may_reach(similarity.percent)}",
+            describe=lambda nodes: parity_bitmaps(whole_sets.join(nodes, "node")),
         )
         rooted = find(sets, "node", forest)
         components = rooted.groupBy("node").agg(
             *exprs("min(least_id) AS component_id", "min(first_key) AS component_key")
         )
         by_set = rooted.join(scratch.store(components), "node")
-        is_first = f"n_shingles = 0 OR component_key = struct({listed(DOCUMENT_KEY)}) AS is_first"
+        is_first = f"component_key = struct({listed(DOCUMENT_KEY)}) AS is_first"
         return pin(
             rows.join(by_set.select("digest", "component_id", "component_key"), "digest", "left")
             .withColumn("component_id", F.coalesce("component_id", "doc_id"))
@@ -121,8 +122,8 @@ def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _index(
     docs: DataFrame, similarity: Similarity, scratch: Scratch
-) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Every row's set digest, the distinct sets, and the profiles of those that may have a link."""
+) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """Every row's digest, the distinct sets, and shingles and profiles of those that may link."""
     documents = keyed(docs)
 
     def shingled(rows: DataFrame, share: float, *columns: str) -> DataFrame:
@@ -134,22 +135,23 @@ def _index(
     screened_share = min(1.0, _SCREEN_MARGIN * (100 - similarity.percent) / 100)
     rows = shingled(documents, screened_share, *DOCUMENT_KEY, "document.doc_id AS doc_id")
     rows = scratch.store(rows.selectExpr("*", "monotonically_increasing_id() AS row_id"))
+    node = f"{node_id('min(row_id)', 'count(*)')} AS node"
     equal_sets = rows.where("n_shingles > 0").groupBy("digest", "n_shingles")
     sets = scratch.store(
         equal_sets.agg(
             *exprs(
-                "min(row_id) AS node",
+                node,
                 "min(doc_id) AS least_id",
                 f"min(struct({listed(DOCUMENT_KEY)})) AS first_key",
             )
         )
     )
-    screens = equal_sets.agg(*exprs("min(row_id) AS node", "first(shingles) AS shingles"))
+    screens = equal_sets.agg(*exprs(node, "first(shingles) AS shingles"))
     may_link = scratch.store(_screen(sets, screens, similarity))
     texts = documents.select(*DOCUMENT_KEY, F.expr("struct(document.text) AS document"))
-    texts = texts.join(may_link, DOCUMENT_KEY).dropDuplicates(["node"])
-    whole_sets = scratch.store(shingled(texts, 1.0, "node"))
-    return rows, sets, scratch.store(_profiles(whole_sets, similarity, scratch))
+    texts = likely_matches(texts, may_link, "doc_hash").join(may_link, DOCUMENT_KEY)
+    whole_sets = scratch.store(shingled(texts.dropDuplicates(["node"]), 1.0, "node"))
+    return rows, sets, whole_sets, scratch.store(_profiles(whole_sets, similarity, scratch))
 
 
 def _shingle_sets(texts: pa.Array, width: int, share: float) -> dict:

@@ -120,7 +120,7 @@ def _lines_to_cut(lines: DataFrame, matching: LineMatching, scratch: Scratch) ->
         lambda pairs: _alike(pairs, profiles, matching),
         scratch,
         compatible=_may_be_alike(matching),
-        traits=profiles.drop("line"),
+        describe=lambda nodes: profiles.drop("line").join(nodes, "node"),
     )
 
     place = f"struct({listed(DOCUMENT_KEY)}, line_number) AS place"
