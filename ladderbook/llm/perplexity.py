@@ -17,11 +17,11 @@ from functools import cached_property
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import xxhash
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ladderbook.functions import exprs
 from ladderbook.llm.scratch import Scratch
 from ladderbook.llm.texts import offsets_of, owners, ranges, ship_library, slices, word_hashes
 from ladderbook.operators.rows import union_all
@@ -103,7 +103,9 @@ def train_trigram_model(
     model_folder = Scratch(spark, "trigram-model")
     with Scratch(spark, "trigram-training") as scratch:
         texts = scratch.store(trusted.selectExpr("string(text)"))
-        vocabulary = _vocabulary(texts, vocabulary_size, shards or shuffle_partitions(texts), scratch)
+        vocabulary = _vocabulary(
+            texts, vocabulary_size, shards or shuffle_partitions(texts), scratch
+        )
         shared = spark.sparkContext.broadcast(vocabulary)
 
         def counted(rows: DataFrame, keys_of: Callable) -> DataFrame:
@@ -132,7 +134,9 @@ def train_trigram_model(
             model_folder.store(spread).selectExpr("*", "2 AS n")
         )
         discounts = {3: _discounts(trigrams), 2: _discounts(bigrams)}
-        return TrigramModel(vocabulary, counts, discounts, _word_probabilities(unigrams, vocabulary))
+        return TrigramModel(
+            vocabulary, counts, discounts, _word_probabilities(unigrams, vocabulary)
+        )
 
 
 def score_documents(docs: DataFrame, model: TrigramModel, passes: int = 4) -> DataFrame:
@@ -145,17 +149,22 @@ def score_documents(docs: DataFrame, model: TrigramModel, passes: int = 4) -> Da
     spark = docs.sparkSession
     ship_library(spark)
     texts = docs.selectExpr(_TEXT_KEY, "string(text)")
+    # In a fixed order, a task that is retried cuts its texts into the same slices again.
+    ordered = texts.sortWithinPartitions("text_key")
     shared = spark.sparkContext.broadcast((model.vocabulary, model.discounts, model.unigrams))
     shards = np.arange(len(model.vocabulary.shard_starts))
     with Scratch(spark, "perplexity") as scratch:
         lanes = _lanes(texts, shared, len(shards))
-        partial_sums = union_all(
-            scratch.store(_score_shards(texts, model.counts, shared, lanes, part[0], part[-1]))
+        answers = union_all(
+            scratch.store(_ask_shards(ordered, model.counts, shared, lanes, part[0], part[-1]))
             for part in np.array_split(shards, min(passes, len(shards)))
         )
-        # Rounding removes the trace that the order of the sums leaves.
-        perplexity = "exp(-round(sum(log_probability) / sum(tokens), 9)) AS perplexity"
-        scores = partial_sums.groupBy("text_key").agg(F.expr(perplexity))
+        scores = (
+            answers.groupBy("slice")
+            .applyInArrow(_perplexities, "text_key long, perplexity double")
+            .groupBy("text_key")
+            .agg(F.expr("min(perplexity) AS perplexity"))
+        )
         rows = docs.selectExpr("doc_id", "lang", _TEXT_KEY)
         return pin(rows.join(scores, "text_key", "left").drop("text_key"))
 
@@ -168,19 +177,9 @@ def threshold_by_language(scored: DataFrame, quantile: float = 0.9) -> DataFrame
     kept. The two columns replace any of the same name.
     """
     level = f"ceil(ln(perplexity) * {_BINS_PER_NAT})"
-    thresholds = pin(
-        scored.where("perplexity IS NOT NULL")
-        .groupBy(*exprs("struct(lang) AS language", f"{level} AS level"))
-        .count()
-        .selectExpr(
-            "*",
-            "sum(count) OVER (PARTITION BY language ORDER BY level) AS so_far",
-            "sum(count) OVER (PARTITION BY language) AS documents",
-        )
-        .where(f"so_far >= {quantile} * documents")
-        .groupBy("language")
-        .agg(F.expr("min(level) AS highest"))
-    )
+    highest = f"bigint(percentile_disc({quantile}) WITHIN GROUP (ORDER BY {level})) AS highest"
+    # Rounded to levels, the perplexities that this aggregate has to hold are few at any scale.
+    thresholds = pin(scored.groupBy(F.expr("struct(lang) AS language")).agg(F.expr(highest)))
     rows = scored.selectExpr("struct(*) AS row", "struct(lang) AS language", f"{level} AS level")
     judged = (
         F.col("row")
@@ -233,7 +232,7 @@ def _sum_blocks(blocks: pa.Table) -> pa.Table:
 def _spread_bigrams(
     batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary
 ) -> Iterator[pa.RecordBatch]:
-    """Copy the bigrams ``v w`` to all shards with trigrams ``u v w``: a vocabulary's worth at most."""
+    """Copy the bigrams ``v w`` to all shards with trigrams ``u v w``."""
     first_words = np.append(vocabulary.shard_starts >> 2 * _ID_BITS, _ID_MASK)
     for block in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
         keys, counts = _merged(block)
@@ -285,7 +284,7 @@ class _Order:
 
 
 def _lanes(texts: DataFrame, shared, shards: int) -> np.ndarray:
-    """Over how many tasks each shard's trigrams are spread, by its load in a sample of the texts."""
+    """Over how many tasks each shard's trigrams are spread, by its load in a sample."""
 
     def loads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = shared.value[0]
@@ -294,15 +293,19 @@ def _lanes(texts: DataFrame, shared, shards: int) -> np.ndarray:
             yield pa.record_batch(list(found), ["shard", "tokens"])
 
     sample = texts.select("text").sample(_LOAD_SAMPLE, seed=0)
-    load = dict(sample.mapInArrow(loads, "shard long, tokens long").groupBy("shard").sum("tokens").collect())
+    parts = sample.mapInArrow(loads, "shard long, tokens long")
+    load = dict(parts.groupBy("shard").sum("tokens").collect())
     per_task = 2 * max(sum(load.values()), 1) / max(shards, shuffle_partitions(texts))
     return np.array([max(1, math.ceil(load.get(shard, 0) / per_task)) for shard in range(shards)])
 
 
-def _score_shards(
+def _ask_shards(
     texts: DataFrame, counts: DataFrame, shared, lanes: np.ndarray, first: int, last: int
 ) -> DataFrame:
-    """Each text's number of trigrams in the shards ``first`` to ``last``, and their log sum."""
+    """What the shards ``first`` to ``last`` answer each slice of texts.
+
+    Texts go by their number in the slice, and one block carries the ``roster`` of their keys.
+    """
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = shared.value[0]
@@ -314,18 +317,16 @@ def _score_shards(
                 keys, text_of = vocabulary.trigrams(part)
                 chosen = np.flatnonzero((keys >= low) & (keys < high))
                 chosen = chosen[np.argsort(keys[chosen])]
-                keys, askers = keys[chosen], text_keys[text_of[chosen]]
-                blocks = [
-                    _question(shard, text_keys.sum() % lanes[shard], keys[own], askers[own])
-                    for shard, own in vocabulary.by_shard(keys)
-                ]
+                blocks = list(
+                    _questions(keys[chosen], text_of[chosen], text_keys, vocabulary, lanes)
+                )
                 if blocks:
                     yield pa.RecordBatch.from_pylist(blocks)
 
     def answer(questions: pa.Table, stored: pa.Table) -> pa.Table:
         return _answer(questions, stored, *shared.value[1:])
 
-    fields = "shard long, lane long, keys binary, text_keys binary, text_of binary"
+    fields = "shard long, lane long, slice long, roster binary, keys binary, text_of binary"
     lane_counts = F.from_json(F.lit(str(lanes.tolist())), "array<long>")
     lane = F.explode(F.sequence(F.lit(0).cast("long"), lane_counts[F.col("shard").cast("int")] - 1))
     stored = counts.where(f"shard BETWEEN {first} AND {last}").withColumn("lane", lane)
@@ -333,21 +334,28 @@ def _score_shards(
         texts.mapInArrow(ask, fields)
         .groupBy("shard", "lane")
         .cogroup(stored.groupBy("shard", "lane"))
-        .applyInArrow(answer, "text_key long, log_probability double, tokens long")
-        .groupBy("text_key")
-        .agg(*exprs("sum(log_probability) AS log_probability", "sum(tokens) AS tokens"))
+        .applyInArrow(answer, "slice long, roster binary, tokens binary, log_sums binary")
     )
 
 
-def _question(shard: int, lane: int, keys: np.ndarray, askers: np.ndarray) -> dict:
-    text_of, text_keys = pd.factorize(askers)
-    return {
-        "shard": shard,
-        "lane": lane,
-        "keys": _pack_keys(keys),
-        "text_keys": text_keys.tobytes(),
-        "text_of": _pack(text_of.astype("<u4")),
-    }
+def _questions(
+    keys: np.ndarray,
+    text_of: np.ndarray,
+    text_keys: np.ndarray,
+    vocabulary: Vocabulary,
+    lanes: np.ndarray,
+) -> Iterator[dict]:
+    roster = text_keys.tobytes()
+    name = xxhash.xxh64_intdigest(roster) >> 1
+    for number, (shard, own) in enumerate(vocabulary.by_shard(keys)):
+        yield {
+            "shard": shard,
+            "lane": name % lanes[shard],
+            "slice": name,
+            "roster": b"" if number else roster,
+            "keys": _pack_keys(keys[own]),
+            "text_of": _pack(text_of[own].astype("<u4")),
+        }
 
 
 def _answer(
@@ -357,16 +365,30 @@ def _answer(
     trigrams = _Order(*_merged(stored.filter(is_trigram)), discounts[3])
     bigram_keys, bigram_counts = _merged(stored.filter(~is_trigram))
     bigrams = _Order(bigram_keys >> _ID_BITS, bigram_counts, discounts[2])
-    schema = pa.schema({"text_key": "int64", "log_probability": "float64", "tokens": "int64"})
-    answers = []
-    for keys, text_keys, text_of in zip(*questions.select(["keys", "text_keys", "text_of"])):
+    tokens, log_sums = [], []
+    for keys, text_of in zip(questions["keys"], questions["text_of"]):
         v, u, w = _unpack_ids(keys)
         lower = bigrams.interpolate(_keys(0, v, w), unigrams[w])
         logs = np.log(trigrams.interpolate(_keys(v, u, w), lower))
         text_of = _unpack(text_of, "<u4")
-        columns = [np.frombuffer(text_keys.as_py(), np.int64), np.bincount(text_of, logs)]
-        answers.append(pa.record_batch([*columns, np.bincount(text_of)], schema))
-    return pa.Table.from_batches(answers, schema).combine_chunks()
+        asked = np.bincount(text_of)
+        tokens.append(_pack(asked.astype("<u4")))
+        log_sums.append(_pack(np.bincount(text_of, logs)[asked > 0]))
+    answers = {"tokens": pa.array(tokens, pa.binary()), "log_sums": pa.array(log_sums, pa.binary())}
+    return pa.table({"slice": questions["slice"], "roster": questions["roster"]} | answers)
+
+
+def _perplexities(answers: pa.Table) -> pa.Table:
+    """Add up what all shards answered one slice."""
+    text_keys = np.frombuffer(max(answers["roster"].to_pylist()), np.int64)
+    tokens, log_sums = np.zeros((2, len(text_keys)))
+    for counted, summed in zip(answers["tokens"], answers["log_sums"]):
+        asked = _unpack(counted, "<u4")
+        tokens[: len(asked)] += asked
+        log_sums[np.flatnonzero(asked)] += _unpack(summed, "<f8")
+    # Rounding removes the trace that the order of the sums leaves.
+    mean_logs = np.round(log_sums[tokens > 0] / tokens[tokens > 0], 9)
+    return pa.table({"text_key": text_keys[tokens > 0], "perplexity": np.exp(-mean_logs)})
 
 
 def _keys(first, second, third) -> np.ndarray:

@@ -16,6 +16,7 @@ from ladderbook.llm.packing import pack_documents
 from ladderbook.llm.perplexity import score_documents, threshold_by_language, train_trigram_model
 from ladderbook.llm.quality_rules import judge_documents
 from ladderbook.llm.tokens import count_tokens, tokenizer_file
+from ladderbook.operators.membership import likely_matches
 from ladderbook.session import scratch_folder
 
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -69,7 +70,9 @@ def perplexity_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's perplexity under a model of those labelled good, and whether it is kept."""
     docs = read_table(spark, data_dir, "documents")
     good = read_table(spark, data_dir, "labels").where("quality = 1 AND toxic IS DISTINCT FROM 1")
-    model = train_trigram_model(docs.join(good, "doc_id", "left_semi"))
+    ids = good.select("doc_id").distinct()
+    likely = likely_matches(docs.select("doc_id", "text"), ids, "bigint(doc_id)")
+    model = train_trigram_model(likely.join(ids, "doc_id"))
     return threshold_by_language(score_documents(docs, model))
 
 
@@ -99,7 +102,13 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every piece of every document lies in the training sequences, with its checksum."""
     docs = read_table(spark, data_dir, "documents")
     return pack_documents(docs, tokenizer_file(PACKING_TOKENIZER)).selectExpr(
-        "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset"
+        "doc_id",
+        "start",
+        "length",
+        "crc32(ids) AS ids_crc32",
+        "doc_tokens",
+        "sequence_id",
+        "offset",
     )
 
 
@@ -109,4 +118,6 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "text", "lang", "coalesce(crc32(string(doc_id)) % 4 = 2, false) AS held_out"
     )
     model = train_language_model(docs.where("NOT held_out"))
-    return identify_languages(docs, model).select("doc_id", "held_out", "lang_pred", "score", "spans")
+    return identify_languages(docs, model).select(
+        "doc_id", "held_out", "lang_pred", "score", "spans"
+    )
