@@ -149,8 +149,8 @@ def _index(
     screens = equal_sets.agg(*exprs(node, "first(shingles) AS shingles"))
     may_link = scratch.store(_screen(sets, screens, similarity))
     texts = documents.select(*DOCUMENT_KEY, F.expr("struct(document.text) AS document"))
-    texts = likely_matches(texts, may_link, "doc_hash").join(may_link, DOCUMENT_KEY)
-    whole_sets = scratch.store(shingled(texts.dropDuplicates(["node"]), 1.0, "node"))
+    texts = likely_matches(texts, may_link, "doc_hash").dropDuplicates(DOCUMENT_KEY)
+    whole_sets = scratch.store(shingled(texts.join(may_link, DOCUMENT_KEY), 1.0, "node"))
     return rows, sets, whole_sets, scratch.store(_profiles(whole_sets, similarity, scratch))
 
 
