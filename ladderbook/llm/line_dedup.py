@@ -14,13 +14,16 @@ from pyspark.sql import functions as F
 from ladderbook.functions import exprs, listed
 from ladderbook.llm.components import cluster_buckets, find, node_id, shared_buckets
 from ladderbook.llm.corpus import DOCUMENT_KEY, has_word, keyed
+from ladderbook.llm.parity import may_reach, parity_bitmaps
 from ladderbook.llm.scratch import Scratch
 from ladderbook.session import pin, shuffle_partitions
 
 _LINE_KEY = ["line_hash", "line_check"]
 _HASHES = [f"hash_{i}" for i in range(32)]
-_FEW_HASHES = _HASHES[:8]
-_BITMAP_WORDS = 16
+
+# The generator keeps the hashing out of the aggregate, which would interpret it.
+_AS_ARRAY = f"explode(array(array({listed(_HASHES)}))) AS hashes"
+_AS_SET = "array_distinct(flatten(collect_list(hashes) FILTER (WHERE {})))"
 
 
 @dataclass(frozen=True)
@@ -113,14 +116,13 @@ def _lines_to_cut(lines: DataFrame, matching: LineMatching, scratch: Scratch) ->
     occurrences = scratch.store(
         lines.join(suspects.hint("shuffle_hash"), _LINE_KEY).drop(*_LINE_KEY)
     )
-    texts = occurrences.where("is_candidate").select("node", "line").distinct()
-    profiles = scratch.store(_with_bitmaps(texts, matching))
+    texts = scratch.store(occurrences.where("is_candidate").select("node", "line").distinct())
     forest = cluster_buckets(
         shared,
-        lambda pairs: _alike(pairs, profiles, matching),
+        lambda pairs: _alike(pairs, texts, matching),
         scratch,
-        compatible=_may_be_alike(matching),
-        describe=lambda nodes: profiles.drop("line").join(nodes, "node"),
+        compatible=may_reach(matching.percent),
+        describe=lambda nodes: parity_bitmaps(_shingle_sets(texts.join(nodes, "node"), matching)),
     )
 
     place = f"struct({listed(DOCUMENT_KEY)}, line_number) AS place"
@@ -135,10 +137,8 @@ def _lines_to_cut(lines: DataFrame, matching: LineMatching, scratch: Scratch) ->
     )
 
 
-def _shingle_hashes(
-    lines: DataFrame, keys: list[str], matching: LineMatching, names: list[str] = _HASHES
-) -> DataFrame:
-    """The hashes of all shingles of each line, several to a row, in the columns ``names``.
+def _shingle_hashes(lines: DataFrame, keys: list[str], matching: LineMatching) -> DataFrame:
+    """The hashes of all shingles of each line, several to a row.
 
     Exploded rows run as generated code, which lambdas over arrays do not, and in fixed-width
     units a shingle is found without scanning the line. The last row repeats the last shingle.
@@ -146,13 +146,13 @@ def _shingle_hashes(
     width = 2 * matching.shingle_chars
     hashes = (
         f"xxhash64(substring(units, least(start + {2 * i}, last_start), {width})) AS {name}"
-        for i, name in enumerate(names)
+        for i, name in enumerate(_HASHES)
     )
     return (
         lines.selectExpr(*keys, "encode(make_valid_utf8(line), 'UTF-16LE') AS units")
         .selectExpr("*", f"greatest(length(units) - {width - 1}, 1) AS last_start")
-        .selectExpr("*", f"explode(sequence(1, last_start, {2 * len(names)})) AS start")
-        .selectExpr(*keys, "start", "last_start", *hashes)
+        .selectExpr("*", f"explode(sequence(1, last_start, {2 * len(_HASHES)})) AS start")
+        .selectExpr(*keys, "start", *hashes)
     )
 
 
@@ -179,60 +179,34 @@ def _signatures(lines: DataFrame, matching: LineMatching) -> DataFrame:
     )
 
 
-def _with_bitmaps(texts: DataFrame, matching: LineMatching) -> DataFrame:
-    """Add each line's number of ``shingles``, and a ``bitmap`` in which each of them sets a bit."""
-
-    def word(number: int) -> str:
-        bits = (
-            f"shiftleft(bigint({name} & {_BITMAP_WORDS - 1} = {number}), "
-            f"int(shiftrightunsigned({name}, 58)))"
-            for name in _FEW_HASHES
-        )
-        return f"bit_or({' | '.join(bits)})"
-
-    texts = texts.repartition(shuffle_partitions(texts), "node")
-    bitmaps = (
-        _shingle_hashes(texts, ["node"], matching, _FEW_HASHES)
-        .groupBy(*exprs("node", "(last_start + 1) DIV 2 AS shingles"))
-        .agg(F.expr(f"array({listed(map(word, range(_BITMAP_WORDS)))}) AS bitmap"))
+def _shingle_sets(texts: DataFrame, matching: LineMatching) -> DataFrame:
+    return (
+        _shingle_hashes(texts.repartition(shuffle_partitions(texts), "node"), ["node"], matching)
+        .selectExpr("node", _AS_ARRAY)
+        .groupBy("node")
+        .agg(F.expr(f"{_AS_SET.format('true')} AS shingles"))
     )
-    return texts.join(bitmaps, "node")
 
 
-def _may_be_alike(matching: LineMatching) -> str:
-    """SQL that is true for all lines ``x`` and ``y`` that link, and for few others.
-
-    A bit that is set in just one of the bitmaps proves a shingle that the other line lacks.
-    """
-    proven = " + ".join(f"bit_count(x.bitmap[{i}] ^ y.bitmap[{i}])" for i in range(_BITMAP_WORDS))
-    allowed = f"{100 - matching.percent} * (x.shingles + y.shingles)"
-    return f"{100 + matching.percent} * ({proven}) <= {allowed}"
-
-
-def _alike(pairs: DataFrame, profiles: DataFrame, matching: LineMatching) -> DataFrame:
+def _alike(pairs: DataFrame, texts: DataFrame, matching: LineMatching) -> DataFrame:
     """The ``pairs`` whose shingle sets reach the required similarity.
 
     A set is eight times as large as its line, so it is built only after the last shuffle.
     """
-    sides = profiles.selectExpr("node", "struct(line, shingles, bitmap)")
     both_lines = (
-        pairs.join(sides.toDF("b", "y"), "b")
-        .join(sides.toDF("a", "x"), "a")
-        .where(_may_be_alike(matching))
+        pairs.join(texts.toDF("b", "line_b"), "b")
+        .join(texts.toDF("a", "line_a"), "a")
         .repartition(shuffle_partitions(pairs), "a", "b")
-        .selectExpr("a", "b", "posexplode(array(x.line, y.line)) AS (side, line)")
+        .selectExpr("a", "b", "posexplode(array(line_a, line_b)) AS (side, line)")
     )
     hashes = _shingle_hashes(both_lines, ["a", "b", "side"], matching)
-    sets = (
-        f"array_distinct(flatten(collect_list(hashes) FILTER (WHERE side = {side}))) AS of_{name}"
-        for side, name in enumerate("ab")
-    )
+    sets = (f"{_AS_SET.format(f'side = {side}')} AS of_{name}" for side, name in enumerate("ab"))
     common = "(size(of_a) - size(array_except(of_a, of_b)))"
-    # The generator keeps the hashing out of the aggregate, which would interpret it.
+    needed = f"{matching.percent}L * (size(of_a) + size(of_b))"
     return (
-        hashes.selectExpr("a", "b", "side", f"explode(array(array({listed(_HASHES)}))) AS hashes")
+        hashes.selectExpr("a", "b", "side", _AS_ARRAY)
         .groupBy("a", "b")
         .agg(*exprs(*sets))
-        .where(f"{100 + matching.percent}L * {common} >= {matching.percent}L * (size(of_a) + size(of_b))")
+        .where(f"{100 + matching.percent}L * {common} >= {needed}")
         .select("a", "b")
     )
