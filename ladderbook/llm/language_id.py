@@ -25,10 +25,10 @@ from ladderbook.llm.texts import (
     offsets_of,
     owners,
     per_text,
+    prepare_tasks,
     ranges,
     runs,
     scramble,
-    ship_library,
     slices,
     sums,
 )
@@ -82,7 +82,7 @@ def train_language_model(docs: DataFrame) -> LanguageModel:
     The model has a fixed size of 1 MB per language, and up to 256 languages. A language without a
     single letter in its texts is not learned.
     """
-    ship_library(docs.sparkSession)
+    prepare_tasks(docs.sparkSession)
     labelled = docs.where("lang IS NOT NULL").selectExpr("string(lang)", "string(text)")
     if labelled.select("lang").distinct().count() > _MAX_LANGUAGES:
         raise ValueError(f"lang has more than {_MAX_LANGUAGES} different values")

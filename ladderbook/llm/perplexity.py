@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ladderbook.llm.scratch import Scratch
-from ladderbook.llm.texts import offsets_of, owners, ranges, ship_library, slices, word_hashes
+from ladderbook.llm.texts import offsets_of, owners, prepare_tasks, ranges, slices, word_hashes
 from ladderbook.operators.rows import union_all
 from ladderbook.session import pin, shuffle_partitions
 
@@ -99,7 +99,7 @@ def train_trigram_model(
     if not 0 < vocabulary_size <= _ID_MASK - _FIRST_WORD:
         raise ValueError(f"vocabulary_size must be from 1 to {_ID_MASK - _FIRST_WORD}")
     spark = trusted.sparkSession
-    ship_library(spark)
+    prepare_tasks(spark)
     model_folder = Scratch(spark, "trigram-model")
     with Scratch(spark, "trigram-training") as scratch:
         texts = scratch.store(trusted.selectExpr("string(text)"))
@@ -147,7 +147,7 @@ def score_documents(docs: DataFrame, model: TrigramModel, passes: int = 4) -> Da
     ``passes`` over the texts, which divides the shuffle space needed and changes no result.
     """
     spark = docs.sparkSession
-    ship_library(spark)
+    prepare_tasks(spark)
     texts = docs.selectExpr(_TEXT_KEY, "string(text)")
     # In a fixed order, a task that is retried cuts its texts into the same slices again.
     ordered = texts.sortWithinPartitions("text_key")

@@ -21,6 +21,7 @@ from pyspark.sql.types import StructType
 from ladderbook.session import scratch_folder
 from ladderbook.sources.filesystem import FileSystem
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SLICE_BYTES = 1 << 20
 _LONG_WORD_BYTES = 64
 _LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
@@ -29,8 +30,14 @@ _ODD = np.uint64(0x9E3779B97F4A7C15)
 _contexts_with_library = weakref.WeakSet()
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Let executors import this library, also where it is not installed on them."""
+def prepare_tasks(spark: SparkSession) -> None:
+    """Let executors import this library, also where it is not installed on them.
+
+    Unless the session has chosen a size, Arrow batches are made smaller too: JVM and Python each
+    hold several copies of one outside the heap.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "8m")
     package = Path(__file__).resolve().parents[1]
     if spark.sparkContext in _contexts_with_library or not package.is_dir():
         return
@@ -53,11 +60,12 @@ def per_text(
     slice_bytes: int = _SLICE_BYTES,
 ) -> Column:
     """A struct of ``fields`` for each ``text``; ``describe`` returns their columns for a slice."""
-    ship_library(spark)
+    prepare_tasks(spark)
     struct = StructType.fromDDL(fields)
     schema = to_arrow_schema(struct)
 
     def run(texts: pa.Array) -> pa.Array:
+        pa.default_memory_pool().release_unused()
         parts = (pa.record_batch(describe(part), schema) for part in slices(texts, slice_bytes))
         return pa.concat_arrays([part.to_struct_array() for part in parts])
 

@@ -16,6 +16,7 @@ from functools import cache, cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 
@@ -23,7 +24,7 @@ from ladderbook.llm.corpus import with_fields
 from ladderbook.llm.texts import binary_values, flat_bytes, is_space, per_text, sums
 from ladderbook.sources.filesystem import FileSystem
 
-_REMEMBERED_SEGMENTS = 400_000
+_REMEMBERED_SEGMENTS = 600_000
 _REMEMBERED_SEGMENT_BYTES = 48
 _LAST_SPACE = 0x3000
 
@@ -95,15 +96,15 @@ def whole_tokens(tokenizer: Tokenizer) -> frozenset[str]:
 class _Segmenter:
     """Cuts texts into segments, and remembers results for a bounded number of recent ones."""
 
-    def __init__(self, tokenizer: Tokenizer):
+    def __init__(self, tokenizer: Tokenizer, result_type: pa.DataType):
         self.tokenizer = tokenizer
         self._wordwise = _is_wordwise(json.loads(tokenizer.to_str()))
-        self._recent, self._older = {}, {}
+        self._segments, self._results = pa.array([], pa.large_binary()), pa.array([], result_type)
 
     def _by_segment(
         self, texts: pa.Array, compute: Callable[[list[str]], list]
-    ) -> tuple[list, np.ndarray, np.ndarray]:
-        """Results for the distinct segments, which of them each segment is, and text offsets."""
+    ) -> tuple[pa.Array, np.ndarray]:
+        """The result of every segment of a slice, and the texts' offsets among them."""
         data, offsets = flat_bytes(texts)
         is_cut = np.zeros(len(data) + 1, bool)
         if self._wordwise:
@@ -111,35 +112,39 @@ class _Segmenter:
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         encoded = binary_values(data, cuts).dictionary_encode()
-        results = self._recall(encoded.dictionary.to_numpy(zero_copy_only=False).tolist(), compute)
-        return results, encoded.indices.to_numpy(), np.searchsorted(cuts, offsets)
-
-    def _recall(self, segments: list[bytes], compute: Callable[[list[str]], list]) -> list:
-        if len(self._recent) > _REMEMBERED_SEGMENTS:
-            self._recent, self._older = {}, self._recent
-        results = list(map(self._recent.get, segments))
-        missed = [i for i, result in enumerate(results) if result is None]
-        for i in missed:
-            results[i] = self._older.get(segments[i])
-        unknown = [i for i in missed if results[i] is None]
-        computed = compute([segments[i].decode(errors="replace") for i in unknown])
-        for i, result in zip(unknown, computed):
-            results[i] = result
-        self._recent.update(
-            (segments[i], results[i])
-            for i in missed
-            if len(segments[i]) <= _REMEMBERED_SEGMENT_BYTES
-        )
+        results = self._recall(encoded.dictionary, compute)
+        return results.take(encoded.indices), np.searchsorted(cuts, offsets)
+
+    def _recall(self, segments: pa.Array, compute: Callable[[list[str]], list]) -> pa.Array:
+        """The results of distinct ``segments``, which then count as the most recent."""
+        places = pc.index_in(self._segments, segments)
+        known = places.drop_null().to_numpy()
+        unknown = np.delete(np.arange(len(segments)), known)
+        computed = compute([s.decode(errors="replace") for s in segments.take(unknown).to_pylist()])
+        both = [self._results.filter(places.is_valid()), pa.array(computed, self._results.type)]
+        results = pa.concat_arrays(both).take(np.argsort(np.concatenate([known, unknown])))
+
+        is_short = pc.less_equal(pc.binary_length(segments), _REMEMBERED_SEGMENT_BYTES)
+
+        def remembered(recent: pa.Array, older: pa.Array) -> pa.Array:
+            parts = [recent.filter(is_short), older.filter(places.is_null())]
+            return pa.concat_arrays(parts)[:_REMEMBERED_SEGMENTS]
+
+        self._segments = remembered(segments, self._segments)
+        self._results = remembered(results, self._results)
         return results
 
 
 class TokenEncoder(_Segmenter):
     """Turns texts into token ids."""
 
+    def __init__(self, tokenizer: Tokenizer):
+        super().__init__(tokenizer, pa.large_binary())
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of a slice as little-endian 32-bit numbers, and their offsets."""
-        distinct, chosen, offsets = self._by_segment(texts, self._encode_segments)
-        ids, id_offsets = flat_bytes(pa.array(distinct, pa.large_binary()).take(chosen))
+        segments, offsets = self._by_segment(texts, self._encode_segments)
+        ids, id_offsets = flat_bytes(segments)
         return ids.view("<u4"), id_offsets[offsets] // 4
 
     def _encode_segments(self, segments: list[str]) -> list[bytes]:
@@ -153,13 +158,13 @@ class TokenCounter(_Segmenter):
     """Counts tokens, merging only the pre-tokens that are not proven to be whole tokens."""
 
     def __init__(self, tokenizer: Tokenizer):
-        super().__init__(tokenizer)
+        super().__init__(tokenizer, pa.int64())
         self._whole = whole_tokens(tokenizer)
 
     def count(self, texts: pa.Array) -> np.ndarray:
         """The number of tokens of each text of a slice."""
-        distinct, chosen, offsets = self._by_segment(texts, self._count_segments)
-        return sums(np.array(distinct, np.int64)[chosen], offsets)
+        counts, offsets = self._by_segment(texts, self._count_segments)
+        return sums(counts.to_numpy(), offsets)
 
     def _count_segments(self, segments: list[str]) -> list[int]:
         normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer

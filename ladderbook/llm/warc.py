@@ -27,7 +27,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from ladderbook.functions import exprs
-from ladderbook.llm.texts import ship_library
+from ladderbook.llm.texts import prepare_tasks
 from ladderbook.session import pin
 from ladderbook.sources.filesystem import FileSystem
 
@@ -122,7 +122,7 @@ def write_archives(chunks: DataFrame, folder: str, file_bytes: int = 1 << 30) ->
     gets its name only then, so a retried task replaces its files and leaves no partial one.
     """
     spark = chunks.sparkSession
-    ship_library(spark)
+    prepare_tasks(spark)
     files = FileSystem(spark, folder)
     if files.exists(folder):
         raise FileExistsError(folder)
@@ -145,7 +145,7 @@ def read_chunks(spark: SparkSession, folder: str, chunk_bytes: int = CHUNK_BYTES
 
     A record without a payload is one empty chunk. A broken record fails the job.
     """
-    ship_library(spark)
+    prepare_tasks(spark)
     schema = to_arrow_schema(StructType.fromDDL(CHUNKS))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -56,6 +56,17 @@ def test_the_mix_has_the_size_of_its_input_and_every_copy_is_packed(stages):
     assert ids(stages["packing"].where("start = 0")) == copies
 
 
+@pytest.mark.parametrize(
+    "stage, dropped",
+    [
+        (corpus_pipeline.remove_repeated_lines, [2]),
+        (corpus_pipeline.remove_near_duplicates, [1, 2]),
+    ],
+)
+def test_deduplicating_stages_pass_rows_without_words_on(spark, odd_docs, stage, dropped):
+    assert ids(stage(spark, odd_docs, "")) + Counter(dropped) == ids(odd_docs)
+
+
 def test_an_empty_corpus_runs_through(spark, no_docs, tmp_path):
     no_docs.write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
