@@ -23,11 +23,17 @@ _FEATURE_BITS = np.uint64(32)
 
 @dataclass(frozen=True)
 class Packing:
-    """The tokens in a sequence, the id that ends each document, and the axes of the curve."""
+    """The tokens in a sequence, the id that ends each document, and the axes of the curve.
+
+    Rows with the same id and text, as upsampling makes them, are neighbours on the curve, so a
+    model would see a document twice in one context. With ``spread_copies`` the curve is walked in
+    laps: all first copies, then all second copies, and so on.
+    """
 
     sequence_tokens: int = 2048
     end_id: int = 1
     dimensions: int = 6
+    spread_copies: bool = False
 
     def __post_init__(self):
         if self.sequence_tokens < 1 or not 2 <= self.dimensions <= 8:
@@ -58,13 +64,16 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, packing: Packing = Pack
         }
 
     fields = "curve_key long, doc_tokens long, ids binary"
-    encoded = Scratch(spark, "packing").store(
+    scratch = Scratch(spark, "packing")
+    encoded = scratch.store(
         docs.select("doc_id", per_text(spark, describe, fields, slice_bytes=SLICE_BYTES).alias("e"))
         .select("doc_id", "e.*")
         .selectExpr("*", "xxhash64(ids) AS content", "monotonically_increasing_id() AS row_id")
     )
-    order = ["curve_key", "doc_id", "content", "row_id"]
-    places = assign_keys(encoded.drop("ids"), order, "place", id_offset=-1, width="doc_tokens")
+    rows, order = encoded.drop("ids"), ["curve_key", "doc_id", "content", "row_id"]
+    if packing.spread_copies:
+        rows, order = _with_laps(rows, order, scratch), ["lap", *order]
+    places = assign_keys(rows, order, "place", id_offset=-1, width="doc_tokens")
     size = packing.sequence_tokens
     sequences = f"sequence(place DIV {size}, (place + doc_tokens - 1) DIV {size})"
     # Cut in an array: exploding first would copy a long document's ids once for each piece.
@@ -95,6 +104,20 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, packing: Packing = Pack
     )
 
 
+def _with_laps(rows: DataFrame, order: list[str], scratch: Scratch) -> DataFrame:
+    """Number the copies of each document from 0, in ``lap``.
+
+    They follow each other in ``order``, so a rank among all rows serves, and no task has to hold
+    all copies of one document as it would for a window.
+    """
+    document = "xxhash64(curve_key, doc_id, content) AS document"
+    ranked = scratch.store(assign_keys(rows, order, "rank").selectExpr("*", document))
+    firsts = scratch.store(ranked.groupBy("document").agg(*exprs("min(rank) AS first_rank")))
+    return scratch.store(
+        ranked.join(firsts, "document").selectExpr(*rows.columns, "rank - first_rank AS lap")
+    )
+
+
 def assemble_sequences(
     pieces: DataFrame, packing: Packing = Packing(), pad_id: int = 0
 ) -> DataFrame:

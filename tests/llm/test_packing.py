@@ -10,7 +10,7 @@ import pytest
 from ladderbook.llm import queries
 from ladderbook.llm.packing import Packing, assemble_sequences, hilbert_keys, pack_documents
 from ladderbook.llm.tokens import read_tokenizer, tokenizer_file
-from tests.llm.corpora import ODD_ROWS, documents
+from tests.llm.corpora import ODD_ROWS, documents, prose
 from tests.support import rows_of
 
 
@@ -68,6 +68,24 @@ def test_the_last_sequence_is_padded_unless_it_has_a_power_of_two(spark, path, e
     assert sequences[0][2] == list(range(8))
 
 
+def test_spread_copies_follow_the_curve_in_laps(spark, path, no_docs):
+    packing = Packing(sequence_tokens=64, spread_copies=True)
+    copies = {n: 1 + n % 3 for n in range(30)} | {None: 3}
+    rows = [(n, prose(99 if n is None else n, 40)) for n in copies for _ in range(copies[n])]
+    packed = pack_documents(spark.createDataFrame(rows, "doc_id long, text string"), path, packing)
+    pieces = packed.orderBy("sequence_id", "offset").collect()
+    seen, walk, place = Counter(), [], 0
+    for piece in pieces:
+        assert (piece.sequence_id, piece.offset) == divmod(place, 64)
+        place += piece.length
+        if piece.start == 0:
+            walk.append((seen[piece.doc_id], piece.curve_key))
+            seen[piece.doc_id] += 1
+    assert seen == copies and walk == sorted(walk)
+    assert len({(piece.sequence_id, piece.doc_id) for piece in pieces}) == len(pieces)
+    assert pack_documents(no_docs, path, packing).isEmpty()
+
+
 def test_odd_rows_any_partitioning_and_an_empty_table(spark, path, odd_docs, no_docs):
     packed, tokenizer = pack_documents(odd_docs, path), read_tokenizer(spark, path)
     all_tokens = sum(len(tokenizer.encode(row[1] or "")) + 1 for row in ODD_ROWS)
