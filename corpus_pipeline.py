@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ladderbook.llm.jaccard_join import drop_near_duplicates
 from ladderbook.llm.line_dedup import drop_repeated_lines
 from ladderbook.llm.mixing import mix_sources, repeating_weights
-from ladderbook.llm.packing import pack_documents
+from ladderbook.llm.packing import Packing, pack_documents
 from ladderbook.llm.quality_rules import keep_good_documents
 from ladderbook.llm.queries import PACKING_TOKENIZER, SOURCE_WEIGHTS, read_table
 from ladderbook.llm.tokens import tokenizer_file
@@ -40,8 +40,8 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token pieces of all rows, copies included, with their places in the sequences."""
-    return pack_documents(docs, tokenizer_file(PACKING_TOKENIZER))
+    """The token pieces of all rows with their places; a document's copies go in separate laps."""
+    return pack_documents(docs, tokenizer_file(PACKING_TOKENIZER), Packing(spread_copies=True))
 
 
 STAGES = [
