@@ -3,10 +3,12 @@
 The model is interpolated Kneser-Ney with three discounts per order (Chen and Goodman, 1998). Its
 counts grow with the trusted text, so they stay in Spark, sharded such that one shard can score a
 trigram alone (Brants and others, 2007). Documents send their trigrams to the shards, are joined
-with the counts there, and get partial sums back. Only the bounded vocabulary is broadcast.
+with the counts there, and get partial sums back. That holds for all three orders, so every trusted
+word has its own counts however many there are.
 
-A trigram ``u v w`` is the integer with the word ids ``v, u, w`` as its digits, and shards are
-ranges of these keys. They travel in sorted, compressed blocks of about four bytes a trigram.
+A word's id is its 64-bit hash, and the key of a trigram ``u v w`` is a column of the ids
+``v, u, w``. Shards are ranges of these keys, which travel in sorted, compressed blocks. To keep the
+blocks small, frequent words trade their hash for a short id; no result depends on which do.
 """
 
 import math
@@ -27,9 +29,11 @@ from ladderbook.llm.texts import offsets_of, owners, prepare_tasks, ranges, slic
 from ladderbook.operators.rows import union_all
 from ladderbook.session import pin, shuffle_partitions
 
-_START, _END, _UNKNOWN, _FIRST_WORD = 0, 1, 2, 3
-_ID_BITS = 21
-_ID_MASK = (1 << _ID_BITS) - 1
+# A text's start is only a context and its end is only predicted, so one id serves for both.
+_BORDER, _HASH_FOLLOWS, _FIRST_WORD = 0, 1, 2
+_SHORT_IDS = 1_000_000
+_HASH_RANGE_BITS = 16
+_PAIR_BITS = 32
 _SLICE_BYTES = 4 << 20
 _FALLBACK_DISCOUNTS = np.array([0.0, 0.5, 1.0, 1.5])
 _LOAD_SAMPLE = 0.02
@@ -40,14 +44,10 @@ _TEXT_KEY = "xxhash64(doc_id, text) AS text_key"
 
 
 @dataclass(frozen=True)
-class Vocabulary:
-    """The hashes of the known ``words``, most frequent first, and the first key of each shard.
+class Layout:
+    """The hashes of the ``frequent`` words in the order of their short ids, and the shards."""
 
-    ``left_out`` words of the trusted text did not fit, and count as the unknown word.
-    """
-
-    words: np.ndarray
-    left_out: int
+    frequent: np.ndarray
     shard_starts: np.ndarray
 
     def trigrams(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -55,62 +55,75 @@ class Vocabulary:
         hashes, offsets = word_hashes(texts, lower=True)
         sizes = np.diff(offsets)
         starts = offsets_of(sizes + 3)
-        ids = np.full(starts[-1], _START)
-        ids[ranges(starts[:-1] + 2, sizes)] = self._index.get_indexer(hashes) + _FIRST_WORD
-        ids[starts[1:] - 1] = _END
+        short = (self._index.get_indexer(hashes) + _FIRST_WORD).astype(np.uint64)
+        ids = np.full(starts[-1], _BORDER, np.uint64)
+        ids[ranges(starts[:-1] + 2, sizes)] = np.where(short >= _FIRST_WORD, short, hashes)
         predicted = np.where(sizes > 0, sizes + 1, 0)
-        keys = _keys(ids[1:-1], ids[:-2], ids[2:])
-        return keys[ranges(starts[:-1], predicted)], owners(offsets_of(predicted))
+        at = ranges(starts[:-1], predicted)
+        return _keys(ids[1:][at], ids[at], ids[2:][at]), owners(offsets_of(predicted))
 
     def by_shard(self, sorted_keys: np.ndarray) -> Iterator[tuple[int, slice]]:
         """Each shard that has any of the keys, and which they are."""
-        cuts = np.append(np.searchsorted(sorted_keys, self.shard_starts), len(sorted_keys))
+        places = self.places(sorted_keys)
+        cuts = np.append(np.searchsorted(places, self.shard_starts), len(places))
         return ((s, slice(cuts[s], cuts[s + 1])) for s in np.flatnonzero(np.diff(cuts)).tolist())
 
+    def by_middle_word(self, sorted_ids: np.ndarray) -> Iterator[slice]:
+        """For every shard, which of the ids can be the middle word of one of its trigrams."""
+        slots, first_slots = self._slots(sorted_ids), self.shard_starts >> _PAIR_BITS
+        ends = np.append(np.searchsorted(slots, first_slots[1:], side="right"), len(slots))
+        return map(slice, np.searchsorted(slots, first_slots), ends)
+
     def shard_of(self, keys: np.ndarray) -> np.ndarray:
         """The shard that holds each key."""
-        return np.searchsorted(self.shard_starts, keys, side="right") - 1
+        return np.searchsorted(self.shard_starts, self.places(keys), side="right") - 1
+
+    def places(self, keys: np.ndarray) -> np.ndarray:
+        """Where the keys lie on the scale of ``shard_starts``.
+
+        Middle words that share a slot are not split, so that sorted keys stay in order.
+        """
+        middle, before = self._slots(keys[:2])
+        return _pairs(middle, before * (middle < _FIRST_WORD + len(self.frequent)))
+
+    def _slots(self, ids: np.ndarray) -> np.ndarray:
+        """Each short id has a slot of its own, and equal ranges of hashes have those after."""
+        first_range = np.uint64(_FIRST_WORD + len(self.frequent))
+        hash_range = ids >> np.uint64(64 - _HASH_RANGE_BITS)
+        return (np.minimum(ids, first_range) + hash_range).view(np.int64)
 
     @cached_property
     def _index(self) -> pd.Index:
-        return pd.Index(self.words)
+        return pd.Index(self.frequent)
 
 
 @dataclass(frozen=True)
 class TrigramModel:
-    """Sharded ``counts`` of orders 2 and 3, their ``discounts``, and each word's probability."""
+    """Sharded ``counts`` of orders 1 to 3, and the ``spectra`` that summarise each order."""
 
-    vocabulary: Vocabulary
+    layout: Layout
     counts: DataFrame
-    discounts: dict[int, np.ndarray]
-    unigrams: np.ndarray
+    spectra: dict[int, np.ndarray]
 
 
-def train_trigram_model(
-    trusted: DataFrame, vocabulary_size: int = 1_000_000, shards: int | None = None
-) -> TrigramModel:
+def train_trigram_model(trusted: DataFrame, *, shards: int | None = None) -> TrigramModel:
     """Count the trigrams of every whole ``text`` of ``trusted``; repeated rows count each time.
 
-    Words are split at ASCII white space, with A to Z in lower case. At most ``vocabulary_size``,
-    the most frequent, get their own id; the others share the probability of the unknown word. A
+    Words are split at ASCII white space, with A to Z in lower case, and all of them are kept. A
     shard must fit a task's memory; by default there is one for each shuffle partition. Without any
     trusted words the model is uniform.
     """
-    if not 0 < vocabulary_size <= _ID_MASK - _FIRST_WORD:
-        raise ValueError(f"vocabulary_size must be from 1 to {_ID_MASK - _FIRST_WORD}")
     spark = trusted.sparkSession
     prepare_tasks(spark)
     model_folder = Scratch(spark, "trigram-model")
     with Scratch(spark, "trigram-training") as scratch:
         texts = scratch.store(trusted.selectExpr("string(text)"))
-        vocabulary = _vocabulary(
-            texts, vocabulary_size, shards or shuffle_partitions(texts), scratch
-        )
-        shared = spark.sparkContext.broadcast(vocabulary)
+        layout = _layout(texts, shards or shuffle_partitions(texts), scratch)
+        shared = spark.sparkContext.broadcast(layout)
 
         def counted(rows: DataFrame, keys_of: Callable) -> DataFrame:
             def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-                for keys in (keys for batch in batches for keys in keys_of(batch) if len(keys)):
+                for keys in (keys for batch in batches for keys in keys_of(batch) if keys.size):
                     yield _count_blocks(keys, shared.value)
 
             parts = rows.mapInArrow(blocks, _COUNT_BLOCKS).groupBy("shard")
@@ -121,22 +134,21 @@ def train_trigram_model(
             return (shared.value.trigrams(part)[0] for part in slices(batch["text"], _SLICE_BYTES))
 
         def in_trigrams(batch):
-            return (_keys(v, w, 0) for v, _, w in map(_unpack_ids, batch["keys"]))
+            return (_keys(w, 0, v) for v, _, w in map(_unpack_keys, batch["keys"]))
 
         def in_bigrams(batch):
-            return (_keys(w, 0, 0) for _, w, _ in map(_unpack_ids, batch["keys"]))
+            return (_keys(w, 0, 0) for w, _, _ in map(_unpack_keys, batch["keys"]))
 
         trigrams = model_folder.store(counted(texts, in_texts))
         bigrams = scratch.store(counted(trigrams, in_trigrams))
-        unigrams = scratch.store(counted(bigrams, in_bigrams))
-        spread = bigrams.mapInArrow(lambda rows: _spread_bigrams(rows, shared.value), _COUNT_BLOCKS)
-        counts = trigrams.selectExpr("shard", "keys", "counts", "3 AS n").union(
-            model_folder.store(spread).selectExpr("*", "2 AS n")
+        lower_orders = bigrams.mapInArrow(
+            lambda rows: _spread_lower_orders(rows, shared.value), f"{_COUNT_BLOCKS}, n long"
         )
-        discounts = {3: _discounts(trigrams), 2: _discounts(bigrams)}
-        return TrigramModel(
-            vocabulary, counts, discounts, _word_probabilities(unigrams, vocabulary)
+        counts = trigrams.selectExpr("shard", "keys", "counts", "3L AS n").union(
+            model_folder.store(lower_orders)
         )
+        orders = {3: trigrams, 2: bigrams, 1: counted(bigrams, in_bigrams)}
+        return TrigramModel(layout, counts, {n: _spectrum(rows) for n, rows in orders.items()})
 
 
 def score_documents(docs: DataFrame, model: TrigramModel, passes: int = 4) -> DataFrame:
@@ -151,8 +163,8 @@ def score_documents(docs: DataFrame, model: TrigramModel, passes: int = 4) -> Da
     texts = docs.selectExpr(_TEXT_KEY, "string(text)")
     # In a fixed order, a task that is retried cuts its texts into the same slices again.
     ordered = texts.sortWithinPartitions("text_key")
-    shared = spark.sparkContext.broadcast((model.vocabulary, model.discounts, model.unigrams))
-    shards = np.arange(len(model.vocabulary.shard_starts))
+    shared = spark.sparkContext.broadcast((model.layout, model.spectra))
+    shards = np.arange(len(model.layout.shard_starts))
     with Scratch(spark, "perplexity") as scratch:
         lanes = _lanes(texts, shared, len(shards))
         answers = union_all(
@@ -189,7 +201,7 @@ def threshold_by_language(scored: DataFrame, quantile: float = 0.9) -> DataFrame
     return rows.join(thresholds, "language", "left").select(judged.alias("row")).select("row.*")
 
 
-def _vocabulary(texts: DataFrame, size: int, shards: int, scratch: Scratch) -> Vocabulary:
+def _layout(texts: DataFrame, shards: int, scratch: Scratch) -> Layout:
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (part for batch in batches for part in slices(batch["text"], _SLICE_BYTES)):
             words, uses = np.unique(word_hashes(part, lower=True)[0], return_counts=True)
@@ -200,53 +212,68 @@ def _vocabulary(texts: DataFrame, size: int, shards: int, scratch: Scratch) -> V
     # Different frequencies number less than the square root of twice the words read.
     frequencies = sorted(words.groupBy("uses").count().collect(), reverse=True)
     uses, types = np.array(frequencies, np.int64).reshape(-1, 2).T
-    is_rare = np.cumsum(types) > size
-    known = words.where(f"uses > {uses[is_rare].max(initial=0)}").toArrow()
-    known = known.sort_by([("uses", "descending"), ("word", "ascending")])
+    is_rare = np.cumsum(types) > _SHORT_IDS
+    frequent = words.where(f"uses > {uses[is_rare].max(initial=0)}").toArrow()
+    frequent = frequent.sort_by([("uses", "descending"), ("word", "ascending")])
 
     # Shards get equal shares of the tokens; a frequent middle word is split by the word before.
-    load = np.concatenate([[texts.count() + 1, 0, uses[is_rare] @ types[is_rare]], known["uses"]])
-    shares = offsets_of(load) / load.sum()
+    hash_ranges = 1 << _HASH_RANGE_BITS
+    hashed = np.full(hash_ranges, uses[is_rare] @ types[is_rare] / hash_ranges)
+    load = np.concatenate([[texts.count() + 1, 0], frequent["uses"], hashed])
+    shares = np.append(0, np.cumsum(load)) / load.sum()
     borders = np.arange(shards) / shards
     middle = np.searchsorted(shares, borders, side="right") - 1
     within = (borders - shares[middle]) / np.diff(shares)[middle]
     before = np.searchsorted(shares, within, side="right") - 1
-    hashes = known["word"].to_numpy().view(np.uint64)
-    return Vocabulary(hashes, int(types[is_rare].sum()), np.unique(_keys(middle, before, 0)))
+    return Layout(frequent["word"].to_numpy().view(np.uint64), np.unique(_pairs(middle, before)))
 
 
-def _count_blocks(keys: np.ndarray, vocabulary: Vocabulary) -> pa.RecordBatch:
-    keys, counts = np.unique(keys, return_counts=True)
-    blocks = [_block(shard, keys[part], counts[part]) for shard, part in vocabulary.by_shard(keys)]
+def _count_blocks(keys: np.ndarray, layout: Layout) -> pa.RecordBatch:
+    keys, counts = _summed(keys, np.ones(keys.shape[1], np.int64))
+    blocks = [_block(shard, keys[:, part], counts[part]) for shard, part in layout.by_shard(keys)]
     return pa.RecordBatch.from_pylist(blocks)
 
 
 def _sum_blocks(blocks: pa.Table) -> pa.Table:
-    """A shard's blocks as one, with its ``spectrum``: how many counts are 1, 2, 3 and 4."""
+    """A shard's blocks as one, with its part of the :func:`_spectrum`."""
     keys, counts = _merged(blocks)
-    spectrum = [np.count_nonzero(counts == count) for count in (1, 2, 3, 4)]
+    spectrum = [*(np.count_nonzero(counts == n) for n in (1, 2, 3, 4)), len(counts), counts.sum()]
     block = _block(blocks["shard"][0].as_py(), keys, counts)
     return pa.Table.from_pylist([block | {"spectrum": spectrum}])
 
 
-def _spread_bigrams(
-    batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary
+def _spread_lower_orders(
+    batches: Iterator[pa.RecordBatch], layout: Layout
 ) -> Iterator[pa.RecordBatch]:
-    """Copy the bigrams ``v w`` to all shards with trigrams ``u v w``."""
-    first_words = np.append(vocabulary.shard_starts >> 2 * _ID_BITS, _ID_MASK)
-    for block in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
-        keys, counts = _merged(block)
-        starts = np.searchsorted(keys >> 2 * _ID_BITS, first_words[:-1], side="left")
-        ends = np.searchsorted(keys >> 2 * _ID_BITS, first_words[1:], side="right")
-        for shard in np.flatnonzero(ends > starts).tolist():
-            part = slice(starts[shard], ends[shard])
-            yield pa.RecordBatch.from_pylist([_block(shard, keys[part], counts[part])])
-
+    """Copy the counts of ``v w``, ``v`` and ``w`` to all shards with trigrams ``u v w``.
 
-def _discounts(shards: DataFrame) -> np.ndarray:
+    The bigrams that end in a word arrive in one block, and their number is that word's count.
+    """
+    for block in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
+        (w, _, v), counts = _merged(block)
+        words, word_of, word_counts = np.unique(w, return_inverse=True, return_counts=True)
+        order = np.argsort(v, kind="stable")
+        parts = zip(layout.by_middle_word(v[order]), layout.by_middle_word(words))
+        for shard, (bigrams, middle) in enumerate(parts):
+            own = order[bigrams]
+            needed = np.union1d(word_of[own], np.arange(middle.start, middle.stop))
+            if len(needed):
+                blocks = [
+                    _block(shard, _keys(words[needed], 0, 0), word_counts[needed]) | {"n": 1},
+                    _block(shard, _keys(v[own], 0, w[own]), counts[own]) | {"n": 2},
+                ]
+                yield pa.RecordBatch.from_pylist(blocks)
+
+
+def _spectrum(shards: DataFrame) -> np.ndarray:
+    """How many counts of an order are 1, 2, 3 and 4, how many there are in all, and their sum."""
+    sums = (f"coalesce(sum(spectrum[{i}]), 0)" for i in range(6))
+    return np.array(shards.selectExpr(*sums).first(), float)
+
+
+def _discounts(spectrum: np.ndarray) -> np.ndarray:
     """What is taken off a count of 0, 1, 2, and 3 or more; fixed where the text is too small."""
-    spectrum = shards.selectExpr(*(f"coalesce(sum(spectrum[{i}]), 0)" for i in range(4))).first()
-    n = np.array(spectrum, float)
+    n = spectrum[:4]
     if not n.all():
         return _FALLBACK_DISCOUNTS
     counts = np.arange(1, 4)
@@ -254,14 +281,14 @@ def _discounts(shards: DataFrame) -> np.ndarray:
     return np.append(0, discounts) if (discounts > 0).all() else _FALLBACK_DISCOUNTS
 
 
-def _word_probabilities(unigrams: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
-    """The lowest order by word id, interpolated with an equal share for all that can follow."""
-    keys, counts = _merged(unigrams.toArrow())
-    ids = np.arange(_FIRST_WORD + len(vocabulary.words))
-    order = _Order(keys >> 2 * _ID_BITS, counts, _discounts(unigrams))
-    probabilities = order.interpolate(ids, np.full(len(ids), 1 / (len(ids) - 1)))
-    probabilities[_UNKNOWN] /= vocabulary.left_out + 1
-    return probabilities
+def _word_probabilities(counts: np.ndarray, spectrum: np.ndarray) -> np.ndarray:
+    """The lowest order, interpolated with equal shares for the words, the end and the unknown."""
+    once, twice, _, _, types, total = spectrum
+    if not total:
+        return np.full(len(counts), 1 / 2)
+    discounts = _discounts(spectrum)
+    freed = discounts[1:] @ [once, twice, types - once - twice]
+    return (counts - discounts[np.minimum(counts, 3)] + freed / (types + 1)) / total
 
 
 class _Order:
@@ -270,26 +297,61 @@ class _Order:
     def __init__(self, keys: np.ndarray, counts: np.ndarray, discounts: np.ndarray):
         taken = discounts[np.minimum(counts, 3)]
         self._keys, self._kept = keys, counts - taken
-        self._contexts, self._totals = _sum_equal(keys >> _ID_BITS, counts)
-        self._freed = _sum_equal(keys >> _ID_BITS, taken)[1]
+        self._contexts, self._totals = _sum_equal(keys >> _PAIR_BITS, counts)
+        self._freed = _sum_equal(keys >> _PAIR_BITS, taken)[1]
 
     def interpolate(self, keys: np.ndarray, lower: np.ndarray) -> np.ndarray:
         """The probabilities of ``keys``, given those of the order below."""
         if not len(self._keys):
             return lower
-        context, is_known = _look_up(self._contexts, keys >> _ID_BITS)
+        context, is_known = _look_up(self._contexts, keys >> _PAIR_BITS)
         entry, is_seen = _look_up(self._keys, keys)
         mixed = (self._kept[entry] * is_seen + self._freed[context] * lower) / self._totals[context]
         return np.where(is_known, mixed, lower)
 
 
+class _Shard:
+    """One shard's counts. Its words and contexts are numbered from 1, and any other is 0."""
+
+    def __init__(self, stored: pa.Table, spectra: dict[int, np.ndarray]):
+        (words, word_counts), (bigrams, bigram_counts), (trigrams, trigram_counts) = (
+            _merged(stored.filter(stored["n"].to_numpy() == n)) for n in (1, 2, 3)
+        )
+        self._words = pd.Index(np.sort(pd.unique(np.concatenate([words[0], trigrams[1]]))))
+        counts = np.zeros(len(self._words) + 1, np.int64)
+        counts[self._numbers(words[0])] = word_counts
+        self._unigrams = _word_probabilities(counts, spectra[1])
+        keys = _pairs(self._numbers(bigrams[0]), self._numbers(bigrams[2]))
+        self._bigrams = _Order(keys, bigram_counts, _discounts(spectra[2]))
+        v, u, w = map(self._numbers, trigrams)
+        self._contexts, context = np.unique(np.append(0, _pairs(v, u)), return_inverse=True)
+        self._trigrams = _Order(_pairs(context[1:], w), trigram_counts, _discounts(spectra[3]))
+
+    def log_terms(self, keys: np.ndarray) -> np.ndarray:
+        """A term for each trigram, such that those of a text add up to its log probability.
+
+        The shard may lack the count of a ``w`` that never followed ``v``, but the probability is
+        then a multiple of that of ``w`` alone. So each term leaves that factor to the next trigram,
+        whose middle word is ``w``. The factor of a text's end is taken by its first trigram.
+        """
+        v, u, w = map(self._numbers, keys)
+        context, is_known = _look_up(self._contexts, _pairs(v, u))
+        alone = self._unigrams[w]
+        lower = self._bigrams.interpolate(_pairs(v, w), alone)
+        probabilities = self._trigrams.interpolate(_pairs(context * is_known, w), lower)
+        return np.log(probabilities / alone * self._unigrams[v])
+
+    def _numbers(self, ids: np.ndarray) -> np.ndarray:
+        return self._words.get_indexer(ids) + 1
+
+
 def _lanes(texts: DataFrame, shared, shards: int) -> np.ndarray:
     """Over how many tasks each shard's trigrams are spread, by its load in a sample."""
 
     def loads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = shared.value[0]
+        layout = shared.value[0]
         for part in (part for batch in batches for part in slices(batch["text"], _SLICE_BYTES)):
-            found = np.unique(vocabulary.shard_of(vocabulary.trigrams(part)[0]), return_counts=True)
+            found = np.unique(layout.shard_of(layout.trigrams(part)[0]), return_counts=True)
             yield pa.record_batch(list(found), ["shard", "tokens"])
 
     sample = texts.select("text").sample(_LOAD_SAMPLE, seed=0)
@@ -308,23 +370,24 @@ def _ask_shards(
     """
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = shared.value[0]
-        low, high = np.append(vocabulary.shard_starts, np.iinfo(np.int64).max)[[first, last + 1]]
+        layout = shared.value[0]
+        low, high = np.append(layout.shard_starts, np.iinfo(np.int64).max)[[first, last + 1]]
         for batch in batches:
             unread = batch["text_key"].to_numpy()
             for part in slices(batch["text"], _SLICE_BYTES):
                 text_keys, unread = np.split(unread, [len(part)])
-                keys, text_of = vocabulary.trigrams(part)
-                chosen = np.flatnonzero((keys >= low) & (keys < high))
-                chosen = chosen[np.argsort(keys[chosen])]
+                keys, text_of = layout.trigrams(part)
+                places = layout.places(keys)
+                chosen = np.flatnonzero((places >= low) & (places < high))
+                chosen = chosen[np.lexsort((keys[2][chosen], places[chosen]))]
                 blocks = list(
-                    _questions(keys[chosen], text_of[chosen], text_keys, vocabulary, lanes)
+                    _questions(keys[:, chosen], text_of[chosen], text_keys, layout, lanes)
                 )
                 if blocks:
                     yield pa.RecordBatch.from_pylist(blocks)
 
     def answer(questions: pa.Table, stored: pa.Table) -> pa.Table:
-        return _answer(questions, stored, *shared.value[1:])
+        return _answer(questions, stored, shared.value[1])
 
     fields = "shard long, lane long, slice long, roster binary, keys binary, text_of binary"
     lane_counts = F.from_json(F.lit(str(lanes.tolist())), "array<long>")
@@ -342,34 +405,27 @@ def _questions(
     keys: np.ndarray,
     text_of: np.ndarray,
     text_keys: np.ndarray,
-    vocabulary: Vocabulary,
+    layout: Layout,
     lanes: np.ndarray,
 ) -> Iterator[dict]:
     roster = text_keys.tobytes()
     name = xxhash.xxh64_intdigest(roster) >> 1
-    for number, (shard, own) in enumerate(vocabulary.by_shard(keys)):
+    for number, (shard, own) in enumerate(layout.by_shard(keys)):
         yield {
             "shard": shard,
             "lane": name % lanes[shard],
             "slice": name,
             "roster": b"" if number else roster,
-            "keys": _pack_keys(keys[own]),
+            "keys": _pack_keys(keys[:, own]),
             "text_of": _pack(text_of[own].astype("<u4")),
         }
 
 
-def _answer(
-    questions: pa.Table, stored: pa.Table, discounts: dict[int, np.ndarray], unigrams: np.ndarray
-) -> pa.Table:
-    is_trigram = stored["n"].to_numpy() == 3
-    trigrams = _Order(*_merged(stored.filter(is_trigram)), discounts[3])
-    bigram_keys, bigram_counts = _merged(stored.filter(~is_trigram))
-    bigrams = _Order(bigram_keys >> _ID_BITS, bigram_counts, discounts[2])
+def _answer(questions: pa.Table, stored: pa.Table, spectra: dict[int, np.ndarray]) -> pa.Table:
+    shard = _Shard(stored, spectra)
     tokens, log_sums = [], []
     for keys, text_of in zip(questions["keys"], questions["text_of"]):
-        v, u, w = _unpack_ids(keys)
-        lower = bigrams.interpolate(_keys(0, v, w), unigrams[w])
-        logs = np.log(trigrams.interpolate(_keys(v, u, w), lower))
+        logs = shard.log_terms(_unpack_keys(keys))
         text_of = _unpack(text_of, "<u4")
         asked = np.bincount(text_of)
         tokens.append(_pack(asked.astype("<u4")))
@@ -391,8 +447,12 @@ def _perplexities(answers: pa.Table) -> pa.Table:
     return pa.table({"text_key": text_keys[tokens > 0], "perplexity": np.exp(-mean_logs)})
 
 
-def _keys(first, second, third) -> np.ndarray:
-    return first << 2 * _ID_BITS | second << _ID_BITS | third
+def _keys(*ids) -> np.ndarray:
+    return np.stack(np.broadcast_arrays(*(np.asarray(row, np.uint64) for row in ids)))
+
+
+def _pairs(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    return first << _PAIR_BITS | second
 
 
 def _look_up(table: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -405,13 +465,21 @@ def _sum_equal(sorted_keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray,
     return sorted_keys[starts], np.add.reduceat(values, starts)
 
 
+def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in order, and their summed counts."""
+    order = np.lexsort(keys[::-1])
+    keys = keys.take(order, axis=1)
+    is_first = np.ones(len(order), bool)
+    is_first[1:] = (keys[:, 1:] != keys[:, :-1]).any(axis=0)
+    starts = np.flatnonzero(is_first)
+    return keys.take(starts, axis=1), np.add.reduceat(counts[order], starts)
+
+
 def _merged(blocks: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct keys of several blocks in order, and their summed counts."""
-    none = np.zeros(0, np.int64)
-    keys = np.concatenate([none, *(_keys(*_unpack_ids(block)) for block in blocks["keys"])])
-    counts = np.concatenate([none, *(_unpack(block, "<i8") for block in blocks["counts"])])
-    order = np.argsort(keys, kind="stable")
-    return _sum_equal(keys[order], counts[order])
+    """:func:`_summed` over blocks, each of which is summed already."""
+    keys = np.hstack([np.zeros((3, 0), np.uint64), *map(_unpack_keys, blocks["keys"])])
+    counts = np.hstack([np.zeros(0, np.int64), *(_unpack(b, "<i8") for b in blocks["counts"])])
+    return _summed(keys, counts) if len(blocks) > 1 else (keys, counts)
 
 
 def _block(shard: int, keys: np.ndarray, counts: np.ndarray) -> dict:
@@ -419,12 +487,20 @@ def _block(shard: int, keys: np.ndarray, counts: np.ndarray) -> dict:
 
 
 def _pack_keys(keys: np.ndarray) -> bytes:
-    ids = [keys >> 2 * _ID_BITS, keys >> _ID_BITS & _ID_MASK, keys & _ID_MASK]
-    return _pack(np.concatenate(ids).astype("<u4"))
-
-
-def _unpack_ids(block: pa.BinaryScalar) -> np.ndarray:
-    return _unpack(block, "<u4").astype(np.int64).reshape(3, -1)
+    """The size of the packed short ids, those ids, and the hashes that belong between them."""
+    ids = keys.ravel()
+    is_hash = ids > np.iinfo(np.uint32).max
+    short = np.where(is_hash, _HASH_FOLLOWS, ids).astype("<u4")
+    packed, hashes = _pack(short), ids[short == _HASH_FOLLOWS].astype("<u8")
+    return len(packed).to_bytes(8, "little") + packed + zstandard.compress(hashes.tobytes(), 1)
+
+
+def _unpack_keys(block: pa.BinaryScalar) -> np.ndarray:
+    data = block.as_py()
+    end = 8 + int.from_bytes(data[:8], "little")
+    ids = _unpack(pa.scalar(data[8:end], pa.binary()), "<u4").astype(np.uint64)
+    ids[ids == _HASH_FOLLOWS] = np.frombuffer(zstandard.decompress(data[end:]), "<u8")
+    return ids.reshape(3, -1)
 
 
 def _pack(values: np.ndarray) -> bytes:

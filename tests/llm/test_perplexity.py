@@ -4,21 +4,20 @@ import math
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from ladderbook.llm import perplexity, queries
 from ladderbook.llm.perplexity import score_documents, threshold_by_language, train_trigram_model
-from tests.llm.corpora import ODD_ROWS, documents, table
+from tests.llm.corpora import ODD_ROWS, documents, prose, table
 from tests.support import rows_of
 
 
 class Textbook:
     """Interpolated modified Kneser-Ney, one n-gram at a time."""
 
-    def __init__(self, texts: list[str], least_uses: int):
-        uses = Counter(word for text in texts for word in text.lower().split())
-        self.known = {word for word, n in uses.items() if n >= least_uses}
-        self.left_out = len(uses) - len(self.known)
+    def __init__(self, texts: list[str]):
+        self.known = {word for text in texts for word in text.lower().split()}
         counts = Counter(trigram for text in texts for trigram in self.trigrams(text))
         self.followers, self.discounts = defaultdict(Counter), {}
         for order in (3, 2, 1):
@@ -43,8 +42,7 @@ class Textbook:
             return lower
         discounts, count = self.discounts[len(n_gram)], followers[n_gram[-1]]
         freed = sum(discounts[min(n, 3)] for n in followers.values())
-        mixed = (count - discounts[min(count, 3)] + freed * lower) / followers.total()
-        return mixed / (self.left_out + 1) if n_gram == ("<U>",) else mixed
+        return (count - discounts[min(count, 3)] + freed * lower) / followers.total()
 
     def perplexity(self, text: str) -> float:
         logs = [math.log(self.probability(trigram)) for trigram in self.trigrams(text)]
@@ -56,17 +54,26 @@ def zipf_text(seed: int) -> str:
     return " ".join(f"W{int(draw.paretovariate(0.45))}" for _ in range(draw.randint(1, 90)))
 
 
-@pytest.mark.parametrize("least_uses, shards, passes", [(1, 23, 3), (2, 1, 4)])
-def test_perplexities_match_the_textbook(spark, monkeypatch, least_uses, shards, passes):
+@pytest.mark.parametrize("short_ids, shards, passes", [(10**6, 23, 3), (500, 1, 4), (3, 23, 2)])
+def test_perplexities_match_the_textbook(spark, monkeypatch, short_ids, shards, passes):
+    monkeypatch.setattr(perplexity, "_SHORT_IDS", short_ids)
     monkeypatch.setattr(perplexity, "_LOAD_SAMPLE", 1.0)
     trusted, texts = [zipf_text(n) for n in range(900)], [zipf_text(n) for n in range(885, 915)]
-    textbook = Textbook(trusted, least_uses)
+    textbook = Textbook(trusted)
     assert min(min(discounts[1:]) for discounts in textbook.discounts.values()) > 0
-    model = train_trigram_model(documents(spark, trusted), len(textbook.known), shards)
+    model = train_trigram_model(documents(spark, trusted), shards=shards)
     found = rows_of(score_documents(documents(spark, texts), model, passes), "doc_id", "perplexity")
     assert [value for _, value in found] == pytest.approx([textbook.perplexity(t) for t in texts])
 
 
+def test_counts_are_stored_in_the_shard_that_is_asked_for_them():
+    layout = perplexity.Layout(np.zeros(0, np.uint64), np.array([0, 2 << 32 | 9, 3 << 32]))
+    trigrams = [(v, u, 0) for v in (2**40, 2**41, 2**42, 2**50) for u in (2**40, 2**63)]
+    keys = np.array(trigrams, np.uint64).T
+    stored = [shard for shard, part in layout.by_shard(keys) for _ in trigrams[part]]
+    assert stored == layout.shard_of(keys).tolist()
+
+
 def test_each_language_has_its_own_threshold_and_ties_stay_together(spark):
     rows = [
         ("en", 10.0 * n) for n in range(1, 11)
@@ -90,6 +97,16 @@ def test_garbled_documents_go_and_unlabelled_clean_ones_stay(spark, sample_dir,
     assert kept[True] < 0.2 and kept[False] > 0.97
 
 
+def test_garbled_text_is_rejected_with_over_a_million_trusted_words(spark):
+    # The rare words and the garbled texts are made up for the test.
+    rare = [" ".join(f"rare{n}x{i}" for i in range(1000)) for n in range(1050)]
+    garbled = [" ".join(f"#{n}|{i}!" for i in range(60)) for n in range(10)]
+    model = train_trigram_model(documents(spark, rare + [prose(n, 60) for n in range(2000)]))
+    docs = documents(spark, garbled + [prose(n, 60) for n in range(2000, 2090)])
+    judged = threshold_by_language(score_documents(docs, model, passes=1))
+    assert rows_of(judged.where("NOT kept"), "doc_id") == [(n,) for n in range(10)]
+
+
 def test_odd_rows_and_empty_tables(odd_docs, no_docs):
     scored = score_documents(odd_docs, train_trigram_model(odd_docs), passes=1)
     assert rows_of(scored, "count(*)", "count_if(perplexity > 1)") == [(len(ODD_ROWS), 7)]
