@@ -159,18 +159,15 @@ def _shingle_hashes(lines: DataFrame, keys: list[str], matching: LineMatching) -
 def _signatures(lines: DataFrame, matching: LineMatching) -> DataFrame:
     """One ``node`` for each distinct line, with its number of ``copies`` and a bucket per band.
 
-    Each MinHash function orders the shingle hashes after flipping its own choice of their bits.
-    Within a band the choices differ in the leading bits, so its functions pick different shingles.
+    Each MinHash function hashes the shingle hashes again with a salt of its own, which makes the
+    functions independent. Flipping bits alone would make all favour the same few shingles.
     """
     draw = random.Random(0)
-    stratum = 2**64 // matching.band_rows
     buckets = []
     for band in range(matching.bands):
-        masks = [
-            row * stratum + draw.randrange(stratum) - 2**63 for row in range(matching.band_rows)
-        ]
-        flipped = [listed(f"{name} ^ {mask}L" for name in _HASHES) for mask in masks]
-        buckets.append(f"xxhash64({band}, {listed(f'min(least({row}))' for row in flipped)})")
+        salts = [draw.getrandbits(63) for _ in range(matching.band_rows)]
+        rehashed = [listed(f"xxhash64({name} ^ {salt}L)" for name in _HASHES) for salt in salts]
+        buckets.append(f"xxhash64({band}, {listed(f'min(least({row}))' for row in rehashed)})")
     return (
         _shingle_hashes(lines, _LINE_KEY, matching)
         .groupBy(*_LINE_KEY)

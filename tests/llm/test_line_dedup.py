@@ -1,6 +1,8 @@
 """Line dedup against comparing all pairs of lines."""
 
 import itertools
+import random
+import string
 
 from ladderbook.llm.line_dedup import LineMatching, dedup_lines
 from tests.llm.corpora import LONG_TEXT, ODD_ROWS, components, documents, edited, prose, words_of
@@ -50,6 +52,18 @@ def test_pairs_near_the_threshold_are_found_above_it_and_left_below(spark):
     assert LineMatching().recall(0.8) > 0.99
 
 
+def test_short_lines_are_found_as_often_as_stated(spark):
+    # Made-up lines of 12 to 30 characters, each with its shortest beginning that is still alike.
+    draw = random.Random(0)
+    lines = ["".join(draw.choices(string.ascii_letters, k=12 + n % 19)) for n in range(19 * 500)]
+    pairs = [(line, line[: -((len(line) - 7) // 5)]) for line in lines]
+    assert all(alike(*map(shingles, pair)) for pair in pairs)
+    uncut = dedup_lines(documents(spark, map("\n".join, pairs))).where("n_lines_removed = 0")
+    missed = [len(lines[doc_id]) for (doc_id,) in rows_of(uncut, "doc_id")]
+    assert len(missed) <= (1 - LineMatching().recall(0.8)) * len(pairs)
+    assert all(missed.count(length) <= 0.01 * 500 for length in range(12, 31))
+
+
 def test_odd_rows_and_an_empty_table(odd_docs, no_docs):
     cleaned = dedup_lines(odd_docs)
     assert cleaned.columns == [*odd_docs.columns, "n_lines", "n_lines_removed"]
