@@ -1,14 +1,16 @@
 """Small reshaping steps that many operators share."""
 
+import math
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from ladderbook.functions import listed, literal
+from ladderbook.functions import exprs, listed, literal
 from ladderbook.session import shuffle_partitions
 
 _REPEAT_CHUNK = 10_000
+_GROUPS_PER_TASK = 2_000_000
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -29,6 +31,18 @@ def filed_by(rows: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, Sequen
     return rows.hint("rebalance", *columns), columns
 
 
+def dealt_by(rows: DataFrame, key: str, groups: int) -> DataFrame:
+    """``rows``, placed such that a task can hold its share of at most ``groups`` values of ``key``.
+
+    Spark aggregates before it shuffles, so a task holds every group of its input split. Where that
+    may be too many, the rows are shuffled first, to as many tasks as the groups need.
+    """
+    tasks = math.ceil(groups / _GROUPS_PER_TASK)
+    if tasks <= 1:
+        return rows
+    return rows.repartition(max(tasks, shuffle_partitions(rows)), *exprs(key))
+
+
 def repeat_rows(rows: DataFrame, count: str) -> DataFrame:
     """Each row as often as its column ``count`` says; undoes a ``groupBy`` that counted copies.
 

@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame
 
 from ladderbook.domain import CLAIM_STATUSES, LINE, LINES_OF_BUSINESS, TRANSACTION_TYPES
 from ladderbook.functions import exprs, listed, literal, one_of, total
-from ladderbook.operators.rows import labelled, union_all
+from ladderbook.operators.membership import likely_matches
+from ladderbook.operators.repeats import likely_repeats
+from ladderbook.operators.rows import dealt_by, labelled, union_all
 from ladderbook.operators.skew import hot_keys, split_join
-from ladderbook.session import for_each
+from ladderbook.session import for_each, pin_and_count
 from ladderbook.sources.schemas import BOOK_TABLES, TABLES, Book
 
 # The rules name the columns of the raw tables. Each table's id must also be unique.
@@ -43,7 +45,7 @@ def check_not_null(rows: DataFrame, key: str, columns: Sequence[str]) -> DataFra
 def check_unique(rows: DataFrame, key: str) -> DataFrame:
     """The ids with more than one row; a ``version_count`` of 1 means exact repeats only."""
     return (
-        rows.where(f"{key} IS NOT NULL")
+        _suspect_rows(rows, key, "created_at")
         .groupBy(*exprs(f"{key} AS record_id"))
         .agg(*exprs("count(*) AS row_count", "count(DISTINCT created_at) AS version_count"))
         .where("row_count > 1")
@@ -79,9 +81,11 @@ def missing_values(raw: Book) -> DataFrame:
 
 def repeated_ids(raw: Book) -> DataFrame:
     """:func:`check_unique` for all tables of a raw book."""
-    return union_all(
-        labelled(check_unique(raw[name], TABLES[name].key), table_name=name) for name in BOOK_TABLES
-    )
+
+    def repeated(name: str) -> DataFrame:
+        return labelled(check_unique(raw[name], TABLES[name].key), table_name=name)
+
+    return union_all(for_each(raw["policies"].sparkSession, repeated, BOOK_TABLES).values())
 
 
 def unknown_values(raw: Book) -> DataFrame:
@@ -122,6 +126,16 @@ def staging_quality_report(raw: Book) -> DataFrame:
     return union_all(counts).selectExpr("*", "failures = 0 AS passed")
 
 
+def _suspect_rows(rows: DataFrame, key: str, *columns: str) -> DataFrame:
+    """All rows with a repeated, non-null ``key`` and a few others, ready to be grouped by it."""
+    suspects, count = pin_and_count(likely_repeats(rows, key))
+    known = rows.where(f"{key} IS NOT NULL").select(*dict.fromkeys([key, *columns]))
+    if not count:
+        return known.limit(0)
+    likely, count = pin_and_count(likely_matches(known, suspects, key))
+    return dealt_by(likely, key, count)
+
+
 def _key_and_null_failures(name: str, rows: DataFrame) -> DataFrame:
     key = TABLES[name].key
     nulls = [f"count_if({column} IS NULL) AS null_{column}" for column in REQUIRED[name]]

@@ -16,6 +16,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from ladderbook.operators.staging import stage
+from ladderbook.session import unique_name
 from ladderbook.sources.schemas import TABLES
 from ladderbook.sources.store import Store
 
@@ -157,6 +158,24 @@ def plan_of(frame: DataFrame) -> str:
     return printed.getvalue()
 
 
+@contextmanager
+def measured(spark: SparkSession):
+    """After the block: its ``shuffled_rows``, and the ``peak_bytes`` of its largest stage."""
+    context, group, cost = spark.sparkContext, unique_name(), {}
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield cost
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    numbers = {number for job in jobs for number in job.stageIds}
+    stages = [store.lastStageAttempt(n) for n in numbers if tracker.getStageInfo(n)]
+    cost["shuffled_rows"] = sum(stage.shuffleWriteRecords() for stage in stages)
+    cost["peak_bytes"] = max(stage.peakExecutionMemory() for stage in stages)
+
+
 class Stopped(Exception):
     """Stands for a job being killed."""
 
