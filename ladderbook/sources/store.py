@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ladderbook.session import for_each, unique_name
 from ladderbook.sources.filesystem import FileSystem
+from ladderbook.sources.parquet import write_parquet
 from ladderbook.sources.schemas import to_ddl
 
 
@@ -136,7 +137,7 @@ class Store:
         """Write rows for table ``name`` into a new folder, unseen until it is committed."""
         base = f"{self.root}/_loads/{name}"
         folder = f"{base}/load={unique_name()}{label}"
-        rows.write.partitionBy(*partition_by).parquet(folder)
+        write_parquet(rows, folder, partition_by)
         folders = self._children(folder) if partition_by else [folder]
         return Files(base, folders, dict(rows.dtypes), list(partition_by), origin=folder)
 

@@ -160,7 +160,7 @@ def plan_of(frame: DataFrame) -> str:
 
 @contextmanager
 def measured(spark: SparkSession):
-    """After the block: its ``shuffled_rows``, and the ``peak_bytes`` of its largest stage."""
+    """After the block: its ``shuffled_rows``, and the ``writer_bytes`` that writing stages held."""
     context, group, cost = spark.sparkContext, unique_name(), {}
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -173,7 +173,7 @@ def measured(spark: SparkSession):
     numbers = {number for job in jobs for number in job.stageIds}
     stages = [store.lastStageAttempt(n) for n in numbers if tracker.getStageInfo(n)]
     cost["shuffled_rows"] = sum(stage.shuffleWriteRecords() for stage in stages)
-    cost["peak_bytes"] = max(stage.peakExecutionMemory() for stage in stages)
+    cost["writer_bytes"] = sum(s.peakExecutionMemory() for s in stages if s.outputRecords())
 
 
 class Stopped(Exception):

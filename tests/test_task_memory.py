@@ -5,10 +5,26 @@ from collections import Counter
 import pytest
 
 from ladderbook.operators import rows as reshaping
+from ladderbook.plans.compaction import compact, land_monthly_deliveries
 from ladderbook.quality.declared import check_unique
 from tests.support import measured, rows_of
 
 
+def premiums(spark, count: int):
+    """Sound premiums of policy 1 in one input split, delivered over two months."""
+    return spark.range(count, numPartitions=1).selectExpr(
+        "id AS premium_id",
+        "1L AS policy_id",
+        "DATE'2024-01-01' AS earned_period",
+        "smallint(2024 + sign(id)) AS earned_year",
+        "31S AS earned_days",
+        "10D AS earned_premium",
+        "'Auto' AS line_of_business",
+        "'CA' AS state",
+        "timestamp_seconds(id % 2 * 3000000) AS created_at",
+    )
+
+
 def test_unique_ids_are_not_counted_one_by_one(spark):
     ids = spark.range(200_000).union(spark.range(0, 200_000, 1000))
     rows = ids.selectExpr("id", "timestamp_seconds(0) AS created_at")
@@ -35,3 +51,16 @@ def test_more_groups_are_dealt_to_more_tasks(spark, monkeypatch):
     dealt = reshaping.dealt_by(spark.range(30_000, numPartitions=1), "id", 30_000)
     loads = dealt.selectExpr("spark_partition_id() AS task").groupBy("task").count()
     assert max(count for _, count in loads.collect()) < 1200
+
+
+def test_a_large_year_is_compacted_in_the_memory_of_a_small_one(spark, tmp_path):
+    peaks = []
+    for count in (100, 300_000):
+        rows = premiums(spark.newSession(), count)
+        store = land_monthly_deliveries(rows, f"{tmp_path}/{count}", "premiums")
+        with measured(spark) as cost:
+            report = compact(store, "premiums")
+        assert rows_of(report) == [(2024, 1, 1), (2025, 2, 1)]
+        assert store.read("premiums").count() == count
+        peaks.append(cost["writer_bytes"])
+    assert peaks[1] <= peaks[0]
