@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ladderbook.session import for_each, unique_name
 from ladderbook.sources.filesystem import FileSystem
+from ladderbook.sources.parquet import write_parquet
 from ladderbook.sources.schemas import BOOK_TABLES, TABLES, Book, conform_types
 
 
@@ -68,7 +69,7 @@ def _write_batches(rows: DataFrame, dataset: str, year_column: str, also_replace
     files = FileSystem(rows.sparkSession, dataset)
     run = unique_name()
     incoming = f"{dataset}/_incoming/{run}"
-    rows.write.partitionBy("batch_name", year_column).parquet(incoming)
+    write_parquet(rows, incoming, ["batch_name", year_column])
     written = set(files.names(incoming))
     for batch in sorted(written | also_replace):
         _keep_as_replaced(files, dataset, batch, run)
@@ -85,7 +86,7 @@ def _write_tables(tables: Book, root: str, partition_by: dict[str, Sequence[str]
 
     def write(name: str) -> str:
         folder = f"{root}/_incoming/{run}/{name}" if name in existing else f"{root}/{name}"
-        tables[name].write.partitionBy(*partition_by[name]).parquet(folder)
+        write_parquet(tables[name], folder, partition_by[name])
         if not files.names(folder):
             # Without rows a partitioned write leaves no file from which to read the schema.
             tables[name].limit(0).write.mode("append").parquet(folder)

@@ -7,7 +7,10 @@ import pytest
 from ladderbook.operators import rows as reshaping
 from ladderbook.plans.compaction import compact, land_monthly_deliveries
 from ladderbook.quality.declared import check_unique
-from tests.support import measured, rows_of
+from ladderbook.sources.folders import write_book
+from ladderbook.sources.scans import scan_table
+from ladderbook.sources.schemas import BOOK_TABLES
+from tests.support import measured, policy, raw, rows_of
 
 
 def premiums(spark, count: int):
@@ -25,6 +28,13 @@ def premiums(spark, count: int):
     )
 
 
+def book_of(rows):
+    """A book with these premiums, their policy, and no claims."""
+    spark = rows.sparkSession
+    empty = {name: raw(spark, name, []) for name in BOOK_TABLES}
+    return empty | {"policies": raw(spark, "policies", [policy(1)]), "premiums": rows}
+
+
 def test_unique_ids_are_not_counted_one_by_one(spark):
     ids = spark.range(200_000).union(spark.range(0, 200_000, 1000))
     rows = ids.selectExpr("id", "timestamp_seconds(0) AS created_at")
@@ -64,3 +74,11 @@ def test_a_large_year_is_compacted_in_the_memory_of_a_small_one(spark, tmp_path)
         assert store.read("premiums").count() == count
         peaks.append(cost["writer_bytes"])
     assert peaks[1] <= peaks[0]
+
+
+def test_a_book_is_written_without_holding_its_rows(spark, tmp_path):
+    with measured(spark) as cost:
+        write_book(book_of(premiums(spark.newSession(), 100_000)), str(tmp_path))
+    years = scan_table(spark, str(tmp_path), "premiums").groupBy("earned_year").count()
+    assert rows_of(years) == [(2024, 1), (2025, 99_999)]
+    assert cost["writer_bytes"] == 0
