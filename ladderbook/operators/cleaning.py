@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from ladderbook.domain import CLAIM_STATUSES, LINE, LINES_OF_BUSINESS, TRANSACTION_TYPES
 from ladderbook.functions import cents, exprs, one_of
 from ladderbook.operators.membership import flag_matches, key_filter
+from ladderbook.operators.repeats import likely_repeats
 from ladderbook.operators.skew import hot_keys, running_total, split_join
 from ladderbook.session import pin, pin_and_count
 
@@ -68,7 +69,7 @@ def grade_rows(
 
 def _flag_suspects(raw: DataFrame, key: str, parents: DataFrame | None) -> DataFrame:
     """Add ``_is_suspect``: true wherever the id is repeated or the parent is missing."""
-    repeated = raw.groupBy(key).count().where("count > 1").selectExpr("0 AS kind", f"{key} AS id")
+    repeated = likely_repeats(raw, key).selectExpr("0 AS kind", f"{key} AS id")
     if parents is None:
         return flag_matches(raw, f"0, {key}", pin(key_filter(repeated, "kind, id")), "_is_suspect")
     (parent_key,) = parents.columns

@@ -5,6 +5,7 @@ from collections import Counter
 import pytest
 
 from ladderbook.operators import rows as reshaping
+from ladderbook.operators.cleaning import grade_rows
 from ladderbook.plans.compaction import compact, land_monthly_deliveries
 from ladderbook.quality.declared import check_unique
 from ladderbook.sources.folders import write_book
@@ -82,3 +83,12 @@ def test_a_book_is_written_without_holding_its_rows(spark, tmp_path):
     years = scan_table(spark, str(tmp_path), "premiums").groupBy("earned_year").count()
     assert rows_of(years) == [(2024, 1), (2025, 99_999)]
     assert cost["writer_bytes"] == 0
+
+
+def test_cleaning_does_not_count_unique_ids_one_by_one(spark):
+    rows = premiums(spark, 200_000).union(premiums(spark, 10)).union(premiums(spark, 3))
+    with measured(spark) as cost:
+        sound, doubtful = grade_rows(rows, "premium_id", spark.range(2).toDF("policy_id"))
+        outcomes = rows_of(sound.union(doubtful).groupBy("outcome").count())
+    assert outcomes == [("duplicate", 13), ("kept", 200_000)]
+    assert cost["shuffled_rows"] < 20_000
