@@ -112,10 +112,12 @@ def orphans(raw: Book) -> DataFrame:
 def staging_quality_report(raw: Book) -> DataFrame:
     """The number of failures of each of the 28 declared rules on a raw book.
 
-    Counting is cheaper than listing: a table's key and null rules share one scan, and children
-    are counted per parent id before they are looked up.
+    Counting is cheaper than listing: a table's null rules share one scan, only ids that may be
+    repeated are grouped, and children are counted per parent id before they are looked up.
     """
-    counts = [_key_and_null_failures(name, raw[name]) for name in BOOK_TABLES]
+    spark = raw["policies"].sparkSession
+    by_table = for_each(spark, lambda name: _key_and_null_failures(name, raw[name]), BOOK_TABLES)
+    counts = list(by_table.values())
     for (name, column), values in ACCEPTED.items():
         unknown = check_accepted_values(raw[name], column, values)
         counts.append(_failures(unknown, name, {(column, "accepted_values"): "count(*)"}))
@@ -138,11 +140,10 @@ def _suspect_rows(rows: DataFrame, key: str, *columns: str) -> DataFrame:
 
 def _key_and_null_failures(name: str, rows: DataFrame) -> DataFrame:
     key = TABLES[name].key
-    nulls = [f"count_if({column} IS NULL) AS null_{column}" for column in REQUIRED[name]]
-    per_id = rows.groupBy(key).agg(*exprs("count(*) AS row_count", *nulls))
-    counts = {(column, "not_null"): total(f"null_{column}") for column in REQUIRED[name]}
-    counts[key, "unique"] = f"count_if(row_count > 1 AND {key} IS NOT NULL)"
-    return _failures(per_id, name, counts)
+    nulls = {(column, "not_null"): f"count_if({column} IS NULL)" for column in REQUIRED[name]}
+    per_id = _suspect_rows(rows, key).groupBy(key).count()
+    repeats = _failures(per_id, name, {(key, "unique"): "count_if(count > 1)"})
+    return _failures(rows, name, nulls).union(repeats)
 
 
 def _failures(rows: DataFrame, table: str, counts: dict[tuple[str, str], str]) -> DataFrame:

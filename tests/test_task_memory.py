@@ -7,7 +7,7 @@ import pytest
 from ladderbook.operators import rows as reshaping
 from ladderbook.operators.cleaning import grade_rows
 from ladderbook.plans.compaction import compact, land_monthly_deliveries
-from ladderbook.quality.declared import check_unique
+from ladderbook.quality.declared import check_unique, staging_quality_report
 from ladderbook.sources.folders import write_book
 from ladderbook.sources.scans import scan_table
 from ladderbook.sources.schemas import BOOK_TABLES
@@ -92,3 +92,14 @@ def test_cleaning_does_not_count_unique_ids_one_by_one(spark):
         outcomes = rows_of(sound.union(doubtful).groupBy("outcome").count())
     assert outcomes == [("duplicate", 13), ("kept", 200_000)]
     assert cost["shuffled_rows"] < 20_000
+
+
+def test_the_source_report_does_not_count_unique_ids_one_by_one(spark):
+    without_id = premiums(spark, 2).selectExpr("bigint(NULL)", "* EXCEPT (premium_id)")
+    rows = premiums(spark, 200_000).union(premiums(spark, 10)).union(premiums(spark, 3))
+    with measured(spark) as cost:
+        report = staging_quality_report(book_of(rows.union(without_id))).collect()
+    failed = {(row.column_name, row.check_name): row.failures for row in report if not row.passed}
+    assert len(report) == 28
+    assert failed == {("premium_id", "unique"): 10, ("premium_id", "not_null"): 2}
+    assert cost["shuffled_rows"] < 20_000
