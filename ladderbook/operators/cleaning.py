@@ -7,7 +7,7 @@ from ladderbook.functions import cents, exprs, one_of
 from ladderbook.operators.membership import flag_matches, key_filter
 from ladderbook.operators.repeats import likely_repeats
 from ladderbook.operators.skew import hot_keys, running_total, split_join
-from ladderbook.session import pin, pin_and_count
+from ladderbook.session import pin_and_count
 
 KEPT = "kept"
 
@@ -71,7 +71,7 @@ def _flag_suspects(raw: DataFrame, key: str, parents: DataFrame | None) -> DataF
     """Add ``_is_suspect``: true wherever the id is repeated or the parent is missing."""
     repeated = likely_repeats(raw, key).selectExpr("0 AS kind", f"{key} AS id")
     if parents is None:
-        return flag_matches(raw, f"0, {key}", pin(key_filter(repeated, "kind, id")), "_is_suspect")
+        return _flag_listed(raw, repeated, key)
     (parent_key,) = parents.columns
     # Not an anti join, which Spark would move in front of the step that makes the keys distinct.
     unknown = (
@@ -81,7 +81,18 @@ def _flag_suspects(raw: DataFrame, key: str, parents: DataFrame | None) -> DataF
         .agg(*exprs("bool_or(is_known) AS is_known"))
         .where("NOT is_known")
     )
-    suspects = pin(key_filter(repeated.union(unknown.selectExpr("1", parent_key)), "kind, id"))
-    flagged = flag_matches(raw, f"0, {key}", suspects, "_is_repeated")
-    flagged = flag_matches(flagged, f"1, {parent_key}", suspects, "_is_orphan")
-    return flagged.selectExpr("*", "_is_repeated OR _is_orphan AS _is_suspect")
+    return _flag_listed(raw, repeated.union(unknown.selectExpr("1", parent_key)), key, parent_key)
+
+
+def _flag_listed(raw: DataFrame, suspects: DataFrame, *columns: str) -> DataFrame:
+    """Add ``_is_suspect`` for ``suspects``, whose ``kind`` is the position of one of ``columns``.
+
+    Without suspects nothing is looked up, so the tests on values alone reach the Parquet reader.
+    """
+    words, word_count = pin_and_count(key_filter(suspects, "kind, id"))
+    if not word_count:
+        return raw.selectExpr("*", "false AS _is_suspect")
+    flags = [f"_suspect_{kind}" for kind in range(len(columns))]
+    for kind, column in enumerate(columns):
+        raw = flag_matches(raw, f"{kind}, {column}", words, flags[kind])
+    return raw.selectExpr("*", f"{' OR '.join(flags)} AS _is_suspect")

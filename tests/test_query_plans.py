@@ -94,3 +94,10 @@ def test_sound_rows_go_from_scan_to_silver_without_a_shuffle(spark, plan, sample
     sound, doubtful = grade_rows(book["premiums"], "premium_id", parents)
     assert (steps(plan_of(sound), "Exchange"), steps(plan_of(sound), "Scan parquet")) == (0, 1)
     assert doubtful.count() < 0.05 * sound.count()
+
+
+def test_a_table_without_repeats_and_orphans_is_cleaned_without_a_join(spark):
+    rows = spark.range(9).selectExpr("id", "id % 3 AS parent", "timestamp_seconds(0) AS created_at")
+    sound, doubtful = grade_rows(rows, "id", spark.range(3).toDF("parent"))
+    assert "Join" not in plan_of(sound)
+    assert (sound.count(), doubtful.count()) == (9, 0)
