@@ -11,7 +11,6 @@ A word's id is its 64-bit hash, and the key of a trigram ``u v w`` is a column o
 blocks small, frequent words trade their hash for a short id; no result depends on which do.
 """
 
-import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
@@ -37,6 +36,9 @@ _PAIR_BITS = 32
 _SLICE_BYTES = 4 << 20
 _FALLBACK_DISCOUNTS = np.array([0.0, 0.5, 1.0, 1.5])
 _LOAD_SAMPLE = 0.02
+_PACKED_QUESTION_BYTES = 4
+# Sums travel as whole multiples of this, which is finer than the nine places that scores keep.
+_LOG_UNIT = 2.0**-32
 _BINS_PER_NAT = 1000
 
 _COUNT_BLOCKS = "shard long, keys binary, counts binary"
@@ -164,12 +166,14 @@ def score_documents(docs: DataFrame, model: TrigramModel, passes: int = 4) -> Da
     # In a fixed order, a task that is retried cuts its texts into the same slices again.
     ordered = texts.sortWithinPartitions("text_key")
     shared = spark.sparkContext.broadcast((model.layout, model.spectra))
-    shards = np.arange(len(model.layout.shard_starts))
+    shards = len(model.layout.shard_starts)
     with Scratch(spark, "perplexity") as scratch:
-        lanes = _lanes(texts, shared, len(shards))
+        tokens, asked_bytes = _loads(texts, shared, shards)
+        lanes = _lanes(tokens, shuffle_partitions(texts))
+        shuffled_bytes = asked_bytes + lanes * _stored_bytes(model.counts, shards)
         answers = union_all(
             scratch.store(_ask_shards(ordered, model.counts, shared, lanes, part[0], part[-1]))
-            for part in np.array_split(shards, min(passes, len(shards)))
+            for part in _even_passes(shuffled_bytes, passes)
         )
         scores = (
             answers.groupBy("slice")
@@ -345,20 +349,49 @@ class _Shard:
         return self._words.get_indexer(ids) + 1
 
 
-def _lanes(texts: DataFrame, shared, shards: int) -> np.ndarray:
-    """Over how many tasks each shard's trigrams are spread, by its load in a sample."""
+def _loads(texts: DataFrame, shared, shards: int) -> tuple[np.ndarray, np.ndarray]:
+    """How many trigrams each shard will be asked, and their bytes, as estimated from a sample."""
 
     def loads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         layout = shared.value[0]
         for part in (part for batch in batches for part in slices(batch["text"], _SLICE_BYTES)):
-            found = np.unique(layout.shard_of(layout.trigrams(part)[0]), return_counts=True)
-            yield pa.record_batch(list(found), ["shard", "tokens"])
+            keys = layout.trigrams(part)[0]
+            shard_of = layout.shard_of(keys)
+            of_hashes = shard_of.repeat(_is_hash(keys).sum(axis=0))
+            found = [np.bincount(places, minlength=shards) for places in (shard_of, of_hashes)]
+            yield pa.record_batch([np.arange(shards), *found], ["shard", "tokens", "hashes"])
 
     sample = texts.select("text").sample(_LOAD_SAMPLE, seed=0)
-    parts = sample.mapInArrow(loads, "shard long, tokens long")
-    load = dict(parts.groupBy("shard").sum("tokens").collect())
-    per_task = 2 * max(sum(load.values()), 1) / max(shards, shuffle_partitions(texts))
-    return np.array([max(1, math.ceil(load.get(shard, 0) / per_task)) for shard in range(shards)])
+    parts = sample.mapInArrow(loads, "shard long, tokens long, hashes long")
+    tokens, hashes = _shard_sums(parts, shards, "tokens", "hashes") / _LOAD_SAMPLE
+    return tokens, _PACKED_QUESTION_BYTES * tokens + 8 * hashes
+
+
+def _stored_bytes(counts: DataFrame, shards: int) -> np.ndarray:
+    return _shard_sums(counts, shards, "length(keys) + length(counts)")[0]
+
+
+def _shard_sums(rows: DataFrame, shards: int, *amounts: str) -> np.ndarray:
+    sums = np.zeros((len(amounts), shards))
+    for shard, *found in rows.groupBy("shard").agg(*map(F.sum, map(F.expr, amounts))).collect():
+        sums[:, shard] = found
+    return sums
+
+
+def _lanes(tokens: np.ndarray, tasks: int) -> np.ndarray:
+    """Over how many tasks each shard's trigrams are spread."""
+    per_task = 2 * max(tokens.sum(), 1) / max(len(tokens), tasks)
+    return np.maximum(1, np.ceil(tokens / per_task)).astype(np.int64)
+
+
+def _even_passes(sizes: np.ndarray, passes: int) -> list[np.ndarray]:
+    """Consecutive shards for each pass, with equal shares of their ``sizes``.
+
+    Equal numbers of shards would not do: those of rare words, which come last, take far more bytes.
+    """
+    middles = np.cumsum(sizes) - sizes / 2
+    cuts = np.searchsorted(middles, sizes.sum() * np.arange(1, passes) / passes)
+    return [part for part in np.split(np.arange(len(sizes)), cuts) if len(part)]
 
 
 def _ask_shards(
@@ -429,7 +462,8 @@ def _answer(questions: pa.Table, stored: pa.Table, spectra: dict[int, np.ndarray
         text_of = _unpack(text_of, "<u4")
         asked = np.bincount(text_of)
         tokens.append(_pack(asked.astype("<u4")))
-        log_sums.append(_pack(np.bincount(text_of, logs)[asked > 0]))
+        units = np.rint(np.bincount(text_of, logs)[asked > 0] / _LOG_UNIT)
+        log_sums.append(_pack(units.astype("<i8")))
     answers = {"tokens": pa.array(tokens, pa.binary()), "log_sums": pa.array(log_sums, pa.binary())}
     return pa.table({"slice": questions["slice"], "roster": questions["roster"]} | answers)
 
@@ -441,7 +475,7 @@ def _perplexities(answers: pa.Table) -> pa.Table:
     for counted, summed in zip(answers["tokens"], answers["log_sums"]):
         asked = _unpack(counted, "<u4")
         tokens[: len(asked)] += asked
-        log_sums[np.flatnonzero(asked)] += _unpack(summed, "<f8")
+        log_sums[np.flatnonzero(asked)] += _unpack(summed, "<i8") * _LOG_UNIT
     # Rounding removes the trace that the order of the sums leaves.
     mean_logs = np.round(log_sums[tokens > 0] / tokens[tokens > 0], 9)
     return pa.table({"text_key": text_keys[tokens > 0], "perplexity": np.exp(-mean_logs)})
@@ -486,11 +520,14 @@ def _block(shard: int, keys: np.ndarray, counts: np.ndarray) -> dict:
     return {"shard": shard, "keys": _pack_keys(keys), "counts": _pack(counts.astype("<i8"))}
 
 
+def _is_hash(ids: np.ndarray) -> np.ndarray:
+    return ids > np.iinfo(np.uint32).max
+
+
 def _pack_keys(keys: np.ndarray) -> bytes:
     """The size of the packed short ids, those ids, and the hashes that belong between them."""
     ids = keys.ravel()
-    is_hash = ids > np.iinfo(np.uint32).max
-    short = np.where(is_hash, _HASH_FOLLOWS, ids).astype("<u4")
+    short = np.where(_is_hash(ids), _HASH_FOLLOWS, ids).astype("<u4")
     packed, hashes = _pack(short), ids[short == _HASH_FOLLOWS].astype("<u8")
     return len(packed).to_bytes(8, "little") + packed + zstandard.compress(hashes.tobytes(), 1)
 

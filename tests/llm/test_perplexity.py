@@ -74,6 +74,14 @@ def test_counts_are_stored_in_the_shard_that_is_asked_for_them():
     assert stored == layout.shard_of(keys).tolist()
 
 
+def test_passes_get_equal_bytes_and_every_shard_once():
+    sizes = np.array([1.0] * 12 + [6.0] * 6)
+    assert [sizes[part].sum() for part in perplexity._even_passes(sizes, 4)] == [12] * 4
+    for uneven in (sizes, np.zeros(3), np.array([9.0]), np.array([0.0, 99.0, 1.0])):
+        shards = np.concatenate(perplexity._even_passes(uneven, 4))
+        assert shards.tolist() == list(range(len(uneven)))
+
+
 def test_each_language_has_its_own_threshold_and_ties_stay_together(spark):
     rows = [
         ("en", 10.0 * n) for n in range(1, 11)
