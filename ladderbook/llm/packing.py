@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from ladderbook.functions import exprs
 from ladderbook.llm.scratch import Scratch
 from ladderbook.llm.texts import binary_values, owners, per_text, scramble, sums, word_hashes
-from ladderbook.llm.tokens import SLICE_BYTES, TokenEncoder, read_tokenizer
+from ladderbook.llm.tokens import SLICE_BYTES, EncoderFile
 from ladderbook.operators.skew import assign_keys
 
 _KEY_BITS = 62
@@ -52,10 +52,10 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, packing: Packing = Pack
     so the result does not depend on partitioning. Other columns are ignored.
     """
     spark = docs.sparkSession
-    encoder = spark.sparkContext.broadcast(TokenEncoder(read_tokenizer(spark, tokenizer_path)))
+    tokenizer = spark.sparkContext.broadcast(EncoderFile(spark, tokenizer_path))
 
     def describe(texts: pa.Array) -> dict:
-        ids, offsets = encoder.value.encode(texts)
+        ids, offsets = tokenizer.value.encoder.encode(texts)
         ids, offsets = np.insert(ids, offsets[1:], packing.end_id), offsets + range(len(offsets))
         return {
             "curve_key": curve_keys(texts, packing.dimensions),

@@ -76,7 +76,11 @@ def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
 
 def read_tokenizer(spark: SparkSession, path: str) -> Tokenizer:
     """A ``tokenizers`` JSON file from any file system, with truncation and padding switched off."""
-    tokenizer = Tokenizer.from_str(FileSystem(spark, path).read_text(path))
+    return _parse_tokenizer(FileSystem(spark, path).read_text(path))
+
+
+def _parse_tokenizer(definition: str) -> Tokenizer:
+    tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
     return tokenizer
@@ -154,6 +158,20 @@ class TokenEncoder(_Segmenter):
         ]
 
 
+class EncoderFile:
+    """The text of a ``tokenizers`` file, which is parsed only in the processes that encode.
+
+    A parsed vocabulary is many times as large as its file, and a process keeps that memory.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._definition = FileSystem(spark, path).read_text(path)
+
+    @cached_property
+    def encoder(self) -> TokenEncoder:
+        return TokenEncoder(_parse_tokenizer(self._definition))
+
+
 class TokenCounter(_Segmenter):
     """Counts tokens, merging only the pre-tokens that are not proven to be whole tokens."""
 

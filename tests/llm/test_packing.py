@@ -7,7 +7,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from ladderbook.llm import queries
+from ladderbook.llm import queries, tokens
 from ladderbook.llm.packing import Packing, assemble_sequences, hilbert_keys, pack_documents
 from ladderbook.llm.tokens import read_tokenizer, tokenizer_file
 from tests.llm.corpora import ODD_ROWS, documents, prose
@@ -92,3 +92,11 @@ def test_odd_rows_any_partitioning_and_an_empty_table(spark, path, odd_docs, no_
     assert rows_of(packed, "count_if(start = 0)", "sum(length)") == [(len(ODD_ROWS), all_tokens)]
     assert rows_of(packed) == rows_of(pack_documents(odd_docs.coalesce(1), path))
     assert pack_documents(no_docs, path).isEmpty()
+
+
+def test_only_the_tasks_parse_the_vocabulary(spark, path, monkeypatch):
+    text = prose(1, 20)
+    ids = read_tokenizer(spark, path).encode(text, add_special_tokens=False).ids
+    monkeypatch.setattr(tokens, "Tokenizer", None)
+    packed = pack_documents(documents(spark, [text]), path)
+    assert np.frombuffer(packed.first().ids, "<u4").tolist() == [*ids, 1]
