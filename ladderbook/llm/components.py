@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 
 from ladderbook.functions import exprs
 from ladderbook.llm.scratch import Scratch, sized_for
+from ladderbook.operators.membership import likely_matches
 
 _PAIRS_PER_MEMBER = 4
 _MEMBERS_PER_BLOCK = 256
+_SEARCH_GROWTH = 8
 
 
 def union_find(links: DataFrame, scratch: Scratch, forest: DataFrame | None = None) -> DataFrame:
@@ -52,15 +54,21 @@ def node_id(row_id: str, copies: str) -> str:
     return f"{row_id} - shiftleft(bigint(log2({copies})), 56)"
 
 
-def shared_buckets(members: DataFrame, scratch: Scratch) -> DataFrame:
-    """The ``members`` ``(bucket, node, ...)`` that are not alone, with the least as ``leader``."""
-    leaders = (
+def shared_buckets(members: DataFrame, scratch: Scratch, mostly_alone: bool = False) -> DataFrame:
+    """The ``members`` ``(bucket, node, ...)`` that are not alone, with the least as ``leader``.
+
+    Where they are ``mostly_alone``, a Bloom filter spares those the shuffle of the join.
+    """
+    leaders, leader_count = scratch.store_and_measure(
         members.groupBy("bucket")
         .agg(*exprs("min(node) AS leader", "count(*) AS members"))
         .where("members > 1")
-        .drop("members")
+        .drop("members"),
+        "count(*)",
     )
-    return scratch.store(members.join(scratch.store(leaders).hint("shuffle_hash"), "bucket"))
+    if mostly_alone:
+        members = likely_matches(members, leaders, "bucket", leader_count)
+    return scratch.store(members.join(leaders.hint("shuffle_hash"), "bucket"))
 
 
 def cluster_buckets(
@@ -77,7 +85,7 @@ def cluster_buckets(
     While many pairs remain open and such turns keep closing them, a bucket's other trees get to
     lead. Then the pairs that still lie in different trees are verified, if they are ``compatible``
     (SQL on the members ``x`` and ``y``), so no link is lost. ``describe`` can add columns for that
-    test to the nodes that need it.
+    test to the nodes that need it. A node stops searching once it has joined the largest tree.
     """
     forest, led, open_before = None, shared, float("inf")
     while True:
@@ -95,11 +103,22 @@ def cluster_buckets(
         outsiders = members.join(mixed, "bucket").where("root != main_root")
         led, open_before = shared_buckets(outsiders.select("bucket", "node"), scratch), open_pairs
 
-    undecided = scratch.store(members.join(mixed.drop("open_pairs"), "bucket"))
+    undecided, blocks = scratch.store_and_measure(
+        members.join(mixed.drop("open_pairs"), "bucket"), "max(blocks)"
+    )
     if describe is not None:
         nodes = undecided.select("node").distinct()
         undecided = undecided.join(scratch.store(describe(nodes)), "node")
-    return union_find(verify(pairs_across(undecided, compatible)), scratch, forest)
+
+    # A node with many links finds one in the first blocks, so the others are never listed.
+    searched = range(1)
+    while True:
+        forest = union_find(verify(pairs_across(undecided, compatible, searched)), scratch, forest)
+        if searched.stop >= blocks:
+            return forest
+        unfinished = undecided.where(f"blocks > {searched.stop}")
+        undecided = scratch.store(find(find(unfinished, "root", forest), "main_root", forest))
+        searched = range(searched.stop, _SEARCH_GROWTH * searched.stop)
 
 
 def mixed_buckets(members: DataFrame) -> DataFrame:
@@ -121,21 +140,26 @@ def mixed_buckets(members: DataFrame) -> DataFrame:
     )
 
 
-def pairs_across(members: DataFrame, compatible: str) -> DataFrame:
+def pairs_across(members: DataFrame, compatible: str, searched: range | None = None) -> DataFrame:
     """The distinct, ``compatible`` pairs ``(a, b)`` that share a bucket but not a root.
 
     ``members`` have the columns of :func:`mixed_buckets`. Only those outside a bucket's largest
     tree look for partners, and a large bucket is cut into blocks that different tasks search.
+    Partners come from the ``searched`` blocks, or from all. Two seekers meet in the earlier of
+    their blocks, so trees may be united between the searches of successive ranges.
     """
-    seekers = members.where("root != main_root").selectExpr(
-        "bucket", "struct(*) AS x", "explode(sequence(0L, blocks - 1)) AS block"
-    )
-    partners = members.selectExpr(
-        "bucket", "struct(*) AS y", "pmod(xxhash64(node), blocks) AS block"
+    placed = members.selectExpr("*", "pmod(xxhash64(node), blocks) AS block")
+    partners, first, stop = placed, 0, "blocks"
+    if searched is not None:
+        first, stop = searched.start, f"least(blocks, {searched.stop})"
+        partners = placed.where(f"block >= {first} AND block < {stop}")
+    seekers = placed.where(f"root != main_root AND blocks > {first}").selectExpr(
+        "bucket", "struct(*) AS x", f"explode(sequence({first}L, {stop} - 1)) AS block"
     )
+    earlier = "y.block < x.block OR y.block = x.block AND y.node < x.node"
     return (
-        seekers.join(partners, ["bucket", "block"])
-        .where(f"(y.root = y.main_root OR y.root < x.root) AND ({compatible})")
+        seekers.join(partners.selectExpr("bucket", "struct(*) AS y", "block"), ["bucket", "block"])
+        .where(f"y.root != x.root AND (y.root = y.main_root OR {earlier}) AND ({compatible})")
         .selectExpr("greatest(x.node, y.node) AS a", "least(x.node, y.node) AS b")
         .distinct()
     )

@@ -6,9 +6,11 @@ links into components, of which the first line stays. Everything runs in Spark S
 """
 
 import random
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ladderbook.functions import exprs, listed
@@ -16,15 +18,23 @@ from ladderbook.llm.components import cluster_buckets, find, node_id, shared_buc
 from ladderbook.llm.corpus import DOCUMENT_KEY, has_word, keyed
 from ladderbook.llm.parity import may_reach, parity_bitmaps
 from ladderbook.llm.scratch import Scratch
+from ladderbook.operators.membership import likely_matches
 from ladderbook.session import pin, shuffle_partitions
 
+_ANSI = "spark.sql.ansi.enabled"
 _LINE_KEY = ["line_hash", "line_check"]
 _HASHES = [f"hash_{i}" for i in range(32)]
 
+# Every MinHash function names each hash of a row, so rows are kept short for the plan's sake.
+_SIGNED_HASHES = _HASHES[:16]
+
 # The generator keeps the hashing out of the aggregate, which would interpret it.
 _AS_ARRAY = f"explode(array(array({listed(_HASHES)}))) AS hashes"
 _AS_SET = "array_distinct(flatten(collect_list(hashes) FILTER (WHERE {})))"
 
+# Alike lines share several buckets, but need to meet in one only.
+_IN_FIRST_COMMON_BUCKET = "x.bucket = array_min(array_intersect(x.buckets, y.buckets))"
+
 
 @dataclass(frozen=True)
 class LineMatching:
@@ -106,23 +116,32 @@ def _lines(documents: DataFrame) -> DataFrame:
 def _lines_to_cut(lines: DataFrame, matching: LineMatching, scratch: Scratch) -> DataFrame:
     """The documents that lose lines, each with the numbers of those lines in ``cut``."""
     signed = scratch.store(_signatures(lines, matching))
-    shared = shared_buckets(signed.selectExpr("explode(buckets) AS bucket", "node"), scratch)
+    members = signed.selectExpr("explode(buckets) AS bucket", "node")
+    shared = shared_buckets(members, scratch, mostly_alone=True)
     candidates = shared.selectExpr("node", "true AS is_candidate")
-    suspects = (
-        signed.join(candidates.distinct(), "node", "left")
+    suspects, suspect_count = scratch.store_and_measure(
+        signed.join(candidates.distinct().hint("shuffle_hash"), "node", "left")
         .where("copies > 1 OR is_candidate")
-        .select(*_LINE_KEY, "node", "is_candidate")
+        .select(*_LINE_KEY, "node", "is_candidate"),
+        "count(*)",
     )
+    likely = likely_matches(lines, suspects, "line_hash", suspect_count)
     occurrences = scratch.store(
-        lines.join(suspects.hint("shuffle_hash"), _LINE_KEY).drop(*_LINE_KEY)
+        likely.join(suspects.hint("shuffle_hash"), _LINE_KEY).drop(*_LINE_KEY)
     )
     texts = scratch.store(occurrences.where("is_candidate").select("node", "line").distinct())
+
+    def describe(nodes: DataFrame) -> DataFrame:
+        buckets = shared.groupBy("node").agg(F.expr("collect_list(bucket) AS buckets"))
+        sets = _shingle_sets(texts.join(nodes, "node"), matching)
+        return parity_bitmaps(sets).join(buckets, "node")
+
     forest = cluster_buckets(
         shared,
         lambda pairs: _alike(pairs, texts, matching),
         scratch,
-        compatible=may_reach(matching.percent),
-        describe=lambda nodes: parity_bitmaps(_shingle_sets(texts.join(nodes, "node"), matching)),
+        compatible=f"{may_reach(matching.percent)} AND {_IN_FIRST_COMMON_BUCKET}",
+        describe=describe,
     )
 
     place = f"struct({listed(DOCUMENT_KEY)}, line_number) AS place"
@@ -137,43 +156,62 @@ def _lines_to_cut(lines: DataFrame, matching: LineMatching, scratch: Scratch) ->
     )
 
 
-def _shingle_hashes(lines: DataFrame, keys: list[str], matching: LineMatching) -> DataFrame:
-    """The hashes of all shingles of each line, several to a row.
+def _shingle_hashes(
+    lines: DataFrame,
+    keys: list[str],
+    matching: LineMatching,
+    names: list[str] = _HASHES,
+    hashed: str = "xxhash64",
+) -> DataFrame:
+    """The hashes of all shingles of each line, as many to a row as there are ``names``.
 
     Exploded rows run as generated code, which lambdas over arrays do not, and in fixed-width
     units a shingle is found without scanning the line. The last row repeats the last shingle.
     """
-    width = 2 * matching.shingle_chars
+    width, step = 2 * matching.shingle_chars, 2 * len(names)
     hashes = (
-        f"xxhash64(substring(units, least(start + {2 * i}, last_start), {width})) AS {name}"
-        for i, name in enumerate(_HASHES)
+        f"{hashed}(substring(piece, least({2 * i + 1}, last_start), {width})) AS {name}"
+        for i, name in enumerate(names)
     )
+    starts = f"sequence(1, greatest(length(units) - {width - 1}, 1), {step})"
     return (
         lines.selectExpr(*keys, "encode(make_valid_utf8(line), 'UTF-16LE') AS units")
-        .selectExpr("*", f"greatest(length(units) - {width - 1}, 1) AS last_start")
-        .selectExpr("*", f"explode(sequence(1, last_start, {2 * len(_HASHES)})) AS start")
+        .selectExpr("*", f"explode({starts}) AS start")
+        .selectExpr(*keys, "start", f"substring(units, start, {step + width - 2}) AS piece")
+        .selectExpr("*", f"greatest(length(piece) - {width - 1}, 1) AS last_start")
         .selectExpr(*keys, "start", *hashes)
     )
 
 
+@contextmanager
+def _wrapping_arithmetic(spark: SparkSession) -> Iterator[None]:
+    """Expressions that join a frame within the block wrap around on overflow, whenever they run."""
+    before = spark.conf.get(_ANSI)
+    spark.conf.set(_ANSI, "false")
+    try:
+        yield
+    finally:
+        spark.conf.set(_ANSI, before)
+
+
 def _signatures(lines: DataFrame, matching: LineMatching) -> DataFrame:
     """One ``node`` for each distinct line, with its number of ``copies`` and a bucket per band.
 
-    Each MinHash function hashes the shingle hashes again with a salt of its own, which makes the
-    functions independent. Flipping bits alone would make all favour the same few shingles.
+    Each MinHash function multiplies the 32-bit shingle hashes by an odd factor of its own, which
+    permutes them independently. Flipping bits alone would make all favour the same few shingles.
     """
     draw = random.Random(0)
     buckets = []
     for band in range(matching.bands):
-        salts = [draw.getrandbits(63) for _ in range(matching.band_rows)]
-        rehashed = [listed(f"xxhash64({name} ^ {salt}L)" for name in _HASHES) for salt in salts]
-        buckets.append(f"xxhash64({band}, {listed(f'min(least({row}))' for row in rehashed)})")
-    return (
-        _shingle_hashes(lines, _LINE_KEY, matching)
-        .groupBy(*_LINE_KEY)
-        .agg(*exprs("count_if(start = 1) AS copies", f"array({listed(buckets)}) AS buckets"))
-        .selectExpr("*", f"{node_id('monotonically_increasing_id()', 'copies')} AS node")
-    )
+        factors = [draw.getrandbits(31) | 1 for _ in range(matching.band_rows)]
+        permuted = [listed(f"{name} * {factor}" for name in _SIGNED_HASHES) for factor in factors]
+        buckets.append(f"xxhash64({band}, {listed(f'min(least({row}))' for row in permuted)})")
+    hashes = _shingle_hashes(lines, _LINE_KEY, matching, _SIGNED_HASHES, "hash")
+    with _wrapping_arithmetic(lines.sparkSession):
+        signed = hashes.groupBy(*_LINE_KEY).agg(
+            *exprs("count_if(start = 1) AS copies", f"array({listed(buckets)}) AS buckets")
+        )
+    return signed.selectExpr("*", f"{node_id('monotonically_increasing_id()', 'copies')} AS node")
 
 
 def _shingle_sets(texts: DataFrame, matching: LineMatching) -> DataFrame:

@@ -2,7 +2,8 @@
 
 The keys are hashed into a Bloom filter that is itself a small table of 64-bit words. It never has
 more than ``MAX_WORDS`` rows, so it can be broadcast for any number of keys. About one other key in
-a hundred gets through at 20 million keys, and more beyond; an exact step has to follow.
+a hundred gets through at 20 million keys, and more beyond; an exact step has to follow. Given
+its ``key_count``, a filter has no more words than that rate needs.
 """
 
 from pyspark.sql import DataFrame
@@ -13,33 +14,39 @@ from ladderbook.functions import exprs
 MAX_WORDS = 1 << 22
 
 _BITS_PER_KEY = 4
+_KEYS_PER_WORD = 5
 
 
-def key_filter(rows: DataFrame, key: str) -> DataFrame:
+def key_filter(rows: DataFrame, key: str, key_count: int | None = None) -> DataFrame:
     """The filter of all values of ``key``, which may list several expressions."""
-    word, bits = _place(key)
+    word, bits = _place(key, key_count)
     return rows.groupBy(F.expr(f"{word} AS _word")).agg(*exprs(f"bit_or({bits}) AS _bits"))
 
 
-def flag_matches(rows: DataFrame, key: str, keys: DataFrame, name: str) -> DataFrame:
+def flag_matches(
+    rows: DataFrame, key: str, keys: DataFrame, name: str, key_count: int | None = None
+) -> DataFrame:
     """Add the column ``name``: true wherever ``key`` is in the filter ``keys``, and seldom else."""
-    word, bits = _place(key)
+    word, bits = _place(key, key_count)
     return (
         rows.join(F.broadcast(keys), F.expr(f"{word} = _word"), "left")
         .selectExpr("* EXCEPT (_word, _bits)", f"({bits}) & ~coalesce(_bits, 0L) = 0 AS {name}")
     )
 
 
-def likely_matches(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+def likely_matches(
+    rows: DataFrame, wanted: DataFrame, key: str, key_count: int | None = None
+) -> DataFrame:
     """All ``rows`` whose ``key`` occurs in ``wanted``, and a few others."""
-    flagged = flag_matches(rows, key, key_filter(wanted, key), "_matches")
+    flagged = flag_matches(rows, key, key_filter(wanted, key, key_count), "_matches", key_count)
     return flagged.where("_matches").drop("_matches")
 
 
-def _place(key: str) -> tuple[str, str]:
+def _place(key: str, key_count: int | None) -> tuple[str, str]:
     """A key's word comes from the low bits of its hash, and its bits in the word from the high."""
+    words = MAX_WORDS if key_count is None else min(key_count // _KEYS_PER_WORD + 1, MAX_WORDS)
     hashed = f"xxhash64({key})"
     bits = (
         f"shiftleft(1L, int(shiftright({hashed}, {58 - 6 * i}) & 63))" for i in range(_BITS_PER_KEY)
     )
-    return f"pmod({hashed}, {MAX_WORDS})", " | ".join(bits)
+    return f"pmod({hashed}, {words})", " | ".join(bits)

@@ -51,6 +51,33 @@ def test_a_large_group_costs_a_linear_number_of_checks_even_behind_a_stranger(sp
     assert sum(checked) <= 3 * 5000
 
 
+def test_nodes_that_miss_the_leader_stop_searching_once_they_have_joined(spark, scratch):
+    # Every tenth node links neither to the leader nor to its like, but to all the others.
+    checked = []
+
+    def verify(pairs):
+        checked.append(pairs.count())
+        return pairs.where("NOT (a % 10 = 9 AND (b = 0 OR b % 10 = 9))")
+
+    members = spark.range(5000).selectExpr("0L AS bucket", "id AS node")
+    found = cluster_buckets(shared_buckets(members, scratch), verify, scratch)
+    assert rows_of(found, "count(*)", "max(root)") == [(4999, 0)]
+    assert sum(checked) <= 35 * 5000
+
+
+def test_single_links_are_found_in_every_block_of_a_large_bucket(spark, scratch):
+    draw = random.Random(2)
+    links = {(node, 0) for node in range(1, 2200)}
+    links |= {(node, draw.randrange(1, node)) for node in range(2200, 2600, 3)}
+    links |= {(node, draw.randrange(2200, node)) for node in range(2201, 2600, 2)}
+    true_links = scratch.store(table(spark, sorted(links), "a long, b long"))
+    members = spark.range(9000).selectExpr("IF(id < 2600, 0L, id) AS bucket", "id AS node")
+    shared = shared_buckets(members, scratch, mostly_alone=True)
+    found = cluster_buckets(shared, lambda pairs: pairs.join(true_links, ["a", "b"]), scratch)
+    assert rows_of(shared, "count(*)", "max(node)") == [(2600, 2599)]
+    assert rows_of(found, "node", "root") == forest_of(range(2600), links)
+
+
 def test_scratch_tables_go_with_their_block_and_stay_without_one(spark):
     with Scratch(spark, "test") as scratch:
         (temporary,) = scratch.store(spark.range(1, numPartitions=1)).inputFiles()

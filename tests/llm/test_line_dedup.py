@@ -4,9 +4,9 @@ import itertools
 import random
 import string
 
-from ladderbook.llm.line_dedup import LineMatching, dedup_lines
+from ladderbook.llm.line_dedup import LineMatching, _signatures, dedup_lines
 from tests.llm.corpora import LONG_TEXT, ODD_ROWS, components, documents, edited, prose, words_of
-from tests.support import rows_of
+from tests.support import rows_of, settings
 
 
 def shingles(line: str) -> set[str]:
@@ -64,6 +64,16 @@ def test_short_lines_are_found_as_often_as_stated(spark):
     assert all(missed.count(length) <= 0.01 * 500 for length in range(12, 31))
 
 
+def test_signing_needs_little_code_and_leaves_overflow_checks_on(spark, capsys):
+    lines = spark.range(3).selectExpr("id AS line_hash", "id AS line_check", "string(id) AS line")
+    with settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.ansi.enabled": "true"}):
+        signed = _signatures(lines, LineMatching())
+        assert spark.conf.get("spark.sql.ansi.enabled") == "true"
+        assert len({bucket for row in signed.collect() for bucket in row.buckets}) == 3 * 12
+        signed.explain("codegen")
+    assert len(capsys.readouterr().out) < 800_000
+
+
 def test_odd_rows_and_an_empty_table(odd_docs, no_docs):
     cleaned = dedup_lines(odd_docs)
     assert cleaned.columns == [*odd_docs.columns, "n_lines", "n_lines_removed"]
