@@ -171,16 +171,13 @@ def score_documents(docs: DataFrame, model: TrigramModel, passes: int = 4) -> Da
         tokens, asked_bytes = _loads(texts, shared, shards)
         lanes = _lanes(tokens, shuffle_partitions(texts))
         shuffled_bytes = asked_bytes + lanes * _stored_bytes(model.counts, shards)
-        answers = union_all(
+        sums = union_all(
             scratch.store(_ask_shards(ordered, model.counts, shared, lanes, part[0], part[-1]))
             for part in _even_passes(shuffled_bytes, passes)
         )
-        scores = (
-            answers.groupBy("slice")
-            .applyInArrow(_perplexities, "text_key long, perplexity double")
-            .groupBy("text_key")
-            .agg(F.expr("min(perplexity) AS perplexity"))
-        )
+        # Rounding removes the trace that the order of the sums leaves.
+        perplexity = "exp(-rint(sum(log_sum) / sum(tokens) * 1e9) / 1e9) AS perplexity"
+        scores = sums.groupBy("text_key").agg(F.expr(perplexity))
         rows = docs.selectExpr("doc_id", "lang", _TEXT_KEY)
         return pin(rows.join(scores, "text_key", "left").drop("text_key"))
 
@@ -397,9 +394,10 @@ def _even_passes(sizes: np.ndarray, passes: int) -> list[np.ndarray]:
 def _ask_shards(
     texts: DataFrame, counts: DataFrame, shared, lanes: np.ndarray, first: int, last: int
 ) -> DataFrame:
-    """What the shards ``first`` to ``last`` answer each slice of texts.
+    """Each text's ``tokens`` in the shards ``first`` to ``last``, and the ``log_sum`` of those.
 
-    Texts go by their number in the slice, and one block carries the ``roster`` of their keys.
+    Texts go by their number in a slice, and one block carries the ``roster`` of their keys. The
+    answers are added up at once, so what is kept of a pass does not grow with its shards.
     """
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -431,6 +429,8 @@ def _ask_shards(
         .groupBy("shard", "lane")
         .cogroup(stored.groupBy("shard", "lane"))
         .applyInArrow(answer, "slice long, roster binary, tokens binary, log_sums binary")
+        .groupBy("slice")
+        .applyInArrow(_sum_answers, "text_key long, tokens double, log_sum double")
     )
 
 
@@ -468,7 +468,7 @@ def _answer(questions: pa.Table, stored: pa.Table, spectra: dict[int, np.ndarray
     return pa.table({"slice": questions["slice"], "roster": questions["roster"]} | answers)
 
 
-def _perplexities(answers: pa.Table) -> pa.Table:
+def _sum_answers(answers: pa.Table) -> pa.Table:
     """Add up what all shards answered one slice."""
     text_keys = np.frombuffer(max(answers["roster"].to_pylist()), np.int64)
     tokens, log_sums = np.zeros((2, len(text_keys)))
@@ -476,9 +476,8 @@ def _perplexities(answers: pa.Table) -> pa.Table:
         asked = _unpack(counted, "<u4")
         tokens[: len(asked)] += asked
         log_sums[np.flatnonzero(asked)] += _unpack(summed, "<i8") * _LOG_UNIT
-    # Rounding removes the trace that the order of the sums leaves.
-    mean_logs = np.round(log_sums[tokens > 0] / tokens[tokens > 0], 9)
-    return pa.table({"text_key": text_keys[tokens > 0], "perplexity": np.exp(-mean_logs)})
+    sums = pa.table({"text_key": text_keys, "tokens": tokens, "log_sum": log_sums})
+    return sums.filter(tokens > 0)
 
 
 def _keys(*ids) -> np.ndarray:

@@ -16,7 +16,7 @@ from ladderbook.llm.packing import pack_documents
 from ladderbook.llm.perplexity import score_documents, threshold_by_language, train_trigram_model
 from ladderbook.llm.quality_rules import judge_documents
 from ladderbook.llm.tokens import count_tokens, tokenizer_file
-from ladderbook.operators.membership import likely_matches
+from ladderbook.operators.membership import exact_matches
 from ladderbook.session import scratch_folder
 
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -70,9 +70,7 @@ def perplexity_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's perplexity under a model of those labelled good, and whether it is kept."""
     docs = read_table(spark, data_dir, "documents")
     good = read_table(spark, data_dir, "labels").where("quality = 1 AND toxic IS DISTINCT FROM 1")
-    ids = good.select("doc_id").distinct()
-    likely = likely_matches(docs.select("doc_id", "text"), ids, "bigint(doc_id)")
-    model = train_trigram_model(likely.join(ids, "doc_id"))
+    model = train_trigram_model(exact_matches(docs.select("doc_id", "text"), good, "doc_id"))
     return threshold_by_language(score_documents(docs, model))
 
 

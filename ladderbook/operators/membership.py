@@ -42,6 +42,20 @@ def likely_matches(
     return flagged.where("_matches").drop("_matches")
 
 
+def exact_matches(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
+    """The ``rows`` whose whole number in ``column`` occurs in ``wanted``, as by a semi join.
+
+    A second filter holds the keys that got through the first by mistake, and only the rows that
+    pass both are shuffled whole. The tables are read several times, and must not change meanwhile.
+    """
+    key, ids = f"bigint({column})", wanted.select(column).distinct()
+    likely = likely_matches(rows, ids, key)
+    mistaken = likely.select(column).distinct().join(ids, column, "left_anti")
+    flagged = flag_matches(likely, key, key_filter(mistaken, key), "_doubtful")
+    confirmed = flagged.where("_doubtful").join(ids, column, "left_semi")
+    return flagged.where("NOT _doubtful").unionByName(confirmed).drop("_doubtful")
+
+
 def _place(key: str, key_count: int | None) -> tuple[str, str]:
     """A key's word comes from the low bits of its hash, and its bits in the word from the high."""
     words = MAX_WORDS if key_count is None else min(key_count // _KEYS_PER_WORD + 1, MAX_WORDS)

@@ -9,8 +9,9 @@ import pytest
 
 from ladderbook.llm import perplexity, queries
 from ladderbook.llm.perplexity import score_documents, threshold_by_language, train_trigram_model
+from ladderbook.llm.scratch import Scratch
 from tests.llm.corpora import ODD_ROWS, documents, prose, table
-from tests.support import rows_of
+from tests.support import Stopped, measured, rows_of, settings
 
 
 class Textbook:
@@ -82,6 +83,20 @@ def test_passes_get_equal_bytes_and_every_shard_once():
         assert shards.tolist() == list(range(len(uneven)))
 
 
+def test_what_a_pass_keeps_does_not_grow_with_the_shards(spark, monkeypatch):
+    trusted = documents(spark, [zipf_text(n) for n in range(200)])
+    model, store, kept_rows = train_trigram_model(trusted, shards=23), Scratch.store, []
+
+    def store_and_count(scratch, rows):
+        stored = store(scratch, rows)
+        kept_rows.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(Scratch, "store", store_and_count)
+    score_documents(documents(spark, [" ".join(map(zipf_text, range(20)))]), model, passes=2)
+    assert kept_rows == [1, 1]
+
+
 def test_each_language_has_its_own_threshold_and_ties_stay_together(spark):
     rows = [
         ("en", 10.0 * n) for n in range(1, 11)
@@ -105,6 +120,24 @@ def test_garbled_documents_go_and_unlabelled_clean_ones_stay(spark, sample_dir,
     assert kept[True] < 0.2 and kept[False] > 0.97
 
 
+def test_trusted_texts_are_chosen_without_shuffling_them(spark, tmp_path, monkeypatch):
+    # The texts are made up of hashes, so that a shuffle cannot compress them.
+    text = "array_join(transform(sequence(1, 300), n -> sha(concat(id, '-', n))), ' ') AS text"
+    spark.range(400).selectExpr("id AS doc_id", text).write.parquet(f"{tmp_path}/documents.parquet")
+    labels = spark.range(400).selectExpr("id AS doc_id", "id % 2 AS quality", "0 AS toxic")
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+
+    def read_and_stop(trusted):
+        assert [row[0] for row in rows_of(trusted, "doc_id", "text")] == list(range(1, 400, 2))
+        raise Stopped
+
+    monkeypatch.setattr(queries, "train_trigram_model", read_and_stop)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), measured(spark) as cost:
+        with pytest.raises(Stopped):
+            queries.perplexity_verdicts(spark, str(tmp_path))
+    assert cost["shuffled_bytes"] < 200_000
+
+
 def test_garbled_text_is_rejected_with_over_a_million_trusted_words(spark):
     # The rare words and the garbled texts are made up for the test.
     rare = [" ".join(f"rare{n}x{i}" for i in range(1000)) for n in range(1050)]

@@ -102,6 +102,15 @@ def test_a_crowded_filter_keeps_its_size_and_misses_no_key(spark, monkeypatch):
     assert rows_of(found, "count_if(id % 20 = 0)", "count(*) < 7000") == [(5_000, True)]
 
 
+def test_exact_matches_equal_a_semi_join_even_with_crowded_filters(spark, monkeypatch):
+    monkeypatch.setattr(membership, "MAX_WORDS", 40)
+    rows = spark.range(6_000).selectExpr("nullif(id DIV 2, 10) AS key", "id")
+    wanted = spark.range(1_200).selectExpr("nullif(id DIV 2 * 5, 20) AS key")
+    expected = rows_of(rows.join(wanted, "key", "left_semi"))
+    assert membership.likely_matches(rows, wanted, "key").count() > 1.2 * len(expected)
+    assert rows_of(membership.exact_matches(rows, wanted, "key")) == expected
+
+
 def test_copies_of_one_failing_event_all_come_back_from_many_tasks(spark):
     claim = {"claim_id": 1, "accident_date": "2025-01-01", "report_date": "2025-06-01"}
     early = staged(spark, "claim_transactions", [event(1, 1, "2025-02-01")])
