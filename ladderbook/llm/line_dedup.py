@@ -23,13 +23,15 @@ from ladderbook.session import pin, shuffle_partitions
 
 _ANSI = "spark.sql.ansi.enabled"
 _LINE_KEY = ["line_hash", "line_check"]
-_HASHES = [f"hash_{i}" for i in range(32)]
+_SHINGLES = [f"shingle_{i}" for i in range(32)]
 
-# Every MinHash function names each hash of a row, so rows are kept short for the plan's sake.
-_SIGNED_HASHES = _HASHES[:16]
+# Every MinHash function names each shingle of a row, so rows are kept short for the plan's sake.
+_SIGNED_SHINGLES = _SHINGLES[:20]
+_RESIGNED_SHINGLES = _SHINGLES[:8]
+_NO_CEILING = 2**31 - 1
 
 # The generator keeps the hashing out of the aggregate, which would interpret it.
-_AS_ARRAY = f"explode(array(array({listed(_HASHES)}))) AS hashes"
+_AS_ARRAY = f"explode(array(array({listed(f'xxhash64({name})' for name in _SHINGLES)}))) AS hashes"
 _AS_SET = "array_distinct(flatten(collect_list(hashes) FILTER (WHERE {})))"
 
 # Alike lines share several buckets, but need to meet in one only.
@@ -77,7 +79,7 @@ def drop_repeated_lines(docs: DataFrame, matching: LineMatching = LineMatching()
 def _cut_texts(docs: DataFrame, matching: LineMatching) -> DataFrame:
     documents = keyed(docs)
     with Scratch(docs.sparkSession, "line-dedup") as scratch:
-        cuts = pin(_lines_to_cut(_lines(documents), matching, scratch))
+        cuts = pin(_lines_to_cut(documents, matching, scratch))
     # A generator keeps Spark from inlining the split into the lambda, which would repeat it.
     split = documents.join(cuts.hint("shuffle_hash"), DOCUMENT_KEY, "left").selectExpr(
         "document", "cut", r"explode(array(split(document.text, '\n'))) AS lines"
@@ -113,10 +115,9 @@ def _lines(documents: DataFrame) -> DataFrame:
     )
 
 
-def _lines_to_cut(lines: DataFrame, matching: LineMatching, scratch: Scratch) -> DataFrame:
+def _lines_to_cut(documents: DataFrame, matching: LineMatching, scratch: Scratch) -> DataFrame:
     """The documents that lose lines, each with the numbers of those lines in ``cut``."""
-    signed = scratch.store(_signatures(lines, matching))
-    members = signed.selectExpr("explode(buckets) AS bucket", "node")
+    signed, members = _signed_lines(documents, matching, scratch)
     shared = shared_buckets(members, scratch, mostly_alone=True)
     candidates = shared.selectExpr("node", "true AS is_candidate")
     suspects, suspect_count = scratch.store_and_measure(
@@ -125,9 +126,11 @@ def _lines_to_cut(lines: DataFrame, matching: LineMatching, scratch: Scratch) ->
         .select(*_LINE_KEY, "node", "is_candidate"),
         "count(*)",
     )
-    likely = likely_matches(lines, suspects, "line_hash", suspect_count)
+    likely = likely_matches(_lines(documents), suspects, "line_hash", suspect_count)
     occurrences = scratch.store(
-        likely.join(suspects.hint("shuffle_hash"), _LINE_KEY).drop(*_LINE_KEY)
+        likely.join(suspects.hint("shuffle_hash"), _LINE_KEY)
+        .withColumn("line", F.expr("IF(is_candidate, line, NULL)"))
+        .drop(*_LINE_KEY)
     )
     texts = scratch.store(occurrences.where("is_candidate").select("node", "line").distinct())
 
@@ -156,30 +159,26 @@ def _lines_to_cut(lines: DataFrame, matching: LineMatching, scratch: Scratch) ->
     )
 
 
-def _shingle_hashes(
-    lines: DataFrame,
-    keys: list[str],
-    matching: LineMatching,
-    names: list[str] = _HASHES,
-    hashed: str = "xxhash64",
+def _shingles(
+    lines: DataFrame, keys: list[str], matching: LineMatching, names: list[str] = _SHINGLES
 ) -> DataFrame:
-    """The hashes of all shingles of each line, as many to a row as there are ``names``.
+    """All shingles of each line, as many to a row as there are ``names``.
 
     Exploded rows run as generated code, which lambdas over arrays do not, and in fixed-width
     units a shingle is found without scanning the line. The last row repeats the last shingle.
     """
     width, step = 2 * matching.shingle_chars, 2 * len(names)
-    hashes = (
-        f"{hashed}(substring(piece, least({2 * i + 1}, last_start), {width})) AS {name}"
+    shingles = (
+        f"substring(piece, least({2 * i + 1}, last_start), {width}) AS {name}"
         for i, name in enumerate(names)
     )
     starts = f"sequence(1, greatest(length(units) - {width - 1}, 1), {step})"
     return (
-        lines.selectExpr(*keys, "encode(make_valid_utf8(line), 'UTF-16LE') AS units")
+        lines.selectExpr(*keys, "encode(line, 'UTF-16LE') AS units")
         .selectExpr("*", f"explode({starts}) AS start")
-        .selectExpr(*keys, "start", f"substring(units, start, {step + width - 2}) AS piece")
+        .selectExpr(*keys, f"substring(units, start, {step + width - 2}) AS piece")
         .selectExpr("*", f"greatest(length(piece) - {width - 1}, 1) AS last_start")
-        .selectExpr(*keys, "start", *hashes)
+        .selectExpr(*keys, *shingles)
     )
 
 
@@ -194,29 +193,85 @@ def _wrapping_arithmetic(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_ANSI, before)
 
 
-def _signatures(lines: DataFrame, matching: LineMatching) -> DataFrame:
-    """One ``node`` for each distinct line, with its number of ``copies`` and a bucket per band.
+def _signed_lines(
+    documents: DataFrame, matching: LineMatching, scratch: Scratch
+) -> tuple[DataFrame, DataFrame]:
+    """The distinct lines' keys, ``node`` and ``copies``, and each node's ``bucket`` in every band.
+
+    Minima are first sought below a ceiling that few hashes pass, since comparisons that mostly end
+    alike are much faster. The few lines with a minimum above it are signed again without one.
+    """
+    distinct = (
+        _lines(documents)
+        .groupBy(*_LINE_KEY)
+        .agg(*exprs("count(*) AS copies", "min(doc_hash) AS doc_hash", "first(line) AS line"))
+    )
+    bands = [f"bucket_{band}" for band in range(matching.bands)]
+    as_columns = [f"buckets[{band}] AS {name}" for band, name in enumerate(bands)]
+    node = f"{node_id('monotonically_increasing_id()', 'copies')} AS node"
+    signed = _signatures(distinct, matching, _ceiling(matching))
+    signed, unsure_count = scratch.store_and_measure(
+        signed.selectExpr("* EXCEPT (buckets)", node, *as_columns), "count_if(NOT is_exact)"
+    )
+    exact = signed.where("is_exact").select("node", *bands)
+    if unsure_count:
+        unsure = scratch.store(signed.where("NOT is_exact").select(*_LINE_KEY, "doc_hash", "node"))
+        lines = (
+            _lines(likely_matches(documents, unsure, "doc_hash", unsure_count))
+            .transform(likely_matches, unsure, "line_hash", unsure_count)
+            .groupBy(*_LINE_KEY)
+            .agg(F.expr("first(line) AS line"))
+            .join(unsure.drop("doc_hash").hint("shuffle_hash"), _LINE_KEY)
+        )
+        again = _signatures(lines, matching, names=_RESIGNED_SHINGLES)
+        exact = exact.union(scratch.store(again.selectExpr("node", *as_columns)))
+    return signed, exact.selectExpr(f"explode(array({listed(bands)})) AS bucket", "node")
+
+
+def _ceiling(matching: LineMatching) -> str:
+    """SQL: a value above about ten of a line's hashes; more in long lines, which repeat more."""
+    shingles = f"greatest(length(line) - {matching.shingle_chars - 1}, 1)"
+    return f"int(least({_NO_CEILING}, (10 / {shingles} + 1 / 256) * {2**32} - {2**31}))"
+
+
+def _signatures(
+    lines: DataFrame,
+    matching: LineMatching,
+    ceiling: str | int = _NO_CEILING,
+    names: list[str] = _SIGNED_SHINGLES,
+) -> DataFrame:
+    """The distinct ``lines`` with ``buckets``, one per band, in place of their text.
 
     Each MinHash function multiplies the 32-bit shingle hashes by an odd factor of its own, which
     permutes them independently. Flipping bits alone would make all favour the same few shingles.
+    No minimum exceeds the SQL value ``ceiling``; a signature ``is_exact`` if that changed none.
     """
     draw = random.Random(0)
-    buckets = []
+    minima, buckets = {}, []
     for band in range(matching.bands):
-        factors = [draw.getrandbits(31) | 1 for _ in range(matching.band_rows)]
-        permuted = [listed(f"{name} * {factor}" for name in _SIGNED_HASHES) for factor in factors]
-        buckets.append(f"xxhash64({band}, {listed(f'min(least({row}))' for row in permuted)})")
-    hashes = _shingle_hashes(lines, _LINE_KEY, matching, _SIGNED_HASHES, "hash")
+        band_minima = [f"min_{band}_{row}" for row in range(matching.band_rows)]
+        for minimum in band_minima:
+            factor = draw.getrandbits(31) | 1
+            minima[minimum] = listed(f"hash({name}) * {factor}" for name in names)
+        buckets.append(f"xxhash64({band}, {listed(band_minima)})")
+    keys = lines.drop("line").columns
+    bounded = lines.selectExpr("*", f"{ceiling} AS ceiling")
+    shingles = _shingles(bounded, [*keys, "ceiling"], matching, names)
     with _wrapping_arithmetic(lines.sparkSession):
-        signed = hashes.groupBy(*_LINE_KEY).agg(
-            *exprs("count_if(start = 1) AS copies", f"array({listed(buckets)}) AS buckets")
+        signed = shingles.groupBy(*keys, "ceiling").agg(
+            *exprs(*(f"min(least(ceiling, {row})) AS {name}" for name, row in minima.items()))
         )
-    return signed.selectExpr("*", f"{node_id('monotonically_increasing_id()', 'copies')} AS node")
+    highest = f"array_max(array({listed(minima)}))"
+    return signed.selectExpr(
+        *keys,
+        f"array({listed(buckets)}) AS buckets",
+        f"{highest} < ceiling OR ceiling = {_NO_CEILING} AS is_exact",
+    )
 
 
 def _shingle_sets(texts: DataFrame, matching: LineMatching) -> DataFrame:
     return (
-        _shingle_hashes(texts.repartition(shuffle_partitions(texts), "node"), ["node"], matching)
+        _shingles(texts.repartition(shuffle_partitions(texts), "node"), ["node"], matching)
         .selectExpr("node", _AS_ARRAY)
         .groupBy("node")
         .agg(F.expr(f"{_AS_SET.format('true')} AS shingles"))
@@ -234,12 +289,12 @@ def _alike(pairs: DataFrame, texts: DataFrame, matching: LineMatching) -> DataFr
         .repartition(shuffle_partitions(pairs), "a", "b")
         .selectExpr("a", "b", "posexplode(array(line_a, line_b)) AS (side, line)")
     )
-    hashes = _shingle_hashes(both_lines, ["a", "b", "side"], matching)
+    shingles = _shingles(both_lines, ["a", "b", "side"], matching)
     sets = (f"{_AS_SET.format(f'side = {side}')} AS of_{name}" for side, name in enumerate("ab"))
     common = "(size(of_a) - size(array_except(of_a, of_b)))"
     needed = f"{matching.percent}L * (size(of_a) + size(of_b))"
     return (
-        hashes.selectExpr("a", "b", "side", _AS_ARRAY)
+        shingles.selectExpr("a", "b", "side", _AS_ARRAY)
         .groupBy("a", "b")
         .agg(*exprs(*sets))
         .where(f"{100 + matching.percent}L * {common} >= {needed}")

@@ -4,9 +4,12 @@ import itertools
 import random
 import string
 
+from ladderbook.llm import line_dedup
+from ladderbook.llm.corpus import keyed
 from ladderbook.llm.line_dedup import LineMatching, _signatures, dedup_lines
+from ladderbook.llm.scratch import Scratch
 from tests.llm.corpora import LONG_TEXT, ODD_ROWS, components, documents, edited, prose, words_of
-from tests.support import rows_of, settings
+from tests.support import measured, rows_of, settings
 
 
 def shingles(line: str) -> set[str]:
@@ -74,6 +77,39 @@ def test_signing_needs_little_code_and_leaves_overflow_checks_on(spark, capsys):
     assert len(capsys.readouterr().out) < 800_000
 
 
+def test_the_minima_of_a_signature_are_never_shuffled(spark):
+    # Made-up lines that are all unlike. Their 48 minima would add about 250 bytes to each.
+    draw = random.Random(0)
+    lines = ["".join(draw.choices(string.ascii_letters, k=16)) for _ in range(20_000)]
+    docs = documents(spark, ("\n".join(lines[n::100]) for n in range(100)))
+    with measured(spark) as cost:
+        assert dedup_lines(docs).where("n_lines_removed > 0").isEmpty()
+    assert cost["shuffled_bytes"] < 400 * len(lines)
+
+
+def test_the_ceiling_changes_no_bucket_even_of_repetitive_lines(spark):
+    lines = [prose(seed, 1 + seed) for seed in range(200)]
+    lines += [prose(seed, 3) * repeats for seed in range(20) for repeats in (2, 9, 300)]
+    docs, matching = keyed(documents(spark, lines * 2)), LineMatching()
+    distinct = line_dedup._lines(docs).select("line_hash", "line").distinct()
+    expected = _signatures(distinct, matching).selectExpr("line_hash", "explode(buckets)")
+    with Scratch(spark, "signatures") as scratch:
+        signed, members = line_dedup._signed_lines(docs, matching, scratch)
+        assert rows_of(members.join(signed, "node"), "line_hash", "bucket") == rows_of(expected)
+        assert rows_of(signed, "copies") == [(2,)] * len(lines)
+        assert 40 <= signed.where("NOT is_exact").count() <= 65
+
+
+def test_repetitive_and_broken_lines_are_cut_like_others(spark):
+    # Made-up lines; the last two end in bytes that are deliberately not UTF-8.
+    line = prose(1, 30).encode()
+    texts = [b"tick tock " * 2, b"tick tock " * 500, b"ding dong " * 500]
+    texts += [line + b"\xff", line + b"\xed\xa0\x80!"]
+    docs = spark.createDataFrame(enumerate(texts), "doc_id long, text binary")
+    cleaned = dedup_lines(docs.selectExpr("doc_id", "string(text) AS text"))
+    assert rows_of(cleaned.where("n_lines_removed = 1"), "doc_id") == [(1,), (4,)]
+
+
 def test_odd_rows_and_an_empty_table(odd_docs, no_docs):
     cleaned = dedup_lines(odd_docs)
     assert cleaned.columns == [*odd_docs.columns, "n_lines", "n_lines_removed"]
