@@ -5,9 +5,9 @@ from pyspark.sql import DataFrame
 from ladderbook.domain import CLAIM_STATUSES, LINE, LINES_OF_BUSINESS, TRANSACTION_TYPES
 from ladderbook.functions import cents, exprs, one_of
 from ladderbook.operators.membership import flag_matches, key_filter
-from ladderbook.operators.repeats import likely_repeats
+from ladderbook.operators.repeats import likely_repeats, most_groups
 from ladderbook.operators.skew import hot_keys, running_total, split_join
-from ladderbook.session import pin_and_count
+from ladderbook.session import observed, pin, pin_and_count
 
 KEPT = "kept"
 
@@ -39,16 +39,17 @@ def grade_rows(
     missing = [f"{name} IS NULL" for name in raw.columns if name not in _OPTIONAL_COLUMNS]
     accepted = [one_of(c, values) for c, values in _ACCEPTED_VALUES.items() if c in raw.columns]
     is_incomplete, is_unknown = " OR ".join(missing), f"NOT ({' AND '.join(accepted) or 'true'})"
-    flagged = _flag_suspects(raw, key, parents)
+    absent, groups = (None, None) if parents is None else _absent_parents(raw, key, parents)
+    flagged = _flag_suspects(raw, likely_repeats(raw, key, groups), absent)
     is_doubtful = f"_is_suspect OR {is_incomplete} OR {is_unknown}"
 
     doubtful, count = pin_and_count(flagged.where(is_doubtful).selectExpr(*raw.columns))
     rows, is_orphan = doubtful, "false"
     if parents is not None:
         (parent_key,) = parents.columns
-        known = parents.selectExpr(parent_key, "true AS _has_parent")
-        rows = split_join(doubtful, known, hot_keys(doubtful, parent_key, row_count=count))
-        is_orphan = "_has_parent IS NULL"
+        marked = absent.selectExpr(parent_key, "true AS _lacks_parent")
+        rows = split_join(doubtful, marked, hot_keys(doubtful, parent_key, row_count=count))
+        is_orphan = f"_lacks_parent OR {parent_key} IS NULL"
     hot_ids = hot_keys(doubtful, key, row_count=count)
     rows = running_total(rows, hot_ids, ["-unix_micros(created_at)"], "1", "_recency")
     outcome = f"""CASE WHEN _recency > 1 THEN 'duplicate'
@@ -67,21 +68,30 @@ def grade_rows(
     return sound.selectExpr(*columns, "outcome"), graded.selectExpr(*columns, "outcome")
 
 
-def _flag_suspects(raw: DataFrame, key: str, parents: DataFrame | None) -> DataFrame:
-    """Add ``_is_suspect``: true wherever the id is repeated or the parent is missing."""
-    repeated = likely_repeats(raw, key).selectExpr("0 AS kind", f"{key} AS id")
-    if parents is None:
-        return _flag_listed(raw, repeated, key)
+def _absent_parents(raw: DataFrame, key: str, parents: DataFrame) -> tuple[DataFrame, int | None]:
+    """The parent ids that only ``raw`` has, pinned, and :func:`most_groups` from the same scan."""
     (parent_key,) = parents.columns
+    children, groups = observed(raw, most_groups(raw, key))
     # Not an anti join, which Spark would move in front of the step that makes the keys distinct.
-    unknown = (
-        raw.selectExpr(parent_key, "false AS is_known")
+    absent = pin(
+        children.selectExpr(parent_key, "false AS is_known")
         .union(parents.selectExpr(parent_key, "true"))
         .groupBy(parent_key)
         .agg(*exprs("bool_or(is_known) AS is_known"))
         .where("NOT is_known")
+        .select(parent_key)
     )
-    return _flag_listed(raw, repeated.union(unknown.selectExpr("1", parent_key)), key, parent_key)
+    return absent, groups()
+
+
+def _flag_suspects(raw: DataFrame, repeats: DataFrame, absent: DataFrame | None) -> DataFrame:
+    """Add ``_is_suspect``: true wherever the id is in ``repeats`` or the parent is ``absent``."""
+    (key,) = repeats.columns
+    repeated = repeats.selectExpr("0 AS kind", f"{key} AS id")
+    if absent is None:
+        return _flag_listed(raw, repeated, key)
+    (parent_key,) = absent.columns
+    return _flag_listed(raw, repeated.union(absent.selectExpr("1", parent_key)), key, parent_key)
 
 
 def _flag_listed(raw: DataFrame, suspects: DataFrame, *columns: str) -> DataFrame:

@@ -11,25 +11,35 @@ from ladderbook.functions import exprs
 from ladderbook.operators.rows import dealt_by
 
 
-def likely_repeats(rows: DataFrame, key: str) -> DataFrame:
+def most_groups(rows: DataFrame, key: str) -> str:
+    """An aggregate of ``rows``: how many groups :func:`likely_repeats` can need for ``key``."""
+    if not isinstance(rows.schema[key].dataType, IntegralType):
+        return f"count({key})"
+    first, last = (f"shiftright(bigint({end}({key})), 6)" for end in ("min", "max"))
+    return f"least(count({key}), {last} - {first} + 1)"
+
+
+def likely_repeats(rows: DataFrame, key: str, groups: int | None = None) -> DataFrame:
     """Once each, all non-null values of ``key`` that several rows have; an exact step must follow.
 
-    The only others are the neighbours of an id that occurs more than twice.
+    The only others are the neighbours of an id that occurs more than twice. ``groups`` is the value
+    of :func:`most_groups`; a caller that has it from an earlier pass saves a scan.
     """
     ids = rows.selectExpr(f"{key} AS id").where("id IS NOT NULL")
+    if groups is None:
+        (groups,) = ids.selectExpr(most_groups(ids, "id")).first()
     kind = ids.schema["id"].dataType
     if not isinstance(kind, IntegralType):
-        counted = dealt_by(ids, "id", ids.count()).groupBy("id").count()
+        counted = dealt_by(ids, "id", groups).groupBy("id").count()
         return counted.where("count > 1").selectExpr(f"id AS {key}")
 
     marks = ids.selectExpr(
         "shiftright(bigint(id), 6) AS block", "shiftleft(1L, int(id & 63)) AS mark"
     )
-    (most_blocks,) = marks.selectExpr("least(count(*), max(block) - min(block) + 1)").first()
     # If one more row for each id with an even count explains all rows, no other id is repeated.
     is_explained = "row_count = bit_count(seen) + bit_count(seen ^ odd)"
     return (
-        dealt_by(marks, "block", most_blocks)
+        dealt_by(marks, "block", groups)
         .groupBy("block")
         .agg(*exprs("count(*) AS row_count", "bit_or(mark) AS seen", "bit_xor(mark) AS odd"))
         .where("row_count > bit_count(seen)")

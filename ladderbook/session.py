@@ -77,6 +77,21 @@ def pin_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
     return pin(rows.observe(counted, F.expr("count(*) AS n"))), counted.get["n"]
 
 
+def observed(rows: DataFrame, aggregate: str) -> tuple[DataFrame, Callable[[], int | None]]:
+    """``rows``, and a function that gives their ``aggregate`` once a job on them has ended.
+
+    It gives None if that job did not have to read them. A task that is run again may count twice,
+    so the value is good for sizing later steps, and not for results.
+    """
+    seen = Observation()
+
+    def value() -> int | None:
+        # The public method fails on an observation that Spark has optimised away.
+        return seen.get["value"] if seen._jo.getRow().size() else None
+
+    return rows.observe(seen, F.expr(f"{aggregate} AS value")), value
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     """The number of tasks that the session considers right for a whole table."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -160,7 +160,7 @@ def plan_of(frame: DataFrame) -> str:
 
 @contextmanager
 def measured(spark: SparkSession):
-    """After the block: ``shuffled_rows``, ``shuffled_bytes``, and the ``writer_bytes`` held."""
+    """After the block: ``read_rows``, ``shuffled_rows``, ``shuffled_bytes``, ``writer_bytes``."""
     context, group, cost = spark.sparkContext, unique_name(), {}
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -172,6 +172,7 @@ def measured(spark: SparkSession):
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
     numbers = {number for job in jobs for number in job.stageIds}
     stages = [store.lastStageAttempt(n) for n in numbers if tracker.getStageInfo(n)]
+    cost["read_rows"] = sum(stage.inputRecords() for stage in stages)
     cost["shuffled_rows"] = sum(stage.shuffleWriteRecords() for stage in stages)
     cost["shuffled_bytes"] = sum(stage.shuffleWriteBytes() for stage in stages)
     cost["writer_bytes"] = sum(s.peakExecutionMemory() for s in stages if s.outputRecords())
