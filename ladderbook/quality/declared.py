@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame
 from ladderbook.domain import CLAIM_STATUSES, LINE, LINES_OF_BUSINESS, TRANSACTION_TYPES
 from ladderbook.functions import exprs, listed, literal, one_of, total
 from ladderbook.operators.membership import likely_matches
-from ladderbook.operators.repeats import likely_repeats
+from ladderbook.operators.repeats import likely_repeats, most_groups
 from ladderbook.operators.rows import dealt_by, labelled, union_all
 from ladderbook.operators.skew import hot_keys, split_join
-from ladderbook.session import for_each, pin_and_count
+from ladderbook.session import for_each, observed, pin, pin_and_count
 from ladderbook.sources.schemas import BOOK_TABLES, TABLES, Book
 
 # The rules name the columns of the raw tables. Each table's id must also be unique.
@@ -113,24 +113,43 @@ def staging_quality_report(raw: Book) -> DataFrame:
     """The number of failures of each of the 28 declared rules on a raw book.
 
     Counting is cheaper than listing: a table's null rules share one scan, only ids that may be
-    repeated are grouped, and children are counted per parent id before they are looked up.
+    repeated are grouped, and children are counted per parent id before they are shuffled.
     """
-    spark = raw["policies"].sparkSession
-    by_table = for_each(spark, lambda name: _key_and_null_failures(name, raw[name]), BOOK_TABLES)
-    counts = list(by_table.values())
+    relationships, groups = _relationship_failures(raw)
+
+    def own_failures(name: str) -> DataFrame:
+        return _key_and_null_failures(name, raw[name], groups[name])
+
+    counts = list(for_each(raw["policies"].sparkSession, own_failures, BOOK_TABLES).values())
     for (name, column), values in ACCEPTED.items():
         unknown = check_accepted_values(raw[name], column, values)
         counts.append(_failures(unknown, name, {(column, "accepted_values"): "count(*)"}))
+    return union_all([*counts, relationships]).selectExpr("*", "failures = 0 AS passed")
+
+
+def _relationship_failures(raw: Book) -> tuple[DataFrame, dict[str, int | None]]:
+    """The report rows on parents, and each table's :func:`most_groups` from the same scans."""
+    rows, groups, counts = {}, {}, []
+    for name in BOOK_TABLES:
+        rows[name], groups[name] = observed(raw[name], most_groups(raw[name], TABLES[name].key))
     for (name, column), parent in PARENTS.items():
-        children = raw[name].where(f"{column} IS NOT NULL").groupBy(column).count()
-        unresolved = children.join(raw[parent].select(column).distinct(), column, "left_anti")
+        # Not an anti join, which Spark may move in front of the count and so shuffle every child.
+        unresolved = (
+            rows[name]
+            .selectExpr(column, "false AS is_known")
+            .union(rows[parent].selectExpr(column, "true"))
+            .groupBy(column)
+            .agg(*exprs("count(*) AS count", "bool_or(is_known) AS is_known"))
+            .where(f"{column} IS NOT NULL AND NOT is_known")
+        )
         counts.append(_failures(unresolved, name, {(column, "relationships"): total("count")}))
-    return union_all(counts).selectExpr("*", "failures = 0 AS passed")
+    failures = pin(union_all(counts))
+    return failures, {name: groups[name]() for name in BOOK_TABLES}
 
 
-def _suspect_rows(rows: DataFrame, key: str, *columns: str) -> DataFrame:
+def _suspect_rows(rows: DataFrame, key: str, *columns: str, groups: int | None = None) -> DataFrame:
     """All rows with a repeated, non-null ``key`` and a few others, ready to be grouped by it."""
-    suspects, count = pin_and_count(likely_repeats(rows, key))
+    suspects, count = pin_and_count(likely_repeats(rows, key, groups))
     known = rows.where(f"{key} IS NOT NULL").select(*dict.fromkeys([key, *columns]))
     if not count:
         return known.limit(0)
@@ -138,12 +157,14 @@ def _suspect_rows(rows: DataFrame, key: str, *columns: str) -> DataFrame:
     return dealt_by(likely, key, count)
 
 
-def _key_and_null_failures(name: str, rows: DataFrame) -> DataFrame:
+def _key_and_null_failures(name: str, rows: DataFrame, groups: int | None) -> DataFrame:
     key = TABLES[name].key
     nulls = {(column, "not_null"): f"count_if({column} IS NULL)" for column in REQUIRED[name]}
-    per_id = _suspect_rows(rows, key).groupBy(key).count()
+    # The filter lets Parquet skip the row groups whose statistics show no null.
+    incomplete = rows.where(" OR ".join(f"{column} IS NULL" for column in REQUIRED[name]))
+    per_id = _suspect_rows(rows, key, groups=groups).groupBy(key).count()
     repeats = _failures(per_id, name, {(key, "unique"): "count_if(count > 1)"})
-    return _failures(rows, name, nulls).union(repeats)
+    return _failures(incomplete, name, nulls).union(repeats)
 
 
 def _failures(rows: DataFrame, table: str, counts: dict[tuple[str, str], str]) -> DataFrame:

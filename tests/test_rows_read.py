@@ -5,8 +5,9 @@ import pytest
 from ladderbook.operators import repeats
 from ladderbook.operators.cleaning import grade_rows
 from ladderbook.operators.rows import dealt_by
+from ladderbook.quality.declared import staging_quality_report
 from tests.support import measured, rows_of
-from tests.test_task_memory import premiums
+from tests.test_task_memory import book_of, premiums
 
 
 @pytest.fixture
@@ -67,3 +68,30 @@ def test_without_any_parent_all_rows_are_orphans(spark, count):
     parents = spark.range(2).limit(0).toDF("policy_id")
     sound, doubtful = grade_rows(premiums(spark, 2).limit(count), "premium_id", parents)
     assert rows_of(sound.union(doubtful), "outcome") == [("orphan",)] * count
+
+
+def stored(rows, folder):
+    rows.write.partitionBy("earned_year").parquet(f"{folder}/premiums")
+    return rows.sparkSession.read.parquet(f"{folder}/premiums")
+
+
+def test_the_source_rules_read_a_clean_table_twice(spark, tmp_path, group_bounds):
+    book = book_of(stored(premiums(spark, 6400), tmp_path))
+    with measured(spark) as cost:
+        assert rows_of(staging_quality_report(book), "passed") == [(True,)] * 28
+    assert cost["read_rows"] < 2.1 * 6400
+    assert max(group_bounds) == 100
+
+
+def test_the_source_rules_count_odd_rows_beside_clean_files(spark, tmp_path):
+    others = "* EXCEPT (premium_id, policy_id)"
+    without_keys = premiums(spark, 2).selectExpr("bigint(NULL)", "bigint(NULL)", others)
+    repeated_orphans = premiums(spark, 3).selectExpr("premium_id", "9L", others)
+    rows = premiums(spark, 100).union(without_keys).union(repeated_orphans)
+    failed = staging_quality_report(book_of(stored(rows, tmp_path))).where("NOT passed")
+    assert rows_of(failed, "column_name", "check_name", "failures") == [
+        ("policy_id", "not_null", 2),
+        ("policy_id", "relationships", 3),
+        ("premium_id", "not_null", 2),
+        ("premium_id", "unique", 3),
+    ]
