@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame
 
 from ladderbook.functions import dollars, exprs, literal
 from ladderbook.operators.ledger import claim_totals, latest_transaction, running_case_reserve
+from ladderbook.operators.membership import likely_matches
 from ladderbook.operators.rows import repeat_rows
 from ladderbook.operators.skew import hot_keys, split_join
 from ladderbook.operators.versions import latest_rows
+from ladderbook.session import pin_and_count
 
 
 def check_valuation_cut(
@@ -54,11 +56,26 @@ def check_closed_no_reserve(claims: DataFrame, ledger: DataFrame) -> DataFrame:
     )
 
 
-def misordered_events(claims: DataFrame, ledger: DataFrame) -> DataFrame:
+def fold_by_claim(ledger: DataFrame) -> DataFrame:
+    """A ledger with one event per claim: the sums of all its events, on the day of the first.
+
+    Events without a claim are folded into one too, so the ledger's totals stay the same.
+    """
+    sums = (f"sum({name}) AS {name}" for name in ("paid_cents", "reserve_cents", "incurred_cents"))
+    first_day = "min(transaction_date) AS transaction_date"
+    return ledger.groupBy("claim_id").agg(*exprs(first_day, *sums))
+
+
+def misordered_events(
+    claims: DataFrame, ledger: DataFrame, folded: DataFrame | None = None
+) -> DataFrame:
     """:func:`check_event_order` in short form: equal pairs are one row and their count ``pairs``.
 
     Events are first screened against one row per claim, the worst of its headers. Only those that
     fail meet the headers themselves, so a claim's versions do not multiply its sound events.
+
+    A claim has a failing event only if its first one fails. So given the ledger ``folded`` by
+    :func:`fold_by_claim`, the events of the other claims are dropped at the scan.
     """
     dates = claims.groupBy("claim_id", "accident_date", "report_date").agg(
         *exprs("count(*) AS headers")
@@ -69,10 +86,16 @@ def misordered_events(claims: DataFrame, ledger: DataFrame) -> DataFrame:
         )
     )
     events = ledger.selectExpr("claim_id", "transaction_id", "transaction_date")
-    hot = hot_keys(events, "claim_id")
+    fails, event_count = "transaction_date < last_report OR is_early", None
+    if folded is not None:
+        at_fault = folded.join(worst, "claim_id").where(fails).select(*worst.columns)
+        worst, count = pin_and_count(at_fault)
+        likely = likely_matches(events, worst, "claim_id", count) if count else events.limit(0)
+        events, event_count = pin_and_count(likely)
+    hot = hot_keys(events, "claim_id", row_count=event_count)
     failing = (
         split_join(events, worst, hot, "inner")
-        .where("transaction_date < last_report OR is_early")
+        .where(fails)
         .groupBy(*events.columns)
         .agg(*exprs("count(*) AS copies"))
     )

@@ -6,7 +6,8 @@ from ladderbook.domain import ALL_LINES, LINE, MEASURES
 from ladderbook.functions import dollars, exprs, listed, literal, one_of, total
 from ladderbook.operators.backtest import TOLERANCE, backtest_summary
 from ladderbook.operators.rows import union_all
-from ladderbook.quality.claims import check_closed_no_reserve, misordered_events
+from ladderbook.quality.claims import check_closed_no_reserve, fold_by_claim, misordered_events
+from ladderbook.session import pin
 
 _IS_TOTAL = f"{LINE} = {literal(ALL_LINES)}"
 _FACTOR_NOT_POSITIVE = "ata_factor <= 0"
@@ -116,6 +117,7 @@ def mart_quality_report(
         return f"count(DISTINCT IF({one_of(column, MEASURES)}, NULL, {column}))"
 
     triangle, backtest = marts["loss_triangle"], marts["reserve_backtest"]
+    folded = pin(fold_by_claim(ledger))
     counts = [
         _failures(
             triangle,
@@ -140,9 +142,9 @@ def mart_quality_report(
         _failures(check_backtest_tolerance(backtest), backtest_tolerance="count(*)"),
         _failures(check_triangle_complete(triangle), triangle_complete="count(*)"),
         _failures(check_lines_sum_to_total(triangle), lines_sum_to_total="count(*)"),
-        _failures(check_triangle_reconciles(triangle, ledger), triangle_reconciles="count(*)"),
-        _failures(check_closed_no_reserve(claims, ledger), closed_no_reserve="count(*)"),
-        _failures(misordered_events(claims, ledger), event_order=total("pairs")),
+        _failures(check_triangle_reconciles(triangle, folded), triangle_reconciles="count(*)"),
+        _failures(check_closed_no_reserve(claims, folded), closed_no_reserve="count(*)"),
+        _failures(misordered_events(claims, ledger, folded), event_order=total("pairs")),
     ]
     return union_all(counts).selectExpr("*", "failures = 0 AS passed")
 
