raw_full_refresh: count distinct ids without holding each one

Symptom: The load report's tasks grew with the rows of their input split, so large splits spilled to disk.
Evidence: On 0.09 GB, count(DISTINCT) kept a group per id, keyed by the table's name too, and passed 8,599,986 of 8,611,283 rows on to the shuffle; no task of another step held over 17 MB.
Fix: Count per table in the blocks of 64 neighbouring ids that the search for repeats already uses. Scattered ids are first dealt to as many tasks as they need, sized by the pass that verifies the load.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1202 -> 767 s, shuffle 0.53 -> 0.44 GB, spill 0.46 -> 0.00 GB, read 2.48 -> 2.85 GB, longest task 24 -> 15 s, peak JVM execution memory of a task 883 -> 69 MB; at 6 GB of input CPU 3534 -> 3133 s, shuffle 3.16 -> 2.68 GB, spill 4.76 -> 0.00 GB, read 14.79 -> 16.99 GB, longest task 33 -> 40 s, peak JVM execution memory of a task 1544 -> 101 MB; with hot keys, at 1 GB of input CPU 806 -> 734 s, shuffle 0.53 -> 0.44 GB, spill 0.46 -> 0.00 GB, read 2.56 -> 2.93 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 885 -> 69 MB.

@@ -11,6 +11,16 @@ from ladderbook.functions import exprs
 from ladderbook.operators.rows import dealt_by
 
 
+def id_marks(rows: DataFrame, key: str) -> tuple[str, str]:
+    """Two expressions: the block of neighbours that holds ``key``, and its mark in their bitmap.
+
+    An id that is not a whole number has a block to itself. Both are null for a null id.
+    """
+    if not isinstance(rows.schema[key].dataType, IntegralType):
+        return key, f"IF({key} IS NULL, NULL, 1L)"
+    return f"shiftright(bigint({key}), 6)", f"shiftleft(1L, int({key} & 63))"
+
+
 def most_groups(rows: DataFrame, key: str) -> str:
     """An aggregate of ``rows``: how many groups :func:`likely_repeats` can need for ``key``."""
     if not isinstance(rows.schema[key].dataType, IntegralType):
@@ -33,9 +43,8 @@ def likely_repeats(rows: DataFrame, key: str, groups: int | None = None) -> Data
         counted = dealt_by(ids, "id", groups).groupBy("id").count()
         return counted.where("count > 1").selectExpr(f"id AS {key}")
 
-    marks = ids.selectExpr(
-        "shiftright(bigint(id), 6) AS block", "shiftleft(1L, int(id & 63)) AS mark"
-    )
+    block, mark = id_marks(ids, "id")
+    marks = ids.selectExpr(f"{block} AS block", f"{mark} AS mark")
     # If one more row for each id with an even count explains all rows, no other id is repeated.
     is_explained = "row_count = bit_count(seen) + bit_count(seen ^ odd)"
     return (

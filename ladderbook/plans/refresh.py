@@ -5,8 +5,9 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ladderbook.functions import exprs, literal
-from ladderbook.operators.rows import union_all
+from ladderbook.functions import exprs, literal, total
+from ladderbook.operators.repeats import id_marks, most_groups
+from ladderbook.operators.rows import dealt_by, union_all
 from ladderbook.session import for_each
 from ladderbook.sources.scans import scan_landed, with_lineage
 from ladderbook.sources.schemas import BOOK_TABLES, TABLES, SchemaError, require_flat_columns
@@ -26,48 +27,62 @@ def load_tables(spark: SparkSession, scans: dict[str, DataFrame], target: str) -
 
     All sources are inspected before any is loaded, and all copies are counted before any is
     published. If anything fails, the live tables stay as they were. What the inspection found is
-    kept in the store's notes under ``sources``.
+    kept in the store's notes under ``sources``, and ``id_groups`` sizes :func:`load_report`.
     """
     live = Store(spark, target)
     loaded_at = datetime.now(timezone.utc)
     sources = for_each(spark, lambda name: _inspect(name, scans[name]), scans)
+    groups = dict(live.notes.get("id_groups", {}))
 
     def load(name: str) -> Files:
         files = live.write(name, with_lineage(scans[name], loaded_at), TABLES[name].folders)
-        loaded, expected = live.scan(files).count(), sources[name]["row_count"]
+        copy, key = live.scan(files), TABLES[name].key
+        spread = most_groups(copy, key) if key in copy.columns else "count(*)"
+        loaded, groups[name] = copy.selectExpr("count(*)", spread).first()
+        expected = sources[name]["row_count"]
         if loaded != expected:
             raise RowCountMismatch(f"{name}: loaded {loaded} rows of {expected}")
         return files
 
-    live.commit(for_each(spark, load, scans), sources=live.notes.get("sources", {}) | sources)
+    written = for_each(spark, load, scans)
+    live.commit(written, sources=live.notes.get("sources", {}) | sources, id_groups=groups)
     return live
 
 
 def load_report(live: Store) -> DataFrame:
-    """Rows, distinct ids and lineage of the live tables by year folder."""
+    """Rows, distinct ids and lineage of the live tables by year folder.
 
-    def ids(name: str) -> DataFrame:
-        table = TABLES[name]
-        return live.read(name).selectExpr(
-            f"{literal(name)} AS table_name",
+    For ``count(DISTINCT)`` a task would hold every id that it reads. Here up to 64 neighbouring ids
+    share a group, and ids that lie too far apart for that are first dealt to enough tasks.
+    """
+    groups = live.notes.get("id_groups", {})
+
+    def years(name: str) -> DataFrame:
+        table, rows = TABLES[name], live.read(name)
+        ids = rows.selectExpr(
             f"CAST({table.year_column or 'NULL'} AS INT) AS folder_year",
             f"{table.key} AS id",
             "_source_file IS NOT NULL AND _loaded_at IS NOT NULL AS has_lineage",
-            f"{len(live.tables[name].columns)} AS columns",
         )
-
-    return (
-        union_all(ids(name) for name in live.tables)
-        .groupBy("table_name", "folder_year")
-        .agg(
+        block, mark = id_marks(ids, "id")
+        blocks = (
+            dealt_by(ids, block, groups.get(name, 0))
+            .selectExpr("*", f"{block} AS block", f"{mark} AS mark")
+            .groupBy("folder_year", "block")
+            .agg(*exprs("count(*) AS n", "bit_or(mark) AS seen", "count_if(has_lineage) AS traced"))
+        )
+        totals = blocks.groupBy("folder_year").agg(
             *exprs(
-                "count(*) AS row_count",
-                "count(DISTINCT id) AS distinct_ids",
-                "count_if(has_lineage) AS rows_with_lineage",
-                "max(columns) AS column_count",
+                f"{total('n')} AS row_count",
+                f"{total('bit_count(seen)')} AS distinct_ids",
+                f"{total('traced')} AS rows_with_lineage",
             )
         )
-    )
+        return totals.selectExpr(
+            f"{literal(name)} AS table_name", "*", f"{len(rows.columns)} AS column_count"
+        )
+
+    return union_all(years(name) for name in live.tables)
 
 
 def _inspect(name: str, scanned: DataFrame) -> dict:

@@ -7,11 +7,13 @@ import pytest
 from ladderbook.operators import rows as reshaping
 from ladderbook.operators.cleaning import grade_rows
 from ladderbook.plans.compaction import compact, land_monthly_deliveries
+from ladderbook.plans.refresh import full_refresh, load_report
 from ladderbook.quality.declared import check_unique, staging_quality_report
-from ladderbook.sources.folders import write_book
+from ladderbook.sources.folders import write_book, write_table
 from ladderbook.sources.scans import scan_table
 from ladderbook.sources.schemas import BOOK_TABLES
-from tests.support import measured, policy, raw, rows_of
+from ladderbook.sources.store import Store
+from tests.support import measured, plan_of, policy, raw, rows_of
 
 
 def premiums(spark, count: int):
@@ -103,3 +105,38 @@ def test_the_source_report_does_not_count_unique_ids_one_by_one(spark):
     assert len(report) == 28
     assert failed == {("premium_id", "unique"): 10, ("premium_id", "not_null"): 2}
     assert cost["shuffled_rows"] < 20_000
+
+
+def test_the_load_report_does_not_count_unique_ids_one_by_one(spark, tmp_path):
+    rows = premiums(spark, 200_000).union(premiums(spark, 10))
+    live = Store(spark, str(tmp_path))
+    live.publish("premiums", rows.selectExpr("*", "'a' AS _source_file", "now() AS _loaded_at"))
+    with measured(spark) as cost:
+        report = rows_of(load_report(live), "folder_year", "row_count", "distinct_ids")
+    assert report == [(2024, 2, 1), (2025, 200_008, 199_999)]
+    assert cost["shuffled_rows"] < 20_000
+
+
+@pytest.mark.parametrize("kind", ["bigint", "string"])
+def test_the_load_report_is_exact_for_null_repeated_and_scattered_ids(spark, tmp_path, kind):
+    ids = [-(2**63), -65, -64, -1, -1, 0, 63, 63, 63, 64, 2**63 - 1, None]
+    years = [*((key, 2024, "a") for key in ids), (63, 2025, None), (None, None, "a")]
+    rows = spark.createDataFrame(years, "id long, accident_year int, _source_file string")
+    claims = rows.selectExpr(f"{kind}(id) AS claim_id", "* EXCEPT (id)", "now() AS _loaded_at")
+    live = Store(spark, str(tmp_path))
+    live.publish("claims", claims)
+    live.publish("claims_truth", claims.limit(0))
+    assert rows_of(load_report(live)) == [
+        ("claims", None, 1, 0, 1, 4),
+        ("claims", 2024, 12, 8, 12, 4),
+        ("claims", 2025, 1, 1, 0, 4),
+    ]
+
+
+@pytest.mark.parametrize("stride, is_dealt", [(1, False), (1000, True)])
+def test_the_load_report_deals_scattered_ids_first(spark, tmp_path, monkeypatch, stride, is_dealt):
+    monkeypatch.setattr(reshaping, "_GROUPS_PER_TASK", 100)
+    write_table(spark.range(0, 2000 * stride, stride).toDF("policy_id"), str(tmp_path), "policies")
+    report = load_report(full_refresh(spark, str(tmp_path), f"{tmp_path}/live", ["policies"]))
+    assert (", 20), REPARTITION_BY_NUM" in plan_of(report)) == is_dealt
+    assert rows_of(report) == [("policies", None, 2000, 2000, 2000, 3)]
